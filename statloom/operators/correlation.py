@@ -1,14 +1,12 @@
-"""Dependence between columns: covariance, and linear and rank correlation."""
+"""Dependence between two columns: covariance, and linear and rank correlation."""
 
-from collections.abc import Iterable, Sequence
-from itertools import combinations, combinations_with_replacement
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.functions.aggregates import covar_pop, covar_samp, pair_count, pearson
 from statloom.functions.numbers import finite
-from statloom.operators.prepare import finite_rows, literal_rows, mask_non_finite
 from statloom.operators.ranks import with_average_ranks
 
 _X = "__x"
@@ -42,39 +40,10 @@ def linear_dependence(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) ->
     return pairs.groupBy(*by).agg(*_linear_figures())
 
 
-def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The ``linear_dependence`` of every two columns, and of each with itself, in one scan.
-
-    A pair uses the rows in which both of its own values are finite.
-    """
-    pairs = combinations_with_replacement(sorted(columns), 2)
-    return _for_column_pairs(mask_non_finite(df, *columns), pairs)
-
-
-def rank_correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Spearman's correlation of every two columns, over the rows in which all are finite."""
-    complete = finite_rows(df.select(*columns), *columns)
-    ranked = with_average_ranks(complete, {name: name for name in columns})
-    matrix = _for_column_pairs(ranked, combinations(sorted(columns), 2))
-    return matrix.select("column_a", "column_b", "n", F.col("pearson").alias("spearman"))
-
-
 def _linear_figures() -> list[Column]:
-    figures = {"n": pair_count, "pearson": pearson, "covar_samp": covar_samp, "covar_pop": covar_pop}
-    return [figure(_X, _Y).alias(name) for name, figure in figures.items()]
-
-
-def _for_column_pairs(df: DataFrame, pairs: Iterable[tuple[str, str]]) -> DataFrame:
-    # One narrow aggregate keyed by the pair compiles well; one wide aggregate of all pairs does not.
-    firsts, seconds = map(list, zip(*pairs))
-    cells = [cell for no, pair in enumerate(zip(firsts, seconds)) for cell in (F.lit(no), *pair)]
-    stacked = df.select(F.stack(F.lit(len(firsts)), *cells).alias("pair", _X, _Y))
-    # A row without values for each pair keeps the pair in the result of an empty table.
-    blanks = [(number, None, None) for number in range(len(firsts))]
-    blanks = literal_rows(df.sparkSession, blanks, f"pair int, {_X} double, {_Y} double")
-    figures = stacked.unionByName(blanks.coalesce(1)).groupBy("pair").agg(*_linear_figures())
-    return figures.select(
-        F.lit(firsts)[F.col("pair")].alias("column_a"),
-        F.lit(seconds)[F.col("pair")].alias("column_b"),
-        *figures.columns[1:],
-    )
+    return [
+        pair_count(_X, _Y).alias("n"),
+        pearson(_X, _Y).alias("pearson"),
+        covar_samp(_X, _Y).alias("covar_samp"),
+        covar_pop(_X, _Y).alias("covar_pop"),
+    ]

@@ -1,16 +1,17 @@
 """Exact cumulative distributions and the quantiles that follow from them.
 
 The p-quantile is the smallest value with at least the share p of the values at or below it, so it
-is always an observed value. Only finite values count. Rows are reduced to a frequency table before
-anything is sorted, and that table is sorted in ranges, so one group may hold most of the rows.
+is always an observed value. Only finite values count. A group that is too large for one task is
+reduced to its frequency table, and that is sorted in ranges.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statloom.functions.numbers import integer_divide, quantile_position
+from statloom.operators.joins import by_group_size
 from statloom.operators.ordering import running_totals
 from statloom.operators.prepare import finite_rows
 
@@ -25,17 +26,27 @@ def cumulative_counts(
     ``weight`` names a column of ready-made counts: a row then stands for that many observations,
     and for none if the count is NULL or negative.
     """
-    rows = finite_rows(df, column)
-    if weight:
-        rows = rows.where(F.col(weight) > 0)
-    frequency = F.sum(weight) if weight else F.count("*")
-    counts = rows.groupBy(*by, column).agg(frequency.alias("frequency"))
-    return running_totals(counts, column, ["frequency"], by).withColumnsRenamed(
-        {"cumulative_frequency": "cumulative_count", "total_frequency": "n"}
-    )
+    rows = finite_rows(df.where(F.col(weight) > 0) if weight else df, column)
+    frequency = (F.sum(weight) if weight else F.count("*")).alias("frequency")
+
+    def in_windows(groups: DataFrame) -> DataFrame:
+        ascending = Window.partitionBy(*by).orderBy(column)
+        frames = {
+            "cumulative_count": ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow),
+            "n": ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+        }
+        counts = groups.repartition(*by).groupBy(*by, column).agg(frequency)
+        return counts.withColumns({name: F.sum("frequency").over(w) for name, w in frames.items()})
+
+    def in_ranges(groups: DataFrame) -> DataFrame:
+        counts = groups.groupBy(*by, column).agg(frequency)
+        names = {"cumulative_frequency": "cumulative_count", "total_frequency": "n"}
+        return running_totals(counts, column, ["frequency"], by).withColumnsRenamed(names)
+
+    return by_group_size(rows, by, small=in_windows, large=in_ranges)
 
 
-def quantile_of_counts(column: str, share: float) -> Column:
+def _quantile_of_counts(column: str, share: float) -> Column:
     """The aggregate that picks a quantile from the rows of ``cumulative_counts``."""
     reached = F.col("cumulative_count") >= quantile_position(F.col("n"), share)
     return F.min(F.when(reached, F.col(column)))
@@ -54,7 +65,7 @@ def exact_quantiles(
         .groupBy(*by)
         .agg(
             F.zeroifnull(F.sum("frequency")).alias("n"),
-            *[quantile_of_counts(column, share).alias(name) for name, share in shares.items()],
+            *[_quantile_of_counts(column, share).alias(name) for name, share in shares.items()],
         )
     )
 

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from statloom.functions.numbers import floor_share
 from statloom.functions.text import parse_as
-from statloom.operators.joins import join_on_keys, lookup_join, with_totals
+from statloom.operators.joins import lookup_join, with_totals
 from statloom.operators.ordering import first_rows
 from statloom.operators.prepare import drop_missing, numeric_columns, present_value, union_all
 from statloom.workspace import checkpoint
 
+_HASHED_BUCKETS = 4096
+
 _VALUE = "__value"
 _FREQUENCY = "__frequency"
 _PRESENT = "__present"
@@ -114,23 +116,31 @@ def frequent_candidates(df: DataFrame, columns: Sequence[str], support: float =
 def frequent_values(df: DataFrame, columns: Sequence[str], support: float = 0.4) -> DataFrame:
     """Exactly the values that make up more than ``support`` of their column's present values.
 
-    A second pass counts only the shortlisted values, so no frequency table is ever shuffled.
+    A first pass counts hashed buckets of values in fixed memory. A frequent value can only lie in
+    a frequent bucket, so the second pass counts just the values of those.
     """
-    candidates = frequent_candidates(df, columns, support).withColumn("listed", F.lit(True))
-    items = df.select(F.inline(F.array(*[F.struct(*_item(df, name)) for name in columns])))
-    items = items.where(F.col("number_value").isNotNull() | F.col("text_value").isNotNull())
-    # The shortlist has at most 1 / support rows per column. All other values share one count.
-    counts = (
-        join_on_keys(items, F.broadcast(candidates.distinct()), _ITEM, "left")
-        .withColumns({name: F.when(F.col("listed"), F.col(name)) for name in _ITEM[1:]})
-        .groupBy(*_ITEM, "listed")
-        .agg(F.count("*").alias("frequency"))
+    buckets = [_hashed_bucket(present_value(df, name)) for name in columns]
+    frequent = F.col("frequency") > floor_share(F.col(_PRESENT), support)
+    # At most 1 / support buckets of a column are frequent.
+    heavy = (
+        df.select(F.posexplode(F.array(*buckets)).alias("number", "bucket"))
+        .groupBy("number", "bucket")
+        .agg(F.count("bucket").alias("frequency"))
+        .withColumn(_PRESENT, F.sum("frequency").over(Window.partitionBy("number")))
+        .where(frequent)
+        .collect()
     )
-    per_column = Window.partitionBy("column_name")
-    ranking = per_column.orderBy(F.desc("frequency"), *_ITEM[1:])
+
+    def count_exactly(number: int, column: str) -> DataFrame:
+        own = [row for row in heavy if row.number == number]
+        counts = value_counts(df.where(buckets[number].isin([row.bucket for row in own])), column)
+        present = F.lit(own[0][_PRESENT] if own else 0).cast("long")
+        return counts.select(*_item(df, column), "frequency", present.alias(_PRESENT))
+
+    ranking = Window.partitionBy("column_name").orderBy(F.desc("frequency"), *_ITEM[1:])
     return (
-        counts.withColumn(_PRESENT, F.sum("frequency").over(per_column))
-        .where(F.col("listed") & (F.col("frequency") > floor_share(F.col(_PRESENT), support)))
+        union_all(count_exactly(number, column) for number, column in enumerate(columns))
+        .where(frequent)
         .select(
             "column_name",
             F.row_number().over(ranking).alias("place"),
@@ -141,6 +151,10 @@ def frequent_values(df: DataFrame, columns: Sequence[str], support: float = 0.4)
     )
 
 
+def _hashed_bucket(value: Column) -> Column:
+    return F.when(value.isNotNull(), F.pmod(F.hash(value), F.lit(_HASHED_BUCKETS)))
+
+
 def _item(df: DataFrame, column: str) -> list[Column]:
     value, nothing = present_value(df, column), F.lit(None)
     number, text = (value, nothing) if column in numeric_columns(df) else (nothing, value)

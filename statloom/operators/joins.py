@@ -1,7 +1,7 @@
 """Ways to bring totals and per-key figures back to the rows, whatever share one key holds."""
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -88,17 +88,27 @@ def with_group_statistics(df: DataFrame, by: Sequence[str], *aggregates: Column)
     return lookup_join(rows, groups, by, _GROUP_ROWS).drop(_GROUP_ROWS)
 
 
-def split_large_groups(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """Count the groups and return the rows of those that fit one task, and of all others.
+def by_group_size(
+    df: DataFrame,
+    by: Sequence[str],
+    small: Callable[[DataFrame], DataFrame],
+    large: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Count the groups, apply ``small`` to those that fit one task and ``large`` to the others.
 
-    The second result is None if every group fits.
+    Both must compute the same columns. ``small`` may bring a whole group together, which is the
+    cheaper way; ``large`` must not. A table without groups always counts as large.
     """
-    sizes = df.groupBy(*by).agg(F.count("*").alias(_GROUP_ROWS))
-    large = checkpoint(sizes.where(F.col(_GROUP_ROWS) > max_group_rows(df.sparkSession)))
-    if large.isEmpty():
-        return df, None
     if not by:
-        return df.limit(0), df
-    marked = lookup_join(df, large, by, _GROUP_ROWS)
+        return large(df)
+    sizes = checkpoint(df.groupBy(*by).agg(F.count("*").alias(_GROUP_ROWS)))
+    too_large = F.col(_GROUP_ROWS) > max_group_rows(df.sparkSession)
+    any_large, all_large = sizes.agg(F.bool_or(too_large), F.bool_and(too_large)).first()
+    if not any_large:
+        return small(df)
+    if all_large:
+        return large(df)
+    marked = lookup_join(df, sizes.where(too_large), by, _GROUP_ROWS)
     fits = F.col(_GROUP_ROWS).isNull()
-    return marked.where(fits).drop(_GROUP_ROWS), marked.where(~fits).drop(_GROUP_ROWS)
+    small_groups, large_groups = (marked.where(side).drop(_GROUP_ROWS) for side in (fits, ~fits))
+    return small(small_groups).unionByName(large(large_groups))

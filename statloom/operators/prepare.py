@@ -30,6 +30,15 @@ def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return df.withColumns({name: parse_as(name, data_type) for name, data_type in types.items()})
 
 
+def readable_rows(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Read text columns as the given SQL types, and keep the rows in which all are readable."""
+    for name, data_type in types.items():
+        # Behind a generator, a text is parsed once. Otherwise every filter would parse it again.
+        parsed = F.explode(F.array(parse_as(name, data_type)))
+        df = df.withColumn(name, parsed).where(F.col(name).isNotNull())
+    return df
+
+
 def drop_missing(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Keep the rows that have neither NULL nor NaN in the columns, by default in any."""
     return df.na.drop(subset=None if columns is None else list(columns))

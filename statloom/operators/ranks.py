@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from statloom.functions.numbers import finite
-from statloom.operators.distribution import cumulative_counts
-from statloom.operators.joins import lookup_join, split_large_groups
+from statloom.operators.joins import by_group_size, lookup_join
+from statloom.operators.ordering import running_totals
 from statloom.workspace import checkpoint
 
 _COLUMN = "__column"
@@ -24,11 +24,12 @@ def with_average_ranks(
     ``outputs`` maps each column to the name of its rank. Groups that fit one task are ranked
     there after a single shuffle. Larger ones look their ranks up in a frequency table.
     """
-    if not by:
-        return _rank_by_lookup(df, outputs, by)
-    small, large = split_large_groups(df, by)
-    ranked = _rank_in_windows(small, outputs, by)
-    return ranked if large is None else ranked.unionByName(_rank_by_lookup(large, outputs, by))
+    return by_group_size(
+        df,
+        by,
+        small=lambda rows: _rank_in_windows(rows, outputs, by),
+        large=lambda rows: _rank_by_lookup(rows, outputs, by),
+    )
 
 
 def _rank_in_windows(df: DataFrame, outputs: Mapping[str, str], by: Sequence[str]) -> DataFrame:
@@ -42,15 +43,11 @@ def _rank_in_windows(df: DataFrame, outputs: Mapping[str, str], by: Sequence[str
 
 def _rank_by_lookup(df: DataFrame, outputs: Mapping[str, str], by: Sequence[str]) -> DataFrame:
     values = df.select(*by, F.posexplode(F.array(*map(finite, outputs))).alias(_COLUMN, _VALUE))
-    ranks = checkpoint(
-        cumulative_counts(values, _VALUE, [_COLUMN, *by]).select(
-            _COLUMN,
-            *by,
-            _VALUE,
-            F.col("frequency").alias(_TIES),
-            (F.col("cumulative_count") - (F.col("frequency") - 1) / 2).alias(_RANK),
-        )
-    )
+    keys = [_COLUMN, *by, _VALUE]
+    counts = values.where(F.col(_VALUE).isNotNull()).groupBy(*keys).agg(F.count("*").alias(_TIES))
+    rank = F.col(f"cumulative_{_TIES}") - (F.col(_TIES) - 1) / 2
+    totals = running_totals(counts, _VALUE, [_TIES], [_COLUMN, *by])
+    ranks = checkpoint(totals.select(*keys, _TIES, rank.alias(_RANK)))
     for number, (column, output) in enumerate(outputs.items()):
         lookup = ranks.where(F.col(_COLUMN) == number).drop(_COLUMN)
         df = lookup_join(df.withColumn(_VALUE, finite(column)), lookup, [*by, _VALUE], _TIES)

@@ -13,13 +13,17 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statloom.functions.aggregates import stddev_samp
+from statloom.functions.numbers import clamp
 from statloom.operators.distribution import cumulative_counts
-from statloom.operators.joins import lookup_join, split_large_groups, with_totals
+from statloom.operators.joins import by_group_size, lookup_join, with_totals
 from statloom.operators.outliers import WHISKER_REACH, fences_around
 from statloom.operators.prepare import finite_rows, literal_rows, union_all
 from statloom.workspace import checkpoint
 
+# Where centring leaves less than this share of a sum of squares, too many digits have cancelled.
+_CANCELLATION = 1e-4
+
+_VALUE = "__value"
 _WHISKER_LOG = "round_no int, n bigint, mean double, q1 double, q3 double, removed bigint"
 _TRIMMED = "rounds int, kept bigint, removed bigint, mean double, stddev_samp double"
 
@@ -57,15 +61,16 @@ def trim_by_zscores(
 
     One row per group: in how many ``rounds`` something was removed, how many values were ``kept``
     and ``removed``, and the ``mean`` and ``stddev_samp`` of those kept. A group that fits one
-    task is finished there. Larger groups take one aggregation over their rows per pass.
+    task is finished there. Larger groups take one aggregation of their frequency table per pass.
     """
     if limit < 1:
         raise ValueError(f"A limit of {limit} deviations could remove every value.")
-    small, large = split_large_groups(finite_rows(df.select(*by, column), column), by)
-    trimmed = _trim_in_tasks(small, column, by, limit)
-    if large is None:
-        return trimmed
-    return trimmed.unionByName(_trim_in_passes(large, column, by, limit))
+    return by_group_size(
+        finite_rows(df.select(*by, column), column),
+        by,
+        small=lambda rows: _trim_in_tasks(rows, column, by, limit),
+        large=lambda rows: _trim_in_passes(rows, column, by, limit),
+    )
 
 
 def _trim_in_tasks(df: DataFrame, column: str, by: Sequence[str], limit: float) -> DataFrame:
@@ -91,34 +96,50 @@ def _trim_in_tasks(df: DataFrame, column: str, by: Sequence[str], limit: float)
 
 
 def _trim_in_passes(df: DataFrame, column: str, by: Sequence[str], limit: float) -> DataFrame:
-    values = checkpoint(df.withColumnRenamed(column, "__value"))
-    value, mean, margin = F.col("__value"), F.col("mean"), limit * F.col("stddev_samp")
-    outside = (F.col("smallest") < mean - margin) | (F.col("largest") > mean + margin)
-    unfinished = (F.col("smallest") < F.col("largest")) & outside
+    counts = checkpoint(df.groupBy(*by, F.col(column).alias(_VALUE)).count())
+    start = {"rounds": F.lit(0), "n": F.lit(None).cast("long"), "centre": F.lit(0.0)}
+    mean, margin = F.col("mean"), limit * F.col("stddev_samp")
+    outside = (F.col("low") < mean - margin) | (F.col("high") > mean + margin)
+    precise = F.col("precise")
 
     finished = []
-    rows = values.withColumn("n", F.lit(None).cast("long"))
-    for passes in count():
-        groups = checkpoint(
-            rows.groupBy(*by).agg(
-                F.coalesce(F.max("n"), F.count("*")).alias("n"),
-                F.count("*").alias("kept"),
-                F.avg(value).alias("mean"),
-                stddev_samp(value).alias("stddev_samp"),
-                F.min(value).alias("smallest"),
-                F.max(value).alias("largest"),
-            )
-        )
-        finished.append(groups.where(~unfinished).withColumn("rounds", F.lit(passes)))
-        bounds = groups.where(unfinished).select(
+    kept = counts.withColumns(start)
+    while True:
+        groups = checkpoint(_weighted_moments(kept, by))
+        finished.append(groups.where(precise & ~outside))
+        # A group whose deviation is imprecise keeps its bounds, and is measured around its mean.
+        bounds = groups.where(~precise | outside).select(
             *by,
             "n",
-            F.greatest("smallest", mean - margin).alias("low"),
-            F.least("largest", mean + margin).alias("high"),
+            (F.col("rounds") + precise.cast("int")).alias("rounds"),
+            mean.alias("centre"),
+            F.greatest("low", F.when(precise, mean - margin)).alias("low"),
+            F.least("high", F.when(precise, mean + margin)).alias("high"),
         )
         if bounds.isEmpty():
             break
-        rows = lookup_join(values, bounds, by, "n", "inner") if by else with_totals(values, bounds)
-        rows = rows.where(value.between(F.col("low"), F.col("high")))
+        kept = lookup_join(counts, bounds, by, "n", "inner") if by else with_totals(counts, bounds)
+        kept = kept.where(F.col(_VALUE).between(F.col("low"), F.col("high")))
     removed = (F.col("n") - F.col("kept")).alias("removed")
     return union_all(finished).select(*by, "rounds", "kept", removed, "mean", "stddev_samp")
+
+
+def _weighted_moments(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's mean and deviation from sums around its ``centre``.
+
+    They are ``precise`` unless the centre was so far off that most digits cancelled.
+    """
+    offset, weight = F.col(_VALUE) - F.col("centre"), F.col("count")
+    n, first, second = F.sum(weight), F.sum(weight * offset), F.sum(weight * offset * offset)
+    low, high = F.min(_VALUE), F.max(_VALUE)
+    squares = F.when(low < high, second - first * first / n).otherwise(0.0)
+    return counts.groupBy(*by).agg(
+        F.max("rounds").alias("rounds"),
+        F.coalesce(F.max("n"), n).alias("n"),
+        n.alias("kept"),
+        clamp(F.max("centre") + first / n, low, high).alias("mean"),
+        F.sqrt(F.try_divide(squares, n - 1)).alias("stddev_samp"),
+        low.alias("low"),
+        high.alias("high"),
+        ((low == high) | (squares >= second * _CANCELLATION)).alias("precise"),
+    )

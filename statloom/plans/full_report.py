@@ -12,16 +12,16 @@ from statloom.operators.buckets import histograms
 from statloom.operators.effect_size import effect_sizes
 from statloom.operators.frequency import frequent_values, top_values
 from statloom.operators.outliers import outlier_report
-from statloom.operators.prepare import union_all
+from statloom.operators.prepare import cast_columns, union_all
 from statloom.operators.summary import describe
 from statloom.plans.exports import enrich_sales, profile_sales, read_export_lines
 from statloom.plans.income import gender_independence, read_catalog_incomes
-from statloom.plans.measurements import AFTER, BEFORE, EXPECTED_MEAN, read_measurements
+from statloom.plans.measurements import AFTER, BEFORE, EXPECTED_MEAN
 from statloom.plans.quotes import align_quote_files, index_dependence
 from statloom.plans.registry import job
 from statloom.plans.reports import SALES
 from statloom.sources.exports import typed_exports
-from statloom.sources.tables import publish
+from statloom.sources.tables import publish, register_table
 from statloom.workspace import checkpoint, store
 
 logger = logging.getLogger(__name__)
@@ -50,7 +50,8 @@ def _analyses(
     sales = publish(store(typed), "store_sales")
     prices = align_quote_files(spark, data_dir)
     incomes = checkpoint(read_catalog_incomes(spark, data_dir))
-    values = checkpoint(read_measurements(spark, data_dir).select(BEFORE, AFTER))
+    samples = register_table(spark, data_dir, "skewed_samples").select(BEFORE, AFTER)
+    values = checkpoint(cast_columns(samples, {BEFORE: "double", AFTER: "double"}))
     publish(enrich_sales(sales), "enriched_store_sales")
 
     yield "sales_columns", describe(sales), ["column_name"]

@@ -12,7 +12,7 @@ from statloom.operators.contingency import (
 )
 from statloom.operators.distribution import exact_quantiles
 from statloom.operators.ordering import with_row_numbers
-from statloom.operators.prepare import cast_columns, drop_missing
+from statloom.operators.prepare import drop_missing, readable_rows
 from statloom.operators.summary import grouped_sums
 from statloom.plans.registry import job
 from statloom.sources.tables import publish, read_table, register_table
@@ -23,18 +23,14 @@ GENDERS = {"male": "male_count", "female": "female_count"}
 _CELLS = INCOME_BUCKETS * len(GENDERS)
 
 
-def _readable_incomes(counts: DataFrame) -> DataFrame:
-    return drop_missing(cast_columns(counts, {"income": "double"}), ["income"])
-
-
 def _read_incomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _readable_incomes(read_table(spark, data_dir, "income_counts"))
+    return readable_rows(read_table(spark, data_dir, "income_counts"), {"income": "double"})
 
 
 def read_catalog_incomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable incomes and their counts, read through the catalog table ``income_counts``."""
     counts = register_table(spark, data_dir, "income_counts")
-    return _readable_incomes(counts.select("income", *GENDERS.values()))
+    return readable_rows(counts.select("income", *GENDERS.values()), {"income": "double"})
 
 
 def gender_independence(incomes: DataFrame) -> DataFrame:
@@ -80,11 +76,11 @@ def income_splits_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def income_rows_sorted_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """List and number all income rows in the order of their bucket, income, area and counts."""
-    bucketed = with_equal_width_buckets(_read_incomes(spark, data_dir), "income", INCOME_BUCKETS)
     # The bucket never falls as income rises, so sorting by income sorts by bucket too.
     order = ["income", "area_id", *GENDERS.values()]
-    numbered = with_row_numbers(bucketed.select("bucket", *order), order, "row_no")
-    return numbered.select("row_no", "bucket", *order)
+    numbered = with_row_numbers(_read_incomes(spark, data_dir).select(*order), order, "row_no")
+    bucketed = with_equal_width_buckets(numbered, "income", INCOME_BUCKETS)
+    return bucketed.select("row_no", "bucket", *order)
 
 
 @job

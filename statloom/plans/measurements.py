@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from statloom.functions import mergeable
 from statloom.operators import bootstrap
 from statloom.operators.bootstrap import Statistic
-from statloom.operators.prepare import cast_columns, drop_missing
+from statloom.operators.prepare import drop_missing, readable_rows
 from statloom.operators.resampling import ORIGINAL, bootstrap_distribution, quantile_distribution
 from statloom.plans.registry import job
 from statloom.sources.tables import register_table
@@ -25,14 +25,10 @@ EXPECTED_MEAN = 30.0
 _INTERVAL = ("ci_lower", "ci_upper")
 
 
-def typed_measurements(samples: DataFrame) -> DataFrame:
-    """Read both measurements as numbers, which are NULL where the text is not one."""
-    return cast_columns(samples, {BEFORE: "double", AFTER: "double"})
-
-
-def read_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed measurements, read through the catalog table ``skewed_samples``."""
-    return typed_measurements(register_table(spark, data_dir, "skewed_samples"))
+def read_measurements(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The rows of the catalog table ``skewed_samples`` in which the columns read as numbers."""
+    samples = register_table(spark, data_dir, "skewed_samples")
+    return readable_rows(samples, dict.fromkeys(columns, "double"))
 
 
 @job
@@ -45,7 +41,7 @@ def bootstrap_mean_test(
     seed: int = 0,
 ) -> DataFrame:
     """Bootstrap a 95% interval for the mean before the change, and test whether it is 30."""
-    measurements = read_measurements(spark, data_dir)
+    measurements = read_measurements(spark, data_dir, BEFORE)
     test = bootstrap.bootstrap_test(
         measurements, BEFORE, EXPECTED_MEAN, statistic, replicates=replicates, tail=tail, seed=seed
     )
@@ -55,7 +51,7 @@ def bootstrap_mean_test(
 @job
 def bootstrap_series_tests(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Run the bootstrap test of a mean of 30 for every series of measurements."""
-    series = drop_missing(read_measurements(spark, data_dir), ["series_id"])
+    series = drop_missing(read_measurements(spark, data_dir, BEFORE), ["series_id"])
     tests = bootstrap.bootstrap_test(series, BEFORE, EXPECTED_MEAN, by=["series_id"], seed=seed)
     return tests.select("series_id", "n", F.col("estimate").alias("mean"), *_INTERVAL, "reject_h0")
 
@@ -63,8 +59,8 @@ def bootstrap_series_tests(spark: SparkSession, data_dir: str, seed: int = 0) ->
 @job
 def bootstrap_one_tailed_test(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Test at the 5% level whether the mean is greater after the change than before it."""
-    rows = read_measurements(spark, data_dir)
-    test = bootstrap.bootstrap_difference(rows, BEFORE, rows, AFTER, tail=0.05, seed=seed)
+    before, after = (read_measurements(spark, data_dir, column) for column in (BEFORE, AFTER))
+    test = bootstrap.bootstrap_difference(before, BEFORE, after, AFTER, tail=0.05, seed=seed)
     names = {"n1": "n_a", "n2": "n_b", "estimate": "difference"}
     return test.select(*names, "ci_lower", "second_is_greater").withColumnsRenamed(names)
 
@@ -72,7 +68,7 @@ def bootstrap_one_tailed_test(spark: SparkSession, data_dir: str, seed: int = 0)
 @job
 def bootstrap_self_comparison(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Compare a column with itself, to show how large a difference chance alone makes."""
-    rows = read_measurements(spark, data_dir)
+    rows = read_measurements(spark, data_dir, BEFORE)
     test = bootstrap.bootstrap_difference(rows, BEFORE, rows, BEFORE, seed=seed)
     return test.select(F.col("n1").alias("n"), *_INTERVAL, "second_is_greater")
 
@@ -80,7 +76,7 @@ def bootstrap_self_comparison(spark: SparkSession, data_dir: str, seed: int = 0)
 @job
 def bootstrap_mean_distribution(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Give the size and the mean of each of 1000 resamples."""
-    measurements = read_measurements(spark, data_dir)
+    measurements = read_measurements(spark, data_dir, BEFORE)
     means = bootstrap_distribution(measurements, [BEFORE], {"mean": mergeable.mean}, seed=seed)
     return means.where(F.col("replicate") != ORIGINAL)
 
@@ -88,8 +84,8 @@ def bootstrap_mean_distribution(spark: SparkSession, data_dir: str, seed: int =
 @job
 def bootstrap_median_interval(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Bootstrap a 95% interval for the median, from the exact median of every resample."""
-    medians = quantile_distribution(read_measurements(spark, data_dir), BEFORE, 0.5, seed=seed)
-    interval = bootstrap.percentile_intervals(medians)
+    rows = read_measurements(spark, data_dir, BEFORE)
+    interval = bootstrap.percentile_intervals(quantile_distribution(rows, BEFORE, 0.5, seed=seed))
     return interval.select("n", F.col("estimate").alias("median_value"), *_INTERVAL)
 
 
@@ -105,7 +101,7 @@ def bootstrap_custom_statistics(
     A statistic is any function from a column to a Spark aggregate.
     """
     default = {"quadratic_mean": mergeable.quadratic_mean, "variance": mergeable.variance}
-    rows = read_measurements(spark, data_dir)
+    rows = read_measurements(spark, data_dir, BEFORE)
     intervals = bootstrap.bootstrap_intervals(rows, [BEFORE], statistics or default, seed=seed)
     return intervals.drop("replicates")
 
@@ -113,7 +109,8 @@ def bootstrap_custom_statistics(
 @job
 def bootstrap_correlation_interval(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Bootstrap a 95% interval for the correlation between the measurements before and after."""
-    rows, statistics = read_measurements(spark, data_dir), {"pearson": mergeable.correlation}
+    rows = read_measurements(spark, data_dir, BEFORE, AFTER)
+    statistics = {"pearson": mergeable.correlation}
     interval = bootstrap.bootstrap_intervals(rows, [BEFORE, AFTER], statistics, seed=seed)
     return interval.select("n", F.col("estimate").alias("pearson"), *_INTERVAL)
 
@@ -121,4 +118,5 @@ def bootstrap_correlation_interval(spark: SparkSession, data_dir: str, seed: int
 @job
 def bootstrap_until_stable(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Add 1000 resamples at a time until the interval for the mean stops moving."""
-    return bootstrap.interval_until_stable(read_measurements(spark, data_dir), BEFORE, seed=seed)
+    rows = read_measurements(spark, data_dir, BEFORE)
+    return bootstrap.interval_until_stable(rows, BEFORE, seed=seed)

@@ -6,15 +6,14 @@ from pyspark.sql import functions as F
 from statloom.functions.numbers import nan_to_null
 from statloom.functions.sketches import approx_distinct
 from statloom.operators import approximate
-from statloom.operators.prepare import cast_columns, drop_missing
+from statloom.operators.prepare import drop_missing, readable_rows
 from statloom.plans.registry import job
 from statloom.plans.reports import SALES, read_reports
 from statloom.workspace import store
 
 
 def _dated_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    reports = cast_columns(read_reports(spark, data_dir), {"sale_date": "date"})
-    return drop_missing(reports, ["sale_date"])
+    return readable_rows(read_reports(spark, data_dir), {"sale_date": "date"})
 
 
 @job

@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statloom.operators import contingency, correlation
+from statloom.operators import contingency
 from statloom.operators.bootstrap import bootstrap_difference
 from statloom.operators.buckets import with_equal_width_buckets
+from statloom.operators.correlation import dependence
+from statloom.operators.correlation_matrix import correlation_matrix, rank_correlation_matrix
 from statloom.operators.effect_size import effect_sizes, trimmed_effect_size
 from statloom.operators.resampling import resample
 from statloom.plans.registry import job
@@ -22,20 +24,20 @@ def _promotion_and_regular() -> tuple[Column, Column]:
 @job
 def measure_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the Pearson correlation and both covariances of every pair of store measures."""
-    return correlation.correlation_matrix(read_reports(spark, data_dir), MEASURES)
+    return correlation_matrix(read_reports(spark, data_dir), MEASURES)
 
 
 @job
 def measure_rank_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give Spearman's rank correlation of every pair of store measures."""
-    return correlation.rank_correlation_matrix(read_reports(spark, data_dir), MEASURES)
+    return rank_correlation_matrix(read_reports(spark, data_dir), MEASURES)
 
 
 @job
 def store_sales_customer_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure for each store how closely sales follow the customer count, linearly and by rank."""
     reports = read_store_reports(spark, data_dir)
-    figures = correlation.dependence(reports, SALES, "customer_count", ["store_id"])
+    figures = dependence(reports, SALES, "customer_count", ["store_id"])
     return figures.select("store_id", "n", "pearson", "spearman", "covar_samp")
 
 

@@ -6,8 +6,9 @@ one, it starts afresh in the shared folder.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from statloom.operators.prepare import readable_rows
 from statloom.plans.income import GENDERS
-from statloom.plans.measurements import BEFORE, typed_measurements
+from statloom.plans.measurements import BEFORE
 from statloom.plans.registry import job
 from statloom.plans.reports import SALES_LIMIT, read_reports
 from statloom.sources.tables import read_table, stream_table
@@ -22,8 +23,8 @@ def stream_export_ingest(
     spark: SparkSession, data_dir: str, state_folder: str | None = None
 ) -> DataFrame:
     """Load each export line exactly once into a typed table, and set unusable lines aside."""
-    job = ExportIngest(spark, state_folder or new_folder(spark, "export-ingest"))
-    return job.catch_up(stream_table(spark, data_dir, "store_export_lines"))
+    query = ExportIngest(spark, state_folder or new_folder(spark, "export-ingest"))
+    return query.catch_up(stream_table(spark, data_dir, "store_export_lines"))
 
 
 @job
@@ -32,8 +33,8 @@ def stream_outlier_alerts(
 ) -> DataFrame:
     """Raise an alert for each export line whose sales lie outside the fences of its store."""
     folder = state_folder or new_folder(spark, "outlier-alerts")
-    job = OutlierAlerts(spark, folder, history=read_reports(spark, data_dir))
-    return job.catch_up(stream_table(spark, data_dir, "store_export_lines"))
+    query = OutlierAlerts(spark, folder, history=read_reports(spark, data_dir))
+    return query.catch_up(stream_table(spark, data_dir, "store_export_lines"))
 
 
 @job
@@ -41,8 +42,8 @@ def stream_store_moments(
     spark: SparkSession, data_dir: str, state_folder: str | None = None
 ) -> DataFrame:
     """Keep each store's count, mean, variance, quadratic mean and range of sales current."""
-    job = StoreMoments(spark, state_folder or new_folder(spark, "running-store-moments"))
-    return job.catch_up(stream_table(spark, data_dir, "store_days"))
+    query = StoreMoments(spark, state_folder or new_folder(spark, "running-store-moments"))
+    return query.catch_up(stream_table(spark, data_dir, "store_days"))
 
 
 @job
@@ -50,8 +51,8 @@ def stream_daily_cdf(
     spark: SparkSession, data_dir: str, state_folder: str | None = None
 ) -> DataFrame:
     """Keep each day's mean sales and share below 8000 current, also when reports come late."""
-    job = DailySales(spark, state_folder or new_folder(spark, "daily-sales"), SALES_LIMIT)
-    return job.catch_up(stream_table(spark, data_dir, "store_days"))
+    query = DailySales(spark, state_folder or new_folder(spark, "daily-sales"), SALES_LIMIT)
+    return query.catch_up(stream_table(spark, data_dir, "store_days"))
 
 
 @job
@@ -59,8 +60,8 @@ def stream_customer_pmf(
     spark: SparkSession, data_dir: str, state_folder: str | None = None
 ) -> DataFrame:
     """Keep the frequencies, the probabilities and the mode of the customer count current."""
-    job = CustomerFrequencies(spark, state_folder or new_folder(spark, "customer-frequencies"))
-    return job.catch_up(stream_table(spark, data_dir, "store_days"))
+    query = CustomerFrequencies(spark, state_folder or new_folder(spark, "customer-frequencies"))
+    return query.catch_up(stream_table(spark, data_dir, "store_days"))
 
 
 @job
@@ -68,8 +69,9 @@ def stream_independence_tests(
     spark: SparkSession, data_dir: str, state_folder: str | None = None
 ) -> DataFrame:
     """Keep each tax year's chi-squared test of age band against gender current."""
-    job = AgeGenderIndependence(spark, state_folder or new_folder(spark, "age-by-gender"), GENDERS)
-    return job.catch_up(stream_table(spark, data_dir, "income_counts"))
+    folder = state_folder or new_folder(spark, "age-by-gender")
+    query = AgeGenderIndependence(spark, folder, GENDERS)
+    return query.catch_up(stream_table(spark, data_dir, "income_counts"))
 
 
 @job
@@ -78,8 +80,8 @@ def stream_index_correlation(
 ) -> DataFrame:
     """Keep each share's prices and its correlation with the index current as quotes are revised."""
     folder = state_folder or new_folder(spark, "index-correlation")
-    job = IndexCorrelation(spark, folder, index=read_table(spark, data_dir, "index_quotes"))
-    return job.catch_up(stream_table(spark, data_dir, "stock_quotes"))
+    query = IndexCorrelation(spark, folder, index=read_table(spark, data_dir, "index_quotes"))
+    return query.catch_up(stream_table(spark, data_dir, "stock_quotes"))
 
 
 @job
@@ -88,5 +90,6 @@ def stream_bootstrap_mean(
 ) -> DataFrame:
     """Keep a 95% bootstrap interval for the mean current as measurements arrive."""
     folder = state_folder or new_folder(spark, "bootstrap-mean")
-    job = BootstrapMean(spark, folder, BEFORE, row_key="obs_id", seed=seed)
-    return job.catch_up(typed_measurements(stream_table(spark, data_dir, "skewed_samples")))
+    query = BootstrapMean(spark, folder, BEFORE, row_key="obs_id", seed=seed)
+    samples = stream_table(spark, data_dir, "skewed_samples")
+    return query.catch_up(readable_rows(samples, {BEFORE: "double"}))

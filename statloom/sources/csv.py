@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from statloom.functions.text import CSV_DIALECT, csv_fields, is_blank
 from statloom.operators.prepare import cast_columns
+from statloom.session import shuffle_partitions
 
 _FILE_OPTIONS = {
     **CSV_DIALECT,
@@ -61,6 +62,10 @@ def split_csv_texts(files: DataFrame, column: str, names: Sequence[str]) -> Data
     The texts have the fields ``names``, in any order; each text's own header says where they
     stand. The fields come out as strings, and are NULL where missing or empty.
     """
+    tasks = shuffle_partitions(files.sparkSession)
+    if files.rdd.getNumPartitions() < tasks:
+        # Texts compress so well that a scan of few tasks can hold a lot of parsing.
+        files = files.repartition(tasks)
     others = [name for name in files.columns if name != column]
     slots = [f"field_{number}" for number in range(len(names))]
     text = F.rtrim(F.replace(column, F.lit("\r\n"), F.lit("\n")), F.lit("\r"))

@@ -3,7 +3,7 @@
 A file's header is its first line. Exports that were appended to each other repeat it further down.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statloom.functions.text import is_blank
@@ -18,9 +18,8 @@ _FIRST_LINE = "__first_line"
 _BYTE_ORDER_MARK = "\ufeff"
 
 
-def _with_first_line(lines: DataFrame) -> DataFrame:
-    first_line = F.min_by("line_text", "line_no").alias(_FIRST_LINE)
-    return with_group_statistics(lines, ["file_name"], first_line)
+def _first_line() -> Column:
+    return F.min_by("line_text", "line_no")
 
 
 def with_line_kinds(lines: DataFrame) -> DataFrame:
@@ -30,7 +29,8 @@ def with_line_kinds(lines: DataFrame) -> DataFrame:
         .when(F.col("line_text") == F.col(_FIRST_LINE), HEADER)
         .otherwise(DATA)
     )
-    return _with_first_line(lines).withColumn("line_kind", kind).drop(_FIRST_LINE)
+    with_headers = with_group_statistics(lines, ["file_name"], _first_line().alias(_FIRST_LINE))
+    return with_headers.withColumn("line_kind", kind).drop(_FIRST_LINE)
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -62,16 +62,18 @@ def write_lines(lines: DataFrame, folder: str) -> None:
     """
     tasks = shuffle_partitions(lines.sparkSession)
     shard = F.pmod(F.xxhash64("file_name", "line_no"), F.lit(tasks)).cast("int")
-    in_file = Window.partitionBy("shard", "header").orderBy("line_no")
+    pool, order = ["shard", "header"], ["line_no", "file_name"]
+    headers = _first_line().alias(_FIRST_LINE), F.sha2(_first_line(), 256).alias("header")
     text, first_line = F.col("line_text"), F.col(_FIRST_LINE)
-    needs_header = (F.col("position") == 1) & (text != first_line)
+    opens_file = F.row_number().over(Window.partitionBy(*pool).orderBy(*order)) == 1
+    with_header = F.concat_ws("\n", F.when(opens_file & (text != first_line), first_line), text)
     (
-        _with_first_line(lines)
-        .withColumns({"shard": shard, "header": F.sha2(first_line, 256)})
+        with_group_statistics(lines, ["file_name"], *headers)
+        .withColumn("shard", shard)
         .repartitionById(tasks, "shard")
-        .withColumn("position", F.row_number().over(in_file))
-        .sortWithinPartitions("header", "position")
-        .select("header", F.concat_ws("\n", F.when(needs_header, first_line), text))
-        .write.partitionBy("header")
+        .withColumn("line_text", with_header)
+        .sortWithinPartitions(*pool, *order)
+        .select(*pool, "line_text")
+        .write.partitionBy(*pool)
         .text(folder)
     )

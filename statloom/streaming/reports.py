@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from statloom.functions.mergeable import share_below
 from statloom.operators.frequency import probability_mass, value_counts
-from statloom.operators.prepare import cast_columns, drop_missing, finite_rows
+from statloom.operators.prepare import drop_missing, finite_rows, readable_rows
 from statloom.operators.summary import summary_statistics
 from statloom.sources.result_table import ResultTable
 from statloom.streaming.base import StreamJob
@@ -67,7 +67,7 @@ class DailySales(RunningAggregate):
         self._late_after_days = late_after_days
 
     def aggregate(self, reports: DataFrame) -> DataFrame:
-        dated = drop_missing(cast_columns(reports, {"sale_date": "date"}), ["sale_date"])
+        dated = readable_rows(reports, {"sale_date": "date"})
         # Counting days from the epoch keeps the session's time zone out of it.
         delay = F.floor(F.unix_seconds("received_at") / _SECONDS_PER_DAY) - F.unix_date("sale_date")
         return (
