@@ -55,6 +55,12 @@ def is_blank(text: ColumnOrName) -> Column:
     return F.trim(text) == ""
 
 
+def without_byte_order_mark(text: ColumnOrName) -> Column:
+    """The text without the invisible mark that some programs put before a file's first line."""
+    text = as_column(text)
+    return F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
+
+
 def csv_fields(line: ColumnOrName, names: Sequence[str]) -> Column:
     """The leading fields of a CSV line as a struct of strings, named by position.
 

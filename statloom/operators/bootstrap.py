@@ -91,36 +91,37 @@ def bootstrap_difference(
     second: DataFrame,
     second_column: str,
     statistic: Statistic = mergeable.mean,
+    by: Sequence[str] = (),
     replicates: int = 1000,
     tail: float = 0.025,
     seed: int = 0,
 ) -> DataFrame:
-    """An interval for a statistic of the second sample minus that of the first.
+    """An interval per group for a statistic of the second sample minus that of the first.
 
-    The samples are resampled independently, even if they are the same column. The one row has
-    their sizes ``n1`` and ``n2``, the ``estimate`` and its interval, the two-sided ``reject_h0``
-    of no difference, and the one-sided ``second_is_greater`` at the level ``tail``.
+    The samples are resampled independently, even if they are the same column. A row has their
+    sizes ``n1`` and ``n2``, the ``estimate`` and its interval, the two-sided ``reject_h0`` of no
+    difference, and the one-sided ``second_is_greater`` at the level ``tail``.
     """
-    sides = {1: (first, first_column), 2: (second, second_column)}
-    values = union_all(
-        df.select(F.lit(side).alias("side"), F.col(column).cast("double").alias("value"))
-        for side, (df, column) in sides.items()
-    )
 
-    def of_side(side: int, column: str) -> Column:
-        return F.max(F.when(F.col("side") == side, F.col(column)))
+    def side(number: int, df: DataFrame, column: str) -> DataFrame:
+        named, own_seed = {f"result{number}": statistic}, 2 * seed + number
+        distribution = bootstrap_distribution(df, [column], named, by, replicates, own_seed)
+        return distribution.withColumnRenamed("sample_size", f"n{number}")
 
     differences = (
-        bootstrap_distribution(values, ["value"], {"result": statistic}, ["side"], replicates, seed)
-        .groupBy("replicate")
+        side(1, first, first_column)
+        .unionByName(side(2, second, second_column), allowMissingColumns=True)
+        .groupBy(*by, "replicate")
         .agg(
-            *[of_side(side, "sample_size").alias(f"n{side}") for side in sides],
-            (of_side(2, "result") - of_side(1, "result")).alias("difference"),
+            F.max("n1").alias("n1"),
+            F.max("n2").alias("n2"),
+            (F.max("result2") - F.max("result1")).alias("difference"),
         )
     )
-    sizes = [F.zeroifnull(_original(f"n{side}")).alias(f"n{side}") for side in sides]
+    sizes = [F.zeroifnull(_original(name)).alias(name) for name in ("n1", "n2")]
+    intervals = differences.groupBy(*by).agg(*sizes, *_interval("difference", tail))
     decisions = {"reject_h0": _rejects(0), "second_is_greater": F.col("ci_lower") > 0}
-    return differences.agg(*sizes, *_interval("difference", tail)).withColumns(decisions)
+    return intervals.withColumns(decisions)
 
 
 def interval_until_stable(

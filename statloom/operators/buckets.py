@@ -43,7 +43,8 @@ def equal_width_edges(
     A group of constant values has one bucket, and so two edges.
     """
     ranges = finite_rows(df, column).groupBy(*by).agg(*_value_range(column))
-    numbered = ranges.withColumn("edge_no", F.explode(F.sequence(F.lit(0), _used_buckets(buckets))))
+    numbers = F.explode(F.sequence(F.lit(0), _used_buckets(buckets)))
+    numbered = ranges.where(F.col(_LOW).isNotNull()).withColumn("edge_no", numbers)
     return numbered.select(*by, "edge_no", _edge(F.col("edge_no"), buckets).alias("edge"))
 
 

@@ -74,8 +74,7 @@ def count_of_values(df: DataFrame, column: str, texts: Sequence[str]) -> DataFra
         F.struct(F.lit(text).alias("asked"), F.count_if(F.col(column) == value).alias("frequency"))
         for text, value in zip(texts, values)
     ]
-    matches = df.where(F.col(column).isin(*values))
-    return matches.agg(F.array(*answers).alias("answers")).select(F.inline("answers"))
+    return df.agg(F.array(*answers).alias("answers")).select(F.inline("answers"))
 
 
 def top_values(df: DataFrame, column: str, count: int = 5) -> DataFrame:

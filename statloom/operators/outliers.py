@@ -5,7 +5,7 @@ upper one. Missing and infinite values are never outliers.
 """
 
 from collections.abc import Sequence
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,12 +14,17 @@ from statloom.functions.numbers import exact_share, finite
 from statloom.functions.sketches import approx_quantiles
 from statloom.operators.distribution import QUARTILES, exact_quantiles
 from statloom.operators.joins import lookup_join, with_totals
+from statloom.operators.prepare import literal_rows
 from statloom.workspace import checkpoint
 
 WHISKER_REACH = 1.5
 FENCES = ("lower_fence", "upper_fence")
 
 _GROUP_VALUES = "__group_values"
+_SUMMARY = (
+    "q1 double, q3 double, lower_fence double, upper_fence double, total_rows bigint, "
+    "outlier_rows bigint"
+)
 
 Number = TypeVar("Number", float, Column)
 
@@ -70,27 +75,27 @@ def fence_outliers(
     return with_fences(df, fences, by).where(is_outlier(column))
 
 
+class OutlierReport(NamedTuple):
+    """The outlying rows, and one row that describes them and exists even if there are none."""
+
+    outliers: DataFrame
+    summary: DataFrame
+
+
 def outlier_report(
     df: DataFrame, column: str, rank_error: float = 0.0001, reach: float = WHISKER_REACH
-) -> tuple[DataFrame, DataFrame]:
-    """The rows outside fences around sketched quartiles, and a one-row summary.
+) -> OutlierReport:
+    """Find outliers in two scans and without a sort, with fences around sketched quartiles.
 
-    The summary holds the quartiles, the fences, ``total_rows`` and ``outlier_rows``, also when
-    there is no outlier.
+    The summary holds ``q1``, ``q3``, the fences, ``total_rows`` and ``outlier_rows``.
     """
-    quartiles = approx_quantiles(finite(column), [0.25, 0.75], rank_error)
-    # A sketch depends on the order of merging. Storing it keeps the rows and the summary in step.
-    summary = checkpoint(
-        df.agg(
-            quartiles[0].alias("q1"),
-            quartiles[1].alias("q3"),
-            *[f.alias(name) for name, f in fences_around(quartiles[0], quartiles[1], reach).items()],
-            F.count("*").alias("total_rows"),
-        )
-    )
-    fenced = with_totals(df, summary.select(*FENCES))
-    outliers = checkpoint(fenced.where(is_outlier(column)).drop(*FENCES))
-    return outliers, with_totals(summary, outliers.agg(F.count("*").alias("outlier_rows")))
+    sketch = approx_quantiles(finite(column), [0.25, 0.75], rank_error)
+    # A sketch depends on the order of merging. Reading it once keeps rows and summary in step.
+    q1, q3, total_rows = df.agg(sketch[0], sketch[1], F.count("*")).first()
+    fences = (None, None) if q1 is None else fences_around(q1, q3, reach).values()
+    outliers = checkpoint(df.where(~finite(column).between(*fences)))
+    summary = (q1, q3, *fences, total_rows, outliers.count())
+    return OutlierReport(outliers, literal_rows(df.sparkSession, [summary], _SUMMARY))
 
 
 def box_plots(

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from statloom.functions.draws import poisson_draw, random_bits, uniform_draw
 from statloom.functions.mergeable import MergeableAggregate
 from statloom.functions.numbers import clamp, integer_divide, quantile_position
-from statloom.operators.joins import with_totals
+from statloom.operators.joins import with_group_statistics, with_totals
 from statloom.operators.ordering import with_row_numbers
 from statloom.operators.poisson_weights import PoissonWeights
 from statloom.operators.prepare import finite_rows
@@ -159,7 +159,7 @@ def _from_weighted_sums(
     centred = columns
     if any(statistic.shift_invariant for statistic in statistics.values()) and not units.isStreaming:
         centres = [F.sum(F.col(name) * F.col(_COUNT)) / F.sum(_COUNT) for name in columns]
-        units = with_totals(units, units.agg(F.array(*centres).alias("__centres")))
+        units = with_group_statistics(units, by, F.array(*centres).alias("__centres"))
         centred = [F.col(name) - F.col("__centres")[number] for number, name in enumerate(columns)]
 
     terms = [F.lit(1.0)]
@@ -179,11 +179,14 @@ def _from_weighted_sums(
         spread = units.repartitionByRange(tasks, *by, _KEY).sortWithinPartitions(*by)
         partial = _partial_sums(spread, terms, by, replicates).repartition(tasks, *by)
     else:
-        partial = _partial_sums(units.repartition(tasks, _KEY), terms, by, replicates)
+        spread = units.repartition(tasks, _KEY)
+        spread = spread if units.isStreaming else spread.sortWithinPartitions(_KEY)
+        partial = _partial_sums(spread, terms, by, replicates)
     return (
         partial.withColumn("replicate", F.explode(F.sequence(F.lit(ORIGINAL), F.lit(replicates - 1))))
         .groupBy(*by, "replicate")
         .agg(_merged_sum(0).cast("long").alias("sample_size"), *figures)
+        .where(F.col("sample_size") > 0)
     )
 
 

@@ -81,10 +81,10 @@ def _trim_in_tasks(df: DataFrame, column: str, by: Sequence[str], limit: float)
                 mean, deviation = kept[0], 0.0 if len(kept) > 1 else None
                 break
             mean, deviation = kept.mean(), kept.std(ddof=1)
-            close = np.abs(kept - mean) <= limit * deviation
-            if close.all():
+            far = np.abs(kept - mean) > limit * deviation
+            if not far.any():
                 break
-            kept = kept[close]
+            kept = kept[~far]
         return passes, len(kept), len(values) - len(kept), mean, deviation
 
     @F.pandas_udf(_TRIMMED)
@@ -99,7 +99,7 @@ def _trim_in_passes(df: DataFrame, column: str, by: Sequence[str], limit: float)
     counts = checkpoint(df.groupBy(*by, F.col(column).alias(_VALUE)).count())
     start = {"rounds": F.lit(0), "n": F.lit(None).cast("long"), "centre": F.lit(0.0)}
     mean, margin = F.col("mean"), limit * F.col("stddev_samp")
-    outside = (F.col("low") < mean - margin) | (F.col("high") > mean + margin)
+    outside = ~F.isnan(margin) & ((F.col("low") < mean - margin) | (F.col("high") > mean + margin))
     precise = F.col("precise")
 
     finished = []

@@ -45,7 +45,7 @@ def store_sales_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = new_folder(spark, "export-files")
     write_lines(read_export_lines(spark, data_dir), folder)
-    typed = exports.read_exports(spark, folder).select(
+    typed = exports.read_exports(spark, folder, line_end="\n").select(
         "sale_date",
         "store_id",
         "day_of_week",
@@ -76,6 +76,12 @@ def export_line_audit(
     return exports.audit_files(lines)
 
 
+@job
+def export_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each export field how many values are readable, unreadable and missing."""
+    return exports.audit_fields(read_export_lines(spark, data_dir))
+
+
 def profile_sales(typed: DataFrame) -> DataFrame:
     """One row with every summary statistic of sales, their mode and their share below the limit."""
     custom = {
@@ -107,6 +113,12 @@ def store_sales_outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_totals(outliers, summary)
 
 
+@job
+def store_sales_outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the fences of the exported sales in one row, and count the lines outside them."""
+    return outlier_report(_parsed_once(spark, data_dir, SALES), SALES).summary
+
+
 @job
 def store_sales_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a ten-bucket histogram of the exported sales as ``store_sales_histogram``."""

@@ -53,6 +53,34 @@ EXPORT_LINE_AUDIT = f"""
     FROM {_PARSED_LINES} GROUP BY file_name
 """
 
+_FIELD_TYPES = {
+    "store_id": "bigint",
+    "day_of_week": "int",
+    "sale_date": "date",
+    "sales_amount": "double",
+    "customer_text": "int",
+    "is_open": "int",
+    "promo": "int",
+    "state_holiday": "string",
+    "school_holiday": "string",
+}
+
+_READ_AS = {
+    "bigint": sql.integer("field", "BIGINT"),
+    "int": sql.integer("field"),
+    "date": sql.iso_date("field"),
+    "double": sql.decimal("field"),
+    "string": "field",
+}
+
+EXPORT_FIELD_AUDIT = f"WITH lines AS {DATA_LINES} " + " UNION ALL ".join(
+    f"""SELECT '{name}' AS field_name, '{data_type}' AS data_type,
+        count({_READ_AS[data_type]}) AS readable, count(field) - readable AS unreadable,
+        count(*) - count(field) AS missing
+    FROM (SELECT fields[{position}] AS field FROM lines)"""
+    for position, (name, data_type) in enumerate(_FIELD_TYPES.items(), start=1)
+)
+
 _SALES_VALUES = f"""(
     SELECT 'sales' AS column_name, sales_amount AS x FROM {DATA_LINES} WHERE x IS NOT NULL
 )"""

@@ -60,7 +60,7 @@ def _analyses(
     frequent = frequent_values(sales, [SALES, "customer_count", "is_open", "promo"])
     yield "sales_frequent_values", frequent, ["column_name", "place"]
     yield "sales_five_numbers", five_number_summary(sales, SALES), []
-    yield "sales_outliers", outlier_report(sales.select(SALES), SALES)[1], []
+    yield "sales_outliers", outlier_report(sales.select(SALES), SALES).summary, []
     histogram = histograms(sales, [SALES], buckets=10).drop("column_name")
     yield "sales_histogram", publish(histogram, "store_sales_histogram"), ["bucket"]
 

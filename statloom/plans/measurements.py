@@ -1,6 +1,6 @@
-"""Bootstrap jobs on skewed measurements, for which a normal approximation is not to be trusted.
+"""Jobs on skewed measurements, for which a normal approximation is not to be trusted.
 
-Every job takes a seed, and gives the same result for it however the rows are ordered or split.
+A bootstrap takes a seed, and gives the same result for it however the rows are ordered or split.
 """
 
 from collections.abc import Mapping
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from statloom.functions import mergeable
 from statloom.operators import bootstrap
 from statloom.operators.bootstrap import Statistic
+from statloom.operators.effect_size import effect_size_between
 from statloom.operators.prepare import drop_missing, readable_rows
 from statloom.operators.resampling import ORIGINAL, bootstrap_distribution, quantile_distribution
 from statloom.plans.registry import job
@@ -25,12 +26,21 @@ EXPECTED_MEAN = 30.0
 _INTERVAL = ("ci_lower", "ci_upper")
 
 
-def read_measurements(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+def _read_measurements(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The rows of the catalog table ``skewed_samples`` in which the columns read as numbers."""
     samples = register_table(spark, data_dir, "skewed_samples")
     return readable_rows(samples, dict.fromkeys(columns, "double"))
 
 
+def _read_series(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    return drop_missing(_read_measurements(spark, data_dir, column), ["series_id"])
+
+
+def _one_tailed_columns(tests: DataFrame, *keys: str) -> DataFrame:
+    names = {"n1": "n_a", "n2": "n_b", "estimate": "difference"}
+    return tests.select(*keys, *names, "ci_lower", "second_is_greater").withColumnsRenamed(names)
+
+
 @job
 def bootstrap_mean_test(
     spark: SparkSession,
@@ -41,7 +51,7 @@ def bootstrap_mean_test(
     seed: int = 0,
 ) -> DataFrame:
     """Bootstrap a 95% interval for the mean before the change, and test whether it is 30."""
-    measurements = read_measurements(spark, data_dir, BEFORE)
+    measurements = _read_measurements(spark, data_dir, BEFORE)
     test = bootstrap.bootstrap_test(
         measurements, BEFORE, EXPECTED_MEAN, statistic, replicates=replicates, tail=tail, seed=seed
     )
@@ -51,7 +61,7 @@ def bootstrap_mean_test(
 @job
 def bootstrap_series_tests(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Run the bootstrap test of a mean of 30 for every series of measurements."""
-    series = drop_missing(read_measurements(spark, data_dir, BEFORE), ["series_id"])
+    series = _read_series(spark, data_dir, BEFORE)
     tests = bootstrap.bootstrap_test(series, BEFORE, EXPECTED_MEAN, by=["series_id"], seed=seed)
     return tests.select("series_id", "n", F.col("estimate").alias("mean"), *_INTERVAL, "reject_h0")
 
@@ -59,16 +69,15 @@ def bootstrap_series_tests(spark: SparkSession, data_dir: str, seed: int = 0) ->
 @job
 def bootstrap_one_tailed_test(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Test at the 5% level whether the mean is greater after the change than before it."""
-    before, after = (read_measurements(spark, data_dir, column) for column in (BEFORE, AFTER))
+    before, after = (_read_measurements(spark, data_dir, column) for column in (BEFORE, AFTER))
     test = bootstrap.bootstrap_difference(before, BEFORE, after, AFTER, tail=0.05, seed=seed)
-    names = {"n1": "n_a", "n2": "n_b", "estimate": "difference"}
-    return test.select(*names, "ci_lower", "second_is_greater").withColumnsRenamed(names)
+    return _one_tailed_columns(test)
 
 
 @job
 def bootstrap_self_comparison(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Compare a column with itself, to show how large a difference chance alone makes."""
-    rows = read_measurements(spark, data_dir, BEFORE)
+    rows = _read_measurements(spark, data_dir, BEFORE)
     test = bootstrap.bootstrap_difference(rows, BEFORE, rows, BEFORE, seed=seed)
     return test.select(F.col("n1").alias("n"), *_INTERVAL, "second_is_greater")
 
@@ -76,7 +85,7 @@ def bootstrap_self_comparison(spark: SparkSession, data_dir: str, seed: int = 0)
 @job
 def bootstrap_mean_distribution(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Give the size and the mean of each of 1000 resamples."""
-    measurements = read_measurements(spark, data_dir, BEFORE)
+    measurements = _read_measurements(spark, data_dir, BEFORE)
     means = bootstrap_distribution(measurements, [BEFORE], {"mean": mergeable.mean}, seed=seed)
     return means.where(F.col("replicate") != ORIGINAL)
 
@@ -84,7 +93,7 @@ def bootstrap_mean_distribution(spark: SparkSession, data_dir: str, seed: int =
 @job
 def bootstrap_median_interval(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Bootstrap a 95% interval for the median, from the exact median of every resample."""
-    rows = read_measurements(spark, data_dir, BEFORE)
+    rows = _read_measurements(spark, data_dir, BEFORE)
     interval = bootstrap.percentile_intervals(quantile_distribution(rows, BEFORE, 0.5, seed=seed))
     return interval.select("n", F.col("estimate").alias("median_value"), *_INTERVAL)
 
@@ -101,7 +110,7 @@ def bootstrap_custom_statistics(
     A statistic is any function from a column to a Spark aggregate.
     """
     default = {"quadratic_mean": mergeable.quadratic_mean, "variance": mergeable.variance}
-    rows = read_measurements(spark, data_dir, BEFORE)
+    rows = _read_measurements(spark, data_dir, BEFORE)
     intervals = bootstrap.bootstrap_intervals(rows, [BEFORE], statistics or default, seed=seed)
     return intervals.drop("replicates")
 
@@ -109,7 +118,7 @@ def bootstrap_custom_statistics(
 @job
 def bootstrap_correlation_interval(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Bootstrap a 95% interval for the correlation between the measurements before and after."""
-    rows = read_measurements(spark, data_dir, BEFORE, AFTER)
+    rows = _read_measurements(spark, data_dir, BEFORE, AFTER)
     statistics = {"pearson": mergeable.correlation}
     interval = bootstrap.bootstrap_intervals(rows, [BEFORE, AFTER], statistics, seed=seed)
     return interval.select("n", F.col("estimate").alias("pearson"), *_INTERVAL)
@@ -118,5 +127,42 @@ def bootstrap_correlation_interval(spark: SparkSession, data_dir: str, seed: int
 @job
 def bootstrap_until_stable(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Add 1000 resamples at a time until the interval for the mean stops moving."""
-    rows = read_measurements(spark, data_dir, BEFORE)
+    rows = _read_measurements(spark, data_dir, BEFORE)
     return bootstrap.interval_until_stable(rows, BEFORE, seed=seed)
+
+
+@job
+def bootstrap_skewness_interval(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """Bootstrap a 95% interval for the skewness, to see if the measurements are really skewed."""
+    rows = _read_measurements(spark, data_dir, BEFORE)
+    interval = bootstrap.bootstrap_intervals(rows, [BEFORE], {"skewness": F.skewness}, seed=seed)
+    return interval.select("n", F.col("estimate").alias("skewness"), *_INTERVAL)
+
+
+@job
+def bootstrap_paired_change(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """Test whether the mean change within an observation is 0, resampling it as a whole.
+
+    Where before and after are correlated, this is sharper than resampling them independently.
+    """
+    pairs = _read_measurements(spark, data_dir, BEFORE, AFTER)
+    changes = pairs.select((F.col(AFTER) - F.col(BEFORE)).alias("change"))
+    test = bootstrap.bootstrap_test(changes, "change", 0.0, seed=seed)
+    return test.select("n", F.col("estimate").alias("mean_change"), *_INTERVAL, "reject_h0")
+
+
+@job
+def bootstrap_series_differences(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """Test for every series, at the 5% level, whether its mean is greater after the change."""
+    before, after = (_read_series(spark, data_dir, column) for column in (BEFORE, AFTER))
+    tests = bootstrap.bootstrap_difference(
+        before, BEFORE, after, AFTER, by=["series_id"], tail=0.05, seed=seed
+    )
+    return _one_tailed_columns(tests, "series_id")
+
+
+@job
+def series_effect_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure with Cohen's d how far each series lies above its values before the change."""
+    after, before = (_read_series(spark, data_dir, column) for column in (AFTER, BEFORE))
+    return effect_size_between(after, AFTER, before, BEFORE, ["series_id"])

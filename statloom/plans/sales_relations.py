@@ -1,11 +1,13 @@
 """Jobs on what goes together in the store reports: correlations, tests and effect sizes."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.operators import contingency
 from statloom.operators.bootstrap import bootstrap_difference
-from statloom.operators.buckets import with_equal_width_buckets
+from statloom.operators.buckets import with_buckets, with_equal_width_buckets
 from statloom.operators.correlation import dependence
 from statloom.operators.correlation_matrix import correlation_matrix, rank_correlation_matrix
 from statloom.operators.effect_size import effect_sizes, trimmed_effect_size
@@ -16,6 +18,9 @@ from statloom.plans.reports import SALES, read_reports, read_store_reports
 MEASURES = (SALES, "customer_count", "day_of_week", "is_open", "promo")
 COVARIATES = ("day_of_week", "is_open", "promo", "state_holiday", "school_holiday")
 
+# The edges of the bands in which turnover is reported. The lowest band holds the refunds.
+SALES_BANDS = (-math.inf, 0.0, 2000.0, 4000.0, 6000.0, 8000.0, 12000.0, 20000.0, math.inf)
+
 
 def _promotion_and_regular() -> tuple[Column, Column]:
     return F.col("promo") == 1, F.col("promo") == 0
@@ -49,6 +54,15 @@ def store_holiday_independence(spark: SparkSession, data_dir: str) -> DataFrame:
     return contingency.independence_test(cells, *variables).drop("applicable")
 
 
+@job
+def promo_sales_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the days in fixed bands of sales by promotion, beside the counts expected by chance."""
+    reports = read_reports(spark, data_dir).where(F.col("promo").isin(0, 1))
+    banded = with_buckets(reports, SALES, SALES_BANDS, "band")
+    cells = contingency.count_cells(banded, "band", "promo")
+    return contingency.with_margins(cells, "band", "promo", max_cells=2 * len(SALES_BANDS))
+
+
 @job
 def covariate_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test which calendar and promotion columns are associated with sales, cut into six buckets."""

@@ -50,6 +50,18 @@ STORE_HOLIDAY_INDEPENDENCE = f"""
     FROM {sql.independence_tests("(SELECT 0 AS t)", _HOLIDAY_CASES)}
 """
 
+PROMO_SALES_BANDS = f"""
+    SELECT *, (sum(observed) OVER (PARTITION BY band))::BIGINT AS row_total,
+        (sum(observed) OVER (PARTITION BY promo))::BIGINT AS column_total,
+        (sum(observed) OVER ())::BIGINT AS total, row_total * column_total / total AS expected
+    FROM (
+        SELECT len([
+            edge FOR edge IN [0, 2000, 4000, 6000, 8000, 12000, 20000] IF edge <= sales_amount
+        ])::INTEGER AS band, promo, count(*) AS observed
+        FROM {FINITE_SALES} WHERE promo IN (0, 1) GROUP BY ALL
+    )
+"""
+
 _COVARIATE_CASES = f"""(
     UNPIVOT (
         SELECT {sql.sixth("sales_amount")} AS r, 1 AS observed, COLUMNS({_COVARIATES})::VARCHAR

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from statloom.functions.text import CSV_DIALECT, csv_fields, is_blank
-from statloom.operators.prepare import cast_columns
+from statloom.functions.text import CSV_DIALECT, csv_fields, is_blank, without_byte_order_mark
+from statloom.operators.prepare import cast_columns, mask_non_finite
 from statloom.session import shuffle_partitions
 
 _FILE_OPTIONS = {
@@ -48,7 +48,8 @@ def read_csv_inferred(
     read_as = {**inferred, **dict.fromkeys(unfit, "string")}
     schema = ", ".join(f"`{name}` {data_type}" for name, data_type in read_as.items())
     rows = cast_columns(spark.read.options(**options).schema(schema).csv(folder), unfit)
-    return rows.withColumns({name: F.col(name).cast(to) for name, to in wanted.items()})
+    widened = rows.withColumns({name: F.col(name).cast(to) for name, to in wanted.items()})
+    return mask_non_finite(widened, *[name for name, to in wanted.items() if to == "double"])
 
 
 def write_csv(df: DataFrame, folder: str) -> None:
@@ -68,12 +69,12 @@ def split_csv_texts(files: DataFrame, column: str, names: Sequence[str]) -> Data
         files = files.repartition(tasks)
     others = [name for name in files.columns if name != column]
     slots = [f"field_{number}" for number in range(len(names))]
-    text = F.rtrim(F.replace(column, F.lit("\r\n"), F.lit("\n")), F.lit("\r"))
+    text = F.replace(without_byte_order_mark(column), F.lit("\r\n"), F.lit("\n"))
     lines = F.col("__lines")
     header = F.array(*[F.col("__header")[slot] for slot in slots])
     positions = F.array(*[F.array_position(header, name).cast("int") for name in names])
     records = (
-        files.select(*others, F.split(F.ltrim(text, F.lit("\ufeff")), "\n").alias("__lines"))
+        files.select(*others, F.split(text, "\n").alias("__lines"))
         .withColumn("__header", csv_fields(lines[0], slots))
         .withColumn("__positions", positions)
         .select(*others, "__positions", F.explode(F.slice(lines, 2, F.size(lines))).alias("__line"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statloom.functions.text import csv_field_count, csv_fields, parse_double
+from statloom.functions.text import csv_field_count, csv_fields, parse_as, parse_double
 from statloom.operators.prepare import cast_columns
 from statloom.sources.lines import BLANK, DATA, HEADER, data_lines, read_lines
 
@@ -51,9 +51,9 @@ def typed_exports(lines: DataFrame) -> DataFrame:
     return parse_lines(data_lines(lines)).drop("line_text")
 
 
-def read_exports(spark: SparkSession, folder: str) -> DataFrame:
+def read_exports(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
     """One typed row for each data line of the export files under a folder."""
-    return typed_exports(read_lines(spark, folder)).drop("line_no")
+    return typed_exports(read_lines(spark, folder, line_end)).drop("line_no")
 
 
 def is_usable() -> Column:
@@ -115,3 +115,22 @@ def audit_files(classified: DataFrame) -> DataFrame:
             total(kind == DATA, copies - 1).alias("repeated_lines"),
         )
     )
+
+
+def audit_fields(lines: DataFrame) -> DataFrame:
+    """Count for each field how often data lines lack it, and how often its cast loses a value."""
+    types = {**_NUMBER_TYPES, "customer_text": _NUMBER_TYPES["customer_count"], "sale_date": "date"}
+
+    def counts(field: str) -> Column:
+        data_type = types.get(field, "string")
+        readable = F.count(parse_as(field, data_type))
+        return F.struct(
+            F.lit(field).alias("field_name"),
+            F.lit(data_type).alias("data_type"),
+            readable.alias("readable"),
+            (F.count(field) - readable).alias("unreadable"),
+            (F.count("*") - F.count(field)).alias("missing"),
+        )
+
+    fields = _with_text_fields(data_lines(lines))
+    return fields.agg(F.array(*map(counts, FIELDS)).alias("counts")).select(F.inline("counts"))

@@ -6,7 +6,7 @@ A file's header is its first line. Exports that were appended to each other repe
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from statloom.functions.text import is_blank
+from statloom.functions.text import is_blank, without_byte_order_mark
 from statloom.operators.joins import with_group_statistics
 from statloom.session import shuffle_partitions
 
@@ -15,7 +15,6 @@ HEADER = "header"
 DATA = "data"
 
 _FIRST_LINE = "__first_line"
-_BYTE_ORDER_MARK = "\ufeff"
 
 
 def _first_line() -> Column:
@@ -38,23 +37,23 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return with_line_kinds(lines).where(F.col("line_kind") == DATA).drop("line_kind")
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all text files under a folder, which may end in LF or CRLF.
+def read_lines(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
+    """The lines of all text files under a folder. By default, LF, CRLF and CR all end a line.
 
     Large files are read in several splits. ``line_no`` is therefore no count but a struct that
     sorts in the order of the file.
     """
-    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    files = spark.read.text(folder, lineSep=line_end, recursiveFileLookup=True)
     split = F.col("_metadata.file_block_start").alias("split")
-    return text.select(
+    return files.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.struct(split, F.monotonically_increasing_id().alias("row")).alias("line_no"),
-        F.ltrim(F.rtrim("value", F.lit("\r")), F.lit(_BYTE_ORDER_MARK)).alias("line_text"),
+        without_byte_order_mark("value").alias("line_text"),
     )
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:
-    """Lay a table of lines out as text files, in a folder that does not exist yet.
+    """Lay a table of lines out as text files with LF line ends, in a folder that does not exist yet.
 
     Every line ends up in a file that starts with the header of the file it came from. Files with
     the same header are pooled and divided evenly, so neither one huge file nor millions of tiny

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from statloom.operators.joins import join_on_keys
+from statloom.operators.joins import lookup_join
 from statloom.operators.prepare import literal_rows
+from statloom.workspace import checkpoint
 
 _VERSION = "__version"
 _FULL = "full"
@@ -53,7 +54,8 @@ class ResultTable:
         folders = self._live_folders()
         rows = self._stored_rows(folders)
         if matching is not None:
-            rows = join_on_keys(rows, matching.distinct(), matching.columns, "semi")
+            wanted = checkpoint(matching.groupBy(*matching.columns).count())
+            rows = lookup_join(rows, wanted, matching.columns, "count", "semi")
         return self._newest(rows) if len(folders) > 1 else rows.drop(_VERSION)
 
     def replace(self, rows: DataFrame) -> None:
@@ -70,6 +72,11 @@ class ResultTable:
             every_row = self._stored_rows(folders).unionByName(self._stamped(rows, version))
             self._write(self._newest(every_row), version, _FULL)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that no new reader needs, for a retention policy to act on."""
+        names = self._written_folders()
+        return [f"{self._folder}/{name}" for name in names[: _last_full_write(names)]]
+
     def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
         columns = [F.col(field.name).cast(field.dataType) for field in self._schema]
         return rows.select(*columns, F.lit(version).cast("long").alias(_VERSION))
@@ -90,13 +97,18 @@ class ResultTable:
         return rows.groupBy(*self._keys).agg(newest.alias("__newest")).select("__newest.*")
 
     def _live_folders(self) -> list[str]:
-        """The last full write and the writes after it, oldest first."""
+        names = self._written_folders()
+        return names[_last_full_write(names) :]
+
+    def _written_folders(self) -> list[str]:
         context = self._spark.sparkContext
         markers = context._jvm.org.apache.hadoop.fs.Path(f"{self._folder}/*/_SUCCESS")
         found = markers.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(markers)
-        names = sorted(marker.getPath().getParent().getName() for marker in found or [])
-        start = max((number for number, name in enumerate(names) if _FULL in name), default=0)
-        return names[start:]
+        return sorted(marker.getPath().getParent().getName() for marker in found or [])
+
+
+def _last_full_write(folders: Sequence[str]) -> int:
+    return max((number for number, name in enumerate(folders) if _FULL in name), default=0)
 
 
 def _next_version(folders: Sequence[str]) -> int:

@@ -50,7 +50,7 @@ def store_days(rng):
             rng.choice([None, 0, 3, 3, 7, 7, 12, rng.randrange(900)]),
             rng.choice([1, 1, 1, 1, 1, 0, None]),
             rng.choice([0, 1] * 5 + [2, None]),
-            rng.choice(["0"] * 9 + ["a", "A", " a", "ä", "", "\U0001d11e", "￮", None]),
+            rng.choice(["0"] * 9 + ["a", "A", " a", "ä", "", "\U0001d11e", "\uffee", None]),
             rng.choice(["0", "0", "1", "1", "", None]),
             START + timedelta(hours=rng.choice([0, 47, 48, 71, 72, 2000]), seconds=-rng.randrange(2)),
         )
@@ -104,7 +104,7 @@ def stock_quotes(rng):
     series |= {
         "BASE": base,
         "base": [2 * price + 1 for price in base],
-        "￮": base,
+        "\uffee": base,
         "\U0001d11e": base,
         "FROZEN": [0.1] * 70,
         "THAWED": [0.3] * 50 + base[50:],

@@ -1,13 +1,17 @@
 """Helpers that build input for the tests and compare results."""
 
+import io
 import math
-from contextlib import contextmanager
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from statloom.operators.prepare import literal_rows
 from statloom.sources.tables import SCHEMAS
 
 _ARROW_TYPES = {
@@ -21,6 +25,16 @@ _ARROW_TYPES = {
 }
 
 
+def frame(spark, rows, schema):
+    """A DataFrame of rows that are given as tuples."""
+    return literal_rows(spark, list(rows), schema)
+
+
+def numbers(spark, values):
+    """A DataFrame with the values in its one column of doubles, ``x``."""
+    return frame(spark, [(value,) for value in values], "x double")
+
+
 def arrow_table(name, rows):
     """Rows of one of the input tables, given as tuples."""
     fields = [field.split() for field in SCHEMAS[name].split(", ")]
@@ -45,14 +59,31 @@ def run_sql(data_dir, statement):
 
 
 def tuples(result):
-    """The rows of a DataFrame or an Arrow table."""
+    """The rows of a DataFrame, an Arrow table or a list."""
+    if isinstance(result, list):
+        return result
     table = result if isinstance(result, pa.Table) else result.toArrow()
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def sorted_groups(data_dir, statement):
+    """The sorted values of a statement's last column, by the values of its other columns."""
+    groups = defaultdict(list)
+    for *key, value in tuples(run_sql(data_dir, statement)):
+        groups[tuple(key)].append(value)
+    return {key: sorted(values) for key, values in groups.items()}
+
+
+def rank_distance(ascending, value, rank):
+    """How far the nearest rank of an observed value lies from a wanted rank."""
+    first, last = bisect_left(ascending, value) + 1, bisect_right(ascending, value)
+    assert first <= last, f"{value} was not observed"
+    return max(first - rank, rank - last, 0)
+
+
 def assert_same_rows(actual, expected, tolerance=1e-8):
     """Compare rows in any order, and doubles up to a relative and absolute tolerance."""
-    actual, expected = (rows if isinstance(rows, list) else tuples(rows) for rows in (actual, expected))
+    actual, expected = tuples(actual), tuples(expected)
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(sorted(actual, key=_row_order), sorted(expected, key=_row_order)):
         assert _close(tuple(got), tuple(wanted), tolerance), f"{got} instead of {wanted}"
@@ -61,20 +92,27 @@ def assert_same_rows(actual, expected, tolerance=1e-8):
 def _row_order(row):
     """Sort by the exact fields first, so that rounding in a double cannot reorder rows."""
     exact = [repr(value) for value in row if not isinstance(value, float | list)]
-    return exact, [f"{value + 0.0:.9g}" for value in row if isinstance(value, float)], str(
-        [value is None for value in row]
-    )
+    rounded = [f"{value + 0.0:.9g}" if isinstance(value, float) else "" for value in row]
+    return exact, rounded
 
 
 def _close(got, wanted, tolerance):
     if isinstance(got, tuple | list) and isinstance(wanted, tuple | list):
-        return len(got) == len(wanted) and all(_close(*pair, tolerance) for pair in zip(got, wanted))
+        return len(got) == len(wanted) and all(_close(a, b, tolerance) for a, b in zip(got, wanted))
     if isinstance(got, float) and isinstance(wanted, float | int):
         both_nan = math.isnan(got) and math.isnan(wanted)
         return both_nan or math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance)
     return got == wanted
 
 
+def physical_plan(df):
+    """The text that ``explain`` prints, with the details of its scans in full."""
+    unabridged = settings(df.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"})
+    with unabridged, redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for the length of a block."""

@@ -1,14 +1,21 @@
 """Every job whose result SQL can state returns what DuckDB computes from that statement."""
 
+import re
 import sys
 
 import pytest
 
 from statloom.plans.registry import all_jobs
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, physical_plan, run_sql
 
 JOBS = all_jobs()
 
+# A join without keys, Python row by row, or a window that has no partitions.
+UNSCALABLE = (
+    r"CartesianProduct|NestedLoopJoin|BatchEvalPython"
+    r"|windowspecdefinition\((specifiedwindowframe|\S+ (ASC|DESC))"
+)
+
 
 def statement_of(name):
     return getattr(sys.modules.get(f"{JOBS[name].__module__}_sql"), name.upper(), None)
@@ -18,7 +25,9 @@ each_job = pytest.mark.parametrize("name", [name for name in JOBS if statement_o
 
 
 def check(spark, folder, name):
-    actual, expected = JOBS[name](spark, folder).toArrow(), run_sql(folder, statement_of(name))
+    result = JOBS[name](spark, folder)
+    assert not re.search(UNSCALABLE, physical_plan(result))
+    actual, expected = result.toArrow(), run_sql(folder, statement_of(name))
     assert actual.column_names == expected.column_names
     assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
     assert_same_rows(actual, expected)
