@@ -38,19 +38,20 @@ def stddev_pop(x: ColumnOrName) -> Column:
     return F.sqrt(var_pop(x))
 
 
-def _complete_pair(x: ColumnOrName, y: ColumnOrName) -> tuple[Column, Column]:
+def complete_pair(x: ColumnOrName, y: ColumnOrName) -> tuple[Column, Column]:
+    """Both columns, each NULL wherever the other is."""
     x, y = as_column(x), as_column(y)
     return F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
 
 
 def pair_count(x: ColumnOrName, y: ColumnOrName) -> Column:
     """The number of rows that have both values."""
-    return F.count(_complete_pair(x, y)[0])
+    return F.count(complete_pair(x, y)[0])
 
 
 def covar_pop(x: ColumnOrName, y: ColumnOrName) -> Column:
     """The covariance of the complete pairs with divisor n. NULL without pairs."""
-    x, y = _complete_pair(x, y)
+    x, y = complete_pair(x, y)
     return F.when(varies(x) & varies(y), F.covar_pop(x, y)).when(F.count(x) > 0, 0.0)
 
 
@@ -65,7 +66,7 @@ def pearson(x: ColumnOrName, y: ColumnOrName) -> Column:
 
     NULL below two pairs or with a constant side, where Spark's ``corr`` raises in ANSI mode.
     """
-    x, y = _complete_pair(x, y)
+    x, y = complete_pair(x, y)
     ratio = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
     return F.when(varies(x) & varies(y), clamp(ratio, F.lit(-1.0), F.lit(1.0)))
 

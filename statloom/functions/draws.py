@@ -26,7 +26,7 @@ def random_bits(key: Sequence[ColumnOrName], seed: int) -> Column:
 
 def uniform_draw(key: Sequence[ColumnOrName], seed: int) -> Column:
     """A double that is uniform on ``[0, 1)``."""
-    return F.shiftrightunsigned(random_bits(key, seed), 64 - _DOUBLE_BITS) / float(1 << _DOUBLE_BITS)
+    return F.shiftrightunsigned(random_bits(key, seed), 64 - _DOUBLE_BITS) / 2.0**_DOUBLE_BITS
 
 
 def poisson_draw(uniform: Column) -> Column:

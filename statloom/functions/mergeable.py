@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from statloom.functions.numbers import ColumnOrName, as_column, clamp
 
+# Any function from columns to an aggregate of them.
+Statistic = Callable[..., Column]
+
 # A variance below this share of the mean square cannot be told from floating-point noise.
 _NOISE = 1e-13
 

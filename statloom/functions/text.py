@@ -69,7 +69,17 @@ def csv_fields(line: ColumnOrName, names: Sequence[str]) -> Column:
     return F.from_csv(line, ", ".join(f"`{name}` string" for name in names), CSV_DIALECT)
 
 
+def csv_field(line: ColumnOrName, names: Sequence[str], name: str) -> Column:
+    """One of the ``csv_fields``. Unless a quote precedes its end, it is cut out without parsing."""
+    position = names.index(name) + 1
+    start = F.substring_index(F.concat(line, F.lit("," * position)), ",", position)
+    return F.when(start.contains('"'), csv_fields(line, names)[name]).otherwise(
+        F.nullif(F.substring_index(start, ",", -1), F.lit(""))
+    )
+
+
 def csv_field_count(line: ColumnOrName) -> Column:
     """How many fields a CSV line has: one more than its commas outside double quotes."""
-    unquoted = F.regexp_replace(line, '"[^"]*+"', "")
-    return F.regexp_count(unquoted, F.lit(",")) + 1
+    line = as_column(line)
+    unquoted = F.when(line.contains('"'), F.regexp_replace(line, '"[^"]*+"', "")).otherwise(line)
+    return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(","))) + 1

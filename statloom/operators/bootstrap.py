@@ -4,19 +4,19 @@ Of the B sorted results of a statistic, an interval runs from the 0-based positi
 ``floor(tail * B)`` to ``floor((1 - tail) * B)``. A tail of 0.025 gives a 95% interval.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.functions import mergeable
+from statloom.functions.mergeable import Statistic
 from statloom.functions.numbers import exact_share, floor_share
-from statloom.operators.prepare import finite_rows, literal_rows, union_all
+from statloom.operators.frequency import value_counts
+from statloom.operators.prepare import literal_rows, union_all
 from statloom.operators.resampling import ORIGINAL, bootstrap_distribution
 from statloom.workspace import checkpoint
 
-Statistic = Callable[..., Column]
-
 _PROGRESS = "round_no int, n bigint, replicates bigint, ci_lower double, ci_upper double"
 
 
@@ -48,7 +48,9 @@ def percentile_intervals(
     """
     names = [c for c in distribution.columns if c not in (*by, "replicate", "sample_size")]
     n = F.zeroifnull(_original("sample_size")).alias("n")
-    rows = [F.struct(F.lit(name).alias("statistic_name"), n, *_interval(name, tail)) for name in names]
+    rows = [
+        F.struct(F.lit(name).alias("statistic_name"), n, *_interval(name, tail)) for name in names
+    ]
     return distribution.groupBy(*by).agg(F.array(*rows).alias("rows")).select(*by, F.inline("rows"))
 
 
@@ -140,13 +142,11 @@ def interval_until_stable(
     neither end moved by more than ``tolerance`` times the previous width, or else batch number
     ``max_batches``. Earlier resamples are kept and never drawn again.
     """
-    values = checkpoint(finite_rows(df.select(column), column))
+    counts = checkpoint(value_counts(df, column, output="__rows"))
     batches, log = [], []
     for number in range(max_batches):
-        batch_seed = seed * max_batches + number
-        batch = bootstrap_distribution(
-            values, [column], {"result": statistic}, replicates=replicates, seed=batch_seed
-        )
+        draws = {"replicates": replicates, "seed": seed * max_batches + number, "weight": "__rows"}
+        batch = bootstrap_distribution(counts, [column], {"result": statistic}, **draws)
         batches.append(checkpoint(batch))
         now = percentile_intervals(union_all(batches), tail=tail).first()
         if not now.n:

@@ -2,16 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statloom.functions.aggregates import covar_pop, covar_samp, pair_count, pearson
-from statloom.functions.numbers import finite
+from statloom.functions.numbers import ColumnOrName, clamp, finite
 from statloom.operators.ranks import with_average_ranks
 
 _X = "__x"
 _Y = "__y"
 
+_SIDE_TYPE = "struct<total: double, variance: double, low: double, high: double>"
+PARTIAL_DEPENDENCE_TYPE = f"struct<n: bigint, x: {_SIDE_TYPE}, y: {_SIDE_TYPE}, covariance: double>"
+
 
 def dependence(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
     """One row per group with every measure of how two columns move together.
@@ -47,3 +50,42 @@ def _linear_figures() -> list[Column]:
         covar_samp(_X, _Y).alias("covar_samp"),
         covar_pop(_X, _Y).alias("covar_pop"),
     ]
+
+
+def partial_dependence(x: ColumnOrName, y: ColumnOrName) -> Column:
+    """The aggregate that reduces pairs to a partial result, which is NULL without any.
+
+    The two columns must lack values in the same rows, unless one of them has none at all.
+    """
+    sides = [F.struct(F.sum(side), F.var_pop(side), F.min(side), F.max(side)) for side in (x, y)]
+    covariance = F.var_pop(x) if x is y else F.covar_pop(x, y)
+    partial = F.struct(F.count(x), *sides, covariance).cast(PARTIAL_DEPENDENCE_TYPE)
+    return F.when(covariance.isNotNull(), partial)
+
+
+def pool_dependence(parts: DataFrame, partial: str, by: Sequence[str]) -> DataFrame:
+    """Pool the few partial results of each group into the figures of ``linear_dependence``."""
+    part, group = F.col(partial), Window.partitionBy(*by)
+    n = F.sum(part["n"])
+
+    def gap(side: str) -> Column:
+        total = part[side]["total"]
+        return total / part["n"] - F.sum(total).over(group) / n.over(group)
+
+    def pooled(within: Column, first: str, second: str) -> Column:
+        return F.sum(part["n"] * (within + F.col(first) * F.col(second)))
+
+    xx, yy = pooled(part["x"]["variance"], _X, _X), pooled(part["y"]["variance"], _Y, _Y)
+    x_varies, y_varies = (F.min(part[s]["low"]) < F.max(part[s]["high"]) for s in ("x", "y"))
+    xy = F.when(x_varies & y_varies, pooled(part["covariance"], _X, _Y))
+    ratio = F.try_divide(xy, F.sqrt(xx) * F.sqrt(yy))
+    return (
+        parts.withColumns({_X: gap("x"), _Y: gap("y")})
+        .groupBy(*by)
+        .agg(
+            F.zeroifnull(n).alias("n"),
+            clamp(ratio, F.lit(-1.0), F.lit(1.0)).alias("pearson"),
+            F.try_divide(F.zeroifnull(xy), n - 1).alias("covar_samp"),
+            (F.zeroifnull(xy) / n).alias("covar_pop"),
+        )
+    )

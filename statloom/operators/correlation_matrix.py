@@ -10,14 +10,14 @@ from collections import defaultdict
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statloom.functions.numbers import clamp
+from statloom.operators.correlation import partial_dependence, pool_dependence
 from statloom.operators.prepare import finite_rows, mask_non_finite, union_all
 from statloom.operators.ranks import with_average_ranks
 
-Pair = tuple[str, str]
+_PAIR = ("column_a", "column_b")
 
 # One scan reads two blocks of columns. That bounds both its patterns and its aggregate's width.
 _COLUMNS_PER_BLOCK = 3
@@ -33,7 +33,8 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     for a, b in combinations_with_replacement(block, 2):
         blocks = (block[a], block[b]) if block[a] < block[b] else (0, max(block[b], 1))
         scans[blocks].append((a, b))
-    return union_all(_pool(_pattern_moments(df, pairs)) for pairs in scans.values())
+    parts = union_all(_pattern_moments(df, pairs) for pairs in scans.values())
+    return pool_dependence(parts, "partial", _PAIR)
 
 
 def rank_correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -44,61 +45,16 @@ def rank_correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return matrix.select("column_a", "column_b", "n", F.col("pearson").alias("spearman"))
 
 
-def _pattern_moments(df: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
-    """One row per pattern and pair. Its count ``n`` is NULL if the pattern lacks a side."""
+def _pattern_moments(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """One partial result per pair and pattern of missing values."""
     columns = sorted({name for pair in pairs for name in pair})
-    figures = {"total": F.sum, "variance": F.var_pop, "low": F.min, "high": F.max}
-    moments = {
-        name: F.struct(*[figure(name).alias(label) for label, figure in figures.items()])
-        for name in columns
-    }
-    parts = [
-        F.struct(
-            F.lit(a).alias("column_a"),
-            F.lit(b).alias("column_b"),
-            moments[a].alias("x"),
-            moments[b].alias("y"),
-            (F.var_pop(a) if a == b else F.covar_pop(a, b)).alias("covariance"),
-        )
-        for a, b in pairs
-    ]
+    parts = [F.struct(F.lit(a), F.lit(b), partial_dependence(a, b)) for a, b in pairs]
     # One row without any value keeps the pairs in the result of an empty table.
     blank = df.sparkSession.range(0, 1, numPartitions=1).select()
-    values = mask_non_finite(df.select(*columns), *columns)
     return (
-        values.unionByName(blank, allowMissingColumns=True)
+        mask_non_finite(df.select(*columns), *columns)
+        .unionByName(blank, allowMissingColumns=True)
         .groupBy(*map(F.isnull, columns))
-        .agg(F.count("*").alias("n"), F.array(*parts).alias("parts"))
-        .select("n", F.inline("parts"))
-        .withColumn("n", F.when(F.col("covariance").isNotNull(), F.col("n")))
-    )
-
-
-def _pool(parts: DataFrame) -> DataFrame:
-    pair = Window.partitionBy("column_a", "column_b")
-    size, n = F.col("n"), F.sum("n")
-
-    def used(field: str) -> Column:
-        return F.when(size.isNotNull(), F.col(field))
-
-    def gap(side: str) -> Column:
-        total = used(f"{side}.total")
-        return total / size - F.sum(total).over(pair) / n.over(pair)
-
-    def pooled(within: str, first: str, second: str) -> Column:
-        return F.sum(size * (F.col(within) + F.col(first) * F.col(second)))
-
-    xx, yy = pooled("x.variance", "dx", "dx"), pooled("y.variance", "dy", "dy")
-    x_varies, y_varies = (F.min(used(f"{s}.low")) < F.max(used(f"{s}.high")) for s in ("x", "y"))
-    xy = F.when(x_varies & y_varies, pooled("covariance", "dx", "dy"))
-    pearson = clamp(F.try_divide(xy, F.sqrt(xx) * F.sqrt(yy)), F.lit(-1.0), F.lit(1.0))
-    return (
-        parts.withColumns({"dx": gap("x"), "dy": gap("y")})
-        .groupBy("column_a", "column_b")
-        .agg(
-            F.zeroifnull(n).alias("n"),
-            pearson.alias("pearson"),
-            F.try_divide(F.zeroifnull(xy), n - 1).alias("covar_samp"),
-            (F.zeroifnull(xy) / n).alias("covar_pop"),
-        )
+        .agg(F.array(*parts).alias("parts"))
+        .select(F.inline("parts").alias(*_PAIR, "partial"))
     )

@@ -100,6 +100,5 @@ def compare_ecdfs(df: DataFrame, column: str, samples: Mapping[str, Column]) ->
         .groupBy(column)
         .agg(*[F.count_if(member).alias(name) for name, member in samples.items()])
     )
-    return running_totals(counts, column, list(samples)).select(
-        column, *[F.try_divide(f"cumulative_{name}", f"total_{name}").alias(name) for name in samples]
-    )
+    shares = [F.try_divide(f"cumulative_{name}", f"total_{name}").alias(name) for name in samples]
+    return running_totals(counts, column, list(samples)).select(column, *shares)

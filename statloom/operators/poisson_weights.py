@@ -1,6 +1,7 @@
 """How often each row occurs in each bootstrap resample, drawn with NumPy inside a task."""
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -14,6 +15,9 @@ _QUANTILES = 1 << 16
 _DRAWS_PER_WORD = 4
 _MAX_CACHED_COUNT = 256
 
+# This many weights are drawn at a time, so that they stay in the processor's cache.
+_WEIGHTS_PER_BLOCK = 1 << 16
+
 
 class PoissonWeights:
     """Resampling weights that depend on nothing but a unit's key, its count and the replicate.
@@ -23,7 +27,7 @@ class PoissonWeights:
     """
 
     def __init__(self, replicates: int):
-        self._replicates = replicates
+        self.replicates = replicates
         words = math.ceil(replicates / _DRAWS_PER_WORD)
         self._steps = np.arange(1, words + 1, dtype=np.uint64) * np.uint64(_INCREMENT)
         self._tables: dict[int, np.ndarray] = {}
@@ -35,7 +39,16 @@ class PoissonWeights:
             words ^= words >> np.uint64(shift)
             words *= np.uint64(multiplier)
         words ^= words >> np.uint64(_LAST_SHIFT)
-        return self._table(count).take(words.view(np.uint16)[:, : self._replicates], mode="wrap")
+        return self._table(count).take(words.view(np.uint16)[:, : self.replicates], mode="wrap")
+
+    def blocks(self, keys: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Draw for units of any counts, and yield the positions and weights of a few at a time."""
+        order = np.argsort(counts, kind="stable")
+        step = max(_WEIGHTS_PER_BLOCK // self.replicates, 1)
+        for alike in np.split(order, np.flatnonzero(np.diff(counts[order])) + 1):
+            for start in range(0, len(alike), step):
+                units = alike[start : start + step]
+                yield units, self.draw(keys[units], int(counts[units[0]]))
 
     def _table(self, count: int) -> np.ndarray:
         if count > _MAX_CACHED_COUNT:

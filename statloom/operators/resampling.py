@@ -11,38 +11,39 @@ one column per statistic. Resamples are numbered from 0, and empty ones have no
 ``ORIGINAL`` is the data itself.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from itertools import groupby, pairwise
-from operator import itemgetter
+import math
+from collections.abc import Mapping, Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from statloom.functions.draws import poisson_draw, random_bits, uniform_draw
-from statloom.functions.mergeable import MergeableAggregate
+from statloom.functions.mergeable import MergeableAggregate, Statistic
 from statloom.functions.numbers import clamp, integer_divide, quantile_position
-from statloom.operators.joins import with_group_statistics, with_totals
+from statloom.operators.joins import with_group_statistics
 from statloom.operators.ordering import with_row_numbers
-from statloom.operators.poisson_weights import PoissonWeights
 from statloom.operators.prepare import finite_rows
+from statloom.operators.resampling_units import (
+    COUNT,
+    HIGHS,
+    KEY,
+    LOWS,
+    ORIGINAL,
+    SUMS,
+    WEIGHT,
+    divide_units,
+    merge_equal_rows,
+    partial_sums,
+    with_weights,
+)
 from statloom.session import shuffle_partitions
 from statloom.workspace import checkpoint
 
-ORIGINAL = -1
-
-_KEY = "__key"
-_COUNT = "__count"
-_WEIGHT = "__weight"
+_CENTRES = "__centres"
 _SLICE = "__slice"
 
-# This many weights are drawn at a time, so that they stay in the processor's cache.
-_WEIGHTS_PER_STEP = 1 << 16
-
 # Where rows are repeated for real, a frequent value is divided into units of at most this count.
-_MAX_REPEATED_COUNT = 1000
+_MAX_REPEATED_COUNT = 10_000
 
 
 def resample(df: DataFrame, row_key: Sequence[str], seed: int = 0) -> DataFrame:
@@ -50,23 +51,24 @@ def resample(df: DataFrame, row_key: Sequence[str], seed: int = 0) -> DataFrame:
 
     ``row_key`` must identify a row; rows with equal keys would be drawn equally often.
     """
-    copies = F.col(_WEIGHT)
+    copies = F.col(WEIGHT)
     return (
-        df.withColumn(_WEIGHT, uniform_draw(row_key, seed))
-        .withColumn(_WEIGHT, poisson_draw(F.col(_WEIGHT)))
+        df.withColumn(KEY, uniform_draw(row_key, seed))
+        .withColumn(WEIGHT, poisson_draw(F.col(KEY)))
         .withColumn("copy_no", F.explode(F.when(copies > 0, F.sequence(F.lit(1), copies))))
-        .drop(_WEIGHT)
+        .drop(KEY, WEIGHT)
     )
 
 
 def bootstrap_distribution(
     df: DataFrame,
     columns: Sequence[str],
-    statistics: Mapping[str, Callable[..., Column]],
+    statistics: Mapping[str, Statistic],
     by: Sequence[str] = (),
     replicates: int = 1000,
     seed: int = 0,
     row_key: Sequence[str] = (),
+    weight: str | None = None,
 ) -> DataFrame:
     """The bootstrap distribution of statistics of the rows in which all ``columns`` are finite.
 
@@ -75,76 +77,36 @@ def bootstrap_distribution(
     than repeating the rows.
 
     With a ``row_key`` that identifies the rows, each is drawn by itself. A stream needs this: the
-    resamples then do not depend on which rows arrive together.
+    resamples then do not depend on which rows arrive together. ``weight`` names a column of
+    ready-made counts: a row then stands for that many equal rows.
     """
     if replicates < 1:
         raise ValueError(f"There must be at least one replicate, not {replicates}.")
-    rows = finite_rows(df, *columns)
-    mergeable = all(isinstance(statistic, MergeableAggregate) for statistic in statistics.values())
+    rows = _counted_rows(df, columns, weight)
     if row_key:
-        keyed = {_KEY: random_bits([*by, *row_key], seed), _COUNT: F.lit(1).cast("long")}
-        units = rows.withColumns(keyed).select(*by, *columns, *keyed)
+        units = rows.select(*by, *columns, COUNT, random_bits([*by, *row_key], seed).alias(KEY))
     else:
-        units = _counted_units(rows, [*by, *columns], seed, divide=not mergeable)
+        units = merge_equal_rows(rows, [*by, *columns], seed)
+    mergeable = all(isinstance(statistic, MergeableAggregate) for statistic in statistics.values())
     compute = _from_weighted_sums if mergeable else _from_repeated_rows
     return compute(units, columns, statistics, by, replicates)
 
 
-def _counted_units(rows: DataFrame, columns: Sequence[str], seed: int, divide: bool) -> DataFrame:
-    units = rows.groupBy(*columns).agg(F.count("*").alias(_COUNT))
-    # The hash skips NULL, so without the flags (NULL, 1) and (1, NULL) would share their draws.
-    units = units.withColumn(_KEY, random_bits([*columns, *map(F.isnull, columns)], seed))
-    if not divide:
-        return units
-    size, start = F.lit(_MAX_REPEATED_COUNT), F.col("__start")
-    pieces = units.withColumn("__start", F.explode(F.sequence(F.lit(0), F.col(_COUNT) - 1, size)))
-    key = F.when(start == 0, F.col(_KEY)).otherwise(F.xxhash64(_KEY, start))
-    return pieces.withColumns({_KEY: key, _COUNT: F.least(F.col(_COUNT) - start, size)})
-
-
-def _weight_blocks(
-    weights: PoissonWeights, keys: np.ndarray, counts: np.ndarray, replicates: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Draw for all units, and yield the positions and the weights of a few at a time."""
-    order = np.argsort(counts)
-    step = max(_WEIGHTS_PER_STEP // replicates, 1)
-    for alike in np.split(order, np.flatnonzero(np.diff(counts[order])) + 1):
-        for start in range(0, len(alike), step):
-            units = alike[start : start + step]
-            yield units, weights.draw(keys[units], int(counts[units[0]]))
-
-
-def _with_weights(units: DataFrame, replicates: int) -> DataFrame:
-    """One row for each unit and each replicate that holds it, with its weight there."""
-
-    @F.arrow_udf("array<bigint>")
-    def weight_lists(keys: pa.Array, counts: pa.Array) -> pa.Array:
-        keys, counts = keys.to_numpy(), counts.to_numpy()
-        table = np.empty((len(keys), replicates + 1), np.int64)
-        table[:, 0] = counts
-        for rows, weights in _weight_blocks(PoissonWeights(replicates), keys, counts, replicates):
-            table[rows, 1:] = weights
-        return _as_lists(table)
-
-    spread = units.repartition(shuffle_partitions(units.sparkSession), _KEY)
-    rows = spread.select("*", F.posexplode(weight_lists(_KEY, _COUNT)).alias("replicate", _WEIGHT))
-    return rows.where(F.col(_WEIGHT) > 0).withColumn("replicate", F.col("replicate") + ORIGINAL)
-
-
-def _as_lists(table: np.ndarray) -> pa.Array:
-    offsets = np.arange(0, table.size + 1, table.shape[1], dtype=np.int32)
-    return pa.ListArray.from_arrays(offsets, table.ravel())
+def _counted_rows(df: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
+    count = (F.col(weight) if weight else F.lit(1)).cast("long")
+    return finite_rows(df, *columns).withColumn(COUNT, count).where(F.col(COUNT) > 0)
 
 
 def _from_repeated_rows(
     units: DataFrame,
     columns: Sequence[str],
-    statistics: Mapping[str, Callable[..., Column]],
+    statistics: Mapping[str, Statistic],
     by: Sequence[str],
     replicates: int,
 ) -> DataFrame:
-    copies = F.explode(F.array_repeat(F.lit(True), F.col(_WEIGHT).cast("int")))
-    rows = _with_weights(units, replicates).select(*by, "replicate", *columns, copies)
+    weighted = with_weights(divide_units(units, _MAX_REPEATED_COUNT), replicates)
+    copies = F.explode(F.array_repeat(F.lit(True), F.col(WEIGHT).cast("int"))).alias("__copy")
+    rows = weighted.select(*by, "replicate", *columns, copies)
     figures = [figure(*map(F.col, columns)).alias(name) for name, figure in statistics.items()]
     return rows.groupBy(*by, "replicate").agg(F.count("*").alias("sample_size"), *figures)
 
@@ -157,96 +119,46 @@ def _from_weighted_sums(
     replicates: int,
 ) -> DataFrame:
     centred = columns
-    if any(statistic.shift_invariant for statistic in statistics.values()) and not units.isStreaming:
-        centres = [F.sum(F.col(name) * F.col(_COUNT)) / F.sum(_COUNT) for name in columns]
-        units = with_group_statistics(units, by, F.array(*centres).alias("__centres"))
-        centred = [F.col(name) - F.col("__centres")[number] for number, name in enumerate(columns)]
+    if any(each.shift_invariant for each in statistics.values()) and not units.isStreaming:
+        centres = [F.sum(F.col(name) * F.col(COUNT)) / F.sum(COUNT) for name in columns]
+        units = with_group_statistics(units, by, F.array(*centres).alias(_CENTRES))
+        centred = [F.col(name) - F.col(_CENTRES)[number] for number, name in enumerate(columns)]
 
-    terms = [F.lit(1.0)]
-    figures = []
+    # Term 0 counts all rows. Each statistic adds a term that counts its own rows, then its terms.
+    terms, merged, figures = [F.lit(1.0)], {"sample_size": _merged_sum(0).cast("long")}, []
     for name, statistic in statistics.items():
         own_terms = statistic.row_terms(*(centred if statistic.shift_invariant else columns))
         first = len(terms)
         terms += [own_terms[0].isNotNull().cast("double"), *own_terms]
         n = _merged_sum(first)
-        means = [_merged_mean(term, n) for term in range(first + 1, len(terms))]
-        figures.append(statistic.finish(n.cast("long"), *means).alias(name))
+        inputs = {f"__n_{first}": n.cast("long")}
+        inputs |= {f"__mean_{term}": _merged_mean(term, n) for term in range(first + 1, len(terms))}
+        merged |= inputs
+        figures.append(statistic.finish(*map(F.col, inputs)).alias(name))
 
-    # Ranges keep a small group in one task and divide a large one. The number of tasks is fixed,
-    # since adaptive execution would merge them by their bytes and not by their work.
-    tasks = shuffle_partitions(units.sparkSession)
+    sums = partial_sums(units, terms, by, replicates)
     if by:
-        spread = units.repartitionByRange(tasks, *by, _KEY).sortWithinPartitions(*by)
-        partial = _partial_sums(spread, terms, by, replicates).repartition(tasks, *by)
-    else:
-        spread = units.repartition(tasks, _KEY)
-        spread = spread if units.isStreaming else spread.sortWithinPartitions(_KEY)
-        partial = _partial_sums(spread, terms, by, replicates)
+        # A group's few compact rows are cheaper to shuffle than its many replicates.
+        sums = sums.repartition(shuffle_partitions(units.sparkSession), *by)
     return (
-        partial.withColumn("replicate", F.explode(F.sequence(F.lit(ORIGINAL), F.lit(replicates - 1))))
+        sums.withColumn("replicate", F.explode(F.sequence(F.lit(ORIGINAL), F.lit(replicates - 1))))
         .groupBy(*by, "replicate")
-        .agg(_merged_sum(0).cast("long").alias("sample_size"), *figures)
+        .agg(*[figure.alias(name) for name, figure in merged.items()])
         .where(F.col("sample_size") > 0)
+        .select(*by, "replicate", "sample_size", *figures)
     )
 
 
 def _merged_sum(term: int) -> Column:
-    return F.sum(F.col("__sums")[term][F.col("replicate") - ORIGINAL])
+    return F.sum(F.col(SUMS)[term][F.col("replicate") - ORIGINAL])
 
 
 def _merged_mean(term: int, n: Column) -> Column:
     # Rounding must not carry a mean out of the range of its values, least of all a constant's.
-    low, high = F.min(F.col("__lows")[term]), F.max(F.col("__highs")[term])
+    low, high = F.min(F.col(LOWS)[term]), F.max(F.col(HIGHS)[term])
     return clamp(F.try_divide(_merged_sum(term), n), low, high)
 
 
-def _partial_sums(
-    units: DataFrame, terms: Sequence[Column], by: Sequence[str], replicates: int
-) -> DataFrame:
-    """One row per task and group: each term's range, and its weighted sum in each replicate."""
-    term_names = [f"__term_{number}" for number in range(len(terms))]
-
-    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = PoissonWeights(replicates)
-        for group, runs in groupby(_group_runs(batches, by), key=itemgetter(0)):
-            sums = np.zeros((len(term_names), replicates + 1))
-            lows, highs = np.full(len(term_names), np.inf), np.full(len(term_names), -np.inf)
-            for _, run in runs:
-                keys, counts = run[_KEY].to_numpy(), run[_COUNT].to_numpy()
-                values = np.array([run[name].to_numpy(zero_copy_only=False) for name in term_names])
-                lows = np.fmin(lows, np.fmin.reduce(values, axis=1))
-                highs = np.fmax(highs, np.fmax.reduce(values, axis=1))
-                values[np.isnan(values)] = 0.0
-                sums[:, 0] += values @ counts
-                for rows, block in _weight_blocks(weights, keys, counts, replicates):
-                    sums[:, 1:] += values[:, rows] @ block.astype(np.float64)
-            results = {
-                "__sums": pa.ListArray.from_arrays([0, len(sums)], _as_lists(sums)),
-                "__lows": _as_lists(lows[None]),
-                "__highs": _as_lists(highs[None]),
-            }
-            yield pa.record_batch({**dict(zip(by, group)), **results})
-
-    numbers = T.ArrayType(T.DoubleType())
-    schema = T.StructType([units.schema[name] for name in by])
-    schema.add("__sums", T.ArrayType(numbers)).add("__lows", numbers).add("__highs", numbers)
-    named_terms = [term.alias(name) for term, name in zip(terms, term_names)]
-    return units.select(*by, _KEY, _COUNT, *named_terms).mapInArrow(sum_partition, schema)
-
-
-def _group_runs(
-    batches: Iterator[pa.RecordBatch], by: Sequence[str]
-) -> Iterator[tuple[list[pa.Array], pa.RecordBatch]]:
-    """Cut batches wherever the group changes, and yield each piece with its group's key."""
-    for batch in filter(len, batches):
-        changes = np.zeros(len(batch) - 1, bool)
-        for name in by:
-            codes = batch[name].dictionary_encode(null_encoding="encode").indices.to_numpy()
-            changes |= codes[1:] != codes[:-1]
-        for start, stop in pairwise([0, *(np.flatnonzero(changes) + 1), len(batch)]):
-            yield [batch[name].slice(start, 1) for name in by], batch.slice(start, stop - start)
-
-
 def quantile_distribution(
     df: DataFrame, column: str, share: float = 0.5, replicates: int = 1000, seed: int = 0
 ) -> DataFrame:
@@ -256,15 +168,14 @@ def quantile_distribution(
     first pass finds the slice that holds each resample's quantile, and a second repeats the draws
     of just those few slices to find the value.
     """
-    units = _counted_units(finite_rows(df, column), [column], seed, divide=False)
-    units = with_row_numbers(units, [column], _SLICE)
-    width = units.agg(F.ceil(F.sqrt(F.count("*"))).alias("__width"))
-    number = integer_divide(F.col(_SLICE), F.col("__width"))
-    units = with_totals(units, width).withColumn(_SLICE, number).drop("__width")
+    units = merge_equal_rows(_counted_rows(df, [column]), [column], seed)
+    numbered = with_row_numbers(units, [column], _SLICE)
+    width = math.isqrt(numbered.count()) + 1
+    sliced = numbered.withColumn(_SLICE, integer_divide(F.col(_SLICE), width))
 
     replicate = Window.partitionBy("replicate")
     size = F.col("sample_size")
-    slices = _from_weighted_sums(units, [column], {}, [_SLICE], replicates).withColumns(
+    slices = _from_weighted_sums(sliced, [column], {}, [_SLICE], replicates).withColumns(
         {
             "__inside": size,
             "__before": F.sum(size).over(replicate.orderBy(_SLICE)) - size,
@@ -279,11 +190,11 @@ def quantile_distribution(
     )
 
     # There is one target per replicate, whatever the size of the data.
-    wanted = units.join(F.broadcast(targets.select(_SLICE)), _SLICE, "semi")
+    wanted = sliced.join(F.broadcast(targets.select(_SLICE)), _SLICE, "semi")
     return (
-        _with_weights(wanted, replicates)
+        with_weights(wanted, replicates)
         .join(F.broadcast(targets), ["replicate", _SLICE])
-        .withColumn("__reached", F.sum(_WEIGHT).over(replicate.orderBy(column)))
+        .withColumn("__reached", F.sum(WEIGHT).over(replicate.orderBy(column)))
         .where(F.col("__reached") >= F.col("__position"))
         .groupBy("replicate", "sample_size")
         .agg(F.min(column).alias("quantile"))

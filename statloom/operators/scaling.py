@@ -84,7 +84,8 @@ class ScalingModel:
         deviations = number_array(self.deviations, "double")
 
         def scale(element: Column, position: Column) -> Column:
-            centred, deviation = finite(element) - F.get(means, position), F.get(deviations, position)
+            centred = finite(element) - F.get(means, position)
+            deviation = F.get(deviations, position)
             return F.when(deviation > 0, centred / deviation).when(centred.isNotNull(), 0.0)
 
         return df.withColumn(output, F.transform(column, scale))

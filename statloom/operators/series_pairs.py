@@ -59,8 +59,9 @@ def correlate_within_groups(
     members = checkpoint(groups.select(group, key).distinct())
     listings = members.groupBy(key).agg(F.count("*").alias("__listings"))
     listed = checkpoint(_pack(df, key, date, value).join(listings, key))
-    sized = with_group_statistics(members, [group], F.count("*").alias("__members"))
-    series = lookup_join(sized, listed, [key], "__listings", "inner")
+    # The series are joined on last, so that they are not shuffled if they can be broadcast.
+    tiles = _assign_tiles(members, key, [group], block_size)
+    series = lookup_join(tiles, listed, [key], "__listings", "inner")
 
     def correlate(tile: _Tile) -> dict:
         a, b = np.repeat(tile.left, len(tile.right)), np.tile(tile.right, len(tile.left))
@@ -71,7 +72,7 @@ def correlate_within_groups(
         return {**names, "n": days, "pearson": pearson, "spearman": spearman}
 
     schema = f"`{key}_a` string, `{key}_b` string, n bigint, pearson double, spearman double"
-    return _for_each_tile(series, key, [group], block_size, correlate, schema)
+    return _for_each_tile(series, key, [group], correlate, schema)
 
 
 def most_correlated(
@@ -90,8 +91,8 @@ def most_correlated(
     overall are among those.
     """
     usable = F.col("__varies") & (F.size("__days") >= min_days)
-    series = checkpoint(_pack(df, key, date, value).where(usable))
-    series = with_group_statistics(series, (), F.count("*").alias("__members"))
+    packed = checkpoint(_pack(df, key, date, value).where(usable))
+    series = _assign_tiles(packed, key, [], block_size)
 
     def best_in_tile(tile: _Tile) -> dict:
         days, pearson = correlate_blocks(tile.matrix, tile.left, tile.right, min_days)
@@ -112,7 +113,7 @@ def most_correlated(
     schema = f"`{key}` string, partner string, n bigint, pearson double, score double"
     place = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("score"), "partner"))
     return (
-        _for_each_tile(series, key, [], block_size, best_in_tile, schema)
+        _for_each_tile(series, key, [], best_in_tile, schema)
         .select(key, place.alias("place"), "partner", "n", "pearson")
         .where(F.col("place") <= count)
     )
@@ -134,24 +135,24 @@ def _pack(df: DataFrame, key: str, date: str, value: str) -> DataFrame:
     )
 
 
-def _for_each_tile(
-    series: DataFrame,
-    key: str,
-    by: Sequence[str],
-    block_size: int,
-    compute: Callable[[_Tile], dict],
-    schema: str,
-) -> DataFrame:
-    """Send each series to the tiles of its block, and gather the columns that they compute."""
-    blocks = F.ceil(F.col("__members") / block_size)
-    block, other = F.col("__block"), F.col("__other")
-    copies = (
-        series.withColumn("__block", F.pmod(F.xxhash64(key), blocks))
+def _assign_tiles(members: DataFrame, key: str, by: Sequence[str], block_size: int) -> DataFrame:
+    """Send a copy of each member to every tile in which its block takes part."""
+    blocks, block, other = F.col("__blocks"), F.col("__block"), F.col("__other")
+    # The number of tasks is fixed, since adaptive execution would merge them by their bytes.
+    return (
+        with_group_statistics(members, by, F.ceil(F.count("*") / block_size).alias("__blocks"))
+        .withColumn("__block", F.pmod(F.xxhash64(key), blocks))
         .withColumn("__other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumns(dict(zip(_TILE, (F.least(block, other), F.greatest(block, other)))))
-        .select(*by, *_TILE, "__block", key, "__days", "__values")
+        .repartition(shuffle_partitions(members.sparkSession), *by, *_TILE)
     )
 
+
+def _for_each_tile(
+    series: DataFrame, key: str, by: Sequence[str], compute: Callable[[_Tile], dict], schema: str
+) -> DataFrame:
+    """Gather the columns that ``compute`` returns for each tile."""
+
     def run(table: pa.Table) -> pa.Table:
         tile = _unpack(table.sort_by(key), key)
         if not (len(tile.left) and len(tile.right)):
@@ -161,8 +162,7 @@ def _for_each_tile(
         return pa.table({**{name: pa.repeat(table[name][0], rows) for name in by}, **results})
 
     fields = [*(series.schema[name] for name in by), *T.StructType.fromDDL(schema)]
-    # The number of tasks is fixed, since adaptive execution would merge them by their bytes.
-    tiles = copies.repartition(shuffle_partitions(series.sparkSession), *by, *_TILE)
+    tiles = series.select(*by, *_TILE, "__block", key, "__days", "__values")
     return tiles.groupBy(*by, *_TILE).applyInArrow(run, T.StructType(fields))
 
 

@@ -1,15 +1,17 @@
 """Summaries of single columns: counts, location and spread."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.functions import aggregates, mergeable
+from statloom.functions.mergeable import Statistic
+from statloom.functions.numbers import finite
 from statloom.functions.sketches import approx_distinct
+from statloom.operators.joins import with_totals
 from statloom.operators.prepare import mask_non_finite, numeric_columns, present_value, union_all
-
-Statistic = Callable[..., Column]
+from statloom.workspace import checkpoint
 
 STATISTICS: Mapping[str, Statistic] = {
     "n": F.count,
@@ -47,6 +49,38 @@ def summary_statistics(
     return mask_non_finite(df, column).groupBy(*by).agg(*figures)
 
 
+def profile(df: DataFrame, column: str, limit: float) -> DataFrame:
+    """One row with ``total_rows``, all ``STATISTICS``, the mode and the share below a limit.
+
+    The mode and the distinct count need the frequency table anyway, so every figure is taken from
+    that, and the rows are read and shuffled only once.
+    """
+    counts = checkpoint(df.groupBy(finite(column).alias("x")).count())
+    x = F.col("x")
+    weight = F.when(x.isNotNull(), F.col("count"))
+    n, total = F.sum(weight), F.sum(weight * x)
+    squares = F.sum(weight * (x - F.col("mean")) ** 2)
+    squares = F.when(aggregates.varies(x), squares).otherwise(0.0)
+    var_samp, var_pop = F.try_divide(squares, n - 1), squares / n
+    return with_totals(counts, counts.agg((total / n).alias("mean"))).agg(
+        F.zeroifnull(F.sum("count")).alias("total_rows"),
+        F.zeroifnull(n).alias("n"),
+        F.count(x).alias("distinct_count"),
+        approx_distinct(x).alias("approx_distinct"),
+        F.min(x).alias("min_value"),
+        F.max(x).alias("max_value"),
+        total.alias("total"),
+        (total / n).alias("mean"),
+        F.sqrt(var_samp).alias("stddev_samp"),
+        F.sqrt(var_pop).alias("stddev_pop"),
+        var_samp.alias("var_samp"),
+        var_pop.alias("var_pop"),
+        F.sqrt(F.sum(weight * x * x) / n).alias("quadratic_mean"),
+        F.min_by(x, F.when(x.isNotNull(), F.struct(-weight, x))).alias("mode_value"),
+        (F.sum(F.when(x < limit, weight).otherwise(0)) / n).alias("share_below"),
+    )
+
+
 def describe(df: DataFrame) -> DataFrame:
     """One typed row per column: its count and range, and for numbers their mean and spread.
 
@@ -55,10 +89,10 @@ def describe(df: DataFrame) -> DataFrame:
     numbers = numeric_columns(df)
     others = [name for name in df.columns if name not in numbers]
     # Text aggregates cannot be compiled, so they get a scan of their own and do not slow the rest.
-    scans = [(mask_non_finite(df, *numbers), numbers, _describe_number), (df, others, _describe_text)]
+    values = mask_non_finite(df, *numbers)
     return union_all(
-        rows.agg(F.array(*map(figures, names)).alias("figures")).select(F.inline("figures"))
-        for rows, names, figures in scans
+        values.agg(F.array(*map(figures, names)).alias("figures")).select(F.inline("figures"))
+        for names, figures in [(numbers, _describe_number), (others, _describe_text)]
         if names
     )
 

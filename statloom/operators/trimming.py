@@ -7,6 +7,7 @@ original values. The state between two passes is therefore a pair of bounds and
 import math
 from collections.abc import Sequence
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -18,7 +19,7 @@ from statloom.operators.distribution import cumulative_counts
 from statloom.operators.joins import by_group_size, lookup_join, with_totals
 from statloom.operators.outliers import WHISKER_REACH, fences_around
 from statloom.operators.prepare import finite_rows, literal_rows, union_all
-from statloom.workspace import checkpoint
+from statloom.workspace import checkpoint, store
 
 # Where centring leaves less than this share of a sum of squares, too many digits have cancelled.
 _CANCELLATION = 1e-4
@@ -28,32 +29,68 @@ _WHISKER_LOG = "round_no int, n bigint, mean double, q1 double, q3 double, remov
 _TRIMMED = "rounds int, kept bigint, removed bigint, mean double, stddev_samp double"
 
 
+class _WhiskerPass(NamedTuple):
+    """What one pass found among its ``n`` values, and which bounds it leaves."""
+
+    n: int
+    q1: float
+    q3: float
+    low: float
+    high: float
+    removed: int
+    removed_below: int
+    removed_total: float
+
+
 def trim_by_whiskers(df: DataFrame, column: str, reach: float = WHISKER_REACH) -> DataFrame:
     """Apply the box-and-whisker rule until it removes nothing, and log every pass.
 
     A row of the log has the count, mean and exact quartiles of the values that the pass started
-    with, and how many it removed. The values are counted and sorted only once.
+    with, and how many it removed. The values are counted, sorted and stored once. A pass then
+    reads only the parts of that table which hold its two quartiles and the values it cuts off.
     """
-    counts = checkpoint(cumulative_counts(df, column).drop("n"))
-    value, frequency, through = F.col(column), F.col("frequency"), F.col("cumulative_count")
-    state = [F.sum(frequency), F.min(through - frequency), F.sum(value * frequency)]
-
-    log = []
-    low, high = -math.inf, math.inf
-    n, cut_below, total = counts.agg(*state).first()
+    value, frequency = F.col(_VALUE), F.col("frequency")
+    counts = store(
+        cumulative_counts(df.select(F.col(column).alias(_VALUE)), _VALUE)
+        .withColumnRenamed("cumulative_count", "last")
+        .withColumn("first", F.col("last") - frequency + 1)
+    )
+    any_row = counts.first()
+    n = any_row.n if any_row else 0
+    passes, cut_below, low, high = [], 0, -math.inf, math.inf
     while n:
-        positions = [cut_below + (quarters * n + 3) // 4 for quarters in (1, 3)]
-        q1, q3 = counts.agg(*[F.min(F.when(through >= at, value)) for at in positions]).first()
-        lower_fence, upper_fence = fences_around(q1, q3, reach).values()
-        low, high = max(low, lower_fence), min(high, upper_fence)
-        kept, cut_below, kept_total = counts.where(value.between(low, high)).agg(*state).first()
-        log.append((len(log) + 1, n, total / n, q1, q3, n - kept))
-        if kept == n:
+        found = _whisker_pass(counts, n, cut_below, low, high, reach)
+        passes.append(found)
+        if not found.removed:
             break
-        n, total = kept, kept_total
+        n, cut_below = n - found.removed, cut_below + found.removed_below
+        low, high = found.low, found.high
+
+    # Adding the outliers back is safe, whereas subtracting a huge one would leave only noise.
+    [total] = counts.where(value.between(low, high)).agg(F.sum(frequency * value)).first()
+    log = []
+    for number, found in reversed(list(enumerate(passes, start=1))):
+        total += found.removed_total
+        log.insert(0, (number, found.n, total / found.n, found.q1, found.q3, found.removed))
     return literal_rows(df.sparkSession, log, _WHISKER_LOG)
 
 
+def _whisker_pass(
+    counts: DataFrame, n: int, cut_below: int, low: float, high: float, reach: float
+) -> _WhiskerPass:
+    """Examine the ``n`` values between two bounds, which follow ``cut_below`` removed ones."""
+    value, frequency = F.col(_VALUE), F.col("frequency")
+    positions = [F.lit(cut_below + (quarters * n + 3) // 4) for quarters in (1, 3)]
+    at_q1, at_q3 = (position.between(F.col("first"), F.col("last")) for position in positions)
+    quartiles = [row[_VALUE] for row in counts.where(at_q1 | at_q3).collect()]
+    q1, q3 = min(quartiles), max(quartiles)
+    lower, upper = fences_around(q1, q3, reach).values()
+    outliers = counts.where(value.between(low, high) & ~value.between(lower, upper))
+    terms = frequency, F.when(value < lower, frequency), frequency * value
+    removed = outliers.agg(*[F.zeroifnull(F.sum(term)) for term in terms]).first()
+    return _WhiskerPass(n, q1, q3, max(low, lower), min(high, upper), *removed)
+
+
 def trim_by_zscores(
     df: DataFrame, column: str, by: Sequence[str] = (), limit: float = 3.0
 ) -> DataFrame:

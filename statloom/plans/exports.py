@@ -5,18 +5,17 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statloom.functions.mergeable import share_below
 from statloom.operators.buckets import histograms
 from statloom.operators.effect_size import effect_size_between
-from statloom.operators.frequency import mode, with_frequencies
+from statloom.operators.frequency import with_frequencies
 from statloom.operators.joins import with_totals
 from statloom.operators.outliers import outlier_report
 from statloom.operators.prepare import assemble_features, drop_missing
 from statloom.operators.scaling import ScalingModel, with_zscores
-from statloom.operators.summary import summary_statistics
+from statloom.operators.summary import profile
 from statloom.plans.registry import job
 from statloom.plans.reports import SALES, SALES_LIMIT, read_reports
-from statloom.sources import exports
+from statloom.sources import export_audit, exports
 from statloom.sources.lines import with_line_kinds, write_lines
 from statloom.sources.tables import publish, read_table
 from statloom.streaming.stored_moments import StoredMoments
@@ -32,9 +31,8 @@ def read_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "store_export_lines")
 
 
-def _parsed_once(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """Columns of the typed exports, stored so that a job with several passes parses only once."""
-    return checkpoint(exports.typed_exports(read_export_lines(spark, data_dir)).select(*columns))
+def _exported_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.typed_exports(read_export_lines(spark, data_dir), [SALES])
 
 
 @job
@@ -71,33 +69,21 @@ def export_line_audit(
     """
     folder = quarantine_folder or new_folder(spark, "export-quarantine")
     lines = with_line_kinds(read_export_lines(spark, data_dir))
-    publish(store(exports.unusable_lines(lines), folder), "export_quarantine")
+    publish(store(export_audit.unusable_lines(lines), folder), "export_quarantine")
     logger.info("Unusable export lines are in %s", folder)
-    return exports.audit_files(lines)
+    return export_audit.audit_files(lines)
 
 
 @job
 def export_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each export field how many values are readable, unreadable and missing."""
-    return exports.audit_fields(read_export_lines(spark, data_dir))
-
-
-def profile_sales(typed: DataFrame) -> DataFrame:
-    """One row with every summary statistic of sales, their mode and their share below the limit."""
-    custom = {
-        "total_rows": lambda _: F.count("*"),
-        "share_below": lambda sales: share_below(sales, F.lit(SALES_LIMIT)),
-    }
-    summary = summary_statistics(typed, SALES, custom=custom)
-    statistics = [name for name in summary.columns if name not in custom]
-    with_mode = with_totals(summary, mode(typed, SALES).select("mode_value"))
-    return with_mode.select("total_rows", *statistics, "mode_value", "share_below")
+    return export_audit.audit_fields(with_line_kinds(read_export_lines(spark, data_dir)))
 
 
 @job
 def store_sales_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the exported sales in one row, with mode, quadratic mean and share below 8000."""
-    return profile_sales(_parsed_once(spark, data_dir, SALES))
+    return profile(_exported_sales(spark, data_dir), SALES, SALES_LIMIT)
 
 
 @job
@@ -107,7 +93,7 @@ def store_sales_outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Every row carries the quartiles, the fences and the numbers of lines and outliers. The view
     ``store_sales_outlier_summary`` and the log report those even if there is no outlier.
     """
-    outliers, summary = outlier_report(_parsed_once(spark, data_dir, *_LINE, SALES), SALES)
+    outliers, summary = outlier_report(_exported_sales(spark, data_dir), SALES)
     counts = publish(summary, "store_sales_outlier_summary").first()
     logger.info("%d of %d export lines are outliers", counts.outlier_rows, counts.total_rows)
     return with_totals(outliers, summary)
@@ -116,13 +102,14 @@ def store_sales_outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def store_sales_outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the fences of the exported sales in one row, and count the lines outside them."""
-    return outlier_report(_parsed_once(spark, data_dir, SALES), SALES).summary
+    return outlier_report(_exported_sales(spark, data_dir).select(SALES), SALES).summary
 
 
 @job
 def store_sales_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a ten-bucket histogram of the exported sales as ``store_sales_histogram``."""
-    histogram = histograms(_parsed_once(spark, data_dir, SALES), [SALES], buckets=10)
+    parsed_once = checkpoint(_exported_sales(spark, data_dir).select(SALES))
+    histogram = histograms(parsed_once, [SALES], buckets=10)
     return publish(histogram.drop("column_name"), "store_sales_histogram")
 
 
@@ -144,7 +131,7 @@ def _with_scaled_sales(rows: DataFrame, model: ScalingModel, output: str) -> Dat
 @job
 def store_sales_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each export line the frequency, probability, z-score and scaled value of its sales."""
-    enriched = enrich_sales(_parsed_once(spark, data_dir, *_LINE, SALES))
+    enriched = enrich_sales(checkpoint(_exported_sales(spark, data_dir)))
     return enriched.select(*_LINE, SALES, "sales_count", "sales_pmf", "z", "sales_scaled")
 
 
@@ -156,8 +143,8 @@ def scale_exports_with_saved_model(
     folder = model_folder or new_folder(spark, "sales-scaling-model")
     history = assemble_features(read_reports(spark, data_dir), [SALES], "features")
     ScalingModel.fit(history, "features").save(spark, folder)
-    typed = exports.typed_exports(read_export_lines(spark, data_dir)).select(*_LINE, SALES)
-    return _with_scaled_sales(typed, ScalingModel.load(spark, folder), "sales_z")
+    model = ScalingModel.load(spark, folder)
+    return _with_scaled_sales(_exported_sales(spark, data_dir), model, "sales_z")
 
 
 @job
@@ -177,6 +164,6 @@ def merge_store_moments(
 @job
 def export_shift_effect_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure with Cohen's d how far each store's exported sales have moved from its history."""
-    exported = exports.usable_lines(read_export_lines(spark, data_dir))
+    exported = exports.usable_sales(read_export_lines(spark, data_dir))
     history = drop_missing(read_reports(spark, data_dir), ["store_id"])
     return effect_size_between(exported, SALES, history, SALES, ["store_id"]).drop("cohens_d_dof")

@@ -13,13 +13,13 @@ from statloom.operators.effect_size import effect_sizes
 from statloom.operators.frequency import frequent_values, top_values
 from statloom.operators.outliers import outlier_report
 from statloom.operators.prepare import cast_columns, union_all
-from statloom.operators.summary import describe
-from statloom.plans.exports import enrich_sales, profile_sales, read_export_lines
+from statloom.operators.summary import describe, profile
+from statloom.plans.exports import enrich_sales, read_export_lines
 from statloom.plans.income import gender_independence, read_catalog_incomes
 from statloom.plans.measurements import AFTER, BEFORE, EXPECTED_MEAN
 from statloom.plans.quotes import align_quote_files, index_dependence
 from statloom.plans.registry import job
-from statloom.plans.reports import SALES
+from statloom.plans.reports import SALES, SALES_LIMIT
 from statloom.sources.exports import typed_exports
 from statloom.sources.tables import publish, register_table
 from statloom.workspace import checkpoint, store
@@ -55,7 +55,7 @@ def _analyses(
     publish(enrich_sales(sales), "enriched_store_sales")
 
     yield "sales_columns", describe(sales), ["column_name"]
-    yield "sales_profile", profile_sales(sales), []
+    yield "sales_profile", profile(sales, SALES, SALES_LIMIT), []
     yield "sales_top_values", top_values(sales, SALES), ["place"]
     frequent = frequent_values(sales, [SALES, "customer_count", "is_open", "promo"])
     yield "sales_frequent_values", frequent, ["column_name", "place"]

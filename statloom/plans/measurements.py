@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.functions import mergeable
+from statloom.functions.mergeable import Statistic
 from statloom.operators import bootstrap
-from statloom.operators.bootstrap import Statistic
 from statloom.operators.effect_size import effect_size_between
 from statloom.operators.prepare import drop_missing, readable_rows
 from statloom.operators.resampling import ORIGINAL, bootstrap_distribution, quantile_distribution

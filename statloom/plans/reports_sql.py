@@ -16,7 +16,9 @@ _STORE_SALES = f"""(
     SELECT store_id, {sql.finite("sales_amount")} AS x FROM store_days WHERE store_id IS NOT NULL
 )"""
 
-DROP_INCOMPLETE_ROWS = f"SELECT * EXCLUDE (received_at) FROM {_PRESENT} WHERE COLUMNS(*) IS NOT NULL"
+DROP_INCOMPLETE_ROWS = f"""
+    SELECT * EXCLUDE (received_at) FROM {_PRESENT} WHERE COLUMNS(*) IS NOT NULL
+"""
 
 FILL_MISSING_NUMBERS = f"""
     SELECT * EXCLUDE (received_at)

@@ -13,7 +13,8 @@ from statloom.plans.registry import job
 from statloom.plans.reports import SALES_LIMIT, read_reports
 from statloom.sources.tables import read_table, stream_table
 from statloom.streaming.exports import ExportIngest, OutlierAlerts
-from statloom.streaming.inference import AgeGenderIndependence, BootstrapMean, IndexCorrelation
+from statloom.streaming.inference import AgeGenderIndependence, BootstrapMean
+from statloom.streaming.quotes import IndexCorrelation
 from statloom.streaming.reports import CustomerFrequencies, DailySales, StoreMoments
 from statloom.workspace import new_folder
 

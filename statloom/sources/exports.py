@@ -1,54 +1,53 @@
 """Store exports: CSV lines of nine fields, of which any may be missing or unreadable."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statloom.functions.text import csv_field_count, csv_fields, parse_as, parse_double
-from statloom.operators.prepare import cast_columns
-from statloom.sources.lines import BLANK, DATA, HEADER, data_lines, read_lines
-
-# The fields of a line by position. The header's own spelling of them varies and is not used.
-FIELDS = (
-    "store_id",
-    "day_of_week",
-    "sale_date",
-    "sales_amount",
-    "customer_text",
-    "is_open",
-    "promo",
-    "state_holiday",
-    "school_holiday",
-)
-
-_NUMBER_TYPES = {
+from statloom.functions.text import csv_field, csv_fields, parse_as
+from statloom.sources.lines import data_lines, read_lines
+
+# The fields of a line by position, and the types they are read as. The header's own spelling of
+# their names varies and is not used.
+FIELD_TYPES = {
     "store_id": "bigint",
     "day_of_week": "int",
+    "sale_date": "string",
     "sales_amount": "double",
     "customer_count": "int",
     "is_open": "int",
     "promo": "int",
+    "state_holiday": "string",
+    "school_holiday": "string",
 }
+FIELDS = tuple(FIELD_TYPES)
 
-_QUARANTINE_REASONS = {"short_lines": "too few fields", "bad_sales": "unreadable sales"}
 
-
-def _with_text_fields(lines: DataFrame) -> DataFrame:
+def with_text_fields(lines: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
+    """Apply the schema of nine nullable strings to each line, and add the wanted fields."""
+    if set(fields) == set(FIELDS):
+        record = csv_fields("line_text", FIELDS)
+    else:
+        record = F.struct(*[csv_field("line_text", FIELDS, name).alias(name) for name in fields])
     # Behind a generator, a line is split once. A filter on a plain column would split it again.
-    return lines.select("*", F.inline(F.array(csv_fields("line_text", FIELDS))))
+    return lines.select("*", F.inline(F.array(record)))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the typed ``FIELDS`` of each line, and ``customer_count`` beside its text.
+def parse_lines(lines: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
+    """Add the wanted fields in their types. The customer count keeps its text as well.
 
     A bad field becomes NULL and costs neither the line nor its other fields.
     """
-    fields = _with_text_fields(lines).withColumn("customer_count", F.col("customer_text"))
-    return cast_columns(fields, _NUMBER_TYPES)
+    typed = {name: parse_as(name, FIELD_TYPES[name]) for name in fields}
+    if "customer_count" in fields:
+        typed["customer_text"] = F.col("customer_count")
+    return with_text_fields(lines, fields).withColumns(typed)
 
 
-def typed_exports(lines: DataFrame) -> DataFrame:
+def typed_exports(lines: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     """One typed row for each data line."""
-    return parse_lines(data_lines(lines)).drop("line_text")
+    return parse_lines(data_lines(lines), fields).drop("line_text")
 
 
 def read_exports(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
@@ -61,76 +60,6 @@ def is_usable() -> Column:
     return F.col("store_id").isNotNull() & F.col("sales_amount").isNotNull()
 
 
-def usable_lines(lines: DataFrame) -> DataFrame:
-    """The parsed lines that are usable. No line depends on another, so this suits a stream."""
-    return parse_lines(lines).where(is_usable())
-
-
-def _faults() -> dict[str, Column]:
-    fields, sales = F.col("field_count"), F.col("sales_amount")
-    return {
-        "short_lines": fields < len(FIELDS),
-        "long_lines": fields > len(FIELDS),
-        "missing_sales": sales.isNull(),
-        "bad_sales": sales.isNotNull() & parse_double(sales).isNull(),
-    }
-
-
-def _inspect(lines: DataFrame) -> DataFrame:
-    return _with_text_fields(lines.withColumn("field_count", csv_field_count("line_text")))
-
-
-def unusable_lines(classified: DataFrame) -> DataFrame:
-    """The data lines that are too short or have unreadable sales, each with its ``reason``.
-
-    ``classified`` comes from ``lines.with_line_kinds``.
-    """
-    faults = _faults()
-    reasons = [F.when(faults[fault], text) for fault, text in _QUARANTINE_REASONS.items()]
-    return (
-        _inspect(classified.where(F.col("line_kind") == DATA))
-        .select("file_name", "line_no", "line_text", F.concat_ws(", ", *reasons).alias("reason"))
-        .where(F.col("reason") != "")
-    )
-
-
-def audit_files(classified: DataFrame) -> DataFrame:
-    """Count each file's lines by kind, and its data lines by fault. A line may have several.
-
-    ``classified`` comes from ``lines.with_line_kinds``.
-    """
-    texts = classified.groupBy("file_name", "line_kind", "line_text").count()
-    kind, copies = F.col("line_kind"), F.col("count")
-
-    def total(condition: Column, lines: Column = copies) -> Column:
-        return F.sum(F.when(condition, lines).otherwise(0))
-
-    return (
-        _inspect(texts)
-        .groupBy("file_name")
-        .agg(
-            F.sum(copies).alias("total_lines"),
-            *[total(kind == name).alias(f"{name}_lines") for name in (BLANK, HEADER, DATA)],
-            *[total((kind == DATA) & fault).alias(name) for name, fault in _faults().items()],
-            total(kind == DATA, copies - 1).alias("repeated_lines"),
-        )
-    )
-
-
-def audit_fields(lines: DataFrame) -> DataFrame:
-    """Count for each field how often data lines lack it, and how often its cast loses a value."""
-    types = {**_NUMBER_TYPES, "customer_text": _NUMBER_TYPES["customer_count"], "sale_date": "date"}
-
-    def counts(field: str) -> Column:
-        data_type = types.get(field, "string")
-        readable = F.count(parse_as(field, data_type))
-        return F.struct(
-            F.lit(field).alias("field_name"),
-            F.lit(data_type).alias("data_type"),
-            readable.alias("readable"),
-            (F.count(field) - readable).alias("unreadable"),
-            (F.count("*") - F.count(field)).alias("missing"),
-        )
-
-    fields = _with_text_fields(data_lines(lines))
-    return fields.agg(F.array(*map(counts, FIELDS)).alias("counts")).select(F.inline("counts"))
+def usable_sales(lines: DataFrame) -> DataFrame:
+    """The usable lines with store and sales. No line depends on another, so this suits a stream."""
+    return parse_lines(lines, ["store_id", "sales_amount"]).where(is_usable())

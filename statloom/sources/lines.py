@@ -53,7 +53,7 @@ def read_lines(spark: SparkSession, folder: str, line_end: str | None = None) ->
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:
-    """Lay a table of lines out as text files with LF line ends, in a folder that does not exist yet.
+    """Lay a table of lines out as text files with LF line ends, in a new folder.
 
     Every line ends up in a file that starts with the header of the file it came from. Files with
     the same header are pooled and divided evenly, so neither one huge file nor millions of tiny

@@ -2,27 +2,33 @@
 
 import uuid
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from statloom.operators.joins import lookup_join
+from statloom.operators.joins import join_on_keys
 from statloom.operators.prepare import literal_rows
-from statloom.workspace import checkpoint
 
 _VERSION = "__version"
-_FULL = "full"
-_CHANGES = "changes"
+
+
+class _Write(NamedTuple):
+    """A folder that holds the outcome of the writes numbered ``first`` to ``last``."""
+
+    first: int
+    last: int
+    path: str
 
 
 class ResultTable:
     """A table that one writer updates atomically, using nothing but plain Parquet folders.
 
-    Every write goes to a new numbered folder and counts once Spark has marked it as a success, so
-    a failed write is never read and nothing is overwritten or deleted. An upsert writes only the
-    changed rows. After ``max_folders`` writes, the next one holds the full table again, and the
-    folders before it are no longer read.
+    Every write goes to a new folder and counts once Spark has marked it as a success, so a failed
+    write is never read and nothing is overwritten or deleted. An upsert writes only the changed
+    rows. To keep the folders few, every 16th write takes in the 15 before it, every 256th the 255
+    before it, and so on; ``merge_every`` sets that base.
 
     Of the rows with one key, that with the highest ``newest_by`` is current, or else the one
     written last. Writing the same rows twice, as a replayed stream batch does, changes nothing.
@@ -34,82 +40,90 @@ class ResultTable:
         folder: str,
         schema: str,
         keys: Sequence[str] = (),
-        newest_by: Sequence[str] = (),
-        max_folders: int = 16,
+        newest_by: str = _VERSION,
+        merge_every: int = 16,
     ):
+        if merge_every < 2:
+            raise ValueError(f"A merge needs at least two writes, not {merge_every}.")
         self._spark = spark
         self._folder = folder
-        self._stored_schema = f"{schema}, {_VERSION} bigint"
-        self._schema = T.StructType.fromDDL(schema)
+        self._schema = f"{schema}, {_VERSION} bigint"
         self._keys = keys
         self._newest_by = newest_by
-        self._max_folders = max_folders
+        self._merge_every = merge_every
 
     def exists(self) -> bool:
         """Whether any write has succeeded."""
-        return bool(self._live_folders())
+        return bool(self._writes())
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with a row of some of the key columns."""
-        folders = self._live_folders()
-        rows = self._stored_rows(folders)
+        """The current rows, or only those that agree with a row of some of the key columns.
+
+        A filter on key columns of the result reaches the files.
+        """
+        live = _live(self._writes())
+        rows = self._rows_of(live)
         if matching is not None:
-            wanted = checkpoint(matching.groupBy(*matching.columns).count())
-            rows = lookup_join(rows, wanted, matching.columns, "count", "semi")
-        return self._newest(rows) if len(folders) > 1 else rows.drop(_VERSION)
+            rows = join_on_keys(rows, matching.distinct(), matching.columns, "semi")
+        return (self._newest(rows) if len(live) > 1 else rows).drop(_VERSION)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, _next_version(self._live_folders()), _FULL)
+        version = _next_version(self._writes())
+        self._write(self._stamped(rows, version), 0, version)
 
     def upsert(self, rows: DataFrame) -> None:
         """Update or insert rows, of which there is at most one per key."""
-        folders = self._live_folders()
-        version = _next_version(folders)
-        if len(folders) < self._max_folders:
-            self._write(rows, version, _CHANGES if folders else _FULL)
-        else:
-            every_row = self._stored_rows(folders).unionByName(self._stamped(rows, version))
-            self._write(self._newest(every_row), version, _FULL)
+        live = _live(self._writes())
+        version, span = _next_version(live), 1
+        while (version + 1) % (span * self._merge_every) == 0:
+            span *= self._merge_every
+        rows = self._stamped(rows, version)
+        if merged := [write for write in live if write.last > version - span]:
+            rows = self._newest(self._rows_of(merged).unionByName(rows))
+        self._write(rows, merged[0].first if merged else version, version)
 
     def superseded_folders(self) -> list[str]:
         """The folders that no new reader needs, for a retention policy to act on."""
-        names = self._written_folders()
-        return [f"{self._folder}/{name}" for name in names[: _last_full_write(names)]]
+        writes = self._writes()
+        return [write.path for write in sorted(set(writes) - set(_live(writes)))]
 
     def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
-        columns = [F.col(field.name).cast(field.dataType) for field in self._schema]
-        return rows.select(*columns, F.lit(version).cast("long").alias(_VERSION))
-
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        writer = self._stamped(rows, version).write
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self._folder}/{version:012d}-{kind}-{uuid.uuid4().hex}")
-
-    def _stored_rows(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return literal_rows(self._spark, [], self._stored_schema)
-        paths = [f"{self._folder}/{name}" for name in folders]
-        return self._spark.read.schema(self._stored_schema).parquet(*paths)
+        stamped = rows.withColumn(_VERSION, F.lit(version))
+        fields = T.StructType.fromDDL(self._schema)
+        return stamped.select(*[F.col(field.name).cast(field.dataType) for field in fields])
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        newest = F.max_by(F.struct(*self._schema.names), F.struct(*self._newest_by, _VERSION))
-        return rows.groupBy(*self._keys).agg(newest.alias("__newest")).select("__newest.*")
-
-    def _live_folders(self) -> list[str]:
-        names = self._written_folders()
-        return names[_last_full_write(names) :]
+        values = [name for name in rows.columns if name not in self._keys]
+        newest = [F.max_by(name, self._newest_by).alias(name) for name in values]
+        return rows.groupBy(*self._keys).agg(*newest).select(*rows.columns)
+
+    def _rows_of(self, writes: Sequence[_Write]) -> DataFrame:
+        if not writes:
+            return literal_rows(self._spark, [], self._schema)
+        return self._spark.read.schema(self._schema).parquet(*[write.path for write in writes])
+
+    def _write(self, rows: DataFrame, first: int, last: int) -> None:
+        # In files sorted by key, a filter on the leading key skips whole pages and row groups.
+        writer = (rows.sortWithinPartitions(self._keys[0]) if self._keys else rows).write
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(f"{self._folder}/{first}-{last}-{uuid.uuid4().hex}")
 
-    def _written_folders(self) -> list[str]:
+    def _writes(self) -> list[_Write]:
         context = self._spark.sparkContext
         markers = context._jvm.org.apache.hadoop.fs.Path(f"{self._folder}/*/_SUCCESS")
         found = markers.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(markers)
-        return sorted(marker.getPath().getParent().getName() for marker in found or [])
+        names = [marker.getPath().getParent().getName() for marker in found or []]
+        return [_Write(*map(int, name.split("-")[:2]), f"{self._folder}/{name}") for name in names]
 
 
-def _last_full_write(folders: Sequence[str]) -> int:
-    return max((number for number, name in enumerate(folders) if _FULL in name), default=0)
+def _live(writes: Sequence[_Write]) -> list[_Write]:
+    """The writes that no later one has taken in, oldest first."""
+    live = []
+    for write in sorted(writes, key=lambda write: write.last):
+        live = [*(earlier for earlier in live if earlier.last < write.first), write]
+    return live
 
 
-def _next_version(folders: Sequence[str]) -> int:
-    return int(folders[-1].partition("-")[0]) + 1 if folders else 0
+def _next_version(writes: Sequence[_Write]) -> int:
+    return max((write.last + 1 for write in writes), default=0)

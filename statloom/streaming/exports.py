@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from statloom.operators.outliers import FENCES, exact_fences, is_outlier, with_fences
-from statloom.sources.exports import is_usable, parse_lines, usable_lines
+from statloom.sources.exports import is_usable, parse_lines, usable_sales
 from statloom.sources.result_table import ResultTable
 from statloom.streaming.base import StreamJob
 
@@ -27,7 +27,7 @@ class ExportIngest(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         usable = F.col("usable")
-        lines = parse_lines(stream).withColumn("usable", is_usable())
+        lines = parse_lines(stream, self._TYPED).withColumn("usable", is_usable())
         routed = lines.select(
             *_LINE,
             *[F.when(usable, F.col(name)).alias(name) for name in self._TYPED],
@@ -52,7 +52,7 @@ class ExportIngest(StreamJob):
 class OutlierAlerts(StreamJob):
     """Append an alert for each line whose sales lie outside the fences of its store's history.
 
-    The fences are computed at the first start and stored, so a restart judges by the same ones
+    The fences are computed at the first start and stored, so a restart applies the same ones
     even if the history has grown. A store without history raises no alert.
     """
 
@@ -71,7 +71,7 @@ class OutlierAlerts(StreamJob):
         if not self._fences.exists():
             self._fences.replace(exact_fences(self._history, "sales_amount", ["store_id"]))
         alerts = (
-            with_fences(usable_lines(stream), self._fences.read(), ["store_id"])
+            with_fences(usable_sales(stream), self._fences.read(), ["store_id"])
             .where(is_outlier("sales_amount"))
             .select(*_LINE, "store_id", "sales_amount", *FENCES)
         )

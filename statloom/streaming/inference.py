@@ -1,18 +1,15 @@
-"""Tests, correlations and intervals that are kept current."""
+"""Tests and intervals that are kept current."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from statloom.functions import mergeable
 from statloom.operators.bootstrap import percentile_intervals
 from statloom.operators.contingency import independence_test, sum_cells
-from statloom.operators.correlation import linear_dependence
 from statloom.operators.prepare import drop_missing, literal_rows
 from statloom.operators.resampling import bootstrap_distribution
-from statloom.operators.series import latest_versions
 from statloom.sources.result_table import ResultTable
 from statloom.streaming.base import StreamJob
 from statloom.workspace import checkpoint
@@ -53,39 +50,6 @@ class AgeGenderIndependence(StreamJob):
         return self._tests.read()
 
 
-class IndexCorrelation(StreamJob):
-    """The current price of every share and day, and each share's correlation with the index.
-
-    The latest fetch of a day wins, whenever it arrives. A revision takes a value back, which
-    running sums cannot do exactly, so the shares in a batch are recomputed from their prices.
-    """
-
-    _DAY = ("symbol", "quote_date")
-    _PRICES = "symbol string, quote_date date, adj_close double, fetched_at timestamp"
-    _FIGURES = "symbol string, n bigint, pearson double, covar_samp double"
-
-    def __init__(self, spark: SparkSession, folder: str, index: DataFrame):
-        super().__init__(spark, folder)
-        self._index = index.select("quote_date", F.col("adj_close").alias("index_price"))
-        self.prices = ResultTable(spark, f"{folder}/prices", self._PRICES, self._DAY, ["fetched_at"])
-        self._figures = ResultTable(spark, f"{folder}/figures", self._FIGURES, ["symbol"])
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        quotes = stream.select(*self._DAY, "adj_close", "fetched_at")
-        return quotes.writeStream.foreachBatch(self._refresh)
-
-    def _refresh(self, batch: DataFrame, _: int) -> None:
-        arrived = latest_versions(batch, self._DAY, "fetched_at", ["adj_close", "fetched_at"])
-        self.prices.upsert(arrived)
-        prices = self.prices.read(matching=batch.select("symbol"))
-        # The index has one row per date, so the calendar bounds its size.
-        paired = prices.join(F.broadcast(self._index), "quote_date", "left")
-        self._figures.upsert(linear_dependence(paired, "index_price", "adj_close", ["symbol"]))
-
-    def result(self) -> DataFrame:
-        return self._figures.read()
-
-
 class BootstrapMean(StreamJob):
     """A bootstrap interval for the mean of a column, published after every batch.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from statloom.functions.moments import MOMENTS_TYPE, finish_moments, merge_moments, partial_moments
 from statloom.operators.joins import lookup_join
 from statloom.operators.prepare import drop_missing, finite_rows
-from statloom.sources.exports import usable_lines
+from statloom.sources.exports import usable_sales
 from statloom.sources.result_table import ResultTable
 from statloom.workspace import checkpoint
 
@@ -28,7 +28,8 @@ class StoredMoments:
         if not self._table.exists():
             sales = finite_rows(drop_missing(history, ["store_id"]), "sales_amount")
             stores = sales.groupBy("store_id").agg(partial_moments("sales_amount").alias("moments"))
-            self._table.replace(stores.withColumns({"file_name": F.lit(None), "new_values": F.lit(0)}))
+            nothing_merged = {"file_name": F.lit(None), "new_values": F.lit(0)}
+            self._table.replace(stores.withColumns(nothing_merged))
 
     def merge(self, lines: DataFrame) -> None:
         """Merge the lines of whole export files. Files that were merged before are skipped."""
@@ -38,7 +39,7 @@ class StoredMoments:
             lines.groupBy("file_name").count().join(merged_files, "file_name", "anti")
         )
         additions = (
-            usable_lines(lookup_join(lines, new_files, ["file_name"], "count", "semi"))
+            usable_sales(lookup_join(lines, new_files, ["file_name"], "count", "semi"))
             .groupBy("store_id")
             .agg(partial_moments("sales_amount").alias("added"))
         )

@@ -30,6 +30,7 @@ def store_days(rng):
     dates = ["2024-01-01", "2024-01-02", "2024-02-29", "2024-02-30", "2024-1-2", "02.01.2024"]
     dates += ["", None, "2024-01-02 ", "2024-01-02\n", "0000-01-01"]
     odd_sales = [None, nan, inf, -inf, 0.0, -0.0, 0.0, 934.0, 8000.0, -250.5, 99999.0, 30000.0]
+    delays = [0, 47, 48, 71, 72, 2000]
     sales_by_store = {
         1: [round(rng.gauss(7000, 900), 2) for _ in range(120)] + odd_sales * 2,
         2: [float(rng.randrange(5)) for _ in range(60)] + [20.0, 40.0, 80.0, 400.0],
@@ -52,7 +53,7 @@ def store_days(rng):
             rng.choice([0, 1] * 5 + [2, None]),
             rng.choice(["0"] * 9 + ["a", "A", " a", "ä", "", "\U0001d11e", "\uffee", None]),
             rng.choice(["0", "0", "1", "1", "", None]),
-            START + timedelta(hours=rng.choice([0, 47, 48, 71, 72, 2000]), seconds=-rng.randrange(2)),
+            START + timedelta(hours=rng.choice(delays), seconds=-rng.randrange(2)),
         )
         for store, amounts in sales_by_store.items()
         for sales in amounts
@@ -63,8 +64,8 @@ def store_days(rng):
 
 
 def store_export_lines(rng):
-    sales = ["", " ", "n/a", "NaN", "Infinity", '"1,200.00"', " 12 ", '"13.5"', "1.2E+3", "+7", "-0"]
-    sales += ["1e400", "1d", "0x1p3", "5.", ".5", "\t5", "5 €", "١", '""', "8000", "99999"]
+    sales = ["", " ", "n/a", "NaN", "Infinity", '"1,200.00"', " 12 ", '"13.5"', "1.2E+3", "+7"]
+    sales += ["-0", "1e400", "1d", "0x1p3", "5.", ".5", "\t5", "5 €", "١", '""', "8000", "99999"]
     stores = ["1", "001", " 2 ", "+2", '"3"', "S-23", "", "9", "1.0", "9223372036854775808"]
     counts = ["5", " 6", "7.5", "", "2147483648", "unknown", "-3"]
 
@@ -134,7 +135,8 @@ def quote_files(rng):
 
     plain = lines(_walk(rng, 40))
     faulty = ["", "  ", f"{DAYS[50]},null,null,null,null,null,null", f"{DAYS[51]},1,2", *plain[:2]]
-    faulty += [f"{DAYS[52]},x,2,1,1,7.5,", "2024-02-30,1,2,1,1,5,1", f"{DAYS[53]},1,2,1,1,5,1,extra"]
+    faulty += [f"{DAYS[52]},x,2,1,1,7.5,", "2024-02-30,1,2,1,1,5,1"]
+    faulty += [f"{DAYS[53]},1,2,1,1,5,1,extra"]
     return [
         ("LF", "\n".join([QUOTE_HEADER, *plain, *faulty]) + "\n"),
         ("CRLF", "\r\n".join([QUOTE_HEADER, *plain, *faulty]) + "\r\n"),

@@ -177,11 +177,12 @@ def test_promo_lift(spark, data_dir):
 
 
 def test_one_resample(spark, data_dir):
-    reports = set(tuples(run_sql(data_dir, "SELECT row_id, store_id, customer_count FROM store_days")))
+    reports = run_sql(data_dir, "SELECT row_id, store_id, customer_count FROM store_days")
     drawn = tuples(sales_relations.resample_rows(spark, data_dir))
     n, copies = len(reports), Counter(row_id for row_id, *_ in drawn)
-    assert {(row_id, *rest) for row_id, _, *rest in drawn} <= reports
-    assert {row[:2] for row in drawn} == {(key, k + 1) for key in copies for k in range(copies[key])}
+    assert {(row_id, *rest) for row_id, _, *rest in drawn} <= set(tuples(reports))
+    numbered = {(key, number + 1) for key in copies for number in range(copies[key])}
+    assert {row[:2] for row in drawn} == numbered
     assert len(drawn) == approx(n, abs=5 * math.sqrt(n))
     assert len(copies) / n == approx(0.632, abs=3 / math.sqrt(n))
     assert sum(count > 1 for count in copies.values()) / n == approx(0.264, abs=3 / math.sqrt(n))

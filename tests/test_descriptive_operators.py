@@ -40,7 +40,8 @@ def test_describe_agrees_with_the_summary_and_with_spark(spark):
 
 
 def test_filling_keeps_large_integers_and_text(spark):
-    rows = frame(spark, [(2**62 + 1, math.nan, None), (None, math.inf, "")], "a long, b float, c string")
+    values = [(2**62 + 1, math.nan, None), (None, math.inf, "")]
+    rows = frame(spark, values, "a long, b float, c string")
     assert tuples(prepare.fill_missing(rows)) == [(2**62 + 1, 0, None), (0, math.inf, "")]
     assert prepare.fill_missing(rows).dtypes == rows.dtypes
     assert prepare.numeric_matrix(rows).dtypes == [("a", "double"), ("b", "double")]
@@ -69,7 +70,8 @@ def test_frequent_values_lie_strictly_above_the_support_of_the_present_ones(spar
 
 def test_many_rare_values_are_not_mistaken_for_a_frequent_one(spark):
     values = spark.range(50_000).select(F.greatest("id", F.lit(9)).alias("x"))
-    assert tuples(frequency.frequent_values(values, ["x"], 0.0001)) == [("x", 1, 9, None, 10, 0.0002)]
+    frequent = frequency.frequent_values(values, ["x"], 0.0001)
+    assert tuples(frequent) == [("x", 1, 9, None, 10, 0.0002)]
 
 
 def test_the_box_and_whisker_rule(example):
@@ -92,7 +94,9 @@ def test_order_statistics_equal_those_of_a_sorted_list(spark, values):
     assert_same_rows(percentiles(rows, "x"), expected, tolerance=0)
     shares = [(x, bisect_right(ascending, x) / n) for x in set(ascending)]
     assert_same_rows(ecdf(rows, "x").select("x", "ecdf"), shares)
-    ranks = [(x, (bisect_left(ascending, x) + bisect_right(ascending, x) + 1) / 2) for x in ascending]
+    ranks = [
+        (x, (bisect_left(ascending, x) + bisect_right(ascending, x) + 1) / 2) for x in ascending
+    ]
     assert_same_rows(with_average_ranks(rows, {"x": "rank"}), ranks + [(x, None) for x in MISSING])
 
 

@@ -4,6 +4,7 @@ import math
 import statistics
 from datetime import date
 from fractions import Fraction
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from statloom.functions.numbers import finite, floor_share, number_array, quanti
 from tests.support import frame, numbers, tuples
 
 VALUES = [2, 4, 4, 4, 5, 5, 7, 9]
+ENDLESS = "9" * 9999 + "x"
 
 
 def apply(spark, function, inputs, data_type="string"):
@@ -31,7 +33,7 @@ def apply(spark, function, inputs, data_type="string"):
         (
             text.parse_double,
             {"1": 1, " -2.5 ": -2.5, "+1.5E+3": 1500, "007": 7, ".5": 0.5, "5.": 5},
-            ["NaN", "Infinity", "1e400", "1,200.00", "1d", "0x1p3", "\t1", "1\n", "١", "9" * 9999 + "x"],
+            ["NaN", "Infinity", "1e400", "1,200.00", "1d", "0x1p3", "\t1", "1\n", "١", ENDLESS],
         ),
         (
             text.parse_integer,
@@ -60,6 +62,9 @@ def test_csv_fields_honour_quotes(spark):
         ["a", None, "c"],
         [" a ", "\\", "c"],
     ]
+    for name in "p", "q", "r s":
+        one_field = partial(text.csv_field, names=["p", "q", "r s"], name=name)
+        assert apply(spark, one_field, lines) == [row[name] for row in fields]
     assert apply(spark, text.csv_field_count, lines) == [3, 1, 5, 3]
 
 

@@ -46,4 +46,5 @@ def test_filters_reach_the_scan(spark, odd_dir):
 
 
 def test_a_thousand_resamples_of_two_groups_take_one_scan_each(spark, odd_dir):
-    assert physical_plan(sales_relations.bootstrap_promo_lift(spark, odd_dir)).count("FileScan") == 2
+    plan = physical_plan(sales_relations.bootstrap_promo_lift(spark, odd_dir))
+    assert plan.count("FileScan") == 2

@@ -55,8 +55,9 @@ def test_a_wide_matrix_equals_its_pairs_taken_one_by_one(spark):
         for _ in range(40)
     ]
     wide = frame(spark, [tuple(row.values()) for row in rows], " double, ".join(names) + " double")
-    pairs = [(a, b, row[a], row[b]) for a, b in combinations_with_replacement(names, 2) for row in rows]
-    long = frame(spark, pairs, "a string, b string, x double, y double")
+    pairs = combinations_with_replacement(names, 2)
+    values = [(a, b, row[a], row[b]) for a, b in pairs for row in rows]
+    long = frame(spark, values, "a string, b string, x double, y double")
     assert_same_rows(correlation_matrix(wide, names), linear_dependence(long, "x", "y", ["a", "b"]))
 
 

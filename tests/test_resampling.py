@@ -86,11 +86,11 @@ def test_sliced_quantiles_equal_those_of_sorted_resamples(sample, share, rows):
 
 
 def test_a_very_frequent_value_is_repeated_in_pieces(spark):
-    values = spark.range(5500).select((F.col("id") < 5000).cast("double").alias("x"))
+    values = spark.range(55_000).select((F.col("id") < 45_000).cast("double").alias("x"))
     rows = bootstrap_distribution(values, ["x"], {"total": F.sum}, replicates=400).collect()
-    assert min(rows) == (ORIGINAL, 5500, 5000)
+    assert min(rows) == (ORIGINAL, 55_000, 45_000)
     totals = np.array([row.total for row in rows])
-    assert (totals.mean(), totals.var()) == (approx(5000, abs=15), approx(5000, rel=0.3))
+    assert (totals.mean(), totals.var()) == (approx(45_000, abs=45), approx(45_000, rel=0.3))
 
 
 @pytest.mark.parametrize(
@@ -117,7 +117,8 @@ def test_the_ends_of_an_interval_lie_at_exact_positions(spark, replicates, tail,
     rows = [(number, 9, float(number)) for number in range(ORIGINAL, replicates)]
     schema = "replicate int, sample_size bigint, s double"
     distribution = frame(spark, [*rows, (replicates, 1, None)], schema)
-    assert tuples(percentile_intervals(distribution, tail=tail)) == [("s", 9, -1, replicates, *ends)]
+    intervals = percentile_intervals(distribution, tail=tail)
+    assert tuples(intervals) == [("s", 9, -1, replicates, *ends)]
 
 
 def test_empty_resamples_are_dropped(spark):
@@ -130,8 +131,8 @@ def test_empty_resamples_are_dropped(spark):
 def test_constant_values_give_an_interval_of_no_width(spark):
     constant = numbers(spark, [0.1] * 49)
     statistics = {"rms": mergeable.quadratic_mean, "variance": mergeable.variance}
-    rows = bootstrap_intervals(constant, ["x"], statistics).select("estimate", "ci_lower", "ci_upper")
-    assert tuples(rows) == [(0.1, 0.1, 0.1), (0, 0, 0)]
+    rows = bootstrap_intervals(constant, ["x"], statistics)
+    assert tuples(rows.select("estimate", "ci_lower", "ci_upper")) == [(0.1, 0.1, 0.1), (0, 0, 0)]
     assert bootstrap_test(constant, "x", 0.1).first().reject_h0
     assert interval_until_stable(constant, "x").count() == 2
 
@@ -151,7 +152,8 @@ def test_a_difference_with_an_empty_side_has_only_its_counts(spark):
 
 
 def test_the_search_for_a_stable_interval_gives_up_at_its_limit(sample):
-    assert interval_until_stable(sample, "x", replicates=40, tolerance=-1, max_batches=3).count() == 3
+    log = interval_until_stable(sample, "x", replicates=40, tolerance=-1, max_batches=3)
+    assert log.count() == 3
 
 
 @pytest.mark.parametrize("options", [{"tail": 0}, {"tail": 0.5}, {"replicates": 0}])

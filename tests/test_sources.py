@@ -18,7 +18,8 @@ def test_headers_go_from_files_that_are_read_in_many_splits(spark, tmp_path):
     (tmp_path / "crlf.csv").write_bytes("\r\n".join(appended).encode())
     (tmp_path / "lf.csv").write_text("\n".join([HEADER.lower(), *lines[300:], HEADER.lower(), ""]))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
-        rows = read_exports(spark, str(tmp_path)).select("store_id", "sales_amount", "school_holiday")
+        typed = read_exports(spark, str(tmp_path))
+        rows = typed.select("store_id", "sales_amount", "school_holiday")
         assert sorted(tuples(rows)) == [(store, store + 0.5, "0") for store in range(400)]
 
 
@@ -37,7 +38,8 @@ def test_lines_survive_a_trip_through_few_evenly_filled_files(spark, tmp_path):
 
 
 def test_unusable_lines_are_quarantined_with_their_reasons(spark, tmp_path):
-    texts = [HEADER, "1,1,d,5,7,1,0,0,0", "1,1", "1,1,d,n/a,7,1,0,0,0", "1,1,d,n/a", "", "1,1,d,,,,,,"]
+    texts = [HEADER, "1,1,d,5,7,1,0,0,0", "1,1", "1,1,d,n/a,7,1,0,0,0", "1,1,d,n/a"]
+    texts += ["", "1,1,d,,,,,,"]
     lines = [("f", *line) for line in enumerate(texts, start=1)]
     folder = write_tables(tmp_path / "data", {"store_export_lines": lines})
     audit = export_jobs.export_line_audit(spark, folder, str(tmp_path / "quarantine"))
@@ -66,7 +68,8 @@ def test_csv_files_with_declared_names(spark, tmp_path):
 
 
 def test_csv_files_with_inferred_types(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("Date,Adj Close,Volume,Lots\n2024-01-02,3,7,7.5\nnull,4,null,8\n")
+    lines = ["Date,Adj Close,Volume,Lots", "2024-01-02,3,7,7.5", "null,4,null,8"]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
     inferred = read_csv_inferred(spark, str(tmp_path), null_text="null")
     assert [data_type for _, data_type in inferred.dtypes] == ["date", "int", "int", "double"]
     wanted = {"Date": "date", "Adj Close": "double", "Volume": "bigint", "Lots": "bigint"}

@@ -51,7 +51,11 @@ def test_a_job_that_stops_and_resumes_ends_where_one_batch_does(spark, odd_dir,
 
 @pytest.mark.parametrize(
     "job",
-    [streams.stream_customer_pmf, streams.stream_independence_tests, streams.stream_index_correlation],
+    [
+        streams.stream_customer_pmf,
+        streams.stream_independence_tests,
+        streams.stream_index_correlation,
+    ],
 )
 def test_a_batch_that_fails_after_writing_is_not_counted_twice(
     spark, odd_dir, tmp_path, monkeypatch, job
@@ -120,18 +124,19 @@ def test_files_merge_into_stored_moments_once_and_in_any_order(spark, odd_dir, t
 class TestResultTable:
     SCHEMA = "k string, sent int, v string"
 
-    def test_upserts_survive_compaction(self, spark, tmp_path):
-        table = ResultTable(spark, str(tmp_path), self.SCHEMA, ["k"], max_folders=3)
+    def test_upserts_survive_the_merging_of_folders(self, spark, tmp_path):
+        table = ResultTable(spark, str(tmp_path), self.SCHEMA, ["k"], merge_every=2)
         assert not table.exists() and tuples(table.read()) == []
         expected = {}
         for number, key in enumerate(["a", None, "a", "b", None, "c", "a"]):
             expected[key] = (key, number, None if number == 6 else "v")
             table.upsert(frame(spark, [expected[key]], self.SCHEMA))
             assert_same_rows(table.read(), list(expected.values()))
-        assert len(table.superseded_folders()) == 6
+        superseded = {Path(folder).name[:3] for folder in table.superseded_folders()}
+        assert {path.name[:3] for path in tmp_path.iterdir()} - superseded == {"0-3", "4-5", "6-6"}
 
     def test_an_older_version_that_arrives_later_changes_nothing(self, spark, tmp_path):
-        table = ResultTable(spark, str(tmp_path), self.SCHEMA, ["k"], ["sent"], max_folders=2)
+        table = ResultTable(spark, str(tmp_path), self.SCHEMA, ["k"], "sent", merge_every=3)
         for row in ("a", 5, "new"), ("a", 4, "old"), ("a", 3, "older"), ("b", 1, "other"):
             table.upsert(frame(spark, [row], self.SCHEMA))
         assert tuples(table.read(matching=frame(spark, [("a",)], "k string"))) == [("a", 5, "new")]
