@@ -1,5 +1,7 @@
 """The command line, the full report, and where intermediate results go."""
 
+import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -13,6 +15,7 @@ from statloom.plans.income_sql import INCOME_GENDER_INDEPENDENCE
 from statloom.plans.measurements import bootstrap_mean_test
 from statloom.plans.registry import all_jobs
 from statloom.plans.sales_relations import resample_rows
+from statloom.sources.tables import read_table
 from tests.support import assert_same_rows, run_sql, tuples
 
 
@@ -70,3 +73,10 @@ def test_new_folders_lie_in_the_shared_folder_of_the_cluster():
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     with pytest.raises(RuntimeError, match=workspace.CHECKPOINT_DIR):
         workspace.shared_folder(session_without_checkpoints(master, {}))
+
+
+def test_the_example_in_the_readme_runs(spark, odd_dir):
+    readme = (Path(__file__).parent.parent / "README.md").read_text()
+    names = {"reports": read_table(spark, odd_dir, "store_days")}
+    exec(re.search(r"```python\n(.*?)```", readme, re.DOTALL).group(1), names)
+    assert all(names[name].count() for name in ("boxes", "scored", "test", "by_day", "intervals"))

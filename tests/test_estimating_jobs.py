@@ -135,10 +135,11 @@ def test_candidates_miss_no_frequent_value(spark, folder):
     rows = tuples(reports.frequent_item_candidates(spark, folder))
     for column in "sales_amount", "customer_count":
         present = f"SELECT {column} FROM store_days WHERE NOT isnan({column})"
-        counts = Counter(sorted_groups(folder, present)[()])
+        values = sorted_groups(folder, present)[()]
+        counts = Counter(values)
         for percent in 40, 1:
             listed = [value for *key, value in rows if key == [column, percent]]
-            frequent = {value for value, n in counts.items() if 100 * n > percent * counts.total()}
+            frequent = {value for value, n in counts.items() if 100 * n > percent * len(values)}
             assert frequent <= set(listed) <= set(counts)
             assert len(set(listed)) == len(listed) <= 100 // percent
 
