@@ -1,13 +1,13 @@
 """Exact cumulative distributions and the quantiles that follow from them.
 
 The p-quantile is the smallest value with at least the share p of the values at or below it, so it
-is always an observed value. Only finite values count. A group that is too large for one task is
-reduced to its frequency table, and that is sorted in ranges.
+is always an observed value. Only finite values count. Rows are reduced to a frequency table, and
+that is sorted in ranges, so one group or one value may hold most of the rows.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.functions.numbers import integer_divide, quantile_position
@@ -27,29 +27,10 @@ def cumulative_counts(
     and for none if the count is NULL or negative.
     """
     rows = finite_rows(df.where(F.col(weight) > 0) if weight else df, column)
-    frequency = (F.sum(weight) if weight else F.count("*")).alias("frequency")
-
-    def in_windows(groups: DataFrame) -> DataFrame:
-        ascending = Window.partitionBy(*by).orderBy(column)
-        frames = {
-            "cumulative_count": ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow),
-            "n": ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
-        }
-        counts = groups.repartition(*by).groupBy(*by, column).agg(frequency)
-        return counts.withColumns({name: F.sum("frequency").over(w) for name, w in frames.items()})
-
-    def in_ranges(groups: DataFrame) -> DataFrame:
-        counts = groups.groupBy(*by, column).agg(frequency)
-        names = {"cumulative_frequency": "cumulative_count", "total_frequency": "n"}
-        return running_totals(counts, column, ["frequency"], by).withColumnsRenamed(names)
-
-    return by_group_size(rows, by, small=in_windows, large=in_ranges)
-
-
-def _quantile_of_counts(column: str, share: float) -> Column:
-    """The aggregate that picks a quantile from the rows of ``cumulative_counts``."""
-    reached = F.col("cumulative_count") >= quantile_position(F.col("n"), share)
-    return F.min(F.when(reached, F.col(column)))
+    frequency = F.sum(weight) if weight else F.count("*")
+    counts = rows.groupBy(*by, column).agg(frequency.alias("frequency"))
+    names = {"cumulative_frequency": "cumulative_count", "total_frequency": "n"}
+    return running_totals(counts, column, ["frequency"], by).withColumnsRenamed(names)
 
 
 def exact_quantiles(
@@ -59,15 +40,30 @@ def exact_quantiles(
     by: Sequence[str] = (),
     weight: str | None = None,
 ) -> DataFrame:
-    """One row per group with its ``n`` and one column for each named share."""
-    return (
-        cumulative_counts(df, column, by, weight)
-        .groupBy(*by)
-        .agg(
-            F.zeroifnull(F.sum("frequency")).alias("n"),
-            *[_quantile_of_counts(column, share).alias(name) for name, share in shares.items()],
+    """One row per group with its ``n`` and one column for each named share.
+
+    A group without weights that fits one task is simply sorted there, which saves two shuffles.
+    """
+    positions = {name: quantile_position(F.col("n"), share) for name, share in shares.items()}
+
+    def from_sorted_values(rows: DataFrame) -> DataFrame:
+        groups = rows.groupBy(*by).agg(
+            F.count("*").alias("n"), F.sort_array(F.collect_list(column)).alias(column)
         )
-    )
+        picks = [F.element_at(column, at.cast("int")).alias(name) for name, at in positions.items()]
+        return groups.select(*by, "n", *picks)
+
+    def from_counts(rows: DataFrame) -> DataFrame:
+        picks = [
+            F.min(F.when(F.col("cumulative_count") >= at, F.col(column))).alias(name)
+            for name, at in positions.items()
+        ]
+        groups = cumulative_counts(rows, column, by, weight).groupBy(*by)
+        return groups.agg(F.zeroifnull(F.sum("frequency")).alias("n"), *picks)
+
+    if weight:
+        return from_counts(df)
+    return by_group_size(finite_rows(df, column), by, small=from_sorted_values, large=from_counts)
 
 
 def percentiles(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:

@@ -6,12 +6,9 @@ original values. The state between two passes is therefore a pair of bounds and
 
 import math
 from collections.abc import Sequence
-from itertools import count
 from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.functions.numbers import clamp
@@ -26,7 +23,6 @@ _CANCELLATION = 1e-4
 
 _VALUE = "__value"
 _WHISKER_LOG = "round_no int, n bigint, mean double, q1 double, q3 double, removed bigint"
-_TRIMMED = "rounds int, kept bigint, removed bigint, mean double, stddev_samp double"
 
 
 class _WhiskerPass(NamedTuple):
@@ -111,25 +107,45 @@ def trim_by_zscores(
 
 
 def _trim_in_tasks(df: DataFrame, column: str, by: Sequence[str], limit: float) -> DataFrame:
-    def trim(values: np.ndarray) -> tuple:
-        kept = np.sort(values)
-        for passes in count():
-            if kept[0] == kept[-1]:
-                mean, deviation = kept[0], 0.0 if len(kept) > 1 else None
-                break
-            mean, deviation = kept.mean(), kept.std(ddof=1)
-            far = np.abs(kept - mean) > limit * deviation
-            if not far.any():
-                break
-            kept = kept[~far]
-        return passes, len(kept), len(values) - len(kept), mean, deviation
-
-    @F.pandas_udf(_TRIMMED)
-    def trim_each(groups: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(trim, groups))
-
-    groups = df.groupBy(*by).agg(F.collect_list(column).alias(column)).where(F.size(column) > 0)
-    return groups.select(*by, trim_each(column).alias("trimmed")).select(*by, "trimmed.*")
+    def next_pass(state: Column, _: Column) -> Column:
+        removed_some = F.size(state["rest"]) < state["kept"]
+        again = _zscore_pass(state["rest"], state["rounds"] + 1, limit)
+        return F.when(removed_some, again).otherwise(state)
+
+    values = F.col(_VALUE)
+    # Every pass but the last removes a value, so one step per value is always enough.
+    last_pass = F.aggregate(values, _zscore_pass(values, F.lit(0), limit), next_pass)
+    removed = (F.size(values) - F.col("kept")).alias("removed")
+    return (
+        df.groupBy(*by)
+        .agg(F.collect_list(column).alias(_VALUE))
+        .select("*", F.inline(F.array(last_pass)))
+        .select(*by, "rounds", "kept", removed, "mean", "stddev_samp")
+    )
+
+
+def _zscore_pass(values: Column, earlier_passes: Column, limit: float) -> Column:
+    """The figures of an array of values, and the ``rest`` that lies within the limit."""
+    n, zero = F.size(values), F.lit(0.0)
+
+    def given_total(total: Column) -> Column:
+        mean = total / n
+
+        def given_squares(squares: Column) -> Column:
+            varies = F.array_min(values) < F.array_max(values)
+            deviation = F.sqrt(F.try_divide(squares, n - 1))
+            close = F.filter(values, lambda x: F.abs(x - mean) <= limit * deviation)
+            return F.struct(
+                earlier_passes.alias("rounds"),
+                n.cast("long").alias("kept"),
+                mean.alias("mean"),
+                F.when(varies, deviation).when(n > 1, 0.0).alias("stddev_samp"),
+                F.when(varies, close).otherwise(values).alias("rest"),
+            )
+
+        return F.aggregate(values, zero, lambda so_far, x: so_far + (x - mean) ** 2, given_squares)
+
+    return F.aggregate(values, zero, lambda so_far, x: so_far + x, given_total)
 
 
 def _trim_in_passes(df: DataFrame, column: str, by: Sequence[str], limit: float) -> DataFrame:
