@@ -15,8 +15,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser(list(jobs))
     options = parser.parse_args(arguments)
     if options.command == "list":
-        for name, job in jobs.items():
-            print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+        lines = [f"{name}: {inspect.getdoc(job).splitlines()[0]}\n" for name, job in jobs.items()]
+        print("".join(lines), end="")
         return
 
     job = jobs[options.job]

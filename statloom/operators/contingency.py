@@ -47,8 +47,9 @@ def with_margins(
     Small tables are summed in windows and large ones by aggregates that are joined back.
     ``max_cells`` is a known bound on the cells of one table; without it, they are counted.
     """
-    if max_cells is None:
+    if max_cells is None or not by:
         cells = checkpoint(cells)
+    if max_cells is None:
         max_cells = cells.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
     small = max_cells <= max_group_rows(cells.sparkSession)
     margins = cells

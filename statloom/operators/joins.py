@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from statloom.session import max_broadcast_bytes, max_group_rows, shuffle_partitions
+from statloom.session import max_broadcast_bytes, max_group_rows, task_count
 from statloom.workspace import checkpoint
 
 _GROUP_ROWS = "__group_rows"
@@ -47,7 +47,7 @@ def lookup_join(
     if (size or 0) <= max_broadcast_bytes(lookup.sparkSession):
         return join_on_keys(rows, F.broadcast(lookup), keys, how)
 
-    fair_share = max(total_weight or 0, 1) / shuffle_partitions(lookup.sparkSession)
+    fair_share = max(total_weight or 0, 1) / task_count(lookup.sparkSession)
     salts = F.greatest(F.ceil(F.col(weight) / fair_share), F.lit(1))
     # Fewer keys than there are partitions can exceed one partition's fair share.
     hot_keys = lookup.where(salts > 1).select(*keys, salts.alias(_SALTS))

@@ -8,13 +8,14 @@ the totals and the rows refer to the same ones.
 
 from collections.abc import Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statloom.functions.numbers import ColumnOrName, number_array
 from statloom.operators.joins import join_on_keys
-from statloom.session import shuffle_partitions
+from statloom.session import task_count
 from statloom.workspace import checkpoint
 
 _RANGE = "__range"
@@ -24,6 +25,13 @@ _SOURCE = "__source"
 _ROWS_PER_PARTITION = 1 << 33
 
 
+class _Offset(NamedTuple):
+    """A group's sum over the ranges before a row's own, and over all ranges."""
+
+    before: Column
+    total: Column
+
+
 def running_totals(
     df: DataFrame, order: str, weights: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
@@ -37,23 +45,20 @@ def running_totals(
     )
     piece = Window.partitionBy(_RANGE, *by).orderBy(order)
     so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rows = ranged.repartitionById(shuffle_partitions(df.sparkSession), _RANGE).withColumns(
-        {f"cumulative_{weight}": F.sum(weight).over(so_far) for weight in weights}
-    )
+    rows = ranged.repartitionById(task_count(df.sparkSession), _RANGE)
     if by:
-        rows = rows.withColumns({f"total_{w}": F.sum(w).over(whole) for w in weights})
+        whole = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         rows = join_on_keys(rows, _split_groups(ranged, weights, by), [_RANGE, *by], "left")
-        shifts = [
-            (F.coalesce(f"__before_{w}", F.lit(0)), F.coalesce(f"__total_{w}", f"total_{w}"))
+        offsets = [
+            _Offset(F.zeroifnull(f"__before_{w}"), F.coalesce(f"__total_{w}", F.sum(w).over(whole)))
             for w in weights
         ]
     else:
-        shifts = _range_offsets(ranged, [F.sum(weight) for weight in weights])
+        offsets = _range_offsets(ranged, [F.sum(weight) for weight in weights])
     results = []
-    for weight, (before, total) in zip(weights, shifts):
-        results.append((before + F.col(f"cumulative_{weight}")).alias(f"cumulative_{weight}"))
-        results.append(total.alias(f"total_{weight}"))
+    for weight, offset in zip(weights, offsets):
+        results.append((offset.before + F.sum(weight).over(so_far)).alias(f"cumulative_{weight}"))
+        results.append(offset.total.alias(f"total_{weight}"))
     return rows.select(*df.columns, *results)
 
 
@@ -74,15 +79,15 @@ def _split_groups(ranged: DataFrame, weights: Sequence[str], by: Sequence[str])
     return F.broadcast(offsets.where(F.col("__pieces") > 1))
 
 
-def _range_offsets(ranged: DataFrame, sums: Sequence[Column]) -> list[tuple[Column, Column]]:
-    """For each sum: its value over the ranges before a row's own, and over all ranges."""
+def _range_offsets(ranged: DataFrame, sums: Sequence[Column]) -> list[_Offset]:
+    """The offset of each sum in a table without groups, from one collected row per range."""
     per_range = {row[0]: row[1:] for row in ranged.groupBy(_RANGE).agg(*sums).collect()}
     nothing = (0,) * len(sums)
     in_order = [per_range.get(number, nothing) for number in range(max(per_range, default=0) + 1)]
     return [
-        (
-            number_array(accumulate(values, initial=0), "long")[F.col(_RANGE)],
-            F.lit(sum(values)).cast("long"),
+        _Offset(
+            before=number_array(accumulate(values, initial=0), "long")[F.col(_RANGE)],
+            total=F.lit(sum(values)).cast("long"),
         )
         for values in zip(*in_order)
     ]

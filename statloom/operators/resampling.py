@@ -36,7 +36,7 @@ from statloom.operators.resampling_units import (
     partial_sums,
     with_weights,
 )
-from statloom.session import shuffle_partitions
+from statloom.session import task_count
 from statloom.workspace import checkpoint
 
 _CENTRES = "__centres"
@@ -139,7 +139,7 @@ def _from_weighted_sums(
     sums = partial_sums(units, terms, by, replicates)
     if by:
         # A group's few compact rows are cheaper to shuffle than its many replicates.
-        sums = sums.repartition(shuffle_partitions(units.sparkSession), *by)
+        sums = sums.repartition(task_count(units.sparkSession), *by)
     return (
         sums.withColumn("replicate", F.explode(F.sequence(F.lit(ORIGINAL), F.lit(replicates - 1))))
         .groupBy(*by, "replicate")

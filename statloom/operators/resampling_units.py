@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from statloom.functions.draws import random_bits
 from statloom.operators.poisson_weights import PoissonWeights
-from statloom.session import shuffle_partitions
+from statloom.session import task_count
 
 # The replicate that is the data itself.
 ORIGINAL = -1
@@ -87,7 +87,7 @@ def partial_sums(
 def _spread(units: DataFrame, by: Sequence[str]) -> DataFrame:
     # The number of tasks is fixed, since adaptive execution would merge them by their bytes and
     # not by their work. Ranges keep a small group in one task and divide a large one.
-    tasks = shuffle_partitions(units.sparkSession)
+    tasks = task_count(units.sparkSession)
     spread = units.repartitionByRange(tasks, *by, KEY) if by else units.repartition(tasks, KEY)
     return spread if units.isStreaming else spread.sortWithinPartitions(*by, KEY)
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statloom.session import shuffle_partitions
+from statloom.session import task_count
 
 
 def latest_versions(
@@ -29,5 +29,5 @@ def align_with_base(
     days = base.agg(F.collect_list(F.struct(*base.columns))).scalar()
     keys = (series if members is None else members).select(key).distinct()
     # The keys are few bytes but turn into many rows, so they are spread over all tasks first.
-    grid = keys.repartition(shuffle_partitions(base.sparkSession), key).select(key, F.inline(days))
+    grid = keys.repartition(task_count(base.sparkSession)).select(key, F.inline(days))
     return grid.join(series.hint("merge"), [key, date], "left")

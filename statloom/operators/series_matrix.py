@@ -3,75 +3,24 @@
 A matrix has a row per series and a column per day, with NaN where a series has no value.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 
 # Pairs are handled in steps of this many cells, so that they stay in the processor's cache.
-_CELLS_PER_STEP = 1 << 16
+_CELLS_PER_STEP = 1 << 14
 
 # Where centring leaves less than this share of a sum of squares, too many digits have cancelled.
 _CANCELLATION = 1e-4
 
 
-def correlate_pairs(
-    matrix: np.ndarray, left: np.ndarray, right: np.ndarray, ranked: bool = False
-) -> tuple[np.ndarray, np.ndarray]:
-    """The number of common days of each pair of rows, and their correlation on those days.
-
-    If ``ranked``, values are replaced by their mean ranks among the common days. The correlation
-    is NaN where a side is constant.
-    """
-    present = ~np.isnan(matrix)
-    sorting = _sort_rows(matrix) if ranked else None
-    days, correlations = np.zeros(len(left), np.int64), np.zeros(len(left))
-    step = max(_CELLS_PER_STEP // max(matrix.shape[1], 1), 1)
-    for start in range(0, len(left), step):
-        pairs = slice(start, start + step)
-        common = present[left[pairs]] & present[right[pairs]]
-        x, y = (
-            _ranks_among(common, *(part[rows] for part in sorting)) if ranked else matrix[rows]
-            for rows in (left[pairs], right[pairs])
-        )
-        days[pairs] = common.sum(axis=1)
-        correlations[pairs] = np.einsum("pd,pd->p", _unit_rows(x, common), _unit_rows(y, common))
-    return days, np.where(days > 1, correlations.clip(-1, 1), np.nan)
-
-
-def _unit_rows(values: np.ndarray, used: np.ndarray) -> np.ndarray:
-    """Centre the used cells of each row and scale them to length 1. A constant row is all NaN."""
-    # Starting from the minimum makes a constant row exactly 0, which its mean need not do.
-    lowest = np.min(values, axis=1, where=used, initial=np.inf, keepdims=True)
-    shifted = np.where(used, values - lowest, 0.0)
-    with np.errstate(invalid="ignore", divide="ignore"):
-        shifted -= used * (shifted.sum(axis=1) / used.sum(axis=1))[:, None]
-        return shifted / np.sqrt(np.einsum("pd,pd->p", shifted, shifted))[:, None]
-
-
-def _sort_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each row's ascending order, and where in it the run of each cell's ties starts and stops."""
-    order = np.argsort(matrix, axis=1)
-    starts, stops = np.empty_like(order), np.empty_like(order)
-    for row, values in enumerate(matrix):
-        starts[row] = np.searchsorted(values, values, "left", order[row])
-        stops[row] = np.searchsorted(values, values, "right", order[row])
-    return order, starts, stops
-
-
-def _ranks_among(
-    used: np.ndarray, order: np.ndarray, starts: np.ndarray, stops: np.ndarray
-) -> np.ndarray:
-    """Mean ranks among the used cells of each row, counted along an order that is known already."""
-    passed = np.zeros((len(used), used.shape[1] + 1), np.int32)
-    np.cumsum(np.take_along_axis(used, order, axis=1), axis=1, out=passed[:, 1:])
-    below, through = (np.take_along_axis(passed, bound, axis=1) for bound in (starts, stops))
-    return (below + through + 1) / 2
-
-
 def correlate_blocks(
     matrix: np.ndarray, left: np.ndarray, right: np.ndarray, min_days: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """``correlate_pairs`` for every left row with every right row, by matrix products.
+    """The common days of every left row with every right row, and their correlation on those.
 
-    The correlation is NaN for pairs with fewer than ``min_days`` common days.
+    The correlation is NaN with fewer than ``min_days`` days or a side that is constant on them.
+    Matrix products give almost all pairs; the few that they give imprecisely are redone.
     """
     present = ~np.isnan(matrix)
     values, used = np.nan_to_num(_unit_rows(matrix, present)), present.astype(np.float64)
@@ -80,12 +29,44 @@ def correlate_blocks(
     sum_x, sum_y, sum_xx, sum_yy = x @ has_y, has_x @ y, (x * x) @ has_y, has_x @ (y * y)
     with np.errstate(invalid="ignore", divide="ignore"):
         spread_x, spread_y = sum_xx - sum_x**2 / days, sum_yy - sum_y**2 / days
-        correlations = ((x @ y - sum_x * sum_y / days) / np.sqrt(spread_x * spread_y)).clip(-1, 1)
+        correlations = (x @ y - sum_x * sum_y / days) / np.sqrt(spread_x * spread_y)
     correlations[days < min_days] = np.nan
+
     cancelled = (spread_x <= _CANCELLATION * sum_xx) | (spread_y <= _CANCELLATION * sum_yy)
     rows, columns = np.nonzero(cancelled & (days >= min_days))
-    correlations[rows, columns] = correlate_pairs(matrix, left[rows], right[columns])[1]
-    return days.astype(np.int64), correlations
+    for step in _steps(matrix, len(rows)):
+        a, b = left[rows[step]], right[columns[step]]
+        common = present[a] & present[b]
+        redone = _dot_rows(_unit_rows(matrix[a], common), _unit_rows(matrix[b], common))
+        correlations[rows[step], columns[step]] = redone
+    return days.astype(np.int64), correlations.clip(-1, 1)
+
+
+def rank_correlations(matrix: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Spearman's correlation of pairs of rows on their common days, or NaN with a constant side.
+
+    The ranks differ from pair to pair, but each row is sorted only once.
+    """
+    present = ~np.isnan(matrix)
+    order = np.argsort(matrix, axis=1)
+    tie_starts, tie_stops = np.empty_like(order), np.empty_like(order)
+    for row, values in enumerate(matrix):
+        tie_starts[row] = np.searchsorted(values, values, "left", order[row])
+        tie_stops[row] = np.searchsorted(values, values, "right", order[row])
+
+    def centred_ranks(rows: np.ndarray, used: np.ndarray) -> np.ndarray:
+        passed = np.zeros((len(rows), matrix.shape[1] + 1), np.int32)
+        np.cumsum(_pick(used, order[rows]), axis=1, dtype=np.int32, out=passed[:, 1:])
+        below, through = _pick(passed, tie_starts[rows]), _pick(passed, tie_stops[rows])
+        return (below + through - passed[:, -1:]) * used / 2
+
+    correlations = np.empty(len(first))
+    for step in _steps(matrix, len(first)):
+        common = present[first[step]] & present[second[step]]
+        x, y = centred_ranks(first[step], common), centred_ranks(second[step], common)
+        with np.errstate(invalid="ignore"):
+            correlations[step] = _dot_rows(x, y) / np.sqrt(_dot_rows(x, x) * _dot_rows(y, y))
+    return correlations
 
 
 def largest_per_row(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -100,3 +81,27 @@ def largest_per_row(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndar
         columns.append(best[found])
         remaining[every_row, best] = -np.inf
     return np.concatenate(rows), np.concatenate(columns)
+
+
+def _steps(matrix: np.ndarray, pairs: int) -> Iterator[slice]:
+    size = max(_CELLS_PER_STEP // max(matrix.shape[1], 1), 1)
+    return (slice(start, start + size) for start in range(0, pairs, size))
+
+
+def _unit_rows(values: np.ndarray, used: np.ndarray) -> np.ndarray:
+    """Centre the used cells of each row and scale them to length 1. A constant row is all NaN."""
+    # Starting from the minimum makes a constant row exactly 0, which its mean need not do.
+    lowest = np.min(values, axis=1, where=used, initial=np.inf, keepdims=True)
+    shifted = np.where(used, values - lowest, 0.0)
+    with np.errstate(invalid="ignore", divide="ignore"):
+        shifted -= used * (shifted.sum(axis=1) / used.sum(axis=1))[:, None]
+        return shifted / np.sqrt(_dot_rows(shifted, shifted))[:, None]
+
+
+def _dot_rows(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    return np.einsum("rd,rd->r", x, y)
+
+
+def _pick(table: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Each row's cells at its own columns. This is ``take_along_axis`` at about half the cost."""
+    return table.take(columns + np.arange(len(table))[:, None] * table.shape[1])

@@ -21,8 +21,8 @@ from pyspark.sql import types as T
 from statloom.functions.aggregates import varies
 from statloom.functions.numbers import finite
 from statloom.operators.joins import lookup_join, with_group_statistics
-from statloom.operators.series_matrix import correlate_blocks, correlate_pairs, largest_per_row
-from statloom.session import shuffle_partitions
+from statloom.operators.series_matrix import correlate_blocks, largest_per_row, rank_correlations
+from statloom.session import task_count
 from statloom.workspace import checkpoint
 
 # Correlations that agree in this many decimals are tied, and the partner's name decides.
@@ -64,12 +64,17 @@ def correlate_within_groups(
     series = lookup_join(tiles, listed, [key], "__listings", "inner")
 
     def correlate(tile: _Tile) -> dict:
-        a, b = np.repeat(tile.left, len(tile.right)), np.tile(tile.right, len(tile.left))
-        a, b = (a[a < b], b[a < b]) if tile.one_block else (np.minimum(a, b), np.maximum(a, b))
-        days, pearson = correlate_pairs(tile.matrix, a, b)
-        _, spearman = correlate_pairs(tile.matrix, a, b, ranked=True)
-        names = {f"{key}_a": tile.names.take(a), f"{key}_b": tile.names.take(b)}
-        return {**names, "n": days, "pearson": pearson, "spearman": spearman}
+        days, pearson = correlate_blocks(tile.matrix, tile.left, tile.right, min_days=2)
+        wanted = np.ones(days.shape, bool)
+        cells = np.nonzero(np.triu(wanted, 1) if tile.one_block else wanted)
+        a, b = np.sort([tile.left[cells[0]], tile.right[cells[1]]], axis=0)
+        return {
+            f"{key}_a": tile.names.take(a),
+            f"{key}_b": tile.names.take(b),
+            "n": days[cells],
+            "pearson": pearson[cells],
+            "spearman": rank_correlations(tile.matrix, a, b),
+        }
 
     schema = f"`{key}_a` string, `{key}_b` string, n bigint, pearson double, spearman double"
     return _for_each_tile(series, key, [group], correlate, schema)
@@ -144,7 +149,7 @@ def _assign_tiles(members: DataFrame, key: str, by: Sequence[str], block_size: i
         .withColumn("__block", F.pmod(F.xxhash64(key), blocks))
         .withColumn("__other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumns(dict(zip(_TILE, (F.least(block, other), F.greatest(block, other)))))
-        .repartition(shuffle_partitions(members.sparkSession), *by, *_TILE)
+        .repartition(task_count(members.sparkSession), *by, *_TILE)
     )
 
 

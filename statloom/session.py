@@ -1,11 +1,13 @@
 """Session defaults and the settings that operators read from a session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 MAX_BROADCAST_BYTES = "spark.statloom.maxBroadcastBytes"
 MAX_GROUP_ROWS = "spark.statloom.maxGroupRows"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -24,9 +26,37 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that a shuffle spreads its rows over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run in the process of the session."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def task_count(spark: SparkSession) -> int:
+    """Over how many tasks to spread work that adaptive execution cannot size by its bytes.
+
+    This is the session's number of shuffle partitions. If nobody chose one, a single machine gets
+    a task per core, and a cluster at least that.
+    """
+    if chosen := spark.conf.get(SHUFFLE_PARTITIONS, None):
+        return int(chosen)
+    cores, stock = spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS))
+    return cores if is_single_machine(spark) else max(cores, stock)
 
 
 def max_broadcast_bytes(spark: SparkSession) -> int:

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from statloom.functions.text import CSV_DIALECT, csv_fields, is_blank, without_byte_order_mark
 from statloom.operators.prepare import cast_columns, mask_non_finite
-from statloom.session import shuffle_partitions
+from statloom.session import task_count
 
 _FILE_OPTIONS = {
     **CSV_DIALECT,
@@ -63,24 +63,25 @@ def split_csv_texts(files: DataFrame, column: str, names: Sequence[str]) -> Data
     The texts have the fields ``names``, in any order; each text's own header says where they
     stand. The fields come out as strings, and are NULL where missing or empty.
     """
-    tasks = shuffle_partitions(files.sparkSession)
-    if files.rdd.getNumPartitions() < tasks:
-        # Texts compress so well that a scan of few tasks can hold a lot of parsing.
-        files = files.repartition(tasks)
     others = [name for name in files.columns if name != column]
     slots = [f"field_{number}" for number in range(len(names))]
     text = F.replace(without_byte_order_mark(column), F.lit("\r\n"), F.lit("\n"))
-    lines = F.col("__lines")
+    every_line = F.col("__lines")
     header = F.array(*[F.col("__header")[slot] for slot in slots])
     positions = F.array(*[F.array_position(header, name).cast("int") for name in names])
-    records = (
+    body = F.explode(F.slice(every_line, 2, F.size(every_line)))
+    lines = (
         files.select(*others, F.split(text, "\n").alias("__lines"))
-        .withColumn("__header", csv_fields(lines[0], slots))
+        .withColumn("__header", csv_fields(every_line[0], slots))
         .withColumn("__positions", positions)
-        .select(*others, "__positions", F.explode(F.slice(lines, 2, F.size(lines))).alias("__line"))
+        .select(*others, "__positions", body.alias("__line"))
         .where(~is_blank("__line"))
-        .select(*others, "__positions", F.inline(F.array(csv_fields("__line", slots))))
     )
+    tasks = task_count(files.sparkSession)
+    if files.rdd.getNumPartitions() < tasks:
+        # Texts compress so well that a scan of few tasks can hold a lot of parsing.
+        lines = lines.repartition(tasks)
+    records = lines.select(*others, "__positions", F.inline(F.array(csv_fields("__line", slots))))
     fields = [
         F.elt(F.nullifzero(F.col("__positions")[number]), *slots).alias(name)
         for number, name in enumerate(names)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from statloom.functions.text import is_blank, without_byte_order_mark
 from statloom.operators.joins import with_group_statistics
-from statloom.session import shuffle_partitions
+from statloom.session import task_count
 
 BLANK = "blank"
 HEADER = "header"
@@ -59,7 +59,7 @@ def write_lines(lines: DataFrame, folder: str) -> None:
     the same header are pooled and divided evenly, so neither one huge file nor millions of tiny
     ones carry over to the layout.
     """
-    tasks = shuffle_partitions(lines.sparkSession)
+    tasks = task_count(lines.sparkSession)
     shard = F.pmod(F.xxhash64("file_name", "line_no"), F.lit(tasks)).cast("int")
     pool, order = ["shard", "header"], ["line_no", "file_name"]
     headers = _first_line().alias(_FIRST_LINE), F.sha2(_first_line(), 256).alias("header")

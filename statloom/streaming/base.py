@@ -5,6 +5,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from statloom.session import SHUFFLE_PARTITIONS, task_count, temporary_settings
+
 
 class StreamJob(ABC):
     """A streaming query with its checkpoint and its result tables under one shared folder.
@@ -29,7 +31,9 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Run in the background with a Spark trigger, such as ``processingTime="1 minute"``."""
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        # A query copies the settings as it starts, and nothing merges its state partitions later.
+        with temporary_settings(self.spark, {SHUFFLE_PARTITIONS: str(task_count(self.spark))}):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from statloom.session import is_single_machine
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
@@ -17,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_single_machine(spark):
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="statloom-"))
     return context.getCheckpointDir()

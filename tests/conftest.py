@@ -4,9 +4,9 @@ import os
 
 import pytest
 
-from statloom.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, build_session
+from statloom.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, build_session, temporary_settings
 from tests import odd_tables
-from tests.support import settings, write_tables
+from tests.support import write_tables
 
 # Nothing fits a broadcast, hardly any group fits a task, and no partitions are merged.
 AS_IF_LARGE = {
@@ -29,7 +29,7 @@ def spark():
 
 @pytest.fixture
 def as_if_large(spark):
-    with settings(spark, AS_IF_LARGE):
+    with temporary_settings(spark, AS_IF_LARGE):
         yield
 
 

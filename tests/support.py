@@ -4,7 +4,7 @@ import io
 import math
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from statloom.operators.prepare import literal_rows
+from statloom.session import temporary_settings
 from statloom.sources.tables import SCHEMAS
 
 _ARROW_TYPES = {
@@ -107,23 +108,7 @@ def _close(got, wanted, tolerance):
 
 def physical_plan(df):
     """The text that ``explain`` prints, with the details of its scans in full."""
-    unabridged = settings(df.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"})
+    unabridged = temporary_settings(df.sparkSession, {"spark.sql.maxMetadataStringLength": "9999"})
     with unabridged, redirect_stdout(io.StringIO()) as printed:
         df.explain()
     return printed.getvalue()
-
-
-@contextmanager
-def settings(spark, values):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from statloom.operators.joins import by_group_size, lookup_join, with_group_statistics
 from statloom.operators.ordering import first_rows, running_totals, with_row_numbers
-from statloom.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
-from tests.support import assert_same_rows, frame, physical_plan, settings, tuples
+from statloom.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, temporary_settings
+from tests.support import assert_same_rows, frame, physical_plan, tuples
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +47,7 @@ def test_a_shuffled_lookup_spreads_the_hot_key(skewed, how, rows):
 def test_a_lookup_of_few_but_wide_rows_is_not_broadcast(spark, skewed, payload):
     narrow = skewed.groupBy("k").count()
     limits = {MAX_BROADCAST_BYTES: "100000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, limits):
+    with temporary_settings(spark, limits):
         for lookup, shuffled in (narrow, False), (narrow.withColumn("p", F.expr(payload)), True):
             plan = physical_plan(lookup_join(skewed, lookup, ["k"], "count"))
             assert ("SortMergeJoin" in plan) is shuffled
@@ -61,7 +61,7 @@ def test_every_group_takes_exactly_one_way_by_its_size(spark, skewed, limit, exp
     def mark(way):
         return lambda rows: rows.withColumn("way", F.lit(way))
 
-    with settings(spark, {MAX_GROUP_ROWS: str(limit)}):
+    with temporary_settings(spark, {MAX_GROUP_ROWS: str(limit)}):
         marked = by_group_size(skewed, ["k"], mark("small"), mark("large"))
     assert dict(tuples(marked.groupBy("way").count())) == expected
 

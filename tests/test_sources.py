@@ -4,12 +4,13 @@ from datetime import date
 from pathlib import Path
 
 from statloom.plans import exports as export_jobs
+from statloom.session import temporary_settings
 from statloom.sources.csv import read_csv_as_text, read_csv_inferred, split_csv_texts
 from statloom.sources.exports import read_exports, typed_exports
 from statloom.sources.lines import data_lines, read_lines, write_lines
 from statloom.sources.tables import SCHEMAS, read_table
 from tests.odd_tables import HEADER
-from tests.support import assert_same_rows, frame, settings, tuples, write_tables
+from tests.support import assert_same_rows, frame, tuples, write_tables
 
 
 def test_headers_go_from_files_that_are_read_in_many_splits(spark, tmp_path):
@@ -17,7 +18,7 @@ def test_headers_go_from_files_that_are_read_in_many_splits(spark, tmp_path):
     appended = ["\ufeff" + HEADER, *lines[:150], "", "\ufeff" + HEADER, *lines[150:300]]
     (tmp_path / "crlf.csv").write_bytes("\r\n".join(appended).encode())
     (tmp_path / "lf.csv").write_text("\n".join([HEADER.lower(), *lines[300:], HEADER.lower(), ""]))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
         typed = read_exports(spark, str(tmp_path))
         rows = typed.select("store_id", "sales_amount", "school_holiday")
         assert sorted(tuples(rows)) == [(store, store + 0.5, "0") for store in range(400)]

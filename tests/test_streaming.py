@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from statloom.plans import exports_sql, streams, streams_sql
 from statloom.plans.income import GENDERS
+from statloom.session import temporary_settings
 from statloom.sources.result_table import ResultTable
 from statloom.sources.tables import read_table, stream_table
 from statloom.streaming.exports import ExportIngest, OutlierAlerts
 from statloom.streaming.inference import AgeGenderIndependence
 from statloom.streaming.stored_moments import StoredMoments
 from tests import odd_tables
-from tests.support import arrow_table, assert_same_rows, frame, run_sql, settings, tuples
+from tests.support import arrow_table, assert_same_rows, frame, run_sql, tuples
 
 STREAMED_TABLES = {
     streams.stream_export_ingest: "store_export_lines",
@@ -105,7 +106,7 @@ def test_alerts_keep_their_fences_when_the_history_changes(spark, odd_dir, tmp_p
 
 
 def test_lateness_does_not_depend_on_the_time_zone_of_the_session(spark, odd_dir):
-    with settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
+    with temporary_settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
         days = tuples(streams.stream_daily_cdf(spark, odd_dir))
     assert_same_rows(days, run_sql(odd_dir, streams_sql.STREAM_DAILY_CDF))
 
