@@ -17,7 +17,11 @@ _DECIMAL = r"^ *+[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 _ISO_DATE = r"^(?!0000)\d{4}-\d{2}-\d{2}\z"
 
 # Inside a quoted field, a quote is written twice and a backslash is an ordinary character.
-CSV_DIALECT = {"escape": '"'}
+CSV_DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+_FIELD = '(?:"[^"]*+"|[^,])*+'
+
+# Spark's CSV parser fails the whole job on a line with more fields than this.
+_MAX_CSV_FIELDS = 20480
 
 
 def parse_double(text: ColumnOrName) -> Column:
@@ -66,6 +70,9 @@ def csv_fields(line: ColumnOrName, names: Sequence[str]) -> Column:
 
     Missing and empty fields are NULL, and further fields are ignored.
     """
+    line = as_column(line)
+    named_fields = F.regexp_extract(line, f"^{_FIELD}(?:,{_FIELD}){{0,{len(names) - 1}}}", 0)
+    line = F.when(F.octet_length(line) < _MAX_CSV_FIELDS, line).otherwise(named_fields)
     return F.from_csv(line, ", ".join(f"`{name}` string" for name in names), CSV_DIALECT)
 
 

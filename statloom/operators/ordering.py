@@ -95,9 +95,11 @@ def _range_offsets(ranged: DataFrame, sums: Sequence[Column]) -> list[_Offset]:
 
 def with_row_numbers(df: DataFrame, order: Sequence[ColumnOrName], output: str) -> DataFrame:
     """Sort the rows and number them from 1 without gaps. Equal rows get consecutive numbers."""
-    # The partition that a row came from breaks ties, so a heap of equal rows can be divided.
+    # A row's place in the input breaks ties, so a heap of equal rows can be divided. The first
+    # sort makes that place the same when a task is repeated.
     ranged = checkpoint(
-        df.withColumn(_SOURCE, F.spark_partition_id())
+        df.sortWithinPartitions(*order, *df.columns)
+        .withColumn(_SOURCE, F.monotonically_increasing_id())
         .repartitionByRange(*order, _SOURCE)
         .sortWithinPartitions(*order)
         .drop(_SOURCE)

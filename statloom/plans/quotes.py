@@ -93,7 +93,12 @@ def index_dependence(aligned: DataFrame) -> DataFrame:
 @job
 def stock_dependence_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how each downloaded share moves with the index: correlations and covariances."""
-    return index_dependence(align_quote_files(spark, data_dir))
+    symbols = read_table(spark, data_dir, "quote_files").select("symbol")
+    figures = index_dependence(align_quote_files(spark, data_dir))
+    # A symbol has no aligned rows only if the index is empty, and is still reported then.
+    return symbols.join(figures, "symbol", "left").withColumns(
+        {name: F.zeroifnull(name) for name in ("aligned_rows", "complete_rows")}
+    )
 
 
 @job

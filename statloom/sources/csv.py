@@ -65,7 +65,8 @@ def split_csv_texts(files: DataFrame, column: str, names: Sequence[str]) -> Data
     """
     others = [name for name in files.columns if name != column]
     slots = [f"field_{number}" for number in range(len(names))]
-    text = F.replace(without_byte_order_mark(column), F.lit("\r\n"), F.lit("\n"))
+    ended = F.concat(without_byte_order_mark(column), F.lit("\n"))
+    text = F.replace(ended, F.lit("\r\n"), F.lit("\n"))
     every_line = F.col("__lines")
     header = F.array(*[F.col("__header")[slot] for slot in slots])
     positions = F.array(*[F.array_position(header, name).cast("int") for name in names])

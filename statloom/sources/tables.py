@@ -42,12 +42,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, max_files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, max_files: int = 10_000
 ) -> DataFrame:
-    """Read a table as a stream in which each new file is new input."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    """Read a table as a stream of its files. A large backlog is worked off in several batches."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files)
     # A file stream rejects the plain path of a single file but accepts a pattern that matches it.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

@@ -1,6 +1,7 @@
 """Column expressions against hand-computed values and Python's own arithmetic."""
 
 import math
+import random
 import statistics
 from datetime import date
 from fractions import Fraction
@@ -68,6 +69,24 @@ def test_csv_fields_honour_quotes(spark):
     assert apply(spark, text.csv_field_count, lines) == [3, 1, 5, 3]
 
 
+def test_any_well_formed_csv_line_gives_its_fields_back(spark):
+    rng = random.Random(0)
+
+    def field():
+        return "".join(rng.choices("\", \\a1#\t'é\0", k=rng.randrange(4)))
+
+    def written(value):
+        quoted = '"' in value or "," in value or rng.random() < 0.3
+        return '"' + value.replace('"', '""') + '"' if quoted else value
+
+    records = [[field() for _ in range(rng.randrange(1, 6))] for _ in range(2000)]
+    lines = [",".join(map(written, record)) for record in records]
+    expected = [[value or None for value in [*record, "", ""][:3]] for record in records]
+    parsed = apply(spark, lambda line: text.csv_fields(line, list("abc")), lines)
+    assert [list(row.values()) for row in parsed] == expected
+    assert apply(spark, text.csv_field_count, lines) == list(map(len, records))
+
+
 def test_only_finite_numbers_pass(spark):
     values = [1.5, -1e308, None, math.nan, math.inf, -math.inf]
     assert apply(spark, finite, values, "double") == [1.5, -1e308, None, None, None, None]

@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 
 from statloom.plans import exports as export_jobs
+from statloom.plans.quotes import stock_dependence_report
 from statloom.session import temporary_settings
 from statloom.sources.csv import read_csv_as_text, read_csv_inferred, split_csv_texts
 from statloom.sources.exports import read_exports, typed_exports
@@ -83,3 +84,14 @@ def test_each_csv_text_is_read_by_its_own_header(spark):
     texts = [(1, "a,b c\n1,2"), (2, '\ufeff"b c",a\r\n3,"4,5"\r\n'), (3, "a,z\n6,7\n"), (4, None)]
     rows = split_csv_texts(frame(spark, texts, "id int, text string"), "text", ["a", "b c"])
     assert sorted(tuples(rows)) == [(1, "1", "2"), (2, "4,5", "3"), (3, "6", None)]
+
+
+def test_shares_are_reported_even_without_an_index(spark, tmp_path):
+    folder = write_tables(tmp_path, {"quote_files": [("A", None)]})
+    assert tuples(stock_dependence_report(spark, folder)) == [("A", 0, 0, *[None] * 6)]
+
+
+def test_any_number_of_extra_fields_is_ignored(spark):
+    lines = [("f", 1, HEADER), ("f", 2, '1,2,"d",4.5,5,1,0,a,b' + ",x" * 30_000)]
+    typed = typed_exports(frame(spark, lines, SCHEMAS["store_export_lines"]))
+    assert tuples(typed) == [("f", 2, 1, 2, "d", 4.5, 5, 1, 0, "a", "b", "5")]

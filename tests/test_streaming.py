@@ -79,7 +79,7 @@ def test_a_batch_that_fails_after_writing_is_not_counted_twice(
 def test_a_running_query_takes_files_as_they_come(spark, odd_dir, tmp_path):
     arrivals = deliveries(tmp_path / "data", "income_counts", files=3)
     job = AgeGenderIndependence(spark, str(tmp_path / "state"), GENDERS)
-    query = job.start(stream_table(spark, next(arrivals), "income_counts", max_files_per_batch=1))
+    query = job.start(stream_table(spark, next(arrivals), "income_counts", max_files=1))
     try:
         query.processAllAvailable()
         for _ in arrivals:
