@@ -140,7 +140,7 @@ def _zscore_pass(values: Column, earlier_passes: Column, limit: float) -> Column
                 n.cast("long").alias("kept"),
                 mean.alias("mean"),
                 F.when(varies, deviation).when(n > 1, 0.0).alias("stddev_samp"),
-                F.when(varies, close).otherwise(values).alias("rest"),
+                F.when(varies & (deviation > 0), close).otherwise(values).alias("rest"),
             )
 
         return F.aggregate(values, zero, lambda so_far, x: so_far + (x - mean) ** 2, given_squares)
@@ -152,7 +152,8 @@ def _trim_in_passes(df: DataFrame, column: str, by: Sequence[str], limit: float)
     counts = checkpoint(df.groupBy(*by, F.col(column).alias(_VALUE)).count())
     start = {"rounds": F.lit(0), "n": F.lit(None).cast("long"), "centre": F.lit(0.0)}
     mean, margin = F.col("mean"), limit * F.col("stddev_samp")
-    outside = ~F.isnan(margin) & ((F.col("low") < mean - margin) | (F.col("high") > mean + margin))
+    has_spread = F.nanvl(F.zeroifnull(margin), F.lit(0.0)) > 0
+    outside = has_spread & ((F.col("low") < mean - margin) | (F.col("high") > mean + margin))
     precise = F.col("precise")
 
     finished = []

@@ -15,8 +15,8 @@ from statloom.workspace import checkpoint
 _MONTH = ("month", "symbol")
 _DAY = (*_MONTH, "quote_date")
 
-_PRICES = "month date, symbol string, quote_date date, adj_close double, fetched_at timestamp"
-_MONTHS = f"month date, symbol string, partial {correlation.PARTIAL_DEPENDENCE_TYPE}"
+_PRICES = "month int, symbol string, quote_date date, adj_close double, fetched_at timestamp"
+_MONTHS = f"month int, symbol string, partial {correlation.PARTIAL_DEPENDENCE_TYPE}"
 _FIGURES = "symbol string, n bigint, pearson double, covar_samp double"
 
 
@@ -36,7 +36,7 @@ class IndexCorrelation(StreamJob):
         self._figures = ResultTable(spark, f"{folder}/figures", _FIGURES, ["symbol"])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        quotes = stream.withColumn("month", F.trunc("quote_date", "month"))
+        quotes = stream.withColumn("month", F.year("quote_date") * 100 + F.month("quote_date"))
         prices = quotes.select(*_DAY, "adj_close", "fetched_at")
         return prices.writeStream.foreachBatch(self._refresh)
 

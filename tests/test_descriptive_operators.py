@@ -187,3 +187,9 @@ def test_zscore_trimming_is_the_same_in_one_task_and_in_passes(spark, values):
     rows, expected = numbers(spark, values).withColumn("g", F.lit(0)), [trim_by_brute_force(values)]
     assert_same_rows(trim_by_zscores(rows, "x"), expected)
     assert_same_rows(trim_by_zscores(rows, "x", ["g"]).drop("g"), expected)
+
+
+@pytest.mark.parametrize("values", [[0.0, 5e-324, 1e-320], [1.7e308, -1.7e308, 1.0]])
+def test_zscore_trimming_keeps_values_whose_spread_no_double_can_hold(spark, values):
+    rows = numbers(spark, values).withColumn("g", F.lit(0))
+    assert [trim_by_zscores(rows, "x", by).first().kept for by in ([], ["g"])] == [3, 3]
