@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statloom.session import task_count
-
 
 def latest_versions(
     df: DataFrame, keys: Sequence[str], version: str, columns: Sequence[str]
@@ -23,11 +21,18 @@ def align_with_base(
 ) -> DataFrame:
     """Give every series the days of a base series, with NULL where it has no row for a day.
 
-    ``base`` has one row per date, so the calendar bounds its size. Days that it lacks are left
-    out. ``members`` lists the keys to align, by default those that occur in ``series``.
+    Days that the base lacks are left out. ``members`` lists keys that are to be aligned even if
+    they have no row at all. Only the gaps are generated; the rows of the series are not shuffled.
     """
-    days = base.agg(F.collect_list(F.struct(*base.columns))).scalar()
-    keys = (series if members is None else members).select(key).distinct()
-    # The keys are few bytes but turn into many rows, so they are spread over all tasks first.
-    grid = keys.repartition(task_count(base.sparkSession)).select(key, F.inline(days))
-    return grid.join(series.hint("merge"), [key, date], "left")
+    held = series.select(key, date)
+    if members is not None:
+        held = held.unionByName(members.select(key), allowMissingColumns=True)
+    # The calendar bounds every set of days, and also the base, which has one row per date.
+    base_days = base.agg(F.collect_list(date)).scalar()
+    gaps = (
+        held.groupBy(key)
+        .agg(F.collect_set(date).alias(date))
+        .select(key, F.explode(F.array_except(base_days, date)).alias(date))
+    )
+    aligned = series.unionByName(gaps, allowMissingColumns=True).join(F.broadcast(base), date)
+    return aligned.select(key, *base.columns, *series.drop(key, date).columns)

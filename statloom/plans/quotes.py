@@ -63,7 +63,7 @@ def quote_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def align_quote_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair every day of the index with each downloaded file's lines of that day.
 
-    The pairs are parsed and joined once, and published as the view ``aligned_quote_files``.
+    The files are parsed once, and the pairs are published as the view ``aligned_quote_files``.
     """
     files = read_table(spark, data_dir, "quote_files")
     prices = split_csv_texts(files, "csv_text", list(_FILE_COLUMNS)).select(
@@ -71,8 +71,9 @@ def align_quote_files(spark: SparkSession, data_dir: str) -> DataFrame:
         parse_date("Date").alias("quote_date"),
         parse_double("Adj Close").alias("share_price"),
     )
-    aligned = align_with_base(prices, _index_prices(spark, data_dir), *_DAY, members=files)
-    return publish(checkpoint(aligned), "aligned_quote_files")
+    index = _index_prices(spark, data_dir)
+    aligned = align_with_base(checkpoint(prices), index, *_DAY, members=files)
+    return publish(aligned, "aligned_quote_files")
 
 
 def index_dependence(aligned: DataFrame) -> DataFrame:
@@ -106,8 +107,7 @@ def align_price_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line every share's price up with the index, on the index's days and with gaps left open."""
     current = _current_quotes(spark, data_dir, "adj_close")
     prices = current.select(*_DAY, finite("adj_close").alias("share_price"))
-    symbols = read_table(spark, data_dir, "stock_quotes")
-    return align_with_base(prices, _index_prices(spark, data_dir), *_DAY, members=symbols)
+    return align_with_base(prices, _index_prices(spark, data_dir), *_DAY)
 
 
 @job

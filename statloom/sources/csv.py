@@ -81,7 +81,7 @@ def split_csv_texts(files: DataFrame, column: str, names: Sequence[str]) -> Data
     tasks = task_count(files.sparkSession)
     if files.rdd.getNumPartitions() < tasks:
         # Texts compress so well that a scan of few tasks can hold a lot of parsing.
-        lines = lines.repartition(tasks)
+        lines = lines.repartition(tasks, "__line")
     records = lines.select(*others, "__positions", F.inline(F.array(csv_fields("__line", slots))))
     fields = [
         F.elt(F.nullifzero(F.col("__positions")[number]), *slots).alias(name)
