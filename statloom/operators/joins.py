@@ -26,10 +26,16 @@ def with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
     return df.drop(*totals.columns).select("*", F.inline(F.array(row)))
 
 
-def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An inner, left, semi or anti join on shared columns in which NULL matches NULL."""
+def join_on_keys(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_keys: bool = True
+) -> DataFrame:
+    """An inner, left, semi or anti join on shared columns in which NULL matches NULL.
+
+    If the right side is known to have no ``null_keys``, the faster plain comparison is used.
+    """
     renamed = {key: f"__right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    equal = F.equal_null if null_keys else operator.eq
+    matches = [equal(F.col(key), F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
@@ -43,9 +49,10 @@ def lookup_join(
     expect for a key, decides over how many tasks each key is spread.
     """
     row_bytes = reduce(operator.add, map(_field_bytes, lookup.schema), F.lit(_ROW_BYTES))
-    size, total_weight = lookup.agg(F.sum(row_bytes), F.sum(weight)).first()
+    null_key = F.bool_or(reduce(operator.or_, map(F.isnull, keys)))
+    size, total_weight, null_keys = lookup.agg(F.sum(row_bytes), F.sum(weight), null_key).first()
     if (size or 0) <= max_broadcast_bytes(lookup.sparkSession):
-        return join_on_keys(rows, F.broadcast(lookup), keys, how)
+        return join_on_keys(rows, F.broadcast(lookup), keys, how, null_keys)
 
     fair_share = max(total_weight or 0, 1) / task_count(lookup.sparkSession)
     salts = F.greatest(F.ceil(F.col(weight) / fair_share), F.lit(1))

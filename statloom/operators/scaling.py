@@ -16,6 +16,9 @@ _MEAN = "__mean"
 _DEVIATION = "__deviation"
 _MODEL_SCHEMA = "position int, mean double, deviation double"
 
+# Up to this width, an expression per position compiles and beats the interpreted loop severalfold.
+_MAX_UNROLLED_WIDTH = 8
+
 
 def with_zscores(
     df: DataFrame, column: str, by: Sequence[str] = (), output: str = "z", population: bool = False
@@ -88,4 +91,10 @@ class ScalingModel:
             deviation = F.get(deviations, position)
             return F.when(deviation > 0, centred / deviation).when(centred.isNotNull(), 0.0)
 
-        return df.withColumn(output, F.transform(column, scale))
+        width, length = len(self.means), F.array_size(column)
+        if not 0 < width <= _MAX_UNROLLED_WIDTH:
+            return df.withColumn(output, F.transform(column, scale))
+        known = F.array(*[scale(F.get(column, at), F.lit(at)) for at in range(width)])
+        unknown = F.array_repeat(F.lit(None), length)
+        resized = F.slice(F.concat(known, unknown), 1, length)
+        return df.withColumn(output, F.when(length == width, known).otherwise(resized))

@@ -9,7 +9,7 @@ from statloom.functions import aggregates, mergeable
 from statloom.functions.mergeable import Statistic
 from statloom.functions.numbers import finite
 from statloom.functions.sketches import approx_distinct
-from statloom.operators.joins import with_totals
+from statloom.operators.joins import join_on_keys, with_totals
 from statloom.operators.prepare import mask_non_finite, numeric_columns, present_value, union_all
 from statloom.workspace import checkpoint
 
@@ -45,8 +45,15 @@ def summary_statistics(
     more than one row per task and group, so leave it out where an estimate will do.
     """
     chosen = {**{name: STATISTICS[name] for name in statistics}, **(custom or {})}
-    figures = [statistic(F.col(column)).alias(name) for name, statistic in chosen.items()]
-    return mask_non_finite(df, column).groupBy(*by).agg(*figures)
+    figures = {name: statistic(F.col(column)).alias(name) for name, statistic in chosen.items()}
+    groups = mask_non_finite(df, column).groupBy(*by)
+    if "distinct_count" not in figures or len(figures) == 1:
+        return groups.agg(*figures.values())
+    # In one aggregate, every distinct value would be shuffled with the state of all other figures.
+    distinct = groups.agg(figures.pop("distinct_count"))
+    others = groups.agg(*figures.values())
+    both = join_on_keys(others, distinct, by, "inner") if by else with_totals(others, distinct)
+    return both.select(*by, *chosen)
 
 
 def profile(df: DataFrame, column: str, limit: float) -> DataFrame:

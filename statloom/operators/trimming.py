@@ -143,9 +143,9 @@ def _zscore_pass(values: Column, earlier_passes: Column, limit: float) -> Column
                 F.when(varies & (deviation > 0), close).otherwise(values).alias("rest"),
             )
 
-        return F.aggregate(values, zero, lambda so_far, x: so_far + (x - mean) ** 2, given_squares)
+        return F.aggregate(values, zero, lambda s, x: s + (x - mean) * (x - mean), given_squares)
 
-    return F.aggregate(values, zero, lambda so_far, x: so_far + x, given_total)
+    return F.aggregate(values, zero, lambda s, x: s + x, given_total)
 
 
 def _trim_in_passes(df: DataFrame, column: str, by: Sequence[str], limit: float) -> DataFrame:

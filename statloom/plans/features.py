@@ -21,9 +21,12 @@ def assemble_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def store_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardise each day's sales against its own store, so that all stores can be compared."""
-    scored = with_zscores(read_reports(spark, data_dir), SALES, ["store_id"])
-    of_known_store = F.when(F.col("store_id").isNotNull(), F.col("z"))
-    return scored.select("row_id", "store_id", of_known_store.alias("z"))
+    # Without its sales, a report of no store gets no score and disturbs no group. Giving it any
+    # key then spares all rows the slower join on keys that may be NULL.
+    reports = read_reports(spark, data_dir).withColumns(
+        {SALES: F.when(F.isnotnull("store_id"), F.col(SALES)), "group": F.zeroifnull("store_id")}
+    )
+    return with_zscores(reports, SALES, ["group"]).select("row_id", "store_id", "z")
 
 
 @job

@@ -193,3 +193,20 @@ def test_zscore_trimming_is_the_same_in_one_task_and_in_passes(spark, values):
 def test_zscore_trimming_keeps_values_whose_spread_no_double_can_hold(spark, values):
     rows = numbers(spark, values).withColumn("g", F.lit(0))
     assert [trim_by_zscores(rows, "x", by).first().kept for by in ([], ["g"])] == [3, 3]
+
+
+@pytest.mark.parametrize("width", [2, 20])
+def test_narrow_and_wide_models_scale_vectors_of_any_length(spark, width):
+    model = ScalingModel((1.0,) * width, (2.0,) * width)
+    vectors = [None, [], [math.nan], [5.0] * width, [None, *[5.0] * width]]
+    rows = frame(spark, [(vector,) for vector in vectors], "v array<float>")
+    expected = [None, [], [None], [2] * width, [None, *[2] * (width - 1), None]]
+    assert [row.v for row in model.transform(rows, "v", "v").collect()] == expected
+
+
+def test_all_summary_statistics_equal_the_profile(example):
+    statistics_of_rows = summary.summary_statistics(example, "x")
+    assert statistics_of_rows.columns == list(summary.STATISTICS)
+    profile = summary.profile(example, "x", limit=5)
+    assert_same_rows(statistics_of_rows, profile.select(*summary.STATISTICS))
+    assert tuples(profile.select("total_rows", "mode_value", "share_below")) == [(10, 4, 0.5)]
