@@ -46,7 +46,8 @@ def lookup_join(
 
     The lookup is measured first, so it should be stored or checkpointed. A small one is
     broadcast. A large one is shuffled, and its column ``weight``, which says how many rows to
-    expect for a key, decides over how many tasks each key is spread.
+    expect for a key, decides over how many tasks each key is spread. A frequent key should
+    therefore be listed even if there is nothing to look up for it.
     """
     row_bytes = reduce(operator.add, map(_field_bytes, lookup.schema), F.lit(_ROW_BYTES))
     null_key = F.bool_or(reduce(operator.or_, map(F.isnull, keys)))

@@ -13,6 +13,7 @@ from statloom.workspace import checkpoint
 _COLUMN = "__column"
 _VALUE = "__value"
 _RANK = "__rank"
+_ROWS = "__rows"
 _TIES = "__ties"
 
 
@@ -44,12 +45,14 @@ def _rank_in_windows(df: DataFrame, outputs: Mapping[str, str], by: Sequence[str
 def _rank_by_lookup(df: DataFrame, outputs: Mapping[str, str], by: Sequence[str]) -> DataFrame:
     values = df.select(*by, F.posexplode(F.array(*map(finite, outputs))).alias(_COLUMN, _VALUE))
     keys = [_COLUMN, *by, _VALUE]
-    counts = values.where(F.col(_VALUE).isNotNull()).groupBy(*keys).agg(F.count("*").alias(_TIES))
-    rank = F.col(f"cumulative_{_TIES}") - (F.col(_TIES) - 1) / 2
+    # Missing values get no rank but stay in the lookup, so that the join spreads their rows too.
+    counts = values.groupBy(*keys).agg(F.count("*").alias(_ROWS), F.count(_VALUE).alias(_TIES))
+    ties = F.nullifzero(_TIES)
+    rank = F.col(f"cumulative_{_TIES}") - (ties - 1) / 2
     totals = running_totals(counts, _VALUE, [_TIES], [_COLUMN, *by])
-    ranks = checkpoint(totals.select(*keys, _TIES, rank.alias(_RANK)))
+    ranks = checkpoint(totals.select(*keys, _ROWS, rank.alias(_RANK)))
     for number, (column, output) in enumerate(outputs.items()):
         lookup = ranks.where(F.col(_COLUMN) == number).drop(_COLUMN)
-        df = lookup_join(df.withColumn(_VALUE, finite(column)), lookup, [*by, _VALUE], _TIES)
-        df = df.withColumn(output, F.col(_RANK)).drop(_VALUE, _TIES, _RANK)
+        df = lookup_join(df.withColumn(_VALUE, finite(column)), lookup, [*by, _VALUE], _ROWS)
+        df = df.withColumn(output, F.col(_RANK)).drop(_VALUE, _ROWS, _RANK)
     return df

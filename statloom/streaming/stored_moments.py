@@ -34,12 +34,11 @@ class StoredMoments:
     def merge(self, lines: DataFrame) -> None:
         """Merge the lines of whole export files. Files that were merged before are skipped."""
         stored = self._table.read()
-        merged_files = drop_missing(stored, ["file_name"]).select("file_name")
-        new_files = checkpoint(
-            lines.groupBy("file_name").count().join(merged_files, "file_name", "anti")
-        )
+        known = drop_missing(stored, ["file_name"]).select("file_name", F.lit(True).alias("merged"))
+        files = checkpoint(lines.groupBy("file_name").count().join(known, "file_name", "left"))
+        is_new = F.col("merged").isNull()
         additions = (
-            usable_sales(lookup_join(lines, new_files, ["file_name"], "count", "semi"))
+            usable_sales(lookup_join(lines, files, ["file_name"], "count").where(is_new))
             .groupBy("store_id")
             .agg(partial_moments("sales_amount").alias("added"))
         )
@@ -48,7 +47,7 @@ class StoredMoments:
             (F.zeroifnull("new_values") + F.col("added.n")).alias("new_values"),
             merge_moments(F.col("moments"), F.col("added")).alias("moments"),
         )
-        self._table.upsert(stores.unionByName(new_files, allowMissingColumns=True))
+        self._table.upsert(stores.unionByName(files.where(is_new), allowMissingColumns=True))
 
     def result(self) -> DataFrame:
         """Each store's statistics, and how many of its ``n`` values are ``new_values``."""

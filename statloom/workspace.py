@@ -32,9 +32,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` now and keep its partitions, as they are, in the shared folder."""
-    context = df.sparkSession.sparkContext
+    context, folder = df.sparkSession.sparkContext, shared_folder(df.sparkSession)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(df.sparkSession))
+        context.setCheckpointDir(folder)
     return df.checkpoint()
 
 

@@ -15,6 +15,7 @@ from statloom.plans.income_sql import INCOME_GENDER_INDEPENDENCE
 from statloom.plans.measurements import bootstrap_mean_test
 from statloom.plans.registry import all_jobs
 from statloom.plans.sales_relations import resample_rows
+from statloom.session import task_count
 from statloom.sources.tables import read_table
 from tests.support import assert_same_rows, run_sql, tuples
 
@@ -75,6 +76,15 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
         workspace.shared_folder(session_without_checkpoints(master, {}))
 
 
+@pytest.mark.parametrize(
+    ("master", "chosen", "tasks"), [("local[4]", None, 4), ("yarn", None, 200), ("yarn", "7", 7)]
+)
+def test_work_is_spread_as_the_session_says(master, chosen, tasks):
+    settings = SimpleNamespace(get=lambda name, default="200": chosen or default)
+    context = SimpleNamespace(master=master, defaultParallelism=4)
+    assert task_count(SimpleNamespace(sparkContext=context, conf=settings)) == tasks
+
+
 def test_the_example_in_the_readme_runs(spark, odd_dir):
     readme = (Path(__file__).parent.parent / "README.md").read_text()
     names = {"reports": read_table(spark, odd_dir, "store_days")}

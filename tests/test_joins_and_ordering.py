@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from statloom.operators.joins import by_group_size, lookup_join, with_group_statistics
 from statloom.operators.ordering import first_rows, running_totals, with_row_numbers
+from statloom.operators.ranks import with_average_ranks
 from statloom.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, temporary_settings
 from tests.support import assert_same_rows, frame, physical_plan, tuples
 
@@ -86,6 +87,13 @@ def test_row_numbers_have_no_gaps_and_divide_equal_rows(skewed):
     assert largest_partition(numbered) < 1000
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_rows_without_a_rank_do_not_gather_in_one_task(skewed):
+    ranked = with_average_ranks(skewed, {"k": "rank"})
+    assert tuple(ranked.agg(F.count("rank"), F.sum("rank")).first()) == (2000, 2000 * 2001 / 2)
+    assert largest_partition(ranked) < 1500
+
+
 def test_first_rows_are_numbered_in_order(spark, skewed):
     assert tuples(first_rows(skewed, [F.desc("id")], 2)) == [(1, 3999, 199), (2, 3998, None)]
     assert tuples(first_rows(frame(spark, [(7,)], "x int"), ["x"], 5)) == [(1, 7)]
