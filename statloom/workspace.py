@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from statloom.session import is_single_machine
@@ -30,6 +31,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path of a location, for which PySpark has no API of its own."""
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(context._jsc.hadoopConfiguration()), path
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` now and keep its partitions, as they are, in the shared folder."""
     context, folder = df.sparkSession.sparkContext, shared_folder(df.sparkSession)
