@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statloom.llm.corpus import WORD, let, packed_row, unpacked, whole_text
+from statloom.llm.corpus import ROW, WORD, let, packed_row, unpacked, whole_text
 from statloom.llm.scratch import keep
 from statloom.operators.joins import with_totals
 
@@ -69,16 +69,19 @@ def drop_low_quality(
 
 def _judged(docs: DataFrame, trusted: DataFrame, rules: QualityRules) -> DataFrame:
     model = _log_ratios(docs, trusted, rules).scalar().alias("log_ratios")
-    texts = docs.select(packed_row(), whole_text().alias("text"), model)
-    text = F.col("text")
-    likeness = _mean_log_ratio(_ngram_buckets(text, rules.buckets), F.col("log_ratios"))
-    # A generator is a barrier to the optimizer: no filter or column repeats the work below it.
-    measures = F.inline(F.array(_base_counts(text, likeness.alias("log_ratio"))))
+    likeness = _mean_log_ratio(_ngram_buckets(whole_text(), rules.buckets), F.col("log_ratios"))
+    measures = _base_counts(whole_text(), likeness.alias("log_ratio")).alias("measures")
     too_short = F.col("n_words") < rules.min_words
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     alike = F.coalesce(F.col("log_ratio") >= rules.min_log_ratio, F.lit(False))
-    return texts.select("*", measures).withColumns(
-        {"base_failed": too_short | repetitive, "kept": ~(too_short | repetitive) & alike}
+    # The first two projections merge, so the model is never copied into a row. The generator
+    # after them is a barrier to the optimizer: no filter or column repeats the work below it.
+    return (
+        docs.select(packed_row(), "text", model)
+        .select(ROW, measures)
+        .select(ROW, F.inline(F.array("measures")))
+        .withColumn("base_failed", too_short | repetitive)
+        .withColumn("kept", ~F.col("base_failed") & alike)
     )
 
 
