@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from statloom.functions.numbers import ColumnOrName, as_column
 
+BYTE_ORDER_MARK = "\ufeff"
+
 _INTEGER = r"^ *+[+-]?\d++ *+\z"
 _DECIMAL = r"^ *+[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 _ISO_DATE = r"^(?!0000)\d{4}-\d{2}-\d{2}\z"
@@ -62,7 +64,7 @@ def is_blank(text: ColumnOrName) -> Column:
 def without_byte_order_mark(text: ColumnOrName) -> Column:
     """The text without the invisible mark that some programs put before a file's first line."""
     text = as_column(text)
-    return F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
+    return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
 
 def csv_fields(line: ColumnOrName, names: Sequence[str]) -> Column:
@@ -85,6 +87,18 @@ def csv_field(line: ColumnOrName, names: Sequence[str], name: str) -> Column:
     )
 
 
+def csv_split(line: ColumnOrName) -> Column:
+    """All fields of a CSV line, however many there are, as an array of strings without quotes."""
+    line = as_column(line)
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.like('"%"'), inner).otherwise(field)
+
+    written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
+    return F.when(line.contains('"'), F.transform(written, unquoted)).otherwise(F.split(line, ","))
+
+
 def csv_field_count(line: ColumnOrName) -> Column:
     """How many fields a CSV line has: one more than its commas outside double quotes."""
     line = as_column(line)

@@ -1,4 +1,8 @@
-"""Jobs on raw store exports: loading them, auditing them and describing their sales."""
+"""Jobs on raw store exports: loading them, auditing them and describing their sales.
+
+The exports are the lines in the table ``store_export_lines``. A job that takes a ``csv_folder``
+reads the delivered files under that folder instead.
+"""
 
 import logging
 
@@ -16,7 +20,7 @@ from statloom.operators.summary import profile
 from statloom.plans.registry import job
 from statloom.plans.reports import SALES, SALES_LIMIT, read_reports
 from statloom.sources import export_audit, exports
-from statloom.sources.lines import with_line_kinds, write_lines
+from statloom.sources.lines import read_lines, with_line_kinds, write_lines
 from statloom.sources.tables import publish, read_table
 from statloom.streaming.stored_moments import StoredMoments
 from statloom.workspace import checkpoint, new_folder, store
@@ -26,24 +30,33 @@ logger = logging.getLogger(__name__)
 _LINE = ("file_name", "line_no")
 
 
-def read_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_export_lines(
+    spark: SparkSession, data_dir: str, csv_folder: str | None = None
+) -> DataFrame:
     """The raw lines of all exports."""
+    if csv_folder:
+        return exports.read_delivered_lines(spark, csv_folder)
     return read_table(spark, data_dir, "store_export_lines")
 
 
-def _exported_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return exports.typed_exports(read_export_lines(spark, data_dir), [SALES])
+def _exported_sales(spark: SparkSession, data_dir: str, csv_folder: str | None = None) -> DataFrame:
+    return exports.typed_exports(read_export_lines(spark, data_dir, csv_folder), [SALES])
 
 
 @job
-def store_sales_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_sales_ingest(
+    spark: SparkSession, data_dir: str, csv_folder: str | None = None
+) -> DataFrame:
     """Load the exports from text files into the typed view ``store_sales``.
 
-    The archived lines are laid out as files first, so they take the same way in as delivered ones.
+    Archived lines are laid out as files first, and are read back from there exactly as written.
     """
-    folder = new_folder(spark, "export-files")
-    write_lines(read_export_lines(spark, data_dir), folder)
-    typed = exports.read_exports(spark, folder, line_end="\n").select(
+    lines = read_export_lines(spark, data_dir, csv_folder)
+    if not csv_folder:
+        folder = new_folder(spark, "export-files")
+        write_lines(lines, folder)
+        lines = read_lines(spark, folder, line_end="\n")
+    typed = exports.typed_exports(lines).select(
         "sale_date",
         "store_id",
         "day_of_week",
@@ -75,40 +88,53 @@ def export_line_audit(
 
 
 @job
-def export_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_field_audit(
+    spark: SparkSession, data_dir: str, csv_folder: str | None = None
+) -> DataFrame:
     """Show for each export field how many values are readable, unreadable and missing."""
-    return export_audit.audit_fields(with_line_kinds(read_export_lines(spark, data_dir)))
+    lines = read_export_lines(spark, data_dir, csv_folder)
+    return export_audit.audit_fields(with_line_kinds(lines))
 
 
 @job
-def store_sales_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_sales_profile(
+    spark: SparkSession, data_dir: str, csv_folder: str | None = None
+) -> DataFrame:
     """Summarise the exported sales in one row, with mode, quadratic mean and share below 8000."""
-    return profile(_exported_sales(spark, data_dir), SALES, SALES_LIMIT)
+    return profile(_exported_sales(spark, data_dir, csv_folder), SALES, SALES_LIMIT)
 
 
 @job
-def store_sales_outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_sales_outlier_report(
+    spark: SparkSession, data_dir: str, csv_folder: str | None = None
+) -> DataFrame:
     """List the export lines whose sales lie outside the box-and-whisker fences.
 
     Every row carries the quartiles, the fences and the numbers of lines and outliers. The view
     ``store_sales_outlier_summary`` and the log report those even if there is no outlier.
     """
-    outliers, summary = outlier_report(_exported_sales(spark, data_dir), SALES)
+    parsed_once = checkpoint(_exported_sales(spark, data_dir, csv_folder))
+    outliers, summary = outlier_report(parsed_once, SALES)
     counts = publish(summary, "store_sales_outlier_summary").first()
     logger.info("%d of %d export lines are outliers", counts.outlier_rows, counts.total_rows)
     return with_totals(outliers, summary)
 
 
 @job
-def store_sales_outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_sales_outlier_summary(
+    spark: SparkSession, data_dir: str, csv_folder: str | None = None
+) -> DataFrame:
     """Give the fences of the exported sales in one row, and count the lines outside them."""
-    return outlier_report(_exported_sales(spark, data_dir).select(SALES), SALES).summary
+    parsed_once = checkpoint(_exported_sales(spark, data_dir, csv_folder).select(SALES))
+    return outlier_report(parsed_once, SALES).summary
 
 
 @job
-def store_sales_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_sales_histogram(
+    spark: SparkSession, data_dir: str, csv_folder: str | None = None
+) -> DataFrame:
     """Publish a ten-bucket histogram of the exported sales as ``store_sales_histogram``."""
-    parsed_once = checkpoint(_exported_sales(spark, data_dir).select(SALES))
+    parsed_once = checkpoint(_exported_sales(spark, data_dir, csv_folder).select(SALES))
     histogram = histograms(parsed_once, [SALES], buckets=10)
     return publish(histogram.drop("column_name"), "store_sales_histogram")
 
@@ -129,9 +155,11 @@ def _with_scaled_sales(rows: DataFrame, model: ScalingModel, output: str) -> Dat
 
 
 @job
-def store_sales_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_sales_enrichment(
+    spark: SparkSession, data_dir: str, csv_folder: str | None = None
+) -> DataFrame:
     """Give each export line the frequency, probability, z-score and scaled value of its sales."""
-    enriched = enrich_sales(checkpoint(_exported_sales(spark, data_dir)))
+    enriched = enrich_sales(checkpoint(_exported_sales(spark, data_dir, csv_folder)))
     return enriched.select(*_LINE, SALES, "sales_count", "sales_pmf", "z", "sales_scaled")
 
 

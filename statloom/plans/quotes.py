@@ -1,4 +1,7 @@
-"""Jobs on share quotes. A share's price on a day is the adjusted close that was fetched last."""
+"""Jobs on share quotes. A share's price on a day is the adjusted close that was fetched last.
+
+Jobs on downloads read the table ``quote_files``, or the files ``<symbol>.csv`` of a ``csv_folder``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +17,7 @@ from statloom.operators.prepare import mask_non_finite, numeric_columns, numeric
 from statloom.operators.series import align_with_base, latest_versions
 from statloom.operators.series_pairs import correlate_within_groups, most_correlated
 from statloom.plans.registry import job
-from statloom.sources.csv import read_csv_inferred, split_csv_texts, write_csv
+from statloom.sources.csv import read_csv_inferred, read_csv_texts, split_csv_texts, write_csv
 from statloom.sources.tables import publish, read_table
 from statloom.workspace import checkpoint, new_folder
 
@@ -41,15 +44,23 @@ def _index_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.select("quote_date", finite("adj_close").alias("index_price"))
 
 
+def _downloads(spark: SparkSession, data_dir: str, csv_folder: str | None) -> DataFrame:
+    if csv_folder:
+        return read_csv_texts(spark, csv_folder, "symbol", "csv_text")
+    return read_table(spark, data_dir, "quote_files")
+
+
 @job
-def quote_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def quote_files_load(
+    spark: SparkSession, data_dir: str, csv_folder: str | None = None
+) -> DataFrame:
     """Load the downloaded quote files, with column names from the header and inferred types.
 
     The many small downloads are first packed into a few large CSV files, with a column for the
     symbol, since a file per symbol would cost more to list and open than to read.
     """
     folder = new_folder(spark, "quote-files")
-    files = read_table(spark, data_dir, "quote_files")
+    files = _downloads(spark, data_dir, csv_folder)
     # Encoded behind a marker, no symbol can be mistaken for a number, a null or a line break.
     labelled = files.withColumn("symbol", F.concat(F.lit("$"), F.url_encode("symbol")))
     write_csv(split_csv_texts(labelled, "csv_text", list(_FILE_COLUMNS)), folder)
@@ -60,12 +71,14 @@ def quote_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def align_quote_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def align_quote_files(
+    spark: SparkSession, data_dir: str, csv_folder: str | None = None
+) -> DataFrame:
     """Pair every day of the index with each downloaded file's lines of that day.
 
     The files are parsed once, and the pairs are published as the view ``aligned_quote_files``.
     """
-    files = read_table(spark, data_dir, "quote_files")
+    files = _downloads(spark, data_dir, csv_folder)
     prices = split_csv_texts(files, "csv_text", list(_FILE_COLUMNS)).select(
         "symbol",
         parse_date("Date").alias("quote_date"),
@@ -92,10 +105,12 @@ def index_dependence(aligned: DataFrame) -> DataFrame:
 
 
 @job
-def stock_dependence_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_dependence_report(
+    spark: SparkSession, data_dir: str, csv_folder: str | None = None
+) -> DataFrame:
     """Report how each downloaded share moves with the index: correlations and covariances."""
-    symbols = read_table(spark, data_dir, "quote_files").select("symbol")
-    figures = index_dependence(align_quote_files(spark, data_dir))
+    symbols = _downloads(spark, data_dir, csv_folder).select("symbol")
+    figures = index_dependence(align_quote_files(spark, data_dir, csv_folder))
     # A symbol has no aligned rows only if the index is empty, and is still reported then.
     return symbols.join(figures, "symbol", "left").withColumns(
         {name: F.zeroifnull(name) for name in ("aligned_rows", "complete_rows")}

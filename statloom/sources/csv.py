@@ -6,8 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from statloom.functions.text import CSV_DIALECT, csv_fields, is_blank, without_byte_order_mark
-from statloom.operators.prepare import cast_columns, mask_non_finite
+from statloom.functions.text import (
+    CSV_DIALECT,
+    csv_split,
+    is_blank,
+    parse_as,
+    without_byte_order_mark,
+)
 from statloom.session import task_count
 
 _FILE_OPTIONS = {
@@ -18,14 +23,13 @@ _FILE_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# For a wanted type, the inferred types whose values it can take over.
-_WIDENS = {"bigint": ("int", "bigint"), "double": ("int", "bigint", "double")}
 
-
-def read_csv_as_text(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
+def read_csv_as_text(
+    spark: SparkSession, folder: str, names: Sequence[str], null_text: str = ""
+) -> DataFrame:
     """Read CSV files into nullable strings that are named by position, whatever the header says."""
     schema = T.StructType([T.StructField(name, T.StringType()) for name in names])
-    return spark.read.options(**_FILE_OPTIONS).schema(schema).csv(folder)
+    return spark.read.options(**_FILE_OPTIONS, nullValue=null_text).schema(schema).csv(folder)
 
 
 def read_csv_inferred(
@@ -33,23 +37,24 @@ def read_csv_inferred(
 ) -> DataFrame:
     """Read CSV files with names from their header and types inferred from all their values.
 
-    ``wanted`` fixes the final type of some columns, so that it does not vary with the data. A
-    narrower inferred type is widened. If stray values led to an unfit one, the column is read as
-    text instead and only those values become NULL.
+    ``wanted`` fixes the final type of some columns, so that it does not vary with the data.
+    Inference only chooses types. Every field is read as text and converted by the strict reader
+    of its type, so its value never depends on other lines or files.
     """
-    options = {**_FILE_OPTIONS, "nullValue": null_text}
-    wanted = wanted or {}
-    inferred = dict(spark.read.options(**options).csv(folder, inferSchema=True).dtypes)
-    unfit = {
-        name: data_type
-        for name, data_type in wanted.items()
-        if inferred[name] not in _WIDENS.get(data_type, (data_type,))
-    }
-    read_as = {**inferred, **dict.fromkeys(unfit, "string")}
-    schema = ", ".join(f"`{name}` {data_type}" for name, data_type in read_as.items())
-    rows = cast_columns(spark.read.options(**options).schema(schema).csv(folder), unfit)
-    widened = rows.withColumns({name: F.col(name).cast(to) for name, to in wanted.items()})
-    return mask_non_finite(widened, *[name for name, to in wanted.items() if to == "double"])
+    reader = spark.read.options(**_FILE_OPTIONS, nullValue=null_text)
+    inferred = dict(reader.csv(folder, inferSchema=True).dtypes)
+    texts = read_csv_as_text(spark, folder, list(inferred), null_text)
+    types = {**inferred, **(wanted or {})}
+    return texts.select(*[parse_as(f"`{name}`", to).alias(name) for name, to in types.items()])
+
+
+def read_csv_texts(spark: SparkSession, folder: str, name: str, column: str) -> DataFrame:
+    """One row per file of a folder: its ``name`` without ``.csv``, and its text in ``column``."""
+    # The file name comes escaped as in a URI, where a plus sign is no space.
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    stem = F.regexp_replace(file_name, r"(?i)\.csv$", "")
+    files = spark.read.text(folder, wholetext=True)
+    return files.select(stem.alias(name), F.col("value").alias(column))
 
 
 def write_csv(df: DataFrame, folder: str) -> None:
@@ -60,31 +65,29 @@ def write_csv(df: DataFrame, folder: str) -> None:
 def split_csv_texts(files: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
     """Replace a column of whole CSV texts by one row per non-blank line after the header.
 
-    The texts have the fields ``names``, in any order; each text's own header says where they
-    stand. The fields come out as strings, and are NULL where missing or empty.
+    Each text's own header says where the fields ``names`` stand, among any number of others.
+    They come out as strings, and are NULL where missing or empty.
     """
     others = [name for name in files.columns if name != column]
-    slots = [f"field_{number}" for number in range(len(names))]
+    tasks = task_count(files.sparkSession)
+    if files.rdd.getNumPartitions() < tasks:
+        # Texts compress so well that a scan of few tasks can hold a lot of parsing.
+        files = files.repartition(tasks)
     ended = F.concat(without_byte_order_mark(column), F.lit("\n"))
     text = F.replace(ended, F.lit("\r\n"), F.lit("\n"))
     every_line = F.col("__lines")
-    header = F.array(*[F.col("__header")[slot] for slot in slots])
-    positions = F.array(*[F.array_position(header, name).cast("int") for name in names])
+    positions = [F.array_position(csv_split(every_line[0]), name).cast("int") for name in names]
     body = F.explode(F.slice(every_line, 2, F.size(every_line)))
-    lines = (
+    # Behind a generator, a header or a line is split once and not again for each use.
+    records = (
         files.select(*others, F.split(text, "\n").alias("__lines"))
-        .withColumn("__header", csv_fields(every_line[0], slots))
-        .withColumn("__positions", positions)
+        .withColumn("__positions", F.explode(F.array(F.array(*positions))))
         .select(*others, "__positions", body.alias("__line"))
         .where(~is_blank("__line"))
+        .withColumn("__fields", F.explode(F.array(csv_split("__line"))))
     )
-    tasks = task_count(files.sparkSession)
-    if files.rdd.getNumPartitions() < tasks:
-        # Texts compress so well that a scan of few tasks can hold a lot of parsing.
-        lines = lines.repartition(tasks, "__line")
-    records = lines.select(*others, "__positions", F.inline(F.array(csv_fields("__line", slots))))
     fields = [
-        F.elt(F.nullifzero(F.col("__positions")[number]), *slots).alias(name)
+        F.nullif(F.get("__fields", F.col("__positions")[number] - 1), F.lit("")).alias(name)
         for number, name in enumerate(names)
     ]
     return records.select(*others, *fields)

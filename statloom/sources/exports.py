@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statloom.functions.text import csv_field, csv_fields, parse_as
+from statloom.functions.text import csv_field, csv_fields, parse_as, without_byte_order_mark
 from statloom.sources.lines import data_lines, read_lines
 
 # The fields of a line by position, and the types they are read as. The header's own spelling of
@@ -50,9 +50,17 @@ def typed_exports(lines: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame
     return parse_lines(data_lines(lines), fields).drop("line_text")
 
 
-def read_exports(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
+def read_delivered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the export files under a folder.
+
+    Where exports were appended to each other, the byte order mark of each is dropped.
+    """
+    return read_lines(spark, folder).withColumn("line_text", without_byte_order_mark("line_text"))
+
+
+def read_exports(spark: SparkSession, folder: str) -> DataFrame:
     """One typed row for each data line of the export files under a folder."""
-    return typed_exports(read_lines(spark, folder, line_end)).drop("line_no")
+    return typed_exports(read_delivered_lines(spark, folder)).drop("line_no")
 
 
 def is_usable() -> Column:

@@ -6,9 +6,10 @@ A file's header is its first line. Exports that were appended to each other repe
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from statloom.functions.text import is_blank, without_byte_order_mark
-from statloom.operators.joins import with_group_statistics
+from statloom.functions.text import BYTE_ORDER_MARK, is_blank
+from statloom.operators.joins import lookup_join, with_group_statistics
 from statloom.session import task_count
+from statloom.workspace import checkpoint
 
 BLANK = "blank"
 HEADER = "header"
@@ -41,38 +42,45 @@ def read_lines(spark: SparkSession, folder: str, line_end: str | None = None) ->
     """The lines of all text files under a folder. By default, LF, CRLF and CR all end a line.
 
     Large files are read in several splits. ``line_no`` is therefore no count but a struct that
-    sorts in the order of the file.
+    sorts in the order of the file. Lines stay as written, but for the one byte order mark that
+    may open a file.
     """
     files = spark.read.text(folder, lineSep=line_end, recursiveFileLookup=True)
     split = F.col("_metadata.file_block_start").alias("split")
     return files.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.struct(split, F.monotonically_increasing_id().alias("row")).alias("line_no"),
-        without_byte_order_mark("value").alias("line_text"),
+        F.col("value").alias("line_text"),
     )
 
 
-def write_lines(lines: DataFrame, folder: str) -> None:
+def write_lines(lines: DataFrame, folder: str, file_bytes: int = 64 << 20) -> None:
     """Lay a table of lines out as text files with LF line ends, in a new folder.
 
     Every line ends up in a file that starts with the header of the file it came from. Files with
-    the same header are pooled and divided evenly, so neither one huge file nor millions of tiny
-    ones carry over to the layout.
+    the same header are pooled and divided into shards of about ``file_bytes``, so neither one huge
+    file nor millions of tiny ones carry over to the layout.
     """
-    tasks = task_count(lines.sparkSession)
-    shard = F.pmod(F.xxhash64("file_name", "line_no"), F.lit(tasks)).cast("int")
-    pool, order = ["shard", "header"], ["line_no", "file_name"]
-    headers = _first_line().alias(_FIRST_LINE), F.sha2(_first_line(), 256).alias("header")
     text, first_line = F.col("line_text"), F.col(_FIRST_LINE)
-    opens_file = F.row_number().over(Window.partitionBy(*pool).orderBy(*order)) == 1
-    with_header = F.concat_ws("\n", F.when(opens_file & (text != first_line), first_line), text)
+    size = F.sum(F.octet_length(text) + 1).alias("bytes")
+    files = checkpoint(lines.groupBy("file_name").agg(_first_line().alias(_FIRST_LINE), size))
+    shards = F.ceil(F.sum("bytes") / file_bytes).alias("shards")
+    files = files.withColumn("header", F.sha2(first_line, 256))
+    files = checkpoint(with_group_statistics(files, ["header"], shards))
+
+    order = ["line_no", "file_name"]
+    opens_shard = F.row_number().over(Window.partitionBy("file").orderBy(*order)) == 1
+    with_header = F.concat_ws("\n", F.when(text != first_line, first_line), text)
+    # A reader drops the mark that opens a file. This one is there to be dropped, so that a mark
+    # which belongs to the header survives.
+    opening = F.concat(F.lit(BYTE_ORDER_MARK), with_header)
     (
-        with_group_statistics(lines, ["file_name"], *headers)
-        .withColumn("shard", shard)
-        .repartitionById(tasks, "shard")
-        .withColumn("line_text", with_header)
-        .sortWithinPartitions(*pool, *order)
-        .select(*pool, "line_text")
-        .write.partitionBy(*pool)
+        lookup_join(lines, files, ["file_name"], "bytes")
+        .withColumn("file", F.concat_ws("-", "header", F.pmod(F.xxhash64(*order), "shards")))
+        .repartition(task_count(lines.sparkSession), "file")
+        .withColumn("line_text", F.when(opens_shard, opening).otherwise(text))
+        .sortWithinPartitions("file", *order)
+        .select("file", "line_text")
+        .write.partitionBy("file")
         .text(folder)
     )

@@ -3,8 +3,10 @@
 from datetime import date
 from pathlib import Path
 
+import pytest
+
 from statloom.plans import exports as export_jobs
-from statloom.plans.quotes import stock_dependence_report
+from statloom.plans.quotes import quote_files_load, stock_dependence_report
 from statloom.session import temporary_settings
 from statloom.sources.csv import read_csv_as_text, read_csv_inferred, split_csv_texts
 from statloom.sources.exports import read_exports, typed_exports
@@ -30,7 +32,7 @@ def test_lines_survive_a_trip_through_few_evenly_filled_files(spark, tmp_path):
     files["large"] = ["c,d", *["x,ü"] * 800, "a,b", "c,d", ""]
     rows = [(name, *line) for name, texts in files.items() for line in enumerate(texts, start=1)]
     lines, folder = frame(spark, rows, SCHEMAS["store_export_lines"]), str(tmp_path / "files")
-    write_lines(lines, folder)
+    write_lines(lines, folder, file_bytes=600)
     assert_same_rows(
         data_lines(read_lines(spark, folder, line_end="\n")).select("line_text"),
         data_lines(lines).select("line_text"),
@@ -95,3 +97,52 @@ def test_any_number_of_extra_fields_is_ignored(spark):
     lines = [("f", 1, HEADER), ("f", 2, '1,2,"d",4.5,5,1,0,a,b' + ",x" * 30_000)]
     typed = typed_exports(frame(spark, lines, SCHEMAS["store_export_lines"]))
     assert tuples(typed) == [("f", 2, 1, 2, "d", 4.5, 5, 1, 0, "a", "b", "5")]
+
+
+def test_small_exports_give_one_file_per_first_line_at_any_partition_count(spark, tmp_path):
+    rows = [(f"f{file}", line, f"{file},{line}") for file in range(50) for line in range(20)]
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "64"}):
+        write_lines(frame(spark, rows, SCHEMAS["store_export_lines"]), str(tmp_path / "files"))
+    assert len(list(tmp_path.rglob("part-*"))) == 50
+
+
+@pytest.mark.parametrize("first_line", [HEADER, "\ufeff" + HEADER])
+def test_archived_lines_with_byte_order_marks_count_as_written(spark, tmp_path, first_line):
+    texts = [first_line, "1,1,d,5", "\ufeff" + HEADER, HEADER, "\ufeff2,1,d,6", "\ufeff"]
+    lines = [("f", *line) for line in enumerate(texts, start=1)]
+    folder = write_tables(tmp_path, {"store_export_lines": lines})
+    rows = export_jobs.store_sales_ingest(spark, folder).select("store_id", "sales_amount")
+    assert_same_rows(rows, [(1, 5.0), (None, 6.0), (None, None), (None, None)])
+    assert export_jobs.export_line_audit(spark, folder).first().data_lines == 4
+
+
+def test_export_jobs_read_a_folder_of_delivered_files(spark, tmp_path):
+    sales = [10, 11, 12, 13, 500]
+    (tmp_path / "april.csv").write_text("\n".join([HEADER, *(f"7,1,d,{n}" for n in sales)]))
+    options = {"data_dir": "unused", "csv_folder": str(tmp_path)}
+    loaded = export_jobs.store_sales_ingest(spark, **options)
+    assert sorted(tuples(loaded.select("store_id", "sales_amount"))) == [(7, n) for n in sales]
+    [outlier] = export_jobs.store_sales_outlier_report(spark, **options).collect()
+    assert outlier.file_name.endswith("april.csv") and outlier.sales_amount == 500
+
+
+def test_wide_downloads_keep_all_their_named_fields(spark, tmp_path):
+    header = "Date,Ticker,Open,High,Low,Close,Volume,Adj Close"
+    text = "\n".join([header, '2024-01-02,"A,1",1,2,3,4,5,6.5', "2024-01-03,A,1,2,3,4,5,7.5"])
+    index = [(date(2024, 1, day), *[None] * 5, float(day)) for day in (2, 3)]
+    folder = write_tables(tmp_path, {"quote_files": [("^A B+", text)], "index_quotes": index})
+    (tmp_path / "csv").mkdir()
+    (tmp_path / "csv" / "^A B+.csv").write_text(text)
+    expected = [("^A B+", date(2024, 1, day), 1, 2, 3, 4, 5, day + 4.5) for day in (2, 3)]
+    for csv_folder in None, str(tmp_path / "csv"):
+        assert sorted(tuples(quote_files_load(spark, folder, csv_folder))) == expected
+        report = stock_dependence_report(spark, folder, csv_folder).first()
+        assert (report.complete_rows, report.pearson) == (2, pytest.approx(1))
+
+
+@pytest.mark.parametrize("others", [[], [("B", "Date,Open,High,Low\nx,n/a,n/a,n/a")]])
+def test_the_rows_of_a_download_do_not_depend_on_other_downloads(spark, tmp_path, others):
+    files = [("A", "Date,Open,High,Low,Close\n2024-01-02,1.5d,0x1p3,2f,1e1"), *others]
+    rows = quote_files_load(spark, write_tables(tmp_path, {"quote_files": files}))
+    expected = [("A", date(2024, 1, 2), None, None, None, 10, None, None)]
+    assert tuples(rows.where("symbol = 'A'")) == expected
