@@ -13,6 +13,9 @@ _CELLS_PER_STEP = 1 << 14
 # Where centring leaves less than this share of a sum of squares, too many digits have cancelled.
 _CANCELLATION = 1e-4
 
+# Correlations that agree in this many decimals are tied, and the partner's row decides.
+_TIE_DECIMALS = 9
+
 
 def correlate_blocks(
     matrix: np.ndarray, left: np.ndarray, right: np.ndarray, min_days: int
@@ -69,6 +72,44 @@ def rank_correlations(matrix: np.ndarray, first: np.ndarray, second: np.ndarray)
     return correlations
 
 
+def best_partners(
+    matrix: np.ndarray, left: np.ndarray, right: np.ndarray, count: int, min_days: int, step: int
+) -> dict[str, np.ndarray]:
+    """For each row of two blocks, its ``count`` best-correlated rows in the other block.
+
+    The blocks are the same or have no row in common. The columns are the rows ``own`` and
+    ``partner``, ``n``, ``pearson``, and the ``score`` by which partners are ranked.
+    """
+    one_block, found = left[0] == right[0], []
+    for start in range(0, len(left), step):
+        for other in range(start if one_block else 0, len(right), step):
+            some, others = left[start : start + step], right[other : other + step]
+            found += _best_in_step(matrix, some, others, count, min_days)
+        pairs = {name: np.concatenate([part[name] for part in found]) for name in found[0]}
+        order = np.lexsort((pairs["partner"], -pairs["score"], pairs["own"]))
+        own = pairs["own"][order]
+        best = order[np.arange(len(own)) - np.searchsorted(own, own) < count]
+        found = [{name: column[best] for name, column in pairs.items()}]
+    return found[0]
+
+
+def _best_in_step(
+    matrix: np.ndarray, left: np.ndarray, right: np.ndarray, count: int, min_days: int
+) -> Iterator[dict[str, np.ndarray]]:
+    both = np.union1d(left, right)
+    days, pearson = correlate_blocks(matrix[both], *map(both.searchsorted, (left, right)), min_days)
+    views = [(left, right, days, pearson)]
+    if left[0] == right[0]:
+        np.fill_diagonal(pearson, np.nan)
+    else:
+        views.append((right, left, days.T, pearson.T))
+    for own, partners, n, correlations in views:
+        scores = correlations.round(_TIE_DECIMALS)
+        cells = largest_per_row(scores, count)
+        figures = {"n": n[cells], "pearson": correlations[cells], "score": scores[cells]}
+        yield {"own": own[cells[0]], "partner": partners[cells[1]], **figures}
+
+
 def largest_per_row(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The cells of each row's ``count`` largest scores. NaN never wins; ties go to the left."""
     remaining = np.ascontiguousarray(np.nan_to_num(scores, nan=-np.inf))

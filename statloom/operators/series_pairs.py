@@ -8,26 +8,24 @@ over the cluster, and only results leave the task.
 The input has at most one row per key and date, and string keys. Only finite values count.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from statloom.functions.aggregates import varies
 from statloom.functions.numbers import finite
 from statloom.operators.joins import lookup_join, with_group_statistics
-from statloom.operators.series_matrix import correlate_blocks, largest_per_row, rank_correlations
+from statloom.operators.series_matrix import best_partners, correlate_blocks, rank_correlations
 from statloom.session import task_count
 from statloom.workspace import checkpoint
 
-# Correlations that agree in this many decimals are tied, and the partner's name decides.
-_TIE_DECIMALS = 9
-
 _TILE = ("__low_block", "__high_block")
 
 
@@ -60,7 +58,7 @@ def correlate_within_groups(
     listings = members.groupBy(key).agg(F.count("*").alias("__listings"))
     listed = checkpoint(_pack(df, key, date, value).join(listings, key))
     # The series are joined on last, so that they are not shuffled if they can be broadcast.
-    tiles = _assign_tiles(members, key, [group], block_size)
+    tiles = _assign_tiles(members, key, [group], F.ceil(F.count("*") / block_size))
     series = lookup_join(tiles, listed, [key], "__listings", "inner")
 
     def correlate(tile: _Tile) -> dict:
@@ -87,33 +85,27 @@ def most_correlated(
     value: str,
     count: int = 5,
     min_days: int = 30,
-    block_size: int = 1024,
+    block_bytes: int = 32 << 20,
+    step: int = 1024,
 ) -> DataFrame:
     """For each series, the ``count`` others that correlate most with it on their common days.
 
     The search is exact: every series that shares ``min_days`` days with it, on which neither is
-    constant, is compared. A tile passes on only its best partners of each series, and the best
-    overall are among those.
+    constant, is compared. A series is copied once per block, so blocks are as large as
+    ``block_bytes`` of values allow while every core still has a tile. A task works through its tile
+    ``step`` by ``step`` series at a time and passes on only the best partners of each series.
     """
     usable = F.col("__varies") & (F.size("__days") >= min_days)
     packed = checkpoint(_pack(df, key, date, value).where(usable))
-    series = _assign_tiles(packed, key, [], block_size)
+    for_memory = F.ceil(F.sum(F.size("__days")) * 8 / block_bytes)
+    a_tile_per_core = math.isqrt(2 * df.sparkSession.sparkContext.defaultParallelism)
+    for_cores = F.least(F.ceil(F.count("*") / step), F.lit(a_tile_per_core))
+    series = _assign_tiles(packed, key, [], F.greatest(for_memory, for_cores))
 
     def best_in_tile(tile: _Tile) -> dict:
-        days, pearson = correlate_blocks(tile.matrix, tile.left, tile.right, min_days)
-        if tile.one_block:
-            np.fill_diagonal(pearson, np.nan)
-        scores = pearson.round(_TIE_DECIMALS)
-        rows, columns = largest_per_row(scores, count)
-        own, partners = tile.left[rows], tile.right[columns]
-        if not tile.one_block:
-            more_columns, more_rows = largest_per_row(scores.T, count)
-            own = np.append(own, tile.right[more_columns])
-            partners = np.append(partners, tile.left[more_rows])
-            rows, columns = np.append(rows, more_rows), np.append(columns, more_columns)
-        figures = {"n": days, "pearson": pearson, "score": scores}
-        names = {key: tile.names.take(own), "partner": tile.names.take(partners)}
-        return {**names, **{name: cells[rows, columns] for name, cells in figures.items()}}
+        best = best_partners(tile.matrix, tile.left, tile.right, count, min_days, step)
+        names = {key: tile.names.take(best["own"]), "partner": tile.names.take(best["partner"])}
+        return {**names, **{name: best[name] for name in ("n", "pearson", "score")}}
 
     schema = f"`{key}` string, partner string, n bigint, pearson double, score double"
     place = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("score"), "partner"))
@@ -140,12 +132,12 @@ def _pack(df: DataFrame, key: str, date: str, value: str) -> DataFrame:
     )
 
 
-def _assign_tiles(members: DataFrame, key: str, by: Sequence[str], block_size: int) -> DataFrame:
-    """Send a copy of each member to every tile in which its block takes part."""
+def _assign_tiles(members: DataFrame, key: str, by: Sequence[str], count: Column) -> DataFrame:
+    """Send a copy of each member to every tile of its block. ``count`` gives a group's blocks."""
     blocks, block, other = F.col("__blocks"), F.col("__block"), F.col("__other")
     # The number of tasks is fixed, since adaptive execution would merge them by their bytes.
     return (
-        with_group_statistics(members, by, F.ceil(F.count("*") / block_size).alias("__blocks"))
+        with_group_statistics(members, by, count.alias("__blocks"))
         .withColumn("__block", F.pmod(F.xxhash64(key), blocks))
         .withColumn("__other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumns(dict(zip(_TILE, (F.least(block, other), F.greatest(block, other)))))
@@ -172,7 +164,9 @@ def _for_each_tile(
 
 
 def _unpack(table: pa.Table, key: str) -> _Tile:
-    days, columns = np.unique(pc.list_flatten(table["__days"]).to_numpy(), return_inverse=True)
+    every_day = pc.list_flatten(table["__days"])
+    days = pc.unique(every_day).sort()
+    columns = pc.index_in(every_day, days).to_numpy()
     rows = pc.list_parent_indices(table["__days"]).to_numpy()
     values = pc.list_flatten(table["__values"]).to_numpy()
     # A day that only one series has is common to no pair, so one long series widens nothing.

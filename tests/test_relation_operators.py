@@ -117,6 +117,6 @@ def test_series_give_the_same_results_however_they_are_tiled(spark, odd_dir, blo
         run_sql(odd_dir, quotes_sql.WATCHLIST_CORRELATIONS),
     )
     assert_same_rows(
-        most_correlated(prices, *columns, block_size=block_size),
+        most_correlated(prices, *columns, block_bytes=300 * block_size, step=block_size),
         run_sql(odd_dir, quotes_sql.MOST_CORRELATED_SYMBOLS),
     )
