@@ -22,17 +22,18 @@ def align_with_base(
     """Give every series the days of a base series, with NULL where it has no row for a day.
 
     Days that the base lacks are left out. ``members`` lists keys that are to be aligned even if
-    they have no row at all. Only the gaps are generated; the rows of the series are not shuffled.
+    they have no row at all. Only the gaps are generated, and the rows of the series are not
+    shuffled if Spark finds the base small enough to broadcast.
     """
     held = series.select(key, date)
     if members is not None:
         held = held.unionByName(members.select(key), allowMissingColumns=True)
-    # The calendar bounds every set of days, and also the base, which has one row per date.
-    base_days = base.agg(F.collect_list(date)).scalar()
+    # The calendar bounds every set of days, however many rows the base has.
+    base_days = base.agg(F.collect_set(date)).scalar()
     gaps = (
         held.groupBy(key)
         .agg(F.collect_set(date).alias(date))
         .select(key, F.explode(F.array_except(base_days, date)).alias(date))
     )
-    aligned = series.unionByName(gaps, allowMissingColumns=True).join(F.broadcast(base), date)
+    aligned = series.unionByName(gaps, allowMissingColumns=True).join(base, date)
     return aligned.select(key, *base.columns, *series.drop(key, date).columns)

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from statloom.operators.joins import join_on_keys
 from statloom.operators.prepare import literal_rows
+from statloom.workspace import hadoop_path
 
 _VERSION = "__version"
 
@@ -32,6 +33,9 @@ class ResultTable:
 
     Of the rows with one key, that with the highest ``newest_by`` is current, or else the one
     written last. Writing the same rows twice, as a replayed stream batch does, changes nothing.
+
+    The folders are listed once, and the writer then keeps track of them itself. An instance that
+    only reads sees later writes after ``refresh``.
     """
 
     def __init__(
@@ -51,17 +55,22 @@ class ResultTable:
         self._keys = keys
         self._newest_by = newest_by
         self._merge_every = merge_every
+        self._known: list[_Write] | None = None
+
+    def refresh(self) -> None:
+        """List the folders again before the next use."""
+        self._known = None
 
     def exists(self) -> bool:
         """Whether any write has succeeded."""
-        return bool(self._writes())
+        return bool(self._live_writes())
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that agree with a row of some of the key columns.
 
         A filter on key columns of the result reaches the files.
         """
-        live = _live(self._writes())
+        live = self._live_writes()
         rows = self._rows_of(live)
         if matching is not None:
             rows = join_on_keys(rows, matching.distinct(), matching.columns, "semi")
@@ -69,12 +78,12 @@ class ResultTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        version = _next_version(self._writes())
+        version = _next_version(self._live_writes())
         self._write(self._stamped(rows, version), 0, version)
 
     def upsert(self, rows: DataFrame) -> None:
         """Update or insert rows, of which there is at most one per key."""
-        live = _live(self._writes())
+        live = self._live_writes()
         version, span = _next_version(live), 1
         while (version + 1) % (span * self._merge_every) == 0:
             span *= self._merge_every
@@ -107,12 +116,24 @@ class ResultTable:
         # In files sorted by key, a filter on the leading key skips whole pages and row groups.
         writer = (rows.sortWithinPartitions(self._keys[0]) if self._keys else rows).write
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self._folder}/{first}-{last}-{uuid.uuid4().hex}")
+        write = _Write(first, last, f"{self._folder}/{first}-{last}-{uuid.uuid4().hex}")
+        before = self._live_writes()
+        try:
+            writer.parquet(write.path)
+        except BaseException:
+            # Only the folders can tell whether the write took effect.
+            self.refresh()
+            raise
+        self._known = _live([*before, write])
+
+    def _live_writes(self) -> list[_Write]:
+        if self._known is None:
+            self._known = _live(self._writes())
+        return self._known
 
     def _writes(self) -> list[_Write]:
-        context = self._spark.sparkContext
-        markers = context._jvm.org.apache.hadoop.fs.Path(f"{self._folder}/*/_SUCCESS")
-        found = markers.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(markers)
+        file_system, markers = hadoop_path(self._spark, f"{self._folder}/*/_SUCCESS")
+        found = file_system.globStatus(markers)
         names = [marker.getPath().getParent().getName() for marker in found or []]
         return [_Write(*map(int, name.split("-")[:2]), f"{self._folder}/{name}") for name in names]
 

@@ -43,11 +43,11 @@ class IndexCorrelation(StreamJob):
     def _refresh(self, batch: DataFrame, _: int) -> None:
         self.prices.upsert(latest_versions(batch, _DAY, "fetched_at", ["adj_close", "fetched_at"]))
 
-        # The calendar bounds both the list of months and the index, which has one row per date.
+        # The calendar bounds the list of months.
         touched = checkpoint(batch.select(*_MONTH).distinct())
         months = [row.month for row in touched.select("month").distinct().collect()]
         prices = self.prices.read(matching=touched).where(F.col("month").isin(months))
-        paired = prices.join(F.broadcast(self._index), "quote_date", "left")
+        paired = prices.join(self._index, "quote_date", "left")
         partial = correlation.partial_dependence(*complete_pair("index_price", finite("adj_close")))
         self._months.upsert(paired.groupBy(*_MONTH).agg(partial.alias("partial")))
 

@@ -149,3 +149,14 @@ class TestResultTable:
         with pytest.raises(Exception, match="made up"):
             table.replace(rows.repartition(2).withColumn("v", F.raise_error("made up")))
         assert tuples(table.read()) == [("a", 1, "first")]
+
+    def test_the_writer_lists_earlier_writes_only_once(self, spark, tmp_path, monkeypatch):
+        writer, reader = (ResultTable(spark, str(tmp_path), self.SCHEMA, ["k"]) for _ in range(2))
+        assert not writer.exists() and not reader.exists()
+        with monkeypatch.context() as patched:
+            patched.setattr("statloom.sources.result_table.hadoop_path", None)
+            for number in range(3):
+                writer.upsert(frame(spark, [("a", number, "v")], self.SCHEMA))
+            assert tuples(writer.read()) == [("a", 2, "v")]
+        reader.refresh()
+        assert tuples(reader.read()) == [("a", 2, "v")]
