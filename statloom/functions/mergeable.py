@@ -4,6 +4,7 @@ import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -66,6 +67,25 @@ def _correlation(n: Column, x: Column, y: Column, xx: Column, yy: Column, xy: Co
     return clamp(ratio, F.lit(-1.0), F.lit(1.0))
 
 
+def _sample_variance(n: Column, x: Column, xx: Column) -> Column:
+    return F.try_divide(_spread(x, xx) * n, n - 1)
+
+
+def _skewness(n: Column, x: Column, xx: Column, xxx: Column) -> Column:
+    return F.try_divide(xxx - 3 * x * xx + 2 * x**3, _spread(x, xx) ** 1.5)
+
+
+def _excess_kurtosis(n: Column, x: Column, xx: Column, xxx: Column, xxxx: Column) -> Column:
+    return F.try_divide(xxxx - 4 * x * xxx + 6 * x * x * xx - 3 * x**4, _spread(x, xx) ** 2) - 3
+
+
+def _of_moments(highest: int, finish: Callable[..., Column]) -> MergeableAggregate:
+    """A statistic of spread or shape, from the means of the powers of a column up to one."""
+    return MergeableAggregate(
+        lambda x: list(accumulate([x] * highest, _product)), finish, shift_invariant=True
+    )
+
+
 mean = MergeableAggregate(lambda x: [x], lambda n, mean_x: mean_x)
 
 # The root of the mean square.
@@ -75,15 +95,27 @@ quadratic_mean = MergeableAggregate(lambda x: [_product(x, x)], lambda n, xx: F.
 share_below = MergeableAggregate(lambda x, limit: [x < limit], lambda n, share: share)
 share_at_or_below = MergeableAggregate(lambda x, limit: [x <= limit], lambda n, share: share)
 
-# The population variance and the linear correlation in a form for the bootstrap. For a plain
-# aggregation, those in ``aggregates`` are the more precise ones.
-variance = MergeableAggregate(
-    terms=lambda x: [x, _product(x, x)],
-    finish=lambda n, x, xx: _spread(x, xx),
-    shift_invariant=True,
-)
+# The population variance, the skewness and the linear correlation in a form for the bootstrap. For
+# a plain aggregation, Spark's own and those in ``aggregates`` are the more precise ones.
+variance = _of_moments(2, lambda n, x, xx: _spread(x, xx))
+skewness = _of_moments(3, _skewness)
 correlation = MergeableAggregate(
     terms=lambda x, y: [x, y, _product(x, x), _product(y, y), _product(x, y)],
     finish=_correlation,
     shift_invariant=True,
 )
+
+# Spark's own aggregates that have a mergeable form.
+MERGEABLE_FORMS: dict[Statistic, MergeableAggregate] = {
+    **dict.fromkeys([F.avg, F.mean], mean),
+    **dict.fromkeys([F.variance, F.var_samp], _of_moments(2, _sample_variance)),
+    **dict.fromkeys(
+        [F.std, F.stddev, F.stddev_samp], _of_moments(2, lambda *m: F.sqrt(_sample_variance(*m)))
+    ),
+    F.sum: MergeableAggregate(lambda x: [x], operator.mul),
+    F.var_pop: variance,
+    F.stddev_pop: _of_moments(2, lambda n, x, xx: F.sqrt(_spread(x, xx))),
+    F.skewness: skewness,
+    F.kurtosis: _of_moments(4, _excess_kurtosis),
+    F.corr: correlation,
+}

@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Iterator
+from functools import cached_property
+from statistics import NormalDist
 
 import numpy as np
 
@@ -10,10 +12,11 @@ _INCREMENT = 0x9E3779B97F4A7C15
 _MIXING_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB))
 _LAST_SHIFT = 31
 
-# A draw uses 16 random bits to pick one of this many equally likely quantiles.
-_QUANTILES = 1 << 16
+# A draw starts from 16 random bits. For a small count, 12 of them pick a cell of a guide table.
 _DRAWS_PER_WORD = 4
-_MAX_CACHED_COUNT = 256
+_GUIDE_CELLS = 1 << 12
+_UNDECIDED = 255
+_MAX_SMALL_COUNT = 128
 
 # This many weights are drawn at a time, so that they stay in the processor's cache.
 _WEIGHTS_PER_BLOCK = 1 << 16
@@ -28,41 +31,70 @@ class PoissonWeights:
 
     def __init__(self, replicates: int):
         self.replicates = replicates
-        words = math.ceil(replicates / _DRAWS_PER_WORD)
-        self._steps = np.arange(1, words + 1, dtype=np.uint64) * np.uint64(_INCREMENT)
-        self._tables: dict[int, np.ndarray] = {}
+        self._words = np.arange(1, math.ceil(replicates / _DRAWS_PER_WORD) + 1)
+        self._guides: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
     def draw(self, keys: np.ndarray, count: int) -> np.ndarray:
-        """The weights of units that share a count: a row per key and a column per replicate."""
-        words = keys.view(np.uint64)[:, None] + self._steps
-        for shift, multiplier in _MIXING_STEPS:
-            words ^= words >> np.uint64(shift)
-            words *= np.uint64(multiplier)
-        words ^= words >> np.uint64(_LAST_SHIFT)
-        return self._table(count).take(words.view(np.uint16)[:, : self.replicates], mode="wrap")
+        """The weights of units that share a count: a row per key and a column per replicate.
+
+        A small count is drawn by exact inversion. Most cells of the guide table decide the
+        outcome, and a draw that falls into one of the others gets 64 further bits.
+        """
+        if count > _MAX_SMALL_COUNT:
+            return self._draw_large(keys, np.full(len(keys), count))
+        if count not in self._guides:
+            self._guides[count] = _guide_table(count)
+        guide, cumulative = self._guides[count]
+        cells = self._bits(keys) & np.uint16(_GUIDE_CELLS - 1)
+        weights = guide.take(cells, mode="wrap")
+        units, replicates = np.divmod(np.flatnonzero(weights == _UNDECIDED), self.replicates)
+        within = _random_words(keys[units], -replicates) / 2.0**64
+        shares = (cells[units, replicates] + within) / _GUIDE_CELLS
+        weights[units, replicates] = np.searchsorted(cumulative, shares, "right")
+        return weights
 
     def blocks(self, keys: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Draw for units of any counts, and yield the positions and weights of a few at a time."""
-        order = np.argsort(counts, kind="stable")
+        kinds = np.minimum(counts, _MAX_SMALL_COUNT + 1)
+        order = np.argsort(kinds, kind="stable")
         step = max(_WEIGHTS_PER_BLOCK // self.replicates, 1)
-        for alike in np.split(order, np.flatnonzero(np.diff(counts[order])) + 1):
+        for alike in np.split(order, np.flatnonzero(np.diff(kinds[order])) + 1):
             for start in range(0, len(alike), step):
                 units = alike[start : start + step]
-                yield units, self.draw(keys[units], int(counts[units[0]]))
-
-    def _table(self, count: int) -> np.ndarray:
-        if count > _MAX_CACHED_COUNT:
-            return poisson_quantiles(count)
-        if count not in self._tables:
-            self._tables[count] = poisson_quantiles(count)
-        return self._tables[count]
-
-
-def poisson_quantiles(mean: int) -> np.ndarray:
-    """Evenly spaced quantiles of a Poisson distribution, in the narrowest type that holds them."""
-    reach = 6 * math.isqrt(mean) + 12
-    outcomes = np.arange(max(mean - reach, 0), mean + reach)
-    log_mass = np.concatenate([[0.0], np.cumsum(np.log(mean / outcomes[1:]))])
-    cumulative = np.cumsum(np.exp(log_mass - log_mass.max()))
-    ends = np.rint(cumulative / cumulative[-1] * _QUANTILES).astype(np.int64)
-    return np.repeat(outcomes.astype(np.min_scalar_type(outcomes[-1])), np.diff(ends, prepend=0))
+                if counts[units[0]] > _MAX_SMALL_COUNT:
+                    yield units, self._draw_large(keys[units], counts[units])
+                else:
+                    yield units, self.draw(keys[units], int(counts[units[0]]))
+
+    def _draw_large(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Poisson quantiles from normal ones, by the expansion in Giles, "Algorithm 955", 2016."""
+        z, root = self._normal_quantiles.take(self._bits(keys)), np.sqrt(counts)[:, None]
+        offsets = z * (z * (z * (-1 / 72 / root) + 1 / 6) + (root - 1 / 36 / root))
+        return (offsets + (counts[:, None] + 1 / 3)).astype(np.int64)
+
+    def _bits(self, keys: np.ndarray) -> np.ndarray:
+        return _random_words(keys[:, None], self._words).view(np.uint16)[:, : self.replicates]
+
+    @cached_property
+    def _normal_quantiles(self) -> np.ndarray:
+        middles = (np.arange(1 << 16) + 0.5) / (1 << 16)
+        return np.fromiter(map(NormalDist().inv_cdf, middles.tolist()), float)
+
+
+def _random_words(keys: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """The words with the given numbers in the random sequences that start from the keys."""
+    words = keys.view(np.uint64) + numbers.view(np.uint64) * np.uint64(_INCREMENT)
+    for shift, multiplier in _MIXING_STEPS:
+        words ^= words >> np.uint64(shift)
+        words *= np.uint64(multiplier)
+    words ^= words >> np.uint64(_LAST_SHIFT)
+    return words
+
+
+def _guide_table(mean: int) -> tuple[np.ndarray, np.ndarray]:
+    """The Poisson outcome in each equal cell of the unit interval, and the distribution itself."""
+    outcomes = np.arange(1, _UNDECIDED - 1)
+    cumulative = np.cumsum(np.cumprod(np.append(math.exp(-mean), mean / outcomes)))
+    at_edges = np.searchsorted(cumulative, np.arange(_GUIDE_CELLS) / _GUIDE_CELLS, "right")
+    decided = at_edges == np.append(at_edges[1:], _UNDECIDED)
+    return np.where(decided, at_edges, _UNDECIDED).astype(np.uint8), cumulative

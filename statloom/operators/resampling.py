@@ -12,15 +12,18 @@ one column per statistic. Resamples are numbered from 0, and empty ones have no
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statloom.functions.draws import poisson_draw, random_bits, uniform_draw
-from statloom.functions.mergeable import MergeableAggregate, Statistic
+from statloom.functions.mergeable import MERGEABLE_FORMS, MergeableAggregate, Statistic
 from statloom.functions.numbers import clamp, integer_divide, quantile_position
-from statloom.operators.joins import with_group_statistics
+from statloom.operators.joins import join_on_keys, with_group_statistics
 from statloom.operators.ordering import with_row_numbers
 from statloom.operators.prepare import finite_rows
 from statloom.operators.resampling_units import (
@@ -41,11 +44,43 @@ from statloom.workspace import checkpoint
 
 _CENTRES = "__centres"
 _SLICE = "__slice"
+_PLACE = "__place"
+_PART = "__part"
 
 # Where rows are repeated for real, a frequent value is divided into units of at most this count.
 _MAX_REPEATED_COUNT = 10_000
 
 
+@dataclass(frozen=True)
+class Quantile:
+    """An exact quantile of the first column, as a statistic for the bootstrap.
+
+    It is an observed value, or ``interpolated`` between two as by Spark's ``percentile``.
+    """
+
+    share: float
+    interpolated: bool = False
+
+    def positions(self, size: Column) -> Column:
+        """The 1-based places in a sorted sample that make up the quantile, with their parts."""
+        if self.interpolated:
+            exact = (size - 1) * float(self.share)
+            rest = exact - F.floor(exact)
+            places = [(F.floor(exact) + 1, 1 - rest), (F.ceil(exact) + 1, rest)]
+        else:
+            places = [(quantile_position(size, self.share), F.lit(1.0))]
+        return F.array(*[F.struct(at.alias(_PLACE), part.alias(_PART)) for at, part in places])
+
+
+# Spark's own aggregates in the forms that need no repeated rows.
+_DIRECT_FORMS = {
+    **MERGEABLE_FORMS,
+    F.median: Quantile(0.5, interpolated=True),
+    F.min: Quantile(0),
+    F.max: Quantile(1),
+}
+
+
 def resample(df: DataFrame, row_key: Sequence[str], seed: int = 0) -> DataFrame:
     """One resample with replacement, in which ``copy_no`` numbers the copies of a row from 1.
 
@@ -63,7 +98,7 @@ def resample(df: DataFrame, row_key: Sequence[str], seed: int = 0) -> DataFrame:
 def bootstrap_distribution(
     df: DataFrame,
     columns: Sequence[str],
-    statistics: Mapping[str, Statistic],
+    statistics: Mapping[str, Statistic | Quantile],
     by: Sequence[str] = (),
     replicates: int = 1000,
     seed: int = 0,
@@ -72,9 +107,10 @@ def bootstrap_distribution(
 ) -> DataFrame:
     """The bootstrap distribution of statistics of the rows in which all ``columns`` are finite.
 
-    A statistic is any function from the columns to a Spark aggregate, such as ``F.skewness``. If
-    all are ``MergeableAggregate``, they are computed from weighted sums, which is far cheaper
-    than repeating the rows.
+    A statistic is a ``Quantile`` or any function from the columns to a Spark aggregate, and each
+    takes its own cheapest way through the same resamples. A ``MergeableAggregate`` needs only
+    weighted sums, and a quantile only the weights around it. Spark's moments, median, minimum and
+    maximum are recognised as such. Rows are repeated for the remaining aggregates alone.
 
     With a ``row_key`` that identifies the rows, each is drawn by itself. A stream needs this: the
     resamples then do not depend on which rows arrive together. ``weight`` names a column of
@@ -87,9 +123,21 @@ def bootstrap_distribution(
         units = rows.select(*by, *columns, COUNT, random_bits([*by, *row_key], seed).alias(KEY))
     else:
         units = merge_equal_rows(rows, [*by, *columns], seed)
-    mergeable = all(isinstance(statistic, MergeableAggregate) for statistic in statistics.values())
-    compute = _from_weighted_sums if mergeable else _from_repeated_rows
-    return compute(units, columns, statistics, by, replicates)
+    ways = defaultdict(dict)
+    for name, statistic in statistics.items():
+        form = _DIRECT_FORMS.get(statistic, statistic)
+        known = {MergeableAggregate: _from_weighted_sums, Quantile: _from_slices}
+        ways[known.get(type(form), _from_repeated_rows)][name] = form
+    if _from_repeated_rows in ways:
+        units = divide_units(units, _MAX_REPEATED_COUNT)
+    if len(ways) > 1:
+        units = checkpoint(units)
+    parts = [way(units, columns, own, by, replicates) for way, own in ways.items()]
+    if len(parts) == 1:
+        return parts[0]
+    merged = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    figures = [F.max(name).alias(name) for name in statistics]
+    return merged.groupBy(*by, "replicate", "sample_size").agg(*figures)
 
 
 def _counted_rows(df: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
@@ -159,43 +207,59 @@ def _merged_mean(term: int, n: Column) -> Column:
     return clamp(F.try_divide(_merged_sum(term), n), low, high)
 
 
-def quantile_distribution(
-    df: DataFrame, column: str, share: float = 0.5, replicates: int = 1000, seed: int = 0
+def _from_slices(
+    units: DataFrame,
+    columns: Sequence[str],
+    statistics: Mapping[str, Quantile],
+    by: Sequence[str],
+    replicates: int,
 ) -> DataFrame:
-    """The bootstrap distribution of an exact quantile, in the column ``quantile``.
+    """Exact quantiles, without sorting any resample.
 
-    No resample is sorted. The d different values are cut into about sqrt(d) ordered slices. A
-    first pass finds the slice that holds each resample's quantile, and a second repeats the draws
-    of just those few slices to find the value.
+    The d units are cut into about sqrt(d) ordered slices. A first pass finds the slice that holds
+    each wanted place of each resample, and a second repeats the draws of just those slices.
     """
-    units = merge_equal_rows(_counted_rows(df, [column]), [column], seed)
-    numbered = with_row_numbers(units, [column], _SLICE)
+    value = F.col(columns[0])
+    numbered = with_row_numbers(units, [*by, value], _SLICE)
     width = math.isqrt(numbered.count()) + 1
     sliced = numbered.withColumn(_SLICE, integer_divide(F.col(_SLICE), width))
 
-    replicate = Window.partitionBy("replicate")
-    size = F.col("sample_size")
-    slices = _from_weighted_sums(sliced, [column], {}, [_SLICE], replicates).withColumns(
-        {
-            "__inside": size,
-            "__before": F.sum(size).over(replicate.orderBy(_SLICE)) - size,
-            "sample_size": F.sum(size).over(replicate),
-        }
-    )
-    position = quantile_position(size, share) - F.col("__before")
+    size, place, one_resample = F.col("sample_size"), F.col(_PLACE), [*by, "replicate"]
+    whole = Window.partitionBy(*one_resample)
+    places = F.array(*[quantile.positions(size) for quantile in statistics.values()])
     targets = checkpoint(
-        slices.where(position.between(1, F.col("__inside"))).select(
-            "replicate", _SLICE, "sample_size", position.alias("__position")
-        )
+        _from_weighted_sums(sliced, columns, {}, [*by, _SLICE], replicates)
+        .withColumns({"__inside": size, "__through": F.sum(size).over(whole.orderBy(_SLICE))})
+        .withColumn("sample_size", F.sum(size).over(whole))
+        .select("*", F.posexplode(places).alias("__statistic", "__places"))
+        .select("*", F.inline("__places"))
+        .withColumn(_PLACE, place - F.col("__through") + F.col("__inside"))
+        .where(place.between(1, F.col("__inside")))
+        .select(*one_resample, _SLICE, "sample_size", "__statistic", _PLACE, _PART)
     )
+    if not by:
+        # There are at most two targets per replicate and statistic, whatever the size of the data.
+        targets = F.broadcast(targets)
 
-    # There is one target per replicate, whatever the size of the data.
-    wanted = sliced.join(F.broadcast(targets.select(_SLICE)), _SLICE, "semi")
+    wanted = join_on_keys(sliced, targets.select(*by, _SLICE), [*by, _SLICE], "semi")
+    one_slice = [*one_resample, _SLICE]
+    reached = F.sum(WEIGHT).over(Window.partitionBy(*one_slice).orderBy(value, KEY))
+    needed = join_on_keys(with_weights(wanted, replicates), targets, one_slice, "semi")
+    figures = [
+        F.sum(F.when(F.col("__statistic") == number, value * F.col(_PART))).alias(name)
+        for number, name in enumerate(statistics)
+    ]
     return (
-        with_weights(wanted, replicates)
-        .join(F.broadcast(targets), ["replicate", _SLICE])
-        .withColumn("__reached", F.sum(WEIGHT).over(replicate.orderBy(column)))
-        .where(F.col("__reached") >= F.col("__position"))
-        .groupBy("replicate", "sample_size")
-        .agg(F.min(column).alias("quantile"))
+        join_on_keys(needed.withColumn("__last", reached), targets, one_slice, "inner")
+        .where(place.between(F.col("__last") - F.col(WEIGHT) + 1, F.col("__last")))
+        .groupBy(*one_resample, "sample_size")
+        .agg(*figures)
     )
+
+
+def quantile_distribution(
+    df: DataFrame, column: str, share: float = 0.5, replicates: int = 1000, seed: int = 0
+) -> DataFrame:
+    """The bootstrap distribution of an exact quantile, in the column ``quantile``."""
+    statistics = {"quantile": Quantile(share)}
+    return bootstrap_distribution(df, [column], statistics, replicates=replicates, seed=seed)

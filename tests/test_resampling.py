@@ -1,5 +1,6 @@
 """The fast ways to bootstrap give what a plain aggregate gives on the very same resamples."""
 
+import math
 import random
 
 import numpy as np
@@ -9,6 +10,7 @@ from pytest import approx
 
 from statloom.functions import aggregates, mergeable
 from statloom.functions.mergeable import MergeableAggregate
+from statloom.operators import resampling
 from statloom.operators.approximate import sampled_quantiles
 from statloom.operators.bootstrap import (
     bootstrap_difference,
@@ -17,7 +19,7 @@ from statloom.operators.bootstrap import (
     interval_until_stable,
     percentile_intervals,
 )
-from statloom.operators.poisson_weights import PoissonWeights, poisson_quantiles
+from statloom.operators.poisson_weights import PoissonWeights
 from statloom.operators.resampling import (
     ORIGINAL,
     bootstrap_distribution,
@@ -38,12 +40,26 @@ def sample(spark):
     return frame(spark, rows, "id bigint, g string, x double, y double")
 
 
-@pytest.mark.parametrize("mean", [1, 2, 7, 255, 257, 10**4, 10**11])
-def test_the_quantiles_have_the_moments_of_a_poisson_distribution(mean):
-    quantiles = poisson_quantiles(mean).astype(float)
-    assert len(quantiles) == 2**16
-    assert quantiles.mean() == approx(mean, abs=1e-4 * mean**0.5)
-    assert quantiles.var() == approx(mean, rel=1e-3)
+@pytest.mark.parametrize("mean", [1, 2, 7, 128, 129, 257, 10**4])
+def test_the_weights_follow_a_poisson_distribution(mean):
+    weights = PoissonWeights(1000).draw(np.arange(10_000), mean).ravel()
+    found = np.bincount(weights).cumsum() / len(weights)
+    logs = [k * math.log(mean) - mean - math.lgamma(k + 1) for k in range(len(found))]
+    assert np.abs(found - np.exp(logs).cumsum()).max() < 2 / len(weights) ** 0.5
+    assert weights.var() == approx(mean, rel=2e-3)
+
+
+def test_a_single_row_has_no_highest_weight():
+    weights = PoissonWeights(1000).draw(np.arange(50_000), count=1)
+    assert np.count_nonzero(weights > 8) == approx(1.125e-6 * weights.size, abs=30)
+
+
+def test_units_of_different_large_counts_are_drawn_together():
+    keys, counts, drawn = np.arange(60), 10**11 + np.arange(60) * 10**9, PoissonWeights(1000)
+    [(units, weights)] = drawn.blocks(keys, counts)
+    scores = (weights - counts[units, None]) / np.sqrt(counts[units, None])
+    assert (scores.mean(), scores.var()) == approx((0, 1), abs=0.02)
+    assert np.array_equal(weights[7:8], drawn.draw(keys[7:8], int(counts[7])))
 
 
 def test_weights_are_independent_across_rows_and_replicates():
@@ -85,9 +101,32 @@ def test_sliced_quantiles_equal_those_of_sorted_resamples(sample, share, rows):
     )
 
 
+@pytest.mark.usefixtures("either_size")
+@pytest.mark.parametrize("by", [[], ["g"]])
+def test_the_usual_aggregates_of_spark_repeat_no_rows(sample, by, monkeypatch):
+    names = "avg sum variance var_pop stddev stddev_pop skewness kurtosis median min max".split()
+    known = {name: getattr(F, name) for name in names}
+    opaque = {name: lambda x, function=function: function(x) for name, function in known.items()}
+    expected = tuples(bootstrap_distribution(sample, ["x"], opaque, by, replicates=40))
+    monkeypatch.setattr(resampling, "_from_repeated_rows", None)
+    found = bootstrap_distribution(sample, ["x"], known, by, replicates=40)
+    assert_same_rows(found, expected, tolerance=1e-6)
+
+
+def test_statistics_of_all_kinds_share_their_resamples(spark):
+    values = spark.range(25_000).select((F.col("id") < 12_500).cast("double").alias("x"))
+    statistics = {"opaque": lambda x: F.avg(x), "mean": mergeable.mean, "median": F.median}
+    rows = bootstrap_distribution(values, ["x"], statistics, replicates=30).collect()
+    assert len(rows) == 31
+    for row in rows:
+        assert row.mean == approx(row.opaque)
+        assert np.sign(row.median - 0.5) == np.sign(row.mean - 0.5)
+
+
 def test_a_very_frequent_value_is_repeated_in_pieces(spark):
     values = spark.range(55_000).select((F.col("id") < 45_000).cast("double").alias("x"))
-    rows = bootstrap_distribution(values, ["x"], {"total": F.sum}, replicates=400).collect()
+    opaque = {"total": lambda x: F.sum(x)}
+    rows = bootstrap_distribution(values, ["x"], opaque, replicates=400).collect()
     assert min(rows) == (ORIGINAL, 55_000, 45_000)
     totals = np.array([row.total for row in rows])
     assert (totals.mean(), totals.var()) == (approx(45_000, abs=45), approx(45_000, rel=0.3))
