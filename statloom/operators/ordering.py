@@ -2,8 +2,8 @@
 
 A window ordered over a whole group moves that group to a single task. Here the rows are cut into
 ordered ranges instead: each range is worked on by itself and then shifted by the totals of the
-ranges before it. Spark samples the range bounds, so the ranges are checkpointed to make sure that
-the totals and the rows refer to the same ones.
+ranges before it. The bounds of the ranges are sampled once and checkpointed, so the totals and the
+rows refer to the same ones, and the rows are shuffled only once.
 """
 
 from collections.abc import Sequence
@@ -20,6 +20,7 @@ from statloom.workspace import checkpoint
 
 _RANGE = "__range"
 _SOURCE = "__source"
+_SAMPLES_PER_RANGE = 50
 
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
 _ROWS_PER_PARTITION = 1 << 33
@@ -40,9 +41,7 @@ def running_totals(
     ``df`` has one row per group and value of ``order``, as a frequency table does. The cumulative
     weight covers the group's rows up to and including the row itself.
     """
-    ranged = checkpoint(
-        df.repartitionByRange(*by, order).withColumn(_RANGE, F.spark_partition_id())
-    )
+    ranged = _with_ranges(checkpoint(df), F.struct(*by, order))
     piece = Window.partitionBy(_RANGE, *by).orderBy(order)
     so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = ranged.repartitionById(task_count(df.sparkSession), _RANGE)
@@ -62,6 +61,24 @@ def running_totals(
     return rows.select(*df.columns, *results)
 
 
+def _with_ranges(df: DataFrame, key: Column) -> DataFrame:
+    """Number about equally full ranges of distinct keys, one per task, without moving any row."""
+    ranges = task_count(df.sparkSession)
+    every = max(df.count() // (ranges * _SAMPLES_PER_RANGE), 1)
+    sampled = df.where(F.xxhash64(key) % every == 0)
+    sample, size = F.col("sample"), F.size("sample").cast("long")
+    evenly = F.filter(sample, lambda _, at: (at > 0) & (at.cast("long") * ranges % size < ranges))
+    in_order = sampled.agg(F.sort_array(F.collect_list(key)).alias("sample"))
+    bounds = checkpoint(in_order.select(evenly)).scalar()
+
+    # A binary search for the number of bounds up to the key, with one projection per step.
+    passed, df = F.col(_RANGE), df.withColumn(_RANGE, F.lit(0))
+    for step in (1 << bit for bit in reversed(range((ranges - 1).bit_length()))):
+        reached = F.get(bounds, passed + (step - 1)) <= key
+        df = df.withColumn(_RANGE, passed + F.when(reached, step).otherwise(0))
+    return df
+
+
 def _split_groups(ranged: DataFrame, weights: Sequence[str], by: Sequence[str]) -> DataFrame:
     """The offsets and totals of the groups that lie in more than one range."""
     group = Window.partitionBy(*by).orderBy(_RANGE)
