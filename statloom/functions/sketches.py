@@ -6,11 +6,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from statloom.functions.numbers import ColumnOrName, number_array
+from statloom.functions.numbers import ColumnOrName, as_column, number_array
 
 # The sketch gets half of the allowed rank error; the rest is a margin for merging many of them.
 _RANK_ERROR_MARGIN = 2
 
+# A KLL sketch of size k misses a rank by about n / k at random. It gets this many such steps into
+# the allowed error where Spark's largest size permits, and never fewer than six.
+_STEPS_PER_ERROR = 16
+_LARGEST_SKETCH = 65535
+_FINEST_RANK_ERROR = 0.0001
+
 
 def approx_distinct(x: ColumnOrName, relative_error: float = 0.04) -> Column:
     """An estimate of the number of different values, with at most this relative standard error.
@@ -26,3 +32,22 @@ def approx_quantiles(x: ColumnOrName, shares: Sequence[float], rank_error: float
         raise ValueError(f"The rank error must lie between 0 and 1, not at {rank_error}.")
     accuracy = math.ceil(_RANK_ERROR_MARGIN / rank_error)
     return F.percentile_approx(x, number_array(shares, "double"), accuracy)
+
+
+def quantile_sketch(x: ColumnOrName, rank_error: float) -> Column:
+    """A KLL sketch. Unlike ``approx_quantiles``, it can be merged in further aggregations."""
+    return F.kll_sketch_agg_double(as_column(x).cast("double"), _sketch_size(rank_error))
+
+
+def merge_sketches(sketch: ColumnOrName, rank_error: float) -> Column:
+    """The ``quantile_sketch`` of all the values behind the given ones."""
+    return F.kll_merge_agg_double(sketch, _sketch_size(rank_error))
+
+
+def _sketch_size(rank_error: float) -> int:
+    if not _FINEST_RANK_ERROR <= rank_error < 1:
+        raise ValueError(
+            f"A sketch has a rank error from {_FINEST_RANK_ERROR} to below 1, not {rank_error}. "
+            "Finer quantiles are cheaper to compute exactly."
+        )
+    return min(math.ceil(_STEPS_PER_ERROR / rank_error), _LARGEST_SKETCH)

@@ -2,16 +2,24 @@
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.functions.draws import uniform_draw
-from statloom.functions.sketches import approx_quantiles
+from statloom.functions.sketches import approx_quantiles, merge_sketches, quantile_sketch
 from statloom.operators.buckets import with_buckets
 from statloom.operators.distribution import QUARTILES, exact_quantiles
 from statloom.operators.joins import with_totals
-from statloom.operators.prepare import finite_rows
+from statloom.operators.prepare import finite_rows, refuse_clashes
+from statloom.session import task_count
+
+_VALUE, _BRANCH = "__value", "__branch"
+_N, _LOW, _HIGH, _SKETCH = "__n", "__low", "__high", "__sketch"
+
+# Above the first level, this many sketches of a group meet in one task.
+_FAN_IN = 64
 
 
 def sketched_quantiles(
@@ -23,15 +31,30 @@ def sketched_quantiles(
 ) -> DataFrame:
     """Each group's exact ``n`` and its quantiles within ``rank_error * n`` ranks, in one scan.
 
-    The shares 0 and 1 give the exact minimum and maximum.
+    The shares 0 and 1 give the exact minimum and maximum. A fine sketch takes over a megabyte, so
+    those of the tasks are merged in a tree and not all in one task per group.
     """
-    sketch = approx_quantiles(column, list(shares.values()), rank_error)
-    exact = {0: F.min(column), 1: F.max(column)}
-    quantiles = [
-        exact.get(share, sketch[number]).alias(name)
-        for number, (name, share) in enumerate(shares.items())
-    ]
-    return finite_rows(df, column).groupBy(*by).agg(F.count("*").alias("n"), *quantiles)
+    refuse_clashes(by, ["n", *shares])
+    values = finite_rows(df, column).select(*by, F.col(column).alias(_VALUE))
+    first = F.count("*"), F.min(_VALUE), F.max(_VALUE), quantile_sketch(_VALUE, rank_error)
+    merge_sketch = partial(merge_sketches, rank_error=rank_error)
+    merges = {_N: F.sum, _LOW: F.min, _HIGH: F.max, _SKETCH: merge_sketch}
+    merged = [merge(name).alias(name) for name, merge in merges.items()]
+
+    branches = task_count(df.sparkSession)
+    parts = values.withColumn(_BRANCH, F.spark_partition_id() % branches).groupBy(*by, _BRANCH)
+    parts = parts.agg(*[figure.alias(name) for figure, name in zip(first, merges)])
+    while branches > _FAN_IN:
+        branches = math.ceil(branches / _FAN_IN)
+        parts = parts.groupBy(*by, (F.col(_BRANCH) % branches).alias(_BRANCH)).agg(*merged)
+
+    def quantile(share: float) -> Column:
+        sketched = F.when(F.col(_N) > 0, F.kll_sketch_get_quantile_double(_SKETCH, F.lit(share)))
+        exact = {0: F.col(_LOW), 1: F.col(_HIGH)}
+        return exact.get(share, sketched.cast(values.schema[_VALUE].dataType))
+
+    quantiles = [quantile(float(share)).alias(name) for name, share in shares.items()]
+    return parts.groupBy(*by).agg(*merged).select(*by, F.zeroifnull(_N).alias("n"), *quantiles)
 
 
 def five_number_summary(

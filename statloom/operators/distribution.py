@@ -13,24 +13,41 @@ from pyspark.sql import functions as F
 from statloom.functions.numbers import integer_divide, quantile_position
 from statloom.operators.joins import by_group_size
 from statloom.operators.ordering import running_totals
-from statloom.operators.prepare import finite_rows
+from statloom.operators.prepare import finite_rows, refuse_clashes
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 
+# The columns of ``cumulative_counts``, named so that they meet none of the caller's.
+VALUE = "__value"
+FREQUENCY = "__frequency"
+CUMULATIVE = f"cumulative_{FREQUENCY}"
+TOTAL = f"total_{FREQUENCY}"
+
 
 def cumulative_counts(
     df: DataFrame, column: str, by: Sequence[str] = (), weight: str | None = None
 ) -> DataFrame:
-    """One row per group and value, with ``frequency``, ``cumulative_count`` and the group's ``n``.
+    """One row per group and ``VALUE``, with its ``FREQUENCY``, ``CUMULATIVE`` and ``TOTAL`` counts.
 
     ``weight`` names a column of ready-made counts: a row then stands for that many observations,
     and for none if the count is NULL or negative.
     """
     rows = finite_rows(df.where(F.col(weight) > 0) if weight else df, column)
     frequency = F.sum(weight) if weight else F.count("*")
-    counts = rows.groupBy(*by, column).agg(frequency.alias("frequency"))
-    names = {"cumulative_frequency": "cumulative_count", "total_frequency": "n"}
-    return running_totals(counts, column, ["frequency"], by).withColumnsRenamed(names)
+    counts = rows.groupBy(*by, F.col(column).alias(VALUE)).agg(frequency.alias(FREQUENCY))
+    return running_totals(counts, VALUE, [FREQUENCY], by)
+
+
+def quantiles_of_counts(
+    counts: DataFrame, shares: Mapping[str, float], by: Sequence[str] = ()
+) -> DataFrame:
+    """The ``exact_quantiles`` that follow from a table of ``cumulative_counts``."""
+    picks = [
+        F.min(F.when(F.col(CUMULATIVE) >= quantile_position(F.col(TOTAL), share), F.col(VALUE)))
+        for share in shares.values()
+    ]
+    n = F.zeroifnull(F.sum(FREQUENCY)).alias("n")
+    return counts.groupBy(*by).agg(n, *[pick.alias(name) for pick, name in zip(picks, shares)])
 
 
 def exact_quantiles(
@@ -42,24 +59,22 @@ def exact_quantiles(
 ) -> DataFrame:
     """One row per group with its ``n`` and one column for each named share.
 
-    A group without weights that fits one task is simply sorted there, which saves two shuffles.
+    A group without weights that fits one task is simply sorted there, which saves a shuffle.
     """
-    positions = {name: quantile_position(F.col("n"), share) for name, share in shares.items()}
+    refuse_clashes(by, ["n", *shares])
 
     def from_sorted_values(rows: DataFrame) -> DataFrame:
         groups = rows.groupBy(*by).agg(
-            F.count("*").alias("n"), F.sort_array(F.collect_list(column)).alias(column)
+            F.count("*").alias("n"), F.sort_array(F.collect_list(column)).alias(VALUE)
         )
-        picks = [F.element_at(column, at.cast("int")).alias(name) for name, at in positions.items()]
+        picks = [
+            F.element_at(VALUE, quantile_position(F.col("n"), share).cast("int")).alias(name)
+            for name, share in shares.items()
+        ]
         return groups.select(*by, "n", *picks)
 
     def from_counts(rows: DataFrame) -> DataFrame:
-        picks = [
-            F.min(F.when(F.col("cumulative_count") >= at, F.col(column))).alias(name)
-            for name, at in positions.items()
-        ]
-        groups = cumulative_counts(rows, column, by, weight).groupBy(*by)
-        return groups.agg(F.zeroifnull(F.sum("frequency")).alias("n"), *picks)
+        return quantiles_of_counts(cumulative_counts(rows, column, by, weight), shares, by)
 
     if weight:
         return from_counts(df)
@@ -68,20 +83,28 @@ def exact_quantiles(
 
 def percentiles(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """One row per group and ``pct`` from 0, the minimum, to 100, the maximum."""
-    through = F.col("cumulative_count")
-    below = through - F.col("frequency")
-    first = F.when(below == 0, 0).otherwise(integer_divide(below * 100, F.col("n")) + 1)
-    last = integer_divide(through * 100, F.col("n"))
+    refuse_clashes([*by, column], ["pct"])
+    through = F.col(CUMULATIVE)
+    below = through - F.col(FREQUENCY)
+    first = F.when(below == 0, 0).otherwise(integer_divide(below * 100, F.col(TOTAL)) + 1)
+    last = integer_divide(through * 100, F.col(TOTAL))
     covered = F.sequence(first.cast("int"), last.cast("int"))
     counts = cumulative_counts(df, column, by).where(first <= last)
-    return counts.select(*by, F.explode(covered).alias("pct"), column)
+    return counts.select(*by, F.explode(covered).alias("pct"), F.col(VALUE).alias(column))
 
 
-def ecdf(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
-    """Map every observed value to the shares of values equal to it and at or below it."""
-    shares = {"pmf": F.col("frequency"), "ecdf": F.col("cumulative_count")}
-    counts = cumulative_counts(df, column, by)
-    return counts.withColumns({name: part / F.col("n") for name, part in shares.items()}).drop("n")
+def ecdf(
+    df: DataFrame, column: str, by: Sequence[str] = (), output: str = "frequency"
+) -> DataFrame:
+    """Map every observed value to the counts and shares of values equal to it and at or below it.
+
+    These are ``output`` and ``cumulative_count``, ``pmf`` and ``ecdf``.
+    """
+    counts = {output: F.col(FREQUENCY), "cumulative_count": F.col(CUMULATIVE)}
+    shares = {name: count / F.col(TOTAL) for name, count in zip(("pmf", "ecdf"), counts.values())}
+    refuse_clashes([*by, column], counts | shares)
+    results = [result.alias(name) for name, result in (counts | shares).items()]
+    return cumulative_counts(df, column, by).select(*by, F.col(VALUE).alias(column), *results)
 
 
 def compare_ecdfs(df: DataFrame, column: str, samples: Mapping[str, Column]) -> DataFrame:

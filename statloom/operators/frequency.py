@@ -3,23 +3,33 @@
 NULL and NaN are the same missing value here. Where frequencies tie, the smaller value wins.
 """
 
+import math
 from collections.abc import Sequence
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from statloom.functions.numbers import floor_share
+from statloom.functions.numbers import floor_share, number_array
 from statloom.functions.text import parse_as
 from statloom.operators.joins import lookup_join, with_totals
 from statloom.operators.ordering import first_rows
-from statloom.operators.prepare import drop_missing, numeric_columns, present_value, union_all
+from statloom.operators.prepare import (
+    drop_missing,
+    numeric_columns,
+    present_value,
+    refuse_clashes,
+    union_all,
+)
 from statloom.workspace import checkpoint
 
 _HASHED_BUCKETS = 4096
+_MAX_TRACKED_VALUES = 1_000_000
 
 _VALUE = "__value"
 _FREQUENCY = "__frequency"
 _PRESENT = "__present"
+_TIES = "__ties"
 _ITEM = ("column_name", "number_value", "text_value")
 
 
@@ -27,6 +37,7 @@ def value_counts(
     df: DataFrame, column: str, by: Sequence[str] = (), output: str = "frequency"
 ) -> DataFrame:
     """One row per group and value, in no order. Missing values form one row, shown as NULL."""
+    refuse_clashes([*by, column], [output])
     value = present_value(df, column).alias(column)
     return df.groupBy(*by, value).agg(F.count("*").alias(output))
 
@@ -77,39 +88,63 @@ def count_of_values(df: DataFrame, column: str, texts: Sequence[str]) -> DataFra
     return df.agg(F.array(*answers).alias("answers")).select(F.inline("answers"))
 
 
-def top_values(df: DataFrame, column: str, count: int = 5) -> DataFrame:
-    """The most frequent present values with their ``place`` and ``frequency``."""
-    counts = value_counts(drop_missing(df, [column]), column)
-    return first_rows(counts, [F.desc("frequency"), column], count)
+def top_values(df: DataFrame, column: str, count: int = 5, output: str = "frequency") -> DataFrame:
+    """The most frequent present values with their ``place``, and their frequency in ``output``."""
+    refuse_clashes([column], ["place"])
+    counts = value_counts(drop_missing(df, [column]), column, output=output)
+    return first_rows(counts, [F.desc(output), column], count)
 
 
 def mode(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """Each group's most frequent present value, its frequency and how many values reach that."""
-    per_frequency = (
-        value_counts(drop_missing(df, [column]), column, by)
-        .groupBy(*by, "frequency")
-        .agg(F.min(column).alias("smallest"), F.count("*").alias("values"))
-    )
-    return per_frequency.groupBy(*by).agg(
-        F.max_by("smallest", "frequency").alias("mode_value"),
-        F.max("frequency").alias("frequency"),
-        F.max_by("values", "frequency").alias("tied_values"),
+    figures = {
+        "mode_value": F.max_by(_VALUE, _FREQUENCY),
+        "frequency": F.max(_FREQUENCY),
+        "tied_values": F.max_by(_TIES, _FREQUENCY),
+    }
+    refuse_clashes(by, figures)
+    return (
+        value_counts(drop_missing(df, [column]), column, by, _FREQUENCY)
+        .groupBy(*by, _FREQUENCY)
+        .agg(F.min(column).alias(_VALUE), F.count("*").alias(_TIES))
+        .groupBy(*by)
+        .agg(*[figure.alias(name) for name, figure in figures.items()])
     )
 
 
-def frequent_candidates(df: DataFrame, columns: Sequence[str], support: float = 0.4) -> DataFrame:
-    """Shortlist, for each column, at most ``1 / support`` values in one pass and fixed memory.
+def frequent_candidates(
+    df: DataFrame, columns: Sequence[str], supports: Sequence[float] = (0.4,)
+) -> DataFrame:
+    """Shortlist values for each column and ``support``, in one pass and fixed memory.
 
-    Every value above the support is listed, and others may be. A numeric column's value is in
-    ``number_value`` and any other in ``text_value``.
+    Every value above the support is listed, and others that come close may be: down to supports of
+    half a percent, at most ``1 / support`` in all. A numeric column's value is in ``number_value``
+    and any other in ``text_value``.
     """
+    longest = math.floor(1 / min(supports))
+    # The sketch overestimates a share by at most 4 over the number of values that it tracks.
+    slack = min(support - 1 / (math.floor(1 / support) + 1) for support in supports)
+    tracked = min(math.ceil(4 / slack), _MAX_TRACKED_VALUES)
+
+    def sketch(number: int, column: str) -> Column:
+        value = f"{_VALUE}_{number}"
+        top = f"approx_top_k({value}, {2 * longest}, {tracked}) FILTER (WHERE {value} IS NOT NULL)"
 
-    def shortlist(column: str) -> DataFrame:
-        # One sketch per column, as Spark's would count missing values toward the support.
-        items = drop_missing(df, [column]).stat.freqItems([column], support)
-        return items.select(F.explode(items.columns[0]).alias(column)).select(*_item(df, column))
+        def described(found: Column) -> Column:
+            item = _item(df, column, found["item"])
+            return F.struct(*item, found["count"].alias(_FREQUENCY), F.count(value).alias(_PRESENT))
 
-    return union_all(map(shortlist, columns))
+        return F.transform(F.expr(top), described)
+
+    values = [present_value(df, name).alias(f"{_VALUE}_{n}") for n, name in enumerate(columns)]
+    return (
+        df.select(*values)
+        .agg(F.concat(*starmap(sketch, enumerate(columns))).alias("items"))
+        .select(F.inline("items"))
+        .withColumn("support", F.explode(number_array(supports, "double")))
+        .where(F.col(_FREQUENCY) >= F.col("support") * F.col(_PRESENT))
+        .select("support", *_ITEM)
+    )
 
 
 def frequent_values(df: DataFrame, columns: Sequence[str], support: float = 0.4) -> DataFrame:
@@ -132,9 +167,10 @@ def frequent_values(df: DataFrame, columns: Sequence[str], support: float = 0.4)
 
     def count_exactly(number: int, column: str) -> DataFrame:
         own = [row for row in heavy if row.number == number]
-        counts = value_counts(df.where(buckets[number].isin([row.bucket for row in own])), column)
-        present = F.lit(own[0][_PRESENT] if own else 0).cast("long")
-        return counts.select(*_item(df, column), "frequency", present.alias(_PRESENT))
+        rows = df.where(buckets[number].isin([row.bucket for row in own]))
+        counts = value_counts(rows.select(F.col(column).alias(_VALUE)), _VALUE)
+        present = F.lit(own[0][_PRESENT] if own else 0).cast("long").alias(_PRESENT)
+        return counts.select(*_item(df, column, F.col(_VALUE)), "frequency", present)
 
     ranking = Window.partitionBy("column_name").orderBy(F.desc("frequency"), *_ITEM[1:])
     return (
@@ -154,8 +190,8 @@ def _hashed_bucket(value: Column) -> Column:
     return F.when(value.isNotNull(), F.pmod(F.hash(value), F.lit(_HASHED_BUCKETS)))
 
 
-def _item(df: DataFrame, column: str) -> list[Column]:
-    value, nothing = present_value(df, column), F.lit(None)
+def _item(df: DataFrame, column: str, value: Column) -> list[Column]:
+    nothing = F.lit(None)
     number, text = (value, nothing) if column in numeric_columns(df) else (nothing, value)
     fields = F.lit(column), number.cast("double"), text.cast("string")
     return [field.alias(name) for field, name in zip(fields, _ITEM)]

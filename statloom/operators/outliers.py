@@ -11,10 +11,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.functions.numbers import exact_share, finite
-from statloom.functions.sketches import approx_quantiles
-from statloom.operators.distribution import QUARTILES, exact_quantiles
+from statloom.operators.approximate import sketched_quantiles
+from statloom.operators.distribution import (
+    FREQUENCY,
+    QUARTILES,
+    VALUE,
+    cumulative_counts,
+    exact_quantiles,
+    quantiles_of_counts,
+)
 from statloom.operators.joins import lookup_join, with_totals
-from statloom.operators.prepare import literal_rows
+from statloom.operators.prepare import literal_rows, refuse_clashes
 from statloom.workspace import checkpoint
 
 WHISKER_REACH = 1.5
@@ -85,16 +92,16 @@ class OutlierReport(NamedTuple):
 def outlier_report(
     df: DataFrame, column: str, rank_error: float = 0.0001, reach: float = WHISKER_REACH
 ) -> OutlierReport:
-    """Find outliers in two scans and without a sort, with fences around sketched quartiles.
+    """Find outliers without a sort, with fences around sketched quartiles.
 
     The summary holds ``q1``, ``q3``, the fences, ``total_rows`` and ``outlier_rows``.
     """
-    sketch = approx_quantiles(finite(column), [0.25, 0.75], rank_error)
+    quartiles = sketched_quantiles(df, column, {"q1": 0.25, "q3": 0.75}, rank_error=rank_error)
     # A sketch depends on the order of merging. Reading it once keeps rows and summary in step.
-    q1, q3, total_rows = df.agg(sketch[0], sketch[1], F.count("*")).first()
+    _, q1, q3 = quartiles.first()
     fences = (None, None) if q1 is None else fences_around(q1, q3, reach).values()
     outliers = checkpoint(df.where(~finite(column).between(*fences)))
-    summary = (q1, q3, *fences, total_rows, outliers.count())
+    summary = (q1, q3, *fences, df.count(), outliers.count())
     return OutlierReport(outliers, literal_rows(df.sparkSession, [summary], _SUMMARY))
 
 
@@ -103,24 +110,22 @@ def box_plots(
 ) -> DataFrame:
     """Each group's exact quartiles, its whiskers and the number of outliers on either side.
 
-    The whiskers are the smallest and the largest value inside the fences.
+    The whiskers are the smallest and the largest value inside the fences. The rows are read once,
+    and everything else follows from their frequency table.
     """
-    boxes = checkpoint(
-        exact_quantiles(df, column, QUARTILES, by).withColumns(
-            fences_around(F.col("q1"), F.col("q3"), reach)
-        )
-    )
-    value = finite(column)
-    inside = F.when(~is_outlier(column), value)
-    return (
-        with_fences(df.select(*by, column).where(value.isNotNull()), boxes, by)
-        .groupBy(*by)
-        .agg(
-            F.count("*").alias("n"),
-            *[F.max(name).alias(name) for name in QUARTILES],
-            F.min(inside).alias("whisker_low"),
-            F.max(inside).alias("whisker_high"),
-            F.count_if(value < F.col("lower_fence")).alias("low_outliers"),
-            F.count_if(value > F.col("upper_fence")).alias("high_outliers"),
-        )
-    )
+    value, frequency = F.col(VALUE), F.col(FREQUENCY)
+    inside = F.when(~is_outlier(VALUE), value)
+    figures = {
+        "n": F.zeroifnull(F.sum(frequency)),
+        **{name: F.max(name) for name in QUARTILES},
+        "whisker_low": F.min(inside),
+        "whisker_high": F.max(inside),
+        "low_outliers": F.zeroifnull(F.sum(F.when(value < F.col("lower_fence"), frequency))),
+        "high_outliers": F.zeroifnull(F.sum(F.when(value > F.col("upper_fence"), frequency))),
+    }
+    refuse_clashes(by, [*figures, *FENCES])
+    counts = cumulative_counts(df, column, by)
+    fences = fences_around(F.col("q1"), F.col("q3"), reach)
+    boxes = checkpoint(quantiles_of_counts(counts, QUARTILES, by).withColumns(fences))
+    groups = with_fences(counts.select(*by, VALUE, FREQUENCY), boxes, by).groupBy(*by)
+    return groups.agg(*[figure.alias(name) for name, figure in figures.items()])

@@ -86,6 +86,12 @@ def _all_finite(columns: Sequence[str]) -> Column:
     return reduce(operator.and_, ((F.col(c) > -infinity) & (F.col(c) < infinity) for c in columns))
 
 
+def refuse_clashes(kept: Iterable[str], results: Iterable[str]) -> None:
+    """Raise an error if a column that an operator returns has the name of one of its results."""
+    if clashes := sorted({name.lower() for name in kept} & set(results)):
+        raise ValueError(f"Rename {', '.join(clashes)} first: a result column has that name.")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name."""
     return reduce(DataFrame.unionByName, frames)

@@ -5,15 +5,16 @@ original values. The state between two passes is therefore a pair of bounds and
 """
 
 import math
+import sys
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statloom.functions.numbers import clamp
-from statloom.operators.distribution import cumulative_counts
-from statloom.operators.joins import by_group_size, lookup_join, with_totals
+from statloom.operators.distribution import CUMULATIVE, FREQUENCY, TOTAL, VALUE, cumulative_counts
+from statloom.operators.joins import lookup_join, with_totals
 from statloom.operators.outliers import WHISKER_REACH, fences_around
 from statloom.operators.prepare import finite_rows, literal_rows, union_all
 from statloom.workspace import checkpoint, store
@@ -21,7 +22,9 @@ from statloom.workspace import checkpoint, store
 # Where centring leaves less than this share of a sum of squares, too many digits have cancelled.
 _CANCELLATION = 1e-4
 
-_VALUE = "__value"
+# A deviation is known to well within this share of itself.
+_NOISE = 1e-10
+
 _WHISKER_LOG = "round_no int, n bigint, mean double, q1 double, q3 double, removed bigint"
 
 
@@ -45,14 +48,14 @@ def trim_by_whiskers(df: DataFrame, column: str, reach: float = WHISKER_REACH) -
     with, and how many it removed. The values are counted, sorted and stored once. A pass then
     reads only the parts of that table which hold its two quartiles and the values it cuts off.
     """
-    value, frequency = F.col(_VALUE), F.col("frequency")
+    value, frequency = F.col(VALUE), F.col(FREQUENCY)
     counts = store(
-        cumulative_counts(df.select(F.col(column).alias(_VALUE)), _VALUE)
-        .withColumnRenamed("cumulative_count", "last")
+        cumulative_counts(df, column)
+        .withColumnRenamed(CUMULATIVE, "last")
         .withColumn("first", F.col("last") - frequency + 1)
     )
     any_row = counts.first()
-    n = any_row.n if any_row else 0
+    n = any_row[TOTAL] if any_row else 0
     passes, cut_below, low, high = [], 0, -math.inf, math.inf
     while n:
         found = _whisker_pass(counts, n, cut_below, low, high, reach)
@@ -75,10 +78,10 @@ def _whisker_pass(
     counts: DataFrame, n: int, cut_below: int, low: float, high: float, reach: float
 ) -> _WhiskerPass:
     """Examine the ``n`` values between two bounds, which follow ``cut_below`` removed ones."""
-    value, frequency = F.col(_VALUE), F.col("frequency")
+    value, frequency = F.col(VALUE), F.col(FREQUENCY)
     positions = [F.lit(cut_below + (quarters * n + 3) // 4) for quarters in (1, 3)]
     at_q1, at_q3 = (position.between(F.col("first"), F.col("last")) for position in positions)
-    quartiles = [row[_VALUE] for row in counts.where(at_q1 | at_q3).collect()]
+    quartiles = [row[VALUE] for row in counts.where(at_q1 | at_q3).collect()]
     q1, q3 = min(quartiles), max(quartiles)
     lower, upper = fences_around(q1, q3, reach).values()
     outliers = counts.where(value.between(low, high) & ~value.between(lower, upper))
@@ -93,71 +96,22 @@ def trim_by_zscores(
     """Remove values more than ``limit`` sample deviations from their group's mean, repeatedly.
 
     One row per group: in how many ``rounds`` something was removed, how many values were ``kept``
-    and ``removed``, and the ``mean`` and ``stddev_samp`` of those kept. A group that fits one
-    task is finished there. Larger groups take one aggregation of their frequency table per pass.
+    and ``removed``, and the ``mean`` and ``stddev_samp`` of those kept. A value that lies on the
+    limit, up to floating-point noise, stays.
+
+    Groups of every size take the same way. A pass is one aggregation of the frequency table, from
+    which the removed values and the finished groups are then dropped.
     """
     if limit < 1:
         raise ValueError(f"A limit of {limit} deviations could remove every value.")
-    return by_group_size(
-        finite_rows(df.select(*by, column), column),
-        by,
-        small=lambda rows: _trim_in_tasks(rows, column, by, limit),
-        large=lambda rows: _trim_in_passes(rows, column, by, limit),
-    )
-
-
-def _trim_in_tasks(df: DataFrame, column: str, by: Sequence[str], limit: float) -> DataFrame:
-    def next_pass(state: Column, _: Column) -> Column:
-        removed_some = F.size(state["rest"]) < state["kept"]
-        again = _zscore_pass(state["rest"], state["rounds"] + 1, limit)
-        return F.when(removed_some, again).otherwise(state)
-
-    values = F.col(_VALUE)
-    # Every pass but the last removes a value, so one step per value is always enough.
-    last_pass = F.aggregate(values, _zscore_pass(values, F.lit(0), limit), next_pass)
-    removed = (F.size(values) - F.col("kept")).alias("removed")
-    return (
-        df.groupBy(*by)
-        .agg(F.collect_list(column).alias(_VALUE))
-        .select("*", F.inline(F.array(last_pass)))
-        .select(*by, "rounds", "kept", removed, "mean", "stddev_samp")
-    )
-
-
-def _zscore_pass(values: Column, earlier_passes: Column, limit: float) -> Column:
-    """The figures of an array of values, and the ``rest`` that lies within the limit."""
-    n, zero = F.size(values), F.lit(0.0)
-
-    def given_total(total: Column) -> Column:
-        mean = total / n
-
-        def given_squares(squares: Column) -> Column:
-            varies = F.array_min(values) < F.array_max(values)
-            deviation = F.sqrt(F.try_divide(squares, n - 1))
-            close = F.filter(values, lambda x: F.abs(x - mean) <= limit * deviation)
-            return F.struct(
-                earlier_passes.alias("rounds"),
-                n.cast("long").alias("kept"),
-                mean.alias("mean"),
-                F.when(varies, deviation).when(n > 1, 0.0).alias("stddev_samp"),
-                F.when(varies & (deviation > 0), close).otherwise(values).alias("rest"),
-            )
-
-        return F.aggregate(values, zero, lambda s, x: s + (x - mean) * (x - mean), given_squares)
-
-    return F.aggregate(values, zero, lambda s, x: s + x, given_total)
-
-
-def _trim_in_passes(df: DataFrame, column: str, by: Sequence[str], limit: float) -> DataFrame:
-    counts = checkpoint(df.groupBy(*by, F.col(column).alias(_VALUE)).count())
-    start = {"rounds": F.lit(0), "n": F.lit(None).cast("long"), "centre": F.lit(0.0)}
-    mean, margin = F.col("mean"), limit * F.col("stddev_samp")
-    has_spread = F.nanvl(F.zeroifnull(margin), F.lit(0.0)) > 0
+    mean, precise = F.col("mean"), F.col("precise")
+    margin = limit * (1 + _NOISE) * F.col("stddev_samp") + sys.float_info.epsilon * F.abs(mean)
+    has_spread = F.nanvl(F.zeroifnull("stddev_samp"), F.lit(0.0)) > 0
     outside = has_spread & ((F.col("low") < mean - margin) | (F.col("high") > mean + margin))
-    precise = F.col("precise")
 
-    finished = []
-    kept = counts.withColumns(start)
+    counts = finite_rows(df, column).groupBy(*by, F.col(column).alias(VALUE)).count()
+    start = {"rounds": F.lit(0), "n": F.lit(None).cast("long"), "centre": F.lit(0.0)}
+    kept, finished = checkpoint(counts).withColumns(start), []
     while True:
         groups = checkpoint(_weighted_moments(kept, by))
         finished.append(groups.where(precise & ~outside))
@@ -172,8 +126,10 @@ def _trim_in_passes(df: DataFrame, column: str, by: Sequence[str], limit: float)
         )
         if bounds.isEmpty():
             break
-        kept = lookup_join(counts, bounds, by, "n", "inner") if by else with_totals(counts, bounds)
-        kept = kept.where(F.col(_VALUE).between(F.col("low"), F.col("high")))
+        rest = kept.select(*counts.columns)
+        rest = lookup_join(rest, bounds, by, "n", "inner") if by else with_totals(rest, bounds)
+        inside = F.col(VALUE).between(F.col("low"), F.col("high"))
+        kept = store(rest.where(inside).drop("low", "high"))
     removed = (F.col("n") - F.col("kept")).alias("removed")
     return union_all(finished).select(*by, "rounds", "kept", removed, "mean", "stddev_samp")
 
@@ -183,9 +139,9 @@ def _weighted_moments(counts: DataFrame, by: Sequence[str]) -> DataFrame:
 
     They are ``precise`` unless the centre was so far off that most digits cancelled.
     """
-    offset, weight = F.col(_VALUE) - F.col("centre"), F.col("count")
+    offset, weight = F.col(VALUE) - F.col("centre"), F.col("count")
     n, first, second = F.sum(weight), F.sum(weight * offset), F.sum(weight * offset * offset)
-    low, high = F.min(_VALUE), F.max(_VALUE)
+    low, high = F.min(VALUE), F.max(VALUE)
     squares = F.when(low < high, second - first * first / n).otherwise(0.0)
     return counts.groupBy(*by).agg(
         F.max("rounds").alias("rounds"),

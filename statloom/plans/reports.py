@@ -115,12 +115,9 @@ def frequent_items(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def frequent_item_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shortlist the sales and customer values above 40% and above 1%, perhaps with extra ones."""
-    reports = read_reports(spark, data_dir)
-    return prepare.union_all(
-        frequency.frequent_candidates(reports, [SALES, "customer_count"], percent / 100).select(
-            "column_name",
-            F.lit(percent).alias("support_pct"),
-            F.col("number_value").alias("candidate"),
-        )
-        for percent in (40, 1)
+    columns, supports = [SALES, "customer_count"], [0.4, 0.01]
+    return frequency.frequent_candidates(read_reports(spark, data_dir), columns, supports).select(
+        "column_name",
+        F.round(F.col("support") * 100).cast("int").alias("support_pct"),
+        F.col("number_value").alias("candidate"),
     )

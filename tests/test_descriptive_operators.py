@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from statloom.operators import buckets, frequency, prepare, summary
+from statloom.operators.approximate import sketched_quantiles
 from statloom.operators.distribution import ecdf, exact_quantiles, percentiles
 from statloom.operators.outliers import box_plots, fence_outliers, outlier_report
 from statloom.operators.ranks import with_average_ranks
 from statloom.operators.scaling import ScalingModel, with_zscores
 from statloom.operators.trimming import trim_by_whiskers, trim_by_zscores
-from tests.support import assert_same_rows, frame, numbers, tuples
+from statloom.session import temporary_settings
+from tests.support import assert_same_rows, frame, numbers, physical_plan, tuples
 
 VALUES = [2, 4, 4, 4, 5, 5, 7, 9]
 MISSING = [None, math.nan]
@@ -183,7 +185,7 @@ def trim_by_brute_force(values):
         [0.1] * 30 + [5.0],
     ],
 )
-def test_zscore_trimming_is_the_same_in_one_task_and_in_passes(spark, values):
+def test_zscore_trimming_equals_brute_force_with_and_without_groups(spark, values):
     rows, expected = numbers(spark, values).withColumn("g", F.lit(0)), [trim_by_brute_force(values)]
     assert_same_rows(trim_by_zscores(rows, "x"), expected)
     assert_same_rows(trim_by_zscores(rows, "x", ["g"]).drop("g"), expected)
@@ -210,3 +212,60 @@ def test_all_summary_statistics_equal_the_profile(example):
     profile = summary.profile(example, "x", limit=5)
     assert_same_rows(statistics_of_rows, profile.select(*summary.STATISTICS))
     assert tuples(profile.select("total_rows", "mode_value", "share_below")) == [(10, 4, 0.5)]
+
+
+@pytest.mark.usefixtures("either_size")
+def test_values_exactly_three_deviations_out_stay_and_those_just_beyond_go(spark):
+    draw, rows = random.Random(0), []
+    cases = [(203198, 1524), *((draw.randrange(10**7), draw.randint(1, 9999)) for _ in range(99))]
+    for store, (centre, reach) in enumerate(cases):
+        rows += [(store, cents / 100) for cents in [centre] * 17 + [centre - reach, centre + reach]]
+    rows += [(-1, value) for value in [2031.98] * 17 + [2016.74, 2047.23]]
+    trimmed = trim_by_zscores(frame(spark, rows, "g int, x double"), "x", ["g"])
+    expected = [(-1, 2, 17), *((store, 0, 19) for store in range(100))]
+    assert sorted(tuples(trimmed.select("g", "rounds", "kept"))) == expected
+
+
+@pytest.mark.parametrize("name", ["n", "frequency"])
+@pytest.mark.parametrize(
+    "operator",
+    [
+        lambda df, column: frequency.mode(df, column, ["g"]),
+        lambda df, column: frequency.top_values(df, column, output="rows"),
+        lambda df, column: frequency.frequent_values(df, [column], 0.3).drop("column_name"),
+        lambda df, column: ecdf(df, column, output="rows"),
+        lambda df, column: exact_quantiles(df, column, by=["g"]),
+        lambda df, column: box_plots(df, column, ["g"]),
+        percentiles,
+    ],
+)
+def test_the_name_of_a_column_does_not_matter(example, operator, name):
+    rows = example.withColumn("g", F.lit(0))
+    assert_same_rows(operator(rows.withColumnRenamed("x", name), name), operator(rows, "x"))
+
+
+@pytest.mark.parametrize("operator", [frequency.value_counts, frequency.top_values, ecdf])
+def test_a_result_never_hides_a_returned_column(example, operator):
+    with pytest.raises(ValueError, match="Rename frequency"):
+        operator(example.withColumnRenamed("x", "frequency"), "frequency")
+
+
+def test_box_plots_read_their_rows_once(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    rows = spark.range(1000).mapInArrow(counted, "id long").withColumn("g", F.col("id") < 900)
+    assert len(box_plots(rows, "id", ["g"]).collect()) == 2 and rows_read.value == 1000
+
+
+def test_fine_sketches_merge_in_a_tree_and_keep_their_error(spark):
+    size = 3_000_000
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "130"}):
+        quartiles = sketched_quantiles(spark.range(0, size, 1, 140), "id")
+        assert physical_plan(quartiles).count("Exchange ") == 3
+        n, *found = quartiles.first()
+    assert n == size and found == approx([size / 4, size / 2, size * 3 / 4], abs=size / 10_000)
