@@ -21,7 +21,7 @@ from statloom.plans.quotes import align_quote_files, index_dependence
 from statloom.plans.registry import job
 from statloom.plans.reports import SALES, SALES_LIMIT
 from statloom.sources.exports import typed_exports
-from statloom.sources.tables import publish, register_table
+from statloom.sources.tables import catalog_table, publish
 from statloom.workspace import checkpoint, store
 
 logger = logging.getLogger(__name__)
@@ -50,7 +50,7 @@ def _analyses(
     sales = publish(store(typed), "store_sales")
     prices = align_quote_files(spark, data_dir)
     incomes = checkpoint(read_catalog_incomes(spark, data_dir))
-    samples = register_table(spark, data_dir, "skewed_samples").select(BEFORE, AFTER)
+    samples = catalog_table(spark, data_dir, "skewed_samples").select(BEFORE, AFTER)
     values = checkpoint(cast_columns(samples, {BEFORE: "double", AFTER: "double"}))
     publish(enrich_sales(sales), "enriched_store_sales")
 

@@ -15,7 +15,7 @@ from statloom.operators.ordering import with_row_numbers
 from statloom.operators.prepare import drop_missing, readable_rows
 from statloom.operators.summary import grouped_sums
 from statloom.plans.registry import job
-from statloom.sources.tables import publish, read_table, register_table
+from statloom.sources.tables import catalog_table, publish, read_table
 
 INCOME_BUCKETS = 6
 GENDERS = {"male": "male_count", "female": "female_count"}
@@ -27,9 +27,9 @@ def _read_incomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return readable_rows(read_table(spark, data_dir, "income_counts"), {"income": "double"})
 
 
-def read_catalog_incomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readable incomes and their counts, read through the catalog table ``income_counts``."""
-    counts = register_table(spark, data_dir, "income_counts")
+def read_catalog_incomes(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """The readable incomes and their counts, from ``income_counts`` or a catalog ``table``."""
+    counts = catalog_table(spark, data_dir, "income_counts", table)
     return readable_rows(counts.select("income", *GENDERS.values()), {"income": "double"})
 
 
@@ -41,9 +41,14 @@ def gender_independence(incomes: DataFrame) -> DataFrame:
 
 
 @job
-def income_gender_independence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test whether income, cut into six buckets, is independent of gender."""
-    return gender_independence(read_catalog_incomes(spark, data_dir))
+def income_gender_independence(
+    spark: SparkSession, data_dir: str, table: str | None = None
+) -> DataFrame:
+    """Test whether income, cut into six buckets, is independent of gender.
+
+    ``table`` names a table of the catalog to be read instead of ``income_counts``.
+    """
+    return gender_independence(read_catalog_incomes(spark, data_dir, table))
 
 
 @job

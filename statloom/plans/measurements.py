@@ -1,6 +1,7 @@
 """Jobs on skewed measurements, for which a normal approximation is not to be trusted.
 
 A bootstrap takes a seed, and gives the same result for it however the rows are ordered or split.
+A job that takes a ``table`` reads that table of the catalog instead of ``skewed_samples``.
 """
 
 from collections.abc import Mapping
@@ -15,7 +16,7 @@ from statloom.operators.effect_size import effect_size_between
 from statloom.operators.prepare import drop_missing, readable_rows
 from statloom.operators.resampling import ORIGINAL, bootstrap_distribution, quantile_distribution
 from statloom.plans.registry import job
-from statloom.sources.tables import register_table
+from statloom.sources.tables import catalog_table
 
 BEFORE = "value_a"
 AFTER = "value_b"
@@ -26,9 +27,11 @@ EXPECTED_MEAN = 30.0
 _INTERVAL = ("ci_lower", "ci_upper")
 
 
-def _read_measurements(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The rows of the catalog table ``skewed_samples`` in which the columns read as numbers."""
-    samples = register_table(spark, data_dir, "skewed_samples")
+def _read_measurements(
+    spark: SparkSession, data_dir: str, *columns: str, table: str | None = None
+) -> DataFrame:
+    """The measurements in which the columns read as numbers."""
+    samples = catalog_table(spark, data_dir, "skewed_samples", table)
     return readable_rows(samples, dict.fromkeys(columns, "double"))
 
 
@@ -49,9 +52,10 @@ def bootstrap_mean_test(
     replicates: int = 1000,
     tail: float = 0.025,
     seed: int = 0,
+    table: str | None = None,
 ) -> DataFrame:
     """Bootstrap a 95% interval for the mean before the change, and test whether it is 30."""
-    measurements = _read_measurements(spark, data_dir, BEFORE)
+    measurements = _read_measurements(spark, data_dir, BEFORE, table=table)
     test = bootstrap.bootstrap_test(
         measurements, BEFORE, EXPECTED_MEAN, statistic, replicates=replicates, tail=tail, seed=seed
     )
@@ -67,18 +71,39 @@ def bootstrap_series_tests(spark: SparkSession, data_dir: str, seed: int = 0) ->
 
 
 @job
-def bootstrap_one_tailed_test(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+def bootstrap_one_tailed_test(
+    spark: SparkSession,
+    data_dir: str,
+    statistic: Statistic = mergeable.mean,
+    replicates: int = 1000,
+    tail: float = 0.05,
+    seed: int = 0,
+    table: str | None = None,
+) -> DataFrame:
     """Test at the 5% level whether the mean is greater after the change than before it."""
-    before, after = (_read_measurements(spark, data_dir, column) for column in (BEFORE, AFTER))
-    test = bootstrap.bootstrap_difference(before, BEFORE, after, AFTER, tail=0.05, seed=seed)
+    before = _read_measurements(spark, data_dir, BEFORE, table=table)
+    after = _read_measurements(spark, data_dir, AFTER, table=table)
+    test = bootstrap.bootstrap_difference(
+        before, BEFORE, after, AFTER, statistic, replicates=replicates, tail=tail, seed=seed
+    )
     return _one_tailed_columns(test)
 
 
 @job
-def bootstrap_self_comparison(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+def bootstrap_self_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    statistic: Statistic = mergeable.mean,
+    replicates: int = 1000,
+    tail: float = 0.025,
+    seed: int = 0,
+    table: str | None = None,
+) -> DataFrame:
     """Compare a column with itself, to show how large a difference chance alone makes."""
-    rows = _read_measurements(spark, data_dir, BEFORE)
-    test = bootstrap.bootstrap_difference(rows, BEFORE, rows, BEFORE, seed=seed)
+    rows = _read_measurements(spark, data_dir, BEFORE, table=table)
+    test = bootstrap.bootstrap_difference(
+        rows, BEFORE, rows, BEFORE, statistic, replicates=replicates, tail=tail, seed=seed
+    )
     return test.select(F.col("n1").alias("n"), *_INTERVAL, "second_is_greater")
 
 

@@ -56,7 +56,13 @@ def publish(df: DataFrame, view: str) -> DataFrame:
     return df.sparkSession.sql(f"SELECT * FROM {view}")
 
 
-def register_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Enter an input table into the session's catalog, and read it from there by its name."""
-    read_table(spark, data_dir, name).createOrReplaceTempView(name)
-    return spark.table(name)
+def catalog_table(
+    spark: SparkSession, data_dir: str, name: str, existing: str | None = None
+) -> DataFrame:
+    """Read a table through the catalog: an ``existing`` one, or else an input table.
+
+    The input table is entered as the view ``input_<name>``, so it hides no table of its name.
+    """
+    if not existing:
+        read_table(spark, data_dir, name).createOrReplaceTempView(f"input_{name}")
+    return spark.table(existing or f"input_{name}")

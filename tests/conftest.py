@@ -41,6 +41,8 @@ def either_size(request):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
