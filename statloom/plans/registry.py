@@ -24,5 +24,6 @@ def job(function: SomeJob) -> SomeJob:
 def all_jobs() -> dict[str, Job]:
     """Every job of the package, sorted by name."""
     for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        importlib.import_module(module.name)
+        if not module.name.endswith("_sql"):
+            importlib.import_module(module.name)
     return dict(sorted(_JOBS.items()))

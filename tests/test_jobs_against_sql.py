@@ -1,7 +1,8 @@
 """Every job whose result SQL can state returns what DuckDB computes from that statement."""
 
 import re
-import sys
+from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
@@ -18,7 +19,8 @@ UNSCALABLE = (
 
 
 def statement_of(name):
-    return getattr(sys.modules.get(f"{JOBS[name].__module__}_sql"), name.upper(), None)
+    module = f"{JOBS[name].__module__}_sql"
+    return find_spec(module) and getattr(import_module(module), name.upper(), None)
 
 
 each_job = pytest.mark.parametrize("name", [name for name in JOBS if statement_of(name)])
@@ -34,6 +36,10 @@ def check(spark, folder, name):
     return len(actual)
 
 
+def test_the_statements_are_found():
+    assert sum(bool(statement_of(name)) for name in JOBS) >= 64
+
+
 @each_job
 def test_on_the_sample_tables(spark, data_dir, name):
     assert check(spark, data_dir, name) > 0
