@@ -51,9 +51,12 @@ def packed_row() -> Column:
 
 def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
     """The columns inside ``ROW``. Results take the place of their namesakes, or else follow."""
-    names = rows.schema[ROW].dataType.names
-    own = [results.pop(name.lower(), F.col(ROW)[name]).alias(name) for name in names]
-    return rows.select(*own, *[result.alias(name) for name, result in results.items()])
+    # The results are computed apart from the caller's names, which could otherwise capture
+    # references inside their array functions.
+    computed = rows.select(ROW, *[result.alias(name) for name, result in results.items()])
+    added, names = {name: F.col(name) for name in results}, rows.schema[ROW].dataType.names
+    own = [added.pop(name.lower(), F.col(ROW)[name]).alias(name) for name in names]
+    return computed.select(*own, *added.values())
 
 
 def joined_to_rows(docs: DataFrame, results: DataFrame) -> DataFrame:
