@@ -23,6 +23,7 @@ from statloom.llm.corpus import ID, original_id
 from statloom.llm.count_tables import Counts, Ngrams, map_with_counts
 from statloom.llm.scratch import Scratch, keep, scratch_space
 from statloom.llm.word_blocks import WordBlock, corpus_size, word_blocks
+from statloom.operators.prepare import literal_rows
 
 _SHARD = (
     "ids array<long>, doc_lengths binary, terms binary, doc_counts binary, list_lengths binary, "
@@ -87,7 +88,7 @@ def search(
         index, size = _build_index(docs, shard_bytes, scratch)
         scoring = _Scoring(k1, b, *size)
         waves = sorted((wave for [wave] in index.select("wave").distinct().collect()), reverse=True)
-        results, no_hits = f"{scratch.folder}/results", spark.createDataFrame([], _HITS)
+        results, no_hits = f"{scratch.folder}/results", literal_rows(spark, [], _HITS)
         no_hits.write.parquet(results)
         for portion in _portions(scratch.store(_query_batches(queries)), broadcast_bytes, k):
             batches, hits = spark.sparkContext.broadcast(portion), no_hits

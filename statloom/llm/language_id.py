@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from statloom.llm.arrays import flat_bytes, owners, ranges, text_batches
 from statloom.llm.byte_cnn import STRIDE, WINDOW_BYTES, ByteCnn, windows_at
-from statloom.llm.corpus import let, with_fields
+from statloom.llm.corpus import let, whole_text, with_fields
 from statloom.llm.scratch import keep
 
 UNDETERMINED = "und"
@@ -61,12 +61,12 @@ def with_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for texts in text_batches(arrays, _BATCH_BYTES):
             shares = np.zeros((len(texts), len(names)))
             if model.network:
-                lettered = pc.match_substring_regex(texts, _LETTER).fill_null(False).to_numpy(False)
+                lettered = pc.match_substring_regex(texts, _LETTER).to_numpy(False)
                 shares[lettered, 1:] = _mean_probabilities(texts.filter(lettered), model.network)
             fields = [names.take(shares.argmax(axis=1)), shares.max(axis=1)]
             yield pa.StructArray.from_arrays(fields, ["lang_pred", "score"])
 
-    return with_fields(docs, identify("text"), ["lang_pred", "score"])
+    return with_fields(docs, identify(whole_text()), ["lang_pred", "score"])
 
 
 def _mean_probabilities(texts: pa.Array, network: ByteCnn) -> np.ndarray:
