@@ -3,15 +3,18 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from statloom.plans.registry import Job, all_jobs
 from statloom.session import build_session
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Carry out the command in ``arguments``, by default those of the process."""
-    jobs = all_jobs()
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Carry out the command in ``arguments``, by default those of the process.
+
+    The ``jobs`` on offer are by default those of ``statloom.plans``.
+    """
+    jobs = jobs or all_jobs()
     parser = _parser(list(jobs))
     options = parser.parse_args(arguments)
     if options.command == "list":
