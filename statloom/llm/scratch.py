@@ -45,4 +45,5 @@ def scratch_space(spark: SparkSession) -> Iterator[Scratch]:
 def keep(df: DataFrame) -> DataFrame:
     """Checkpoint ``df``, so that it no longer depends on scratch tables or shuffle files."""
     with temporary_settings(df.sparkSession, _RELEASE_SHUFFLES):
-        return checkpoint(df)
+        # A DataFrame reads the setting when it is made.
+        return checkpoint(df.select("*"))
