@@ -1,6 +1,7 @@
 """Ragged arrays: many texts or lists laid end to end, with the offsets at which each begins."""
 
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,14 @@ import pyarrow.compute as pc
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
+class Pieces(NamedTuple):
+    """Text ``i`` is made of ``distinct[n]`` for ``n`` in ``numbers[offsets[i]:offsets[i + 1]]``."""
+
+    distinct: pa.StringArray
+    numbers: np.ndarray
+    offsets: np.ndarray
+
+
 def flat_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings or binaries, and the offsets that part them. NULL is empty."""
     values = pc.fill_null(values.cast(pa.large_binary()), b"")
@@ -27,6 +36,13 @@ def binaries(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def pieces_at(data: np.ndarray, cuts: np.ndarray, offsets: np.ndarray) -> Pieces:
+    """Cut the ``flat_bytes`` of texts at ascending places, among which are all their offsets."""
+    coded = binaries(data, cuts).dictionary_encode()
+    distinct = coded.dictionary.view(pa.string())
+    return Pieces(distinct, coded.indices.to_numpy(), np.searchsorted(cuts, offsets))
+
+
 def lists(values: pa.Array | np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     """The values between each offset and the next, as lists."""
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
@@ -115,6 +131,25 @@ def unpack(packed: bytes, dtype: type = np.int64) -> np.ndarray:
     return planes.reshape(width, count).T.ravel().view(f"u{width}").astype(dtype)
 
 
+def to_varints(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Lists of non-negative integers as binaries: seven bits per byte, the last byte flagged."""
+    widths = np.ones(len(numbers), np.int8)
+    for shift in range(7, int(numbers.max(initial=0)).bit_length(), 7):
+        widths += numbers >> shift > 0
+    starts = offsets_of(widths)
+    data = (np.repeat(numbers, widths) >> 7 * ranges(0, widths) & 0x7F).astype(np.uint8)
+    data[starts[1:] - 1] |= 0x80
+    return binaries(data, starts[offsets])
+
+
+def from_varints(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers and offsets that ``to_varints`` was given."""
+    data, offsets = flat_bytes(values)
+    starts = np.append(0, np.flatnonzero(data >= 0x80) + 1)
+    shifted = (data & 0x7F) << 7 * ranges(0, np.diff(starts))
+    return np.diff(offsets_of(shifted)[starts]), np.searchsorted(starts, offsets)
+
+
 def records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     """The rows of batches as dictionaries, converted one at a time because they are large."""
     for batch in batches:

@@ -4,6 +4,8 @@ The words of all texts are shuffled into one table of distinct words, which is e
 joined back to the places where the words stand, and put in order. Word frequencies are so uneven
 that this join has two halves: a bounded number of the most frequent words is broadcast, and all
 others are exploded with their positions and joined by a shuffle, in which no key is then hot.
+What meets their ids is not the text but its outline, the ranks of its frequent words, at a third
+of the size.
 """
 
 from collections.abc import Iterator
@@ -12,18 +14,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.llm.arrays import (
+    Pieces,
     balanced_slices,
     binaries,
     flat_bytes,
+    from_varints,
     list_lengths,
     lists,
     offsets_of,
     ranges,
     text_batches,
+    to_varints,
 )
 from statloom.llm.bpe_words import Ranks, encode_word, read_ranks, split_words
 from statloom.llm.corpus import KEY, ROW, joined_to_rows, keyed, unpacked
@@ -50,7 +55,10 @@ def with_token_ids(docs: DataFrame, ranks_file: str, frequent_words: int = 1 <<
         placed = _rare_words(texts, frequent).join(vocabulary, "word")
         in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
         rare_ids = keep(placed.groupBy(*KEY).agg(in_order.alias("rare_ids")))
-    return _reassembled(joined_to_rows(docs, rare_ids), frequent)
+    rows = joined_to_rows(docs, rare_ids, _outline(frequent).alias("outline"))
+    # Behind a generator, the ids are assembled once however many later functions read them.
+    ids = F.explode(F.array(_reassembled(frequent))).alias("ids")
+    return unpacked(rows.select(ROW, ids), token_ids=F.col("ids"))
 
 
 def with_decoded_bytes(rows: DataFrame, ranks_file: str) -> DataFrame:
@@ -104,20 +112,17 @@ def _most_frequent(vocabulary: DataFrame, limit: int) -> tuple[pa.Array, pa.Arra
     bands = sorted(short.groupBy(band).count().collect(), reverse=True)
     fits = np.cumsum([size for _, size in bands]) <= limit
     too_rare = max((number for (number, _), fit in zip(bands, fits) if not fit), default=-1)
-    chosen = short.where(band > too_rare).select("word", "ids").toArrow()
+    chosen = short.where(band > too_rare).toArrow().sort_by([("count", "descending")])
     return chosen["word"].combine_chunks(), chosen["ids"].combine_chunks()
 
 
-class _FrequentWords:
-    """A task's hash table over the broadcast words."""
-
-    def __init__(self, frequent: Broadcast):
-        words, self.ids = frequent.value
-        self._rows = dict(zip(words.to_numpy(False), range(len(words))))
-
-    def rows_of(self, words: pa.Array) -> np.ndarray:
-        """The row of ``ids`` for each word, or -1 for a rare one."""
-        return np.array([self._rows.get(word, -1) for word in words.to_numpy(False)], np.int32)
+def _frequency_ranks(words: Pieces, frequent: Broadcast) -> np.ndarray:
+    """For each position, the rank from 1 of its word among the frequent ones, or 0 if rare."""
+    matches = pc.index_in(frequent.value[0], words.distinct).fill_null(-1).to_numpy()
+    found = np.flatnonzero(matches >= 0)
+    ranks = np.zeros(len(words.distinct), np.int32)
+    ranks[matches[found]] = found + 1
+    return ranks[words.numbers]
 
 
 def _rare_words(texts: DataFrame, frequent: Broadcast) -> DataFrame:
@@ -125,10 +130,8 @@ def _rare_words(texts: DataFrame, frequent: Broadcast) -> DataFrame:
 
     @F.arrow_udf("array<struct<position: int, word: string>>")
     def find(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = _FrequentWords(frequent)
-        for batch in text_batches(arrays, _BATCH_BYTES):
-            words = split_words(batch)
-            rare = np.flatnonzero(known.rows_of(words.distinct)[words.numbers] < 0)
+        for words in map(split_words, text_batches(arrays, _BATCH_BYTES)):
+            rare = np.flatnonzero(_frequency_ranks(words, frequent) == 0)
             positions = ranges(0, np.diff(words.offsets))[rare].astype(np.int32)
             fields = [positions, words.distinct.take(words.numbers[rare])]
             found = pa.StructArray.from_arrays(fields, ["position", "word"])
@@ -137,18 +140,26 @@ def _rare_words(texts: DataFrame, frequent: Broadcast) -> DataFrame:
     return texts.select(*KEY, F.inline(find("text")))
 
 
-def _reassembled(rows: DataFrame, frequent: Broadcast) -> DataFrame:
+def _outline(frequent: Broadcast) -> Column:
+    @F.arrow_udf("binary")
+    def outline(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for words in map(split_words, text_batches(arrays, _BATCH_BYTES)):
+            yield to_varints(_frequency_ranks(words, frequent), words.offsets)
+
+    return outline(F.make_valid_utf8("text"))
+
+
+def _reassembled(frequent: Broadcast) -> Column:
     """Fill each position with the ids of its frequent word, or with the next of ``rare_ids``."""
 
     @F.arrow_udf("array<int>")
     def assemble(arrays: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        known = _FrequentWords(frequent)
-        for texts, rare_ids in arrays:
-            for part in balanced_slices(np.diff(flat_bytes(texts)[1]), _BATCH_BYTES):
-                words, rare = split_words(texts[part]), rare_ids[part].flatten()
-                sources = known.rows_of(words.distinct)[words.numbers]
-                sources[sources < 0] = len(known.ids) + np.arange(len(rare))
-                by_word = pa.concat_arrays([known.ids, rare.cast(known.ids.type)]).take(sources)
-                yield lists(by_word.flatten(), offsets_of(list_lengths(by_word))[words.offsets])
-
-    return unpacked(rows, token_ids=assemble(F.make_valid_utf8(F.col(ROW)["text"]), "rare_ids"))
+        _, known = frequent.value
+        for outlines, rare_ids in arrays:
+            for part in balanced_slices(pc.binary_length(outlines).to_numpy(), _BATCH_BYTES // 4):
+                (ranks, offsets), rare = from_varints(outlines[part]), rare_ids[part].flatten()
+                ranks[ranks == 0] = len(known) + 1 + np.arange(len(rare))
+                by_word = pa.concat_arrays([known, rare.cast(known.type)]).take(ranks - 1)
+                yield lists(by_word.flatten(), offsets_of(list_lengths(by_word))[offsets])
+
+    return assemble("outline", "rare_ids")

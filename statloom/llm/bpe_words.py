@@ -1,17 +1,20 @@
 """The steps of byte-level BPE that concern single words: finding them and merging their bytes."""
 
 import base64
+from collections.abc import Iterable
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import regex
 
-from statloom.llm.arrays import list_lengths, offsets_of, ranges
-from statloom.llm.safe_cuts import Pieces, cut_safely
+from statloom.llm.arrays import Pieces, binaries, flat_bytes, offsets_of, pieces_at, starts_run
 
 # The pre-tokens of GPT-2 style vocabularies: contractions, letters, digits, signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
+_KINDS, _SPACE = r"(\s)|(\p{L})|(\p{N})|(.)", 1
 
 Ranks = dict[bytes, int]
 
@@ -26,14 +29,43 @@ def read_ranks(ranks_file: str) -> Ranks:
 
 
 def split_words(texts: pa.Array) -> Pieces:
-    """The matches of ``SPLIT_PATTERN`` in each text. Equal stretches are matched only once."""
-    stretches = cut_safely(texts)
-    matches = map(regex.compile(SPLIT_PATTERN).findall, stretches.distinct.to_numpy(False))
-    words = pa.array(list(matches), pa.list_(pa.string()))
-    coded = words.flatten().dictionary_encode()
-    counts = list_lengths(words)[stretches.numbers]
-    numbers = coded.indices.to_numpy()[ranges(words.offsets.to_numpy()[stretches.numbers], counts)]
-    return Pieces(coded.dictionary, numbers, offsets_of(counts)[stretches.offsets])
+    """The matches of ``SPLIT_PATTERN`` in valid UTF-8 texts, found for all characters at once."""
+    data, offsets = flat_bytes(texts)
+    data = np.concatenate([data, np.zeros(4, np.uint8)])
+    places = np.flatnonzero(data >> 6 != 0b10)
+    leads, kinds = data[places], _character_kinds(data, places)
+    borders = np.searchsorted(places, offsets)
+    opens_text = np.zeros(len(places), bool)
+    opens_text[borders] = True
+    begins = starts_run(kinds) | opens_text
+
+    # The last character of white space before a word stands alone, or joins it if it is a space.
+    last_spaces = (kinds[:-1] == _SPACE) & (kinds[1:] != _SPACE) & ~opens_text[1:]
+    begins[:-1] |= last_spaces
+    begins[1:] &= ~(last_spaces & (leads[:-1] == ord(" ")))
+
+    apostrophes = np.flatnonzero(begins & (leads == ord("'")))
+    for ending in _CONTRACTIONS:
+        found = apostrophes
+        for offset, letter in enumerate(ending, 1):
+            found = found[(leads[found + offset] == letter) & ~opens_text[found + offset]]
+        begins[found + 1], begins[found + 1 + len(ending)] = False, True
+    return pieces_at(data, places[np.flatnonzero(begins[: borders[-1] + 1])], offsets)
+
+
+def _character_kinds(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """For the character at each place, the number of its group in ``_KINDS``."""
+    match = regex.compile(_KINDS, regex.DOTALL).match
+
+    def kinds_of(characters: Iterable[str]) -> np.ndarray:
+        return np.array([match(character).lastindex for character in characters], np.uint8)
+
+    leads = data[places]
+    kinds, wide = kinds_of(map(chr, range(256)))[leads], np.flatnonzero(leads >= 0x80)
+    widths = places[wide + 1] - places[wide]
+    coded = binaries(data[data >= 0x80], offsets_of(widths)).dictionary_encode()
+    kinds[wide] = kinds_of(coded.dictionary.view(pa.string()).to_pylist())[coded.indices.to_numpy()]
+    return kinds
 
 
 def encode_word(word: bytes, ranks: Ranks) -> list[int]:

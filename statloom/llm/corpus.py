@@ -59,9 +59,9 @@ def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
     return computed.select(*own, *added.values())
 
 
-def joined_to_rows(docs: DataFrame, results: DataFrame) -> DataFrame:
+def joined_to_rows(docs: DataFrame, results: DataFrame, *further: Column) -> DataFrame:
     """Each packed row with the result for its key, if any. No key may have two results."""
-    return keyed(docs, packed_row()).join(results, list(KEY), "left")
+    return keyed(docs, packed_row(), *further).join(results, list(KEY), "left")
 
 
 def with_fields(df: DataFrame, result: Column, names: Sequence[str]) -> DataFrame:

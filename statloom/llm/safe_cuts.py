@@ -4,12 +4,10 @@ No token reaches across such a place and none depends on what lies beyond it, so
 tokenized apart, and equal pieces only once.
 """
 
-from typing import NamedTuple
-
 import numpy as np
 import pyarrow as pa
 
-from statloom.llm.arrays import binaries, flat_bytes
+from statloom.llm.arrays import Pieces, flat_bytes, pieces_at
 
 # Everything that some tokenizer takes for white space, and SentencePiece's own sign for a space.
 _SPACES = [
@@ -19,14 +17,6 @@ _SPACES = [
 ]
 
 
-class Pieces(NamedTuple):
-    """Text ``i`` is made of ``distinct[n]`` for ``n`` in ``numbers[offsets[i]:offsets[i + 1]]``."""
-
-    distinct: pa.StringArray
-    numbers: np.ndarray
-    offsets: np.ndarray
-
-
 def cut_safely(texts: pa.Array) -> Pieces:
     """Cut valid UTF-8 texts at every safe place. A space at the very end is not cut off."""
     data, offsets = flat_bytes(texts)
@@ -35,19 +25,13 @@ def cut_safely(texts: pa.Array) -> Pieces:
     spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
     safe = ~_ends_white_space()[data[spaces - 2], data[spaces - 1]] & ~is_cut[spaces + 1]
     is_cut[spaces[safe]] = True
-    return _pieces(data, np.flatnonzero(is_cut), offsets)
+    return pieces_at(data, np.flatnonzero(is_cut), offsets)
 
 
 def uncut(texts: pa.Array) -> Pieces:
     """Each text as one piece, and an empty text as none."""
     data, offsets = flat_bytes(texts)
-    return _pieces(data, np.unique(offsets), offsets)
-
-
-def _pieces(data: np.ndarray, cuts: np.ndarray, offsets: np.ndarray) -> Pieces:
-    coded = binaries(data, cuts).dictionary_encode()
-    distinct = coded.dictionary.view(pa.string())
-    return Pieces(distinct, coded.indices.to_numpy(), np.searchsorted(cuts, offsets))
+    return pieces_at(data, np.unique(offsets), offsets)
 
 
 def _ends_white_space() -> np.ndarray:

@@ -5,7 +5,17 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from statloom.llm.arrays import balanced_slices, binaries, flat_bytes, hash_order, pack, unpack
+from statloom.llm.arrays import (
+    balanced_slices,
+    binaries,
+    flat_bytes,
+    from_varints,
+    hash_order,
+    lists,
+    pack,
+    to_varints,
+    unpack,
+)
 
 hashes = st.lists(st.integers(0, 9) | st.integers(0, 2**64 - 1))
 
@@ -34,3 +44,11 @@ def test_slices_cover_everything_and_exceed_the_budget_only_alone(sizes):
     parts = [sizes[part] for part in balanced_slices(np.array(sizes, int), 10)]
     assert [size for part in parts for size in part] == sizes
     assert all(sum(part) <= 10 or len(part) == 1 for part in parts)
+
+
+@given(st.lists(st.lists(st.integers(0, 300) | st.integers(0, 2**31 - 1))))
+@settings(deadline=None)
+def test_varints_lose_nothing(values):
+    given = pa.array(values, pa.list_(pa.int32()))
+    packed = to_varints(given.flatten().to_numpy(), given.offsets.to_numpy())
+    assert lists(*from_varints(packed)).to_pylist() == values

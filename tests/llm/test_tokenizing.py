@@ -48,7 +48,7 @@ def _sha256(text):
 
 @given(st.lists(st.none() | tricky_text | st.text(), max_size=5))
 @settings(deadline=None, max_examples=300)
-def test_cutting_first_does_not_change_the_words(texts):
+def test_the_words_are_the_matches_of_the_pattern(texts):
     words = split_words(pa.array(texts, pa.string()))
     found = words.distinct.take(words.numbers).to_pylist()
     by_text = [found[start:stop] for start, stop in zip(words.offsets, words.offsets[1:])]
