@@ -7,14 +7,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 
 from statloom.llm.arrays import Pieces, binaries, flat_bytes, offsets_of, pieces_at, starts_run
 
 # The pre-tokens of GPT-2 style vocabularies: contractions, letters, digits, signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
-_KINDS, _SPACE = r"(\s)|(\p{L})|(\p{N})|(.)", 1
+_SPACE, _LETTER, _NUMBER, _SIGN = range(4)
 
 Ranks = dict[bytes, int]
 
@@ -54,20 +54,25 @@ def split_words(texts: pa.Array) -> Pieces:
 
 
 def _character_kinds(data: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """For the character at each place, the number of its group in ``_KINDS``."""
-    match = regex.compile(_KINDS, regex.DOTALL).match
-
-    def kinds_of(characters: Iterable[str]) -> np.ndarray:
-        return np.array([match(character).lastindex for character in characters], np.uint8)
-
+    """The kind of the character at each place. ASCII characters are looked up in a table."""
     leads = data[places]
-    kinds, wide = kinds_of(map(chr, range(256)))[leads], np.flatnonzero(leads >= 0x80)
-    widths = places[wide + 1] - places[wide]
-    coded = binaries(data[data >= 0x80], offsets_of(widths)).dictionary_encode()
-    kinds[wide] = kinds_of(coded.dictionary.view(pa.string()).to_pylist())[coded.indices.to_numpy()]
+    kinds = _kinds_of(pa.array(map(chr, range(256))))[leads]
+    wide = np.flatnonzero(leads >= 0x80)
+    characters = binaries(data[data >= 0x80], offsets_of(places[wide + 1] - places[wide]))
+    kinds[wide] = _kinds_of(characters.view(pa.string()))
     return kinds
 
 
+def _kinds_of(characters: pa.Array) -> np.ndarray:
+    tests = {
+        _SPACE: pc.match_substring_regex(characters, r"[\t-\r\x85\p{Z}]"),
+        _LETTER: pc.utf8_is_alpha(characters),
+        _NUMBER: pc.utf8_is_numeric(characters),
+    }
+    found = [test.to_numpy(zero_copy_only=False) for test in tests.values()]
+    return np.select(found, list(tests), _SIGN).astype(np.uint8)
+
+
 def encode_word(word: bytes, ranks: Ranks) -> list[int]:
     """Merge the neighbouring parts of lowest rank, leftmost first, until no two form a token.
 

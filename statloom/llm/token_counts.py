@@ -18,9 +18,9 @@ import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statloom.llm.arrays import balanced_slices, offsets_of, text_batches
+from statloom.llm.arrays import Pieces, balanced_slices, offsets_of, text_batches
 from statloom.llm.corpus import whole_text
-from statloom.llm.safe_cuts import Pieces, cut_safely, uncut
+from statloom.llm.safe_cuts import cut_safely, uncut
 
 _CUT_BYTES = 1 << 21
 

@@ -23,6 +23,9 @@ from tests.support import frame
 _FRAGMENTS = [*" \n\t\x85\xa0\x1c'stl1.é你🙂", "  ", "the", "'re", "\N{EM SPACE}", "aaa"]
 tricky_text = st.lists(st.sampled_from(_FRAGMENTS), max_size=25).map("".join)
 
+# Libraries follow different versions of Unicode, and disagree on the very newest characters.
+assigned_text = st.text(st.characters(exclude_categories=["Cn", "Cs"]))
+
 
 @pytest.fixture(scope="module")
 def ranks_file():
@@ -46,7 +49,7 @@ def _sha256(text):
     return hashlib.sha256(text.encode()).hexdigest()
 
 
-@given(st.lists(st.none() | tricky_text | st.text(), max_size=5))
+@given(st.lists(st.none() | tricky_text | assigned_text, max_size=5))
 @settings(deadline=None, max_examples=300)
 def test_the_words_are_the_matches_of_the_pattern(texts):
     words = split_words(pa.array(texts, pa.string()))
