@@ -13,10 +13,11 @@ from statloom.llm.scratch import Scratch
 def smallest_reachable(links: DataFrame, scratch: Scratch) -> DataFrame:
     """Map each ``node`` to the smallest node that it can reach, its ``root``.
 
-    Every link leads from a ``node`` to a smaller ``root``. Nodes that are their own root have no
+    A link joins a ``node`` and a ``root`` in either order. Nodes that are their own root have no
     row in the result.
     """
-    links = scratch.store(links.select("node", "root").distinct())
+    ends = F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")
+    links = scratch.store(links.where(F.col("node") != F.col("root")).select(*ends).distinct())
     while not _are_stars(links):
         above = _least_neighbours(links, scratch).withColumnRenamed("node", "root")
         large = links.join(above, "root", "left")

@@ -7,10 +7,7 @@ from being computed, and lose no link:
 - A shingle that one document has adds to no overlap. A document with too few others has no link.
 - Documents with equal sets are one row, so copies cost nothing.
 - Rows are sorted so that similar ones are near, and cut into blocks of bounded size. A row enters
-  the tile of its own and another block only if that block has a row of fitting size which shares
-  one of its rarest shingles: as many as the row could miss and still link, plus one.
-
-A tile accumulates its overlaps and returns one row per document. Pairs never leave it.
+  a tile only if the other block has a row of fitting size with one of its rarest shingles.
 """
 
 from dataclasses import dataclass
@@ -19,11 +16,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statloom.functions.numbers import exact_share, integer_divide, quantile_position
-from statloom.llm.arrays import binaries, list_lengths, lists, offsets_of, owners, ranges, scramble
+from statloom.functions.numbers import exact_share
+from statloom.llm.arrays import binaries, lists, offsets_of, owners, ranges, scramble
+from statloom.llm.blocked_product import BlockedProduct
 from statloom.llm.components import smallest_reachable
 from statloom.llm.corpus import (
     ID,
@@ -36,11 +34,8 @@ from statloom.llm.corpus import (
     unpacked,
 )
 from statloom.llm.count_tables import Counts, Ngrams, map_with_counts
-from statloom.llm.overlap_tiles import local_roots, overlaps
 from statloom.llm.scratch import Scratch, keep, scratch_space
 from statloom.llm.word_blocks import KEY_FIELDS, WordBlock, corpus_size, word_blocks
-from statloom.operators.ordering import running_totals
-from statloom.session import task_count
 
 
 @dataclass(frozen=True)
@@ -67,19 +62,21 @@ class Similarity:
         return exact_share(self.threshold)
 
 
-def with_similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Add ``n_shingles``, ``n_links`` and ``component_id``.
+def with_similar_groups(
+    docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = False
+) -> DataFrame:
+    """Add ``n_shingles``, ``component_id`` and, with ``count_links``, ``n_links``.
 
     Two rows link if the intersection of their sets is at least the threshold times the union.
-    ``n_links`` counts the other rows that a row links with, its repeats included, and
-    ``component_id`` is the smallest id that its links reach, or NULL if all of those are NULL.
+    ``component_id`` is the smallest id that a row's links reach, or NULL if all of those are NULL.
+    ``n_links`` counts the other rows that it links with, its repeats included. Counting compares
+    all different texts of a group with each other, which finding the groups alone does not.
     A text that is NULL or has no word has no shingle, no link, and its own id.
     """
-    rows = joined_to_rows(docs, _groups(docs, similarity))
+    rows = joined_to_rows(docs, _groups(docs, similarity, count_links))
     component = F.coalesce(original_id(F.col("first")[ID]), F.col(ROW)["doc_id"])
-    return unpacked(
-        rows, n_shingles=F.col("n_shingles"), component_id=component, n_links=F.col("n_links")
-    )
+    counted = {"n_links": F.zeroifnull("n_links")} if count_links else {}
+    return unpacked(rows, n_shingles=F.col("n_shingles"), component_id=component, **counted)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -88,7 +85,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Ties go to the text with the smaller hash, then to the row whose other columns come first as
     text. A document without words is a group of its own, so only its repeated rows go.
     """
-    groups = _groups(docs, similarity)
+    groups = _groups(docs, similarity, count_links=False)
     beaten = groups.where(F.col("first") != F.struct(*KEY)).select(*KEY)
     others = F.struct(*[F.col(ROW)[name] for name in docs.columns if name != "text"])
     rows = keyed(docs, packed_row()).groupBy(*KEY)
@@ -96,34 +93,31 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return unpacked(distinct.join(beaten, list(KEY), "anti"))
 
 
-def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each document key: ``n_shingles``, ``n_links`` and the ``first`` key of its group."""
+def _groups(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
+    """For each document key: ``n_shingles``, the ``first`` key of its group, maybe ``n_links``."""
     with scratch_space(docs.sparkSession) as scratch:
+        limits = similarity.block_rows, similarity.block_entries
+        product = BlockedProduct(similarity.share, *limits, scratch)
         sets = _shingle_sets(docs, similarity, scratch)
-        matrix = scratch.store(_matrix_rows(sets.where(F.col("n_shared") > 0), similarity))
-        found = scratch.store(_multiply(matrix, _visits(matrix, similarity, scratch), similarity))
-        roots = smallest_reachable(found.where(F.col("root") < F.col("node")), scratch)
-
-        degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
-        nodes = scratch.store(
-            matrix.join(degrees, "node")
-            .join(roots, "node", "left")
-            .select(
-                "set_id",
-                "first",
-                F.coalesce("root", "node").alias("root"),
-                (F.col("links") + F.col("copies") - 1).alias("n_links"),
-            )
-        )
-        firsts = scratch.store(nodes.groupBy("root").agg(F.min("first").alias("first")))
-        members = sets.select(*KEY, "n_shingles", "set_id").distinct()
+        matrix = scratch.store(_matrix_rows(sets.where(F.col("n_shared") > 0), product))
+        nodes = matrix.select("node", "set_id", "first", "copies")
+        if count_links:
+            links = product.all_links(matrix)
+            roots = smallest_reachable(links, scratch)
+            nodes = nodes.join(links.groupBy("node").agg(F.sum("links").alias("n_links")), "node")
+            nodes = nodes.withColumn("n_links", F.col("n_links") + F.col("copies") - 1)
+        else:
+            roots = product.roots(matrix)
+
+        rooted = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        rooted = scratch.store(rooted.drop("node", "copies"))
+        firsts = scratch.store(rooted.groupBy("root").agg(F.min("first").alias("first")))
         return keep(
-            members.join(nodes.drop("first").join(firsts, "root"), "set_id", "left").select(
-                *KEY,
-                "n_shingles",
-                F.zeroifnull("n_links").alias("n_links"),
-                F.coalesce("first", F.struct(*KEY)).alias("first"),
-            )
+            sets.select(*KEY, "n_shingles", "set_id")
+            .distinct()
+            .join(rooted.drop("first").join(firsts, "root"), "set_id", "left")
+            .withColumn("first", F.coalesce("first", F.struct(*KEY)))
+            .drop("set_id", "root")
         )
 
 
@@ -163,7 +157,7 @@ def _describe_sets(block: WordBlock, shingles: Ngrams, counts: Counts, share: Fr
 
     is_shared = totals > counts.in_document[counts.is_first]
     n_shared = np.bincount(docs[is_shared], minlength=n_docs)
-    n_shared[~_reaches(n_shared, sizes, share)] = 0
+    n_shared[n_shared * share.denominator < sizes * share.numerator] = 0
     chosen = np.flatnonzero(is_shared & (n_shared > 0)[docs])
     chosen = chosen[np.argsort(hashes[chosen])]
     chosen = chosen[np.lexsort((totals[chosen], docs[chosen]))]
@@ -178,13 +172,7 @@ def _describe_sets(block: WordBlock, shingles: Ngrams, counts: Counts, share: Fr
     )
 
 
-def _reaches(
-    part: np.ndarray | Column, whole: np.ndarray | Column, share: Fraction
-) -> np.ndarray | Column:
-    return part * share.denominator >= whole * share.numerator
-
-
-def _matrix_rows(sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _matrix_rows(sets: DataFrame, product: BlockedProduct) -> DataFrame:
     """One row per distinct set, with a unique ``node`` number and its ``block``.
 
     Similar sets mostly have the same smallest hash, so ordering by it puts them in one block.
@@ -192,59 +180,6 @@ def _matrix_rows(sets: DataFrame, similarity: Similarity) -> DataFrame:
     distinct = sets.groupBy("set_id", "min_hash", "n_shingles", "n_shared").agg(
         F.count("*").alias("copies"), F.min(F.struct(*KEY)).alias("first")
     )
-    least_load = F.lit(similarity.block_entries // similarity.block_rows)
-    loads = distinct.withColumns(
-        {
-            "place": F.struct("min_hash", "n_shingles", "set_id"),
-            "load": F.greatest("n_shared", least_load),
-        }
-    )
-    node = F.col("cumulative_load") - F.col("load")
-    block = integer_divide(node, similarity.block_entries)
-    placed = running_totals(loads, "place", ["load"]).select(
-        "set_id", "n_shingles", "copies", "first", node.alias("node"), block.alias("block")
-    )
-    return sets.select("set_id", "shared").dropDuplicates(["set_id"]).join(placed, "set_id")
-
-
-def _visits(matrix: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """The blocks, as ``other``, in which each ``node`` may have a partner. Its own is one."""
-    size, share = F.col("n_shingles"), similarity.share
-    rarest = F.slice("shared", 1, F.size("shared") - quantile_position(size, share) + 1)
-    probes = matrix.select("node", "block", "n_shingles", F.explode(rarest).alias("shingle"))
-    hosts = probes.groupBy("shingle", F.col("block").alias("other")).agg(
-        F.min(size).alias("smallest"), F.max(size).alias("largest")
-    )
-    fits = _reaches(size, F.col("smallest"), share) & _reaches(F.col("largest"), size, share)
-    abroad = probes.join(scratch.store(hosts), "shingle")
-    abroad = abroad.where(fits & (F.col("other") != F.col("block"))).select("node", "other")
-    return abroad.distinct().union(matrix.select("node", "block"))
-
-
-def _multiply(matrix: DataFrame, visits: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each node of each tile: its ``links`` there, and the smallest node these reach."""
-
-    def multiply(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("node")
-        nodes, blocks, sizes, copies = (
-            tile[name].to_numpy() for name in ("node", "block", "n_shingles", "copies")
-        )
-        left = slice(0, np.searchsorted(blocks, tile["low"][0].as_py(), "right"))
-        right = slice(np.searchsorted(blocks, tile["high"][0].as_py()), len(nodes))
-        shared = tile["shared"].combine_chunks()
-        items = shared.flatten().to_numpy().view(np.uint64)
-        common = overlaps(items, list_lengths(shared), left, right)
-        union = sizes[left, None] + sizes[right] - common
-        linked = _reaches(common, union, similarity.share) & (nodes[left, None] < nodes[right])
-        links = np.zeros(len(nodes), np.int64)
-        links[left] += linked @ copies[right]
-        links[right] += copies[left] @ linked
-        first, second = np.nonzero(linked)
-        roots = local_roots(len(nodes), first, second + right.start)
-        return pa.table({"node": nodes, "root": nodes[roots], "links": links})
-
-    corner = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
-    rows = matrix.join(visits, "node").withColumns(corner)
-    tiles = rows.select(*corner, "node", "block", "n_shingles", "copies", "shared")
-    dealt = tiles.repartition(task_count(matrix.sparkSession), *corner).groupBy(*corner)
-    return dealt.applyInArrow(multiply, "node long, root long, links long")
+    placed = product.with_blocks(distinct, F.struct("min_hash", "n_shingles", "set_id"))
+    entries = sets.select("set_id", "shared").dropDuplicates(["set_id"])
+    return entries.join(placed.withColumnRenamed("offset", "node"), "set_id")

@@ -94,6 +94,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of documents whose five-word shingles have a Jaccard similarity of 0.8 or more."""
     grouped = with_similar_groups(read_table(spark, data_dir, "documents"))
+    return grouped.select("doc_id", "n_shingles", "component_id")
+
+
+def similar_document_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of ``similar_documents``, and with how many others each document links."""
+    grouped = with_similar_groups(read_table(spark, data_dir, "documents"), count_links=True)
     return grouped.select("doc_id", "n_shingles", "component_id", "n_links")
 
 

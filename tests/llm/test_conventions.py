@@ -33,7 +33,7 @@ OPERATORS = {
     "copies": lambda docs: with_copies(docs, **jobs.MIX),
     "log_score": with_lm_scores,
     "lang_pred": lambda docs: with_languages(docs, train_language_model(docs, steps=2)),
-    "n_links": with_similar_groups,
+    "n_shingles": with_similar_groups,
     "n_tokens": lambda docs: with_token_counts(docs, jobs.tokenizer_file(jobs.COUNTING_TOKENIZER)),
     "kept": lambda docs: with_quality(docs, docs),
     "verdict": lambda docs: with_url_verdicts(docs, jobs.SITE_RULES, {}),

@@ -7,6 +7,7 @@ import pytest
 
 from statloom.llm import jobs
 from statloom.llm.arrays import scramble
+from statloom.llm.blocked_product import BlockedProduct
 from statloom.llm.components import smallest_reachable
 from statloom.llm.jaccard_join import Similarity, drop_near_duplicates, with_similar_groups
 from statloom.llm.overlap_tiles import overlaps
@@ -53,14 +54,38 @@ def test_components_of_a_long_path_and_a_hub(spark):
         Similarity(threshold=0.5, shingle_words=2, block_rows=20),
     ],
 )
-def test_groups_and_links_equal_brute_force(spark, as_if_large, similarity):
+@pytest.mark.parametrize("count_links", [False, True])
+def test_groups_and_links_equal_brute_force(spark, as_if_large, similarity, count_links):
     given = odd_rows() + _near_copies()
-    rows = with_similar_groups(corpus(spark, given), similarity).collect()
+    rows = with_similar_groups(corpus(spark, given), similarity, count_links).collect()
     assert len(rows) == len(given)
     expected = brute_force.similar_groups(
         [row[:2] for row in rows], round(100 * similarity.threshold), similarity.shingle_words
     )
-    assert [row[2:] for row in rows] == expected
+    assert [row[2:] for row in rows] == [found[: 2 + count_links] for found in expected]
+
+
+def test_links_between_blocks_that_are_not_neighbours_are_found(spark):
+    draw = random.Random(0)
+    given = [(n, " ".join(draw.sample("abcdefghijklmnop", 5))) for n in range(90)]
+    similarity = Similarity(threshold=0.6, shingle_words=1, block_rows=5)
+    rows = with_similar_groups(corpus(spark, given), similarity).orderBy("doc_id").collect()
+    expected = [first for _, first, _ in brute_force.similar_groups(given, 60, 1)]
+    assert [row.component_id for row in rows] == expected and 10 < len(set(expected)) < 80
+
+
+def test_a_large_group_of_near_copies_enters_few_tiles(spark, monkeypatch):
+    multiply, tile_rows = BlockedProduct._multiply, []
+
+    def counting(*arguments):
+        found = multiply(*arguments)
+        tile_rows.append(found.count())
+        return found
+
+    monkeypatch.setattr(BlockedProduct, "_multiply", counting)
+    docs = corpus(spark, [(n, edited(prose(1, 150), n, 1)) for n in range(2000)])
+    left = drop_near_duplicates(docs, Similarity(block_rows=40)).collect()
+    assert [row.doc_id for row in left] == [0] and sum(tile_rows) < 4 * 2000
 
 
 def test_the_threshold_itself_links_and_short_texts_are_one_shingle(spark):
@@ -89,4 +114,6 @@ def test_one_of_repeated_rows_stays_and_wordless_documents_are_apart(spark):
 def test_the_job_equals_brute_force(spark, data_dir, sample_documents):
     rows = sorted((row["doc_id"], row["text"]) for row in sample_documents)
     expected = [(row[0], *found) for row, found in zip(rows, brute_force.similar_groups(rows))]
-    assert sorted(jobs.similar_documents(spark, data_dir).collect()) == expected
+    assert sorted(jobs.similar_document_links(spark, data_dir).collect()) == expected
+    groups = sorted(jobs.similar_documents(spark, data_dir).collect())
+    assert groups == [row[:3] for row in expected]
