@@ -70,6 +70,23 @@ def with_fields(df: DataFrame, result: Column, names: Sequence[str]) -> DataFram
     return unpacked(rows, **{name: F.col("result")[name] for name in names})
 
 
+def looked_up(
+    df: DataFrame, value: Column, table: DataFrame, body: Callable[[Column, Column], Column]
+) -> DataFrame:
+    """Each packed row with the ``result`` of ``body(value, table)``, for a table of one cell.
+
+    That cell reaches each task once and is never copied into a row, provided that the body refers
+    to it only once. The generators are barriers to the optimizer which make sure of that, and
+    which keep later filters and columns from repeating the work.
+    """
+    return (
+        df.select(packed_row(), F.explode(F.array(value)).alias("value"))
+        .withColumn("table", table.scalar())
+        .select(ROW, body(F.col("value"), F.col("table")).alias("result"))
+        .select(ROW, F.explode(F.array("result")).alias("result"))
+    )
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once however often the body refers to it.
 

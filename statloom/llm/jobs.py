@@ -12,7 +12,7 @@ from statloom.llm.jaccard_join import with_similar_groups
 from statloom.llm.language_id import train_language_model, with_languages
 from statloom.llm.lm_scoring import with_lm_scores
 from statloom.llm.mixing import with_copies
-from statloom.llm.quality import with_quality
+from statloom.llm.quality import QualityModel, fit_quality_model, mark_trusted, with_quality
 from statloom.llm.substring_dedup import with_repeats
 from statloom.llm.token_counts import with_token_counts
 from statloom.llm.url_filter import ALLOW, BLOCK, UNWANTED, with_url_verdicts
@@ -35,10 +35,10 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that a label calls good and not toxic."""
+def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """The model that trusts the documents which a label calls good and not toxic."""
     good = labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1))
-    return docs.join(good.select("doc_id"), "doc_id", "semi")
+    return fit_quality_model(mark_trusted(docs, good))
 
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +125,7 @@ def document_token_counts(
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality figures and the verdict of each document, trusting those labelled good."""
     docs = read_table(spark, data_dir, "documents")
-    judged = with_quality(docs, trusted_documents(docs, read_table(spark, data_dir, "labels")))
+    judged = with_quality(docs, quality_model(docs, read_table(spark, data_dir, "labels")))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *counts, "base_failed", "kept", "log_ratio")
 

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statloom.llm.corpus import ROW, WORD, let, packed_row, unpacked, whole_text
+from statloom.llm.corpus import ROW, WORD, let, looked_up, unpacked, whole_text
 from statloom.llm.scratch import keep
 from statloom.operators.joins import with_totals
 
@@ -40,10 +40,46 @@ class QualityRules:
     prior: float = 4.0
 
 
-def with_quality(
-    docs: DataFrame, trusted: DataFrame, rules: QualityRules = QualityRules()
-) -> DataFrame:
-    """Judge every document. ``trusted`` needs only a ``text``. The added columns are:
+@dataclass(frozen=True)
+class QualityModel:
+    """The rules, and one row with an array of the log ratio of each bucket."""
+
+    rules: QualityRules
+    log_ratios: DataFrame
+
+
+def mark_trusted(docs: DataFrame, ids: DataFrame, max_trusted: int = 1_000_000) -> DataFrame:
+    """The ``text`` of every document, and as ``trusted`` whether its ``doc_id`` is among ``ids``.
+
+    Of more than ``max_trusted`` ids, a sample of that many is drawn by hash. That bounds their
+    broadcast, so the corpus is never shuffled.
+    """
+    chosen = ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(max_trusted)
+    marks = F.broadcast(chosen.withColumn("trusted", F.lit(True)))
+    return docs.select("doc_id", "text").join(marks, "doc_id", "left").drop("doc_id")
+
+
+def fit_quality_model(texts: DataFrame, rules: QualityRules = QualityRules()) -> QualityModel:
+    """Count the n-grams of all ``text``, and of the rows that are ``trusted``, in one scan.
+
+    Trusted texts from outside the corpus are simply added to it. NULL is not trusted, and repeated
+    rows all count. Without any trusted text every ratio is 1, so the base rules alone decide.
+    """
+    ngrams = texts.select("trusted", F.explode(_ngrams(whole_text())).alias("ngram"))
+    bucket = F.pmod("ngram", F.lit(rules.buckets)).alias("id")
+    found = F.count("*").alias("raw"), F.count_if("trusted").alias("trusted")
+    every_bucket = texts.sparkSession.range(rules.buckets).select("id", F.lit(0), F.lit(0))
+    counts = keep(ngrams.groupBy(bucket).agg(*found)).union(every_bucket)
+
+    share = counts.agg(F.zeroifnull(F.try_divide(F.sum("trusted"), F.sum("raw"))).alias("share"))
+    buckets = counts.groupBy("id").agg(*[F.sum(name).alias(name) for name in ("raw", "trusted")])
+    ratio = (F.col("trusted") + rules.prior) / (F.col("raw") * F.col("share") + rules.prior)
+    in_order = F.sort_array(F.collect_list(F.struct("id", F.log(ratio).alias("log_ratio"))))
+    return QualityModel(rules, with_totals(buckets, share).agg(in_order["log_ratio"]))
+
+
+def with_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """Judge every document, in one scan without a shuffle. The added columns are:
 
     - ``n_words``, ``word_chars`` (code points in words) and ``n_symbols``;
     - ``n_dup_lines``: lines with a word that equal an earlier line;
@@ -52,34 +88,30 @@ def with_quality(
     - ``log_ratio``: the likeness to the trusted texts, NULL for a text without words;
     - ``kept``: whether the base rules hold and the likeness is at least ``min_log_ratio``.
 
-    A NULL or empty text counts 0 everywhere and fails. Without any trusted text every likeness is
-    0, so the base rules decide. Repeated rows all enter the model and get the same verdict.
+    A NULL or empty text counts 0 everywhere and fails. Each row is judged by its text alone.
     """
-    rows = _judged(docs, trusted, rules)
     names = (*_COUNTS, "base_failed", "log_ratio", "kept")
-    return unpacked(rows, **{name: F.col(name) for name in names})
+    return unpacked(_judged(docs, model), **{name: F.col(name) for name in names})
 
 
-def drop_low_quality(
-    docs: DataFrame, trusted: DataFrame, rules: QualityRules = QualityRules()
-) -> DataFrame:
+def drop_low_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """The rows that ``with_quality`` keeps, unchanged."""
-    return unpacked(_judged(docs, trusted, rules).where("kept"))
+    return unpacked(_judged(docs, model).where("kept"))
 
 
-def _judged(docs: DataFrame, trusted: DataFrame, rules: QualityRules) -> DataFrame:
-    model = _log_ratios(docs, trusted, rules).scalar().alias("log_ratios")
-    likeness = _mean_log_ratio(_ngram_buckets(whole_text(), rules.buckets), F.col("log_ratios"))
-    measures = _base_counts(whole_text(), likeness.alias("log_ratio")).alias("measures")
+def _judged(docs: DataFrame, model: QualityModel) -> DataFrame:
+    rules = model.rules
+
+    def measure(text: Column, log_ratios: Column) -> Column:
+        likeness = _mean_log_ratio(_ngrams(text), log_ratios, rules.buckets)
+        return _base_counts(text, likeness.alias("log_ratio"))
+
     too_short = F.col("n_words") < rules.min_words
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     alike = F.coalesce(F.col("log_ratio") >= rules.min_log_ratio, F.lit(False))
-    # The first two projections merge, so the model is never copied into a row. The generator
-    # after them is a barrier to the optimizer: no filter or column repeats the work below it.
     return (
-        docs.select(packed_row(), "text", model)
-        .select(ROW, measures)
-        .select(ROW, F.inline(F.array("measures")))
+        looked_up(docs, whole_text(), model.log_ratios, measure)
+        .select(ROW, "result.*")
         .withColumn("base_failed", too_short | repetitive)
         .withColumn("kept", ~F.col("base_failed") & alike)
     )
@@ -139,34 +171,14 @@ def _words_in_repeats(windows: Column) -> Column:
     return F.when(_surplus(windows) == 0, 0).otherwise(let(starts, covered))
 
 
-def _ngram_buckets(text: Column, buckets: int) -> Column:
-    """The bucket of each token and of each pair of neighbouring tokens."""
+def _ngrams(text: Column) -> Column:
+    """The hash of each token and of each pair of neighbouring tokens."""
     hashes = F.transform(F.regexp_extract_all(text, F.lit(TOKEN), 0), lambda t: F.xxhash64(t))
-    ngrams = let(hashes, lambda single: F.concat(single, _ngram_hashes(single, 2)))
-    return F.transform(ngrams, lambda ngram: F.pmod(ngram, F.lit(buckets)))
-
-
-def _log_ratios(raw: DataFrame, trusted: DataFrame, rules: QualityRules) -> DataFrame:
-    """The model as one row: an array with the log ratio of each bucket."""
-
-    def counted(docs: DataFrame, name: str) -> DataFrame:
-        ngrams = docs.select(F.explode(_ngram_buckets(whole_text(), rules.buckets)).alias("id"))
-        return keep(ngrams.groupBy("id").agg(F.count("*").alias(name)))
-
-    counts = raw.sparkSession.range(rules.buckets).toDF("id")
-    for name, docs in (("raw", raw), ("trusted", trusted)):
-        counts = counts.unionByName(counted(docs, name), allowMissingColumns=True)
-    raw_count, trusted_count = F.zeroifnull(F.sum("raw")), F.zeroifnull(F.sum("trusted"))
-    share = counts.agg(F.zeroifnull(F.try_divide(trusted_count, raw_count)).alias("share"))
-    buckets = counts.groupBy("id").agg(raw_count.alias("raw"), trusted_count.alias("trusted"))
-    ratio = (F.col("trusted") + rules.prior) / (F.col("raw") * F.col("share") + rules.prior)
-    in_order = F.sort_array(F.collect_list(F.struct("id", F.log(ratio).alias("log_ratio"))))
-    return with_totals(buckets, share).agg(in_order["log_ratio"])
+    return let(hashes, lambda single: F.concat(single, _ngram_hashes(single, 2)))
 
 
-def _mean_log_ratio(buckets: Column, log_ratios: Column) -> Column:
-    def mean(found: Column) -> Column:
-        total = F.aggregate(found, F.lit(0.0), lambda so_far, bucket: so_far + log_ratios[bucket])
-        return F.try_divide(total, F.size(found))
+def _mean_log_ratio(ngrams: Column, log_ratios: Column, buckets: int) -> Column:
+    def add(total: Column, ngram: Column) -> Column:
+        return total + log_ratios[F.pmod(ngram, F.lit(buckets))]
 
-    return let(buckets, mean)
+    return let(ngrams, lambda own: F.try_divide(F.aggregate(own, F.lit(0.0), add), F.size(own)))

@@ -13,7 +13,7 @@ from statloom.llm.jaccard_join import with_similar_groups
 from statloom.llm.language_id import train_language_model, with_languages
 from statloom.llm.lm_scoring import with_lm_scores
 from statloom.llm.mixing import with_copies
-from statloom.llm.quality import with_quality
+from statloom.llm.quality import fit_quality_model, mark_trusted, with_quality
 from statloom.llm.scratch import scratch_space
 from statloom.llm.substring_dedup import with_repeats
 from statloom.llm.token_counts import with_token_counts
@@ -35,7 +35,7 @@ OPERATORS = {
     "lang_pred": lambda docs: with_languages(docs, train_language_model(docs, steps=2)),
     "n_shingles": with_similar_groups,
     "n_tokens": lambda docs: with_token_counts(docs, jobs.tokenizer_file(jobs.COUNTING_TOKENIZER)),
-    "kept": lambda docs: with_quality(docs, docs),
+    "kept": lambda docs: with_quality(docs, fit_quality_model(mark_trusted(docs, docs))),
     "verdict": lambda docs: with_url_verdicts(docs, jobs.SITE_RULES, {}),
 }
 

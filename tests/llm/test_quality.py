@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from statloom.llm import jobs
 from statloom.llm.corpus import read_table
-from statloom.llm.quality import QualityRules, drop_low_quality, with_quality
+from statloom.llm.quality import (
+    QualityRules,
+    drop_low_quality,
+    fit_quality_model,
+    mark_trusted,
+    with_quality,
+)
 from tests.llm import brute_force
 from tests.llm.corpora import corpus, odd_rows, prose
 
@@ -33,7 +39,7 @@ def test_without_trusted_texts_the_base_rules_decide(spark):
         *(prose(n, 5 * n, vocabulary=4) for n in range(20)),
     ]
     docs = corpus(spark, [*odd_rows(), *enumerate(texts)])
-    rows = with_quality(docs, corpus(spark, [])).collect()
+    rows = with_quality(docs, fit_quality_model(mark_trusted(docs, corpus(spark, [])))).collect()
     assert len(rows) == docs.count()
     for row in rows:
         _assert_base_counts(row, row.text)
@@ -53,19 +59,23 @@ def test_the_log_ratio_equals_one_from_unhashed_counts(spark):
     expected = [np.mean([math.log(ratios[g]) for g in ngrams(text)]) for text in texts]
 
     docs, rules = corpus(spark, enumerate(texts)), QualityRules(min_words=1, prior=0.5)
-    rows = with_quality(docs, docs.where("doc_id < 2"), rules).orderBy("doc_id").collect()
+    model = fit_quality_model(mark_trusted(docs, docs.where("doc_id < 2")), rules)
+    rows = with_quality(docs, model).orderBy("doc_id").collect()
     assert [row.log_ratio for row in rows] == pytest.approx(expected)
     assert [row.kept for row in rows] == [True, True, False]
-    assert sorted(drop_low_quality(docs, docs.where("doc_id < 2"), rules).collect()) == [
-        (0, texts[0]),
-        (1, texts[1]),
-    ]
+    assert sorted(drop_low_quality(docs, model).collect()) == list(enumerate(texts[:2]))
+
+
+def test_marking_keeps_every_text_and_bounds_the_trusted_ones(spark):
+    docs = corpus(spark, [(None, "x"), *((n, "x") for n in range(20))])
+    marked = mark_trusted(docs, docs.union(docs).dropna(), max_trusted=7).collect()
+    assert len(marked) == 21 and sum(bool(row.trusted) for row in marked) == 7
 
 
 def test_held_out_junk_goes_and_held_out_prose_stays(spark, data_dir):
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     held_out = F.col("doc_id") % 2 == 0
-    judged = with_quality(docs, jobs.trusted_documents(docs, labels.where(~held_out)))
+    judged = with_quality(docs, jobs.quality_model(docs, labels.where(~held_out)))
     unseen = judged.where("NOT base_failed").join(labels.where(held_out), "doc_id")
     kept = dict(unseen.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.99 and kept[0] < 0.1
