@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from statloom.llm.bpe import with_decoded_bytes, with_token_ids
 from statloom.llm.corpus import read_table, whole_text
 from statloom.llm.jaccard_join import drop_near_duplicates
-from statloom.llm.jobs import ENCODING_RANKS, MIX, tokenizer_file, trusted_documents
+from statloom.llm.jobs import ENCODING_RANKS, MIX, quality_model, tokenizer_file
 from statloom.llm.mixing import mix_sources
 from statloom.llm.quality import drop_low_quality
 from statloom.llm.scratch import scratch_space
@@ -24,7 +24,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     The trusted texts are those that the table ``labels`` calls good. Repeated rows share a verdict.
     """
-    return drop_low_quality(docs, trusted_documents(docs, read_table(spark, sf_dir, "labels")))
+    return drop_low_quality(docs, quality_model(docs, read_table(spark, sf_dir, "labels")))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,14 +48,15 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every row, none for a NULL text, and whether they decode to the text."""
     ranks = tokenizer_file(ENCODING_RANKS)
-    encoded = with_token_ids(docs.select("doc_id", "text", "lang", "source"), ranks)
+    text_hash = F.xxhash64(whole_text()).alias("text_hash")
+    encoded = with_token_ids(docs.select("doc_id", "text", "lang", "source", text_hash), ranks)
     return with_decoded_bytes(encoded, ranks).select(
         "doc_id",
         "lang",
         "source",
         F.size("token_ids").cast("long").alias("n_tokens"),
         "token_ids",
-        (F.col("decoded") == whole_text().cast("binary")).alias("decodes_to_text"),
+        (F.xxhash64("decoded") == F.col("text_hash")).alias("decodes_to_text"),
     )
 
 
