@@ -135,3 +135,18 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     judged = with_url_verdicts(pages, SITE_RULES, dict.fromkeys(UNWANTED, BLOCK))
     return judged.select("page_id", "host", "path", "rule", "verdict", "glob")
+
+
+JOBS = (
+    repeated_strings,
+    bpe_round_trip,
+    source_mix,
+    language_model_scores,
+    document_languages,
+    similar_documents,
+    similar_document_links,
+    best_matches,
+    document_token_counts,
+    document_quality,
+    url_verdicts,
+)
