@@ -3,7 +3,8 @@
 The documents of a shard are cut into blocks, and each long posting list knows its highest impact
 in every block. In a short list each posting is its own block. A document is a pivot for a query if
 the block maxima of the query's lists add up to the query's threshold, its k-th best score so far.
-Only blocks with a pivot have their long lists read, and each of them may raise the threshold.
+Only blocks with a pivot have their long lists read. That bounds each of their documents, and a
+block is scored exactly, which may raise the threshold, only if one of these bounds reaches it.
 Testing the pivots of many queries together takes the place of cursors that move one step at a time.
 """
 
@@ -13,11 +14,11 @@ import numpy as np
 
 from statloom.llm.arrays import balanced_slices, offsets_of, owners, ranges
 
-BLOCK_DOCS = 64
+BLOCK_DOCS = 128
 
 # A list is long if it has a posting for at least one document in this many.
 _LONG_LIST = 16
-_STEP_POSTINGS = 1 << 16
+_STEP_POSTINGS = 1 << 15
 
 
 class QueryBatch(NamedTuple):
@@ -39,10 +40,6 @@ class TopK:
 
     def offer(self, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
         """Take in one row of scores per query. Among equal scores the smaller id wins."""
-        improving = scores.max(axis=1) >= self.thresholds[queries]
-        if not improving.any():
-            return
-        queries, scores = queries[improving], scores[improving]
         ids = np.hstack([self.ids[queries], np.broadcast_to(ids, scores.shape)])
         scores = np.where(scores >= self.thresholds[queries, None], scores, 0)
         scores = np.hstack([self.scores[queries], scores])
@@ -66,7 +63,8 @@ class Shard:
         """Each of the sorted ``terms`` has the next ``lengths`` of ``docs`` and ``impacts``."""
         blocks = -(-len(ids) // BLOCK_DOCS)
         self._ids = np.pad(ids, (0, blocks * BLOCK_DOCS - len(ids))).reshape(blocks, BLOCK_DOCS)
-        self._terms, self._docs, self._impacts = terms, docs, impacts
+        self._terms, self._impacts = terms, impacts
+        self._docs = docs.astype(np.min_scalar_type(len(ids)))
         is_long = lengths * _LONG_LIST >= self._ids.size
         self._starts, self._short_lengths = offsets_of(lengths), np.where(is_long, 0, lengths)
         self._long_lists = np.where(is_long, np.cumsum(is_long) - 1, -1)
@@ -74,7 +72,10 @@ class Shard:
         block, slot = np.divmod(docs[in_long], BLOCK_DOCS)
         self._blocks = np.zeros((blocks, np.count_nonzero(is_long), BLOCK_DOCS))
         self._blocks[block, owners(lengths[is_long]), slot] = impacts[in_long]
-        self._block_maxima = self._blocks.max(axis=2).T
+        # Bounds are added up in single precision, so they are raised by all that this can lose.
+        slack = 1 + (self._blocks.shape[1] + 1) * float(np.finfo(np.float32).eps)
+        self._upper_bounds = (self._blocks * slack).astype(np.float32)
+        self._block_maxima = self._upper_bounds.max(axis=2).T
         self.blocks_read = 0
 
     def search(self, batch: QueryBatch, best: TopK) -> None:
@@ -86,7 +87,7 @@ class Shard:
         query_of = owners(batch.lengths)
 
         long_lists = np.where(known, self._long_lists[nearest], -1)[batch.terms]
-        uses = np.zeros((len(batch.lengths), len(self._block_maxima)))
+        uses = np.zeros((len(batch.lengths), len(self._block_maxima)), np.float32)
         uses[query_of[long_lists >= 0], long_lists[long_lists >= 0]] = 1
         lengths = (self._short_lengths[nearest] * known)[batch.terms]
         short = self._short_impacts(batch, self._starts[nearest][batch.terms], lengths)
@@ -94,23 +95,24 @@ class Shard:
         bounds = short.max(axis=2) + uses @ self._block_maxima
         for block in np.argsort(-bounds.sum(axis=0)):
             live = np.flatnonzero(bounds[:, block] >= best.thresholds)
+            self.blocks_read += len(live)
+            per_document = short[live, block] + uses[live] @ self._upper_bounds[block]
+            live = live[per_document.max(axis=1) >= best.thresholds[live]]
             if len(live):
                 scores = short[live, block] + uses[live] @ self._blocks[block]
                 best.offer(live, scores, self._ids[block])
-                self.blocks_read += len(live)
 
     def _short_impacts(
         self, batch: QueryBatch, starts: np.ndarray, lengths: np.ndarray
     ) -> np.ndarray:
         """The sum of the given stretches of postings, by query, block and document."""
-        sums = np.empty((len(batch.lengths), self._ids.size))
+        sums = np.zeros((len(batch.lengths), self._ids.size))
         borders = offsets_of(batch.lengths)
         per_query = np.diff(offsets_of(lengths)[borders])
         for part in balanced_slices(per_query, _STEP_POSTINGS):
             own = slice(borders[part.start], borders[part.stop])
             postings = ranges(starts[own], lengths[own])
             cells = np.repeat(np.arange(0, sums[part].size, self._ids.size), per_query[part])
-            cells += self._docs[postings]
-            added = np.bincount(cells, self._impacts[postings], sums[part].size)
-            sums[part] = added.reshape(-1, self._ids.size)
+            cells += self._docs.take(postings)
+            np.add.at(sums[part].ravel(), cells, self._impacts.take(postings))
         return sums.reshape(-1, *self._ids.shape)
