@@ -32,6 +32,7 @@ _SHARD = (
 _HITS = "batch int, slot int, query_id long, doc_id long, score double"
 
 _BATCH_QUERIES = 512
+_BATCH_BYTES = 1 << 21
 _WAVE_GROWTH = 4
 
 # Impacts are multiples of this, so their sums are exact in any order and equal documents tie.
@@ -90,7 +91,7 @@ def search(
         waves = sorted((wave for [wave] in index.select("wave").distinct().collect()), reverse=True)
         results, no_hits = f"{scratch.folder}/results", literal_rows(spark, [], _HITS)
         no_hits.write.parquet(results)
-        for portion in _portions(scratch.store(_query_batches(queries)), broadcast_bytes, k):
+        for portion in _portions(_query_batches(queries, scratch), broadcast_bytes, k):
             batches, hits = spark.sparkContext.broadcast(portion), no_hits
             for wave in waves:
                 shards = index.where(F.col("wave") == wave)
@@ -154,7 +155,7 @@ def _invert(block: WordBlock, distinct: Ngrams, counts: Counts) -> pa.Table:
     return pa.Table.from_pylist([row])
 
 
-def _query_batches(queries: DataFrame) -> DataFrame:
+def _query_batches(queries: DataFrame, scratch: Scratch) -> DataFrame:
     def distinct_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in records(batches):
             block = WordBlock.from_row(row)
@@ -164,7 +165,9 @@ def _query_batches(queries: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pylist([{"ids": row[ID], **own}])
 
     schema = "ids array<long>, vocabulary binary, terms binary, lengths binary"
-    return word_blocks(queries, 1 << 21, _BATCH_QUERIES).mapInArrow(distinct_terms, schema)
+    # Stored in between, the two steps need one Python worker per core and not two.
+    blocks = scratch.store(word_blocks(queries, _BATCH_BYTES, _BATCH_QUERIES))
+    return scratch.store(blocks.mapInArrow(distinct_terms, schema))
 
 
 def _portions(batches: DataFrame, max_bytes: int, k: int) -> Iterator[list[dict]]:
@@ -197,7 +200,9 @@ def _search_shards(
         tops = [TopK(k, floors[number][: len(row["ids"])]) for number, row in enumerate(rows)]
         batches = [
             QueryBatch(
-                unpack(row["vocabulary"], np.uint64), unpack(row["terms"]), unpack(row["lengths"])
+                vocabulary=unpack(row["vocabulary"], np.uint64),
+                terms=unpack(row["terms"], np.int32),
+                lengths=unpack(row["lengths"]),
             )
             for row in rows
         ]
