@@ -98,7 +98,8 @@ def similar_groups(rows, percent=80, width=5):
     links = []
     for number, own in enumerate(sets):
         common = Counter(other for shingle in own for other in holders[shingle] if other != number)
-        links.append([o for o, n in common.items() if 100 * n >= percent * len(own | sets[o])])
+        unions = {other: len(own) + len(sets[other]) - shared for other, shared in common.items()}
+        links.append([other for other in common if 100 * common[other] >= percent * unions[other]])
 
     def smallest_id(start):
         reached, frontier = {start}, {start}
