@@ -1,7 +1,6 @@
 """The steps of byte-level BPE that concern single words: finding them and merging their bytes."""
 
 import base64
-from collections.abc import Iterable
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
