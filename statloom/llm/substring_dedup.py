@@ -119,12 +119,13 @@ def _with_segments(texts: DataFrame, min_bytes: int, anchor_bytes: int) -> DataF
 
 def _suspect_segments(texts: DataFrame, scratch: Scratch) -> DataFrame:
     """For each document, the segments whose anchor occurs more than once in the corpus."""
-    segments = scratch.store(texts.select(*KEY, F.inline_outer("segments"))).dropna()
-    occurrences = F.sum(F.col("recurs").cast("int") + 1).alias("occurrences")
-    repeated = segments.groupBy("anchor").agg(occurrences).where(F.col("occurrences") > 1)
-    suspects = segments.join(scratch.store(repeated.select("anchor")), "anchor", "semi")
-    own = F.collect_set(F.struct("start", "stop", "anchor"))
-    return scratch.store(suspects.groupBy(*KEY).agg(own.alias("segments")))
+    with scratch_space(texts.sparkSession) as counting:
+        segments = counting.store(texts.select(*KEY, F.inline_outer("segments"))).dropna()
+        occurrences = F.sum(F.col("recurs").cast("int") + 1).alias("occurrences")
+        repeated = segments.groupBy("anchor").agg(occurrences).where(F.col("occurrences") > 1)
+        suspects = segments.join(counting.store(repeated.select("anchor")), "anchor", "semi")
+        own = F.collect_set(F.struct("start", "stop", "anchor"))
+        return scratch.store(suspects.groupBy(*KEY).agg(own.alias("segments")))
 
 
 def _cut_distinct(texts: DataFrame, min_bytes: int) -> DataFrame:
