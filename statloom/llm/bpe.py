@@ -14,14 +14,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.llm.arrays import (
     Pieces,
     balanced_slices,
-    binaries,
-    flat_bytes,
     from_varints,
     list_lengths,
     lists,
@@ -31,8 +29,9 @@ from statloom.llm.arrays import (
     to_varints,
 )
 from statloom.llm.bpe_words import Ranks, encode_word, read_ranks, split_words
-from statloom.llm.corpus import KEY, ROW, joined_to_rows, keyed, unpacked
+from statloom.llm.corpus import KEY, ROW, joined_to_rows, keyed, let, looked_up, unpacked
 from statloom.llm.scratch import keep, scratch_space
+from statloom.operators.prepare import literal_rows
 
 _BATCH_BYTES = 1 << 21
 
@@ -68,21 +67,23 @@ def with_decoded_bytes(rows: DataFrame, ranks_file: str) -> DataFrame:
     every task joins its own copy and the ids keep their order without a shuffle. A NULL or empty
     array gives no bytes, and an array with a NULL or unknown id gives NULL.
     """
-    ranks = read_ranks(ranks_file)
-    token_ids, token_bytes = pa.array(ranks.values(), pa.int32()), pa.array(ranks, pa.binary())
 
-    @F.arrow_udf("binary")
-    def decode(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for array in arrays:
-            lengths = list_lengths(array)
-            for part in balanced_slices(lengths, _BATCH_BYTES // 4):
-                matches = pc.index_in(array[part].flatten(), token_ids)
-                data, offsets = flat_bytes(token_bytes.take(matches))
-                borders = offsets_of(lengths[part])
-                unknown = np.diff(offsets_of(matches.is_null().to_numpy(False))[borders])
-                yield pc.if_else(unknown == 0, binaries(data, offsets[borders]), None)
-
-    return rows.withColumn("decoded", decode("token_ids"))
+    def concatenated(pieces: Column) -> Column:
+        return F.when(~F.exists(pieces, F.isnull), F.array_join(pieces, "").cast("binary"))
+
+    def decode(ids: Column, token_bytes: Column) -> Column:
+        return let(F.transform(ids, lambda token: F.get(token_bytes, token)), concatenated)
+
+    ids, table = F.coalesce("token_ids", F.array()), _token_table(rows.sparkSession, ranks_file)
+    return unpacked(looked_up(rows, ids, table, decode), decoded=F.col("result"))
+
+
+def _token_table(spark: SparkSession, ranks_file: str) -> DataFrame:
+    """One array with the bytes of each id. They are typed as strings, which Spark can join up."""
+    by_id = {rank: token for token, rank in read_ranks(ranks_file).items()}
+    tokens = [by_id.get(rank) for rank in range(max(by_id) + 1)]
+    table = literal_rows(spark, [(tokens,)], "tokens array<binary>")
+    return table.select(F.col("tokens").cast("array<string>"))
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:
