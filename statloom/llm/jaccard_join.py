@@ -114,10 +114,10 @@ def _groups(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataF
         firsts = scratch.store(rooted.groupBy("root").agg(F.min("first").alias("first")))
         return keep(
             sets.select(*KEY, "n_shingles", "set_id")
-            .distinct()
             .join(rooted.drop("first").join(firsts, "root"), "set_id", "left")
             .withColumn("first", F.coalesce("first", F.struct(*KEY)))
             .drop("set_id", "root")
+            .distinct()
         )
 
 
