@@ -24,30 +24,37 @@ CUMULATIVE = f"cumulative_{FREQUENCY}"
 TOTAL = f"total_{FREQUENCY}"
 
 
-def cumulative_counts(
+def finite_counts(
     df: DataFrame, column: str, by: Sequence[str] = (), weight: str | None = None
 ) -> DataFrame:
-    """One row per group and ``VALUE``, with its ``FREQUENCY``, ``CUMULATIVE`` and ``TOTAL`` counts.
+    """One row per group and finite ``VALUE``, with its ``FREQUENCY``.
 
     ``weight`` names a column of ready-made counts: a row then stands for that many observations,
     and for none if the count is NULL or negative.
     """
     rows = finite_rows(df.where(F.col(weight) > 0) if weight else df, column)
     frequency = F.sum(weight) if weight else F.count("*")
-    counts = rows.groupBy(*by, F.col(column).alias(VALUE)).agg(frequency.alias(FREQUENCY))
-    return running_totals(counts, VALUE, [FREQUENCY], by)
+    return rows.groupBy(*by, F.col(column).alias(VALUE)).agg(frequency.alias(FREQUENCY))
+
+
+def cumulative_counts(
+    df: DataFrame, column: str, by: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
+    """The ``finite_counts`` with the ``CUMULATIVE`` and ``TOTAL`` counts of their groups."""
+    return running_totals(finite_counts(df, column, by, weight), VALUE, [FREQUENCY], by)
+
+
+def counted_quantile(share: float) -> Column:
+    """The aggregate that picks a quantile from one group of ``cumulative_counts``."""
+    return F.min(F.when(F.col(CUMULATIVE) >= quantile_position(F.col(TOTAL), share), F.col(VALUE)))
 
 
 def quantiles_of_counts(
     counts: DataFrame, shares: Mapping[str, float], by: Sequence[str] = ()
 ) -> DataFrame:
     """The ``exact_quantiles`` that follow from a table of ``cumulative_counts``."""
-    picks = [
-        F.min(F.when(F.col(CUMULATIVE) >= quantile_position(F.col(TOTAL), share), F.col(VALUE)))
-        for share in shares.values()
-    ]
-    n = F.zeroifnull(F.sum(FREQUENCY)).alias("n")
-    return counts.groupBy(*by).agg(n, *[pick.alias(name) for pick, name in zip(picks, shares)])
+    picks = [counted_quantile(share).alias(name) for name, share in shares.items()]
+    return counts.groupBy(*by).agg(F.zeroifnull(F.sum(FREQUENCY)).alias("n"), *picks)
 
 
 def exact_quantiles(

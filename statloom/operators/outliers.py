@@ -7,20 +7,24 @@ upper one. Missing and infinite values are never outliers.
 from collections.abc import Sequence
 from typing import NamedTuple, TypeVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statloom.functions.numbers import exact_share, finite
 from statloom.operators.approximate import sketched_quantiles
 from statloom.operators.distribution import (
+    CUMULATIVE,
     FREQUENCY,
     QUARTILES,
+    TOTAL,
     VALUE,
-    cumulative_counts,
+    counted_quantile,
     exact_quantiles,
+    finite_counts,
     quantiles_of_counts,
 )
-from statloom.operators.joins import lookup_join, with_totals
+from statloom.operators.joins import by_group_size, lookup_join, with_totals
+from statloom.operators.ordering import running_totals
 from statloom.operators.prepare import literal_rows, refuse_clashes
 from statloom.workspace import checkpoint
 
@@ -111,7 +115,8 @@ def box_plots(
     """Each group's exact quartiles, its whiskers and the number of outliers on either side.
 
     The whiskers are the smallest and the largest value inside the fences. The rows are read once,
-    and everything else follows from their frequency table.
+    and everything else follows from their frequency table. Only a group with more different values
+    than fit one task is summed in ranges, however many rows it has.
     """
     value, frequency = F.col(VALUE), F.col(FREQUENCY)
     inside = F.when(~is_outlier(VALUE), value)
@@ -124,8 +129,22 @@ def box_plots(
         "high_outliers": F.zeroifnull(F.sum(F.when(value > F.col("upper_fence"), frequency))),
     }
     refuse_clashes(by, [*figures, *FENCES])
-    counts = cumulative_counts(df, column, by)
     fences = fences_around(F.col("q1"), F.col("q3"), reach)
-    boxes = checkpoint(quantiles_of_counts(counts, QUARTILES, by).withColumns(fences))
-    groups = with_fences(counts.select(*by, VALUE, FREQUENCY), boxes, by).groupBy(*by)
-    return groups.agg(*[figure.alias(name) for name, figure in figures.items()])
+    results = [figure.alias(name) for name, figure in figures.items()]
+
+    def in_windows(counts: DataFrame) -> DataFrame:
+        ascending = Window.partitionBy(*by).orderBy(VALUE)
+        so_far = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        sums = {CUMULATIVE: F.sum(frequency).over(so_far), TOTAL: F.sum(frequency).over(whole)}
+        box = {name: counted_quantile(share).over(whole) for name, share in QUARTILES.items()}
+        fenced = counts.withColumns(sums).withColumns(box).withColumns(fences)
+        return fenced.groupBy(*by).agg(*results)
+
+    def in_ranges(counts: DataFrame) -> DataFrame:
+        summed = running_totals(counts, VALUE, [FREQUENCY], by)
+        boxes = checkpoint(quantiles_of_counts(summed, QUARTILES, by).withColumns(fences))
+        return with_fences(counts, boxes, by).groupBy(*by).agg(*results)
+
+    counted = checkpoint(finite_counts(df, column, by))
+    return by_group_size(counted, by, small=in_windows, large=in_ranges)

@@ -250,7 +250,15 @@ def test_a_result_never_hides_a_returned_column(example, operator):
         operator(example.withColumnRenamed("x", "frequency"), "frequency")
 
 
-def test_box_plots_read_their_rows_once(spark):
+def test_box_plots_of_few_and_of_many_different_values(spark, either_size):
+    few = [-40.0, *[1.0] * 20, *[2.0] * 20, *[3.0] * 20, 6.0, 7.0, 7.0]
+    many = [-90.0, *map(float, range(1, 19)), 90.0]
+    rows = [("few", x) for x in few] + [(None, x) for x in many] + [("none", None)]
+    boxes = box_plots(frame(spark, rows, "g string, x double"), "x", ["g"]).orderBy("g").collect()
+    assert boxes == [(None, 20, 4, 9, 14, 1, 18, 1, 1), ("few", 64, 1, 2, 3, 1, 6, 1, 2)]
+
+
+def test_box_plots_read_their_rows_once(spark, either_size):
     rows_read = spark.sparkContext.accumulator(0)
 
     def counted(batches):
