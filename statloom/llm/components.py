@@ -1,13 +1,14 @@
 """Connected components by alternating large and small stars (Kiveris et al., 2014).
 
 Both steps rewire links towards smaller nodes without adding any, until every component is one
-star. Minima are aggregated and stored before they are joined, so Spark can split a hub's links.
+star. Each node's links are counted before they are joined, so those of a hub are spread over tasks.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statloom.llm.scratch import Scratch
+from statloom.operators.joins import lookup_join
 
 
 def smallest_reachable(links: DataFrame, scratch: Scratch) -> DataFrame:
@@ -18,23 +19,42 @@ def smallest_reachable(links: DataFrame, scratch: Scratch) -> DataFrame:
     """
     ends = F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")
     links = scratch.store(links.where(F.col("node") != F.col("root")).select(*ends).distinct())
-    while not _are_stars(links):
-        above = _least_neighbours(links, scratch).withColumnRenamed("node", "root")
-        large = links.join(above, "root", "left")
-        links = scratch.store(large.select("node", F.coalesce("least", "root").alias("root")))
-
-        small = links.join(_least_neighbours(links, scratch), "node")
-        moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-        links = scratch.store(small.select(moved, "least").toDF("node", "root").distinct())
+    while not _are_stars(nodes := scratch.store(_neighbourhoods(links))):
+        links = scratch.store(_large_star(links, nodes))
+        links = scratch.store(_small_star(links, scratch))
     return links
 
 
-def _least_neighbours(links: DataFrame, scratch: Scratch) -> DataFrame:
-    return scratch.store(links.groupBy("node").agg(F.min("root").alias("least")))
+def _neighbourhoods(links: DataFrame) -> DataFrame:
+    """Each node's links to ``smaller`` and to ``larger`` nodes, and the ``least`` of the former."""
+    down = F.struct("node", F.col("root").alias("below"))
+    up = F.struct(F.col("root").alias("node"), F.lit(None).cast("long").alias("below"))
+    return (
+        links.select(F.inline(F.array(down, up)))
+        .groupBy("node")
+        .agg(
+            F.count("below").alias("smaller"),
+            F.count_if(F.isnull("below")).alias("larger"),
+            F.min("below").alias("least"),
+        )
+    )
 
 
-def _are_stars(links: DataFrame) -> bool:
+def _are_stars(nodes: DataFrame) -> bool:
     """Whether no node has two roots, and no root has one of its own."""
-    ends = links.select(F.posexplode(F.array("node", "root")).alias("is_root", "end"))
-    roles = ends.groupBy("end").agg((F.sum(1 - F.col("is_root")) + F.max("is_root")).alias("roles"))
-    return roles.where(F.col("roles") > 1).isEmpty()
+    return nodes.where(F.col("smaller") + F.sign("larger") > 1).isEmpty()
+
+
+def _large_star(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Pass each link on from its root to that root's least neighbour."""
+    roots = nodes.where(F.col("larger") > 0).select(F.col("node").alias("root"), "larger", "least")
+    passed_on = lookup_join(links, roots, ["root"], "larger")
+    return passed_on.select("node", F.coalesce("least", "root").alias("root"))
+
+
+def _small_star(links: DataFrame, scratch: Scratch) -> DataFrame:
+    """Link each node and all its other roots to its least one."""
+    nodes = links.groupBy("node").agg(F.count("*").alias("smaller"), F.min("root").alias("least"))
+    gathered = lookup_join(links, scratch.store(nodes), ["node"], "smaller")
+    moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
+    return gathered.select(moved, "least").toDF("node", "root").distinct()

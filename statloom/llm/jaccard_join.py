@@ -36,6 +36,7 @@ from statloom.llm.corpus import (
 from statloom.llm.count_tables import Counts, Ngrams, map_with_counts
 from statloom.llm.scratch import Scratch, keep, scratch_space
 from statloom.llm.word_blocks import KEY_FIELDS, WordBlock, corpus_size, word_blocks
+from statloom.operators.joins import lookup_join
 
 
 @dataclass(frozen=True)
@@ -110,15 +111,23 @@ def _groups(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataF
             roots = product.roots(matrix)
 
         rooted = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        rooted = scratch.store(rooted.drop("node", "copies"))
-        firsts = scratch.store(rooted.groupBy("root").agg(F.min("first").alias("first")))
-        return keep(
-            sets.select(*KEY, "n_shingles", "set_id")
-            .join(rooted.drop("first").join(firsts, "root"), "set_id", "left")
-            .withColumn("first", F.coalesce("first", F.struct(*KEY)))
-            .drop("set_id", "root")
-            .distinct()
-        )
+        return keep(_members(sets, scratch.store(rooted.drop("node")), scratch))
+
+
+def _members(sets: DataFrame, rooted: DataFrame, scratch: Scratch) -> DataFrame:
+    """Hand the ``first`` key of each group down to its sets, and from there to their documents.
+
+    A group of many sets and a set of many copies are spread over tasks by their counts. Documents
+    that cannot link, such as all those without words, take part in neither join.
+    """
+    groups = rooted.groupBy("root").agg(F.min("first").alias("first"), F.count("*").alias("sets"))
+    by_set = lookup_join(rooted.drop("first"), scratch.store(groups), ["root"], "sets")
+    by_set = scratch.store(by_set.drop("root", "sets"))
+    can_link = F.col("n_shared") > 0
+    linkable = sets.where(can_link).select(*KEY, "n_shingles", "set_id")
+    grouped = lookup_join(linkable, by_set, ["set_id"], "copies").drop("set_id", "copies")
+    alone = sets.where(~can_link).select(*KEY, "n_shingles", F.struct(*KEY).alias("first"))
+    return grouped.unionByName(alone, allowMissingColumns=True).distinct()
 
 
 def _shingle_sets(docs: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:

@@ -36,7 +36,7 @@ def test_a_tile_holds_the_sizes_of_all_intersections(sides):
     assert product.tolist() == [[len(a & b) for b in sets[sides[1]]] for a in sets[sides[0]]]
 
 
-def test_components_of_a_long_path_and_a_hub(spark):
+def test_components_of_a_long_path_and_a_hub(spark, either_size):
     path = random.Random(0).sample(range(60), 60)
     links = [(max(pair), min(pair)) for pair in zip(path, path[1:])]
     links += [(500, spoke) for spoke in range(100, 130)]
@@ -88,6 +88,14 @@ def test_a_large_group_of_near_copies_enters_few_tiles(spark, monkeypatch):
     assert [row.doc_id for row in left] == [0] and sum(tile_rows) < 4 * 2000
 
 
+def test_copies_near_copies_and_wordless_texts_may_each_be_a_third_of_the_rows(spark, as_if_large):
+    texts = [prose(1, 150)] * 300 + [edited(prose(2, 150), n, 1) for n in range(300)] + [" "] * 300
+    docs = corpus(spark, enumerate(texts))
+    rows = with_similar_groups(docs, count_links=True).orderBy("doc_id").collect()
+    expected = [(0, 299)] * 300 + [(300, 299)] * 300 + [(n, 0) for n in range(600, 900)]
+    assert [(row.component_id, row.n_links) for row in rows] == expected
+
+
 def test_the_threshold_itself_links_and_short_texts_are_one_shingle(spark):
     texts = ["a b c d e f g h", "a b c d e f g h i", "k l m n o p q", "k l m n o p q r"]
     texts += ["Ä b", "Ä\tB ", "ä b", "Ä b c", "", ""]
