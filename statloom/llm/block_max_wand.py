@@ -1,33 +1,23 @@
 """Block-max WAND (Ding and Suel, 2011) over one shard, for a batch of queries at a time.
 
-The documents of a shard are cut into blocks, and each long posting list knows its highest impact
-in every block. In a short list each posting is its own block. A document is a pivot for a query if
-the block maxima of the query's lists add up to the query's threshold, its k-th best score so far.
-Only blocks with a pivot have their long lists read. That bounds each of their documents, and a
-block is scored exactly, which may raise the threshold, only if one of these bounds reaches it.
-Testing the pivots of many queries together takes the place of cursors that move one step at a time.
+The documents of a shard are cut into blocks, and the list of each term that is common in the batch
+knows its highest impact in every block. In the other lists each posting is its own block. A
+document is a pivot for a query if the block maxima of the query's lists add up to the query's
+threshold, its k-th best score so far. Only blocks with a pivot have their common lists read. That
+bounds each of their documents, and a document is scored exactly, which may raise the threshold,
+only if its bound reaches it. Testing the pivots of many queries together takes the place of cursors
+that move one step at a time.
 """
 
 from typing import NamedTuple
 
 import numpy as np
 
-from statloom.llm.arrays import balanced_slices, offsets_of, owners, ranges
+from statloom.llm.arrays import offsets_of, owners, ranges
+from statloom.llm.query_batch import QueryBatch
 
 BLOCK_DOCS = 128
 
-# A list is long if it has a posting for at least one document in this many.
-_LONG_LIST = 16
-_STEP_POSTINGS = 1 << 15
-
-
-class QueryBatch(NamedTuple):
-    """Query ``i`` has the next ``lengths[i]`` of ``terms``, which index the sorted vocabulary."""
-
-    vocabulary: np.ndarray
-    terms: np.ndarray
-    lengths: np.ndarray
-
 
 class TopK:
     """The best ``k`` documents so far for each query of a batch. A free place has the score 0."""
@@ -40,17 +30,37 @@ class TopK:
 
     def offer(self, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
         """Take in one row of scores per query. Among equal scores the smaller id wins."""
-        ids = np.hstack([self.ids[queries], np.broadcast_to(ids, scores.shape)])
-        scores = np.where(scores >= self.thresholds[queries, None], scores, 0)
-        scores = np.hstack([self.scores[queries], scores])
-        best = np.lexsort((ids, -scores))[:, : self.ids.shape[1]]
-        self.scores[queries] = np.take_along_axis(scores, best, axis=1)
-        self.ids[queries] = np.take_along_axis(ids, best, axis=1)
+        k, needed = self.ids.shape[1], self.thresholds[queries, None]
+        if len(ids) > k:
+            needed = np.maximum(needed, np.partition(scores, -k)[:, -k, None])
+        loses_tie = (scores == self.scores[queries, -1:]) & (ids >= self.ids[queries, -1:])
+        good = (scores >= needed) & ~loses_tie
+        rows, columns = np.nonzero(good)
+        rows = np.append(np.repeat(np.arange(len(queries)), k), rows)
+        scores = np.append(self.scores[queries], scores[good])
+        ids = np.append(self.ids[queries], ids[columns])
+        places = offsets_of(np.bincount(rows))[:-1, None] + np.arange(k)
+        best = np.lexsort((ids, -scores, rows))[places]
+        self.scores[queries], self.ids[queries] = scores[best], ids[best]
         self.thresholds[queries] = np.maximum(self.thresholds[queries], self.scores[queries, -1])
 
 
+class _Postings(NamedTuple):
+    """Document ``i`` has the terms and impacts from ``starts[i]`` up to ``starts[i + 1]``."""
+
+    starts: np.ndarray
+    terms: np.ndarray
+    impacts: np.ndarray
+
+    def of(self, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """How many postings each of these documents has, and their terms and impacts."""
+        sizes = self.starts[docs + 1] - self.starts[docs]
+        places = ranges(self.starts[docs], sizes)
+        return sizes, self.terms.take(places), self.impacts.take(places)
+
+
 class Shard:
-    """An inverted index over some documents. ``blocks_read`` counts what pruning did not save."""
+    """The postings of some documents. ``blocks_read`` counts what pruning did not save."""
 
     def __init__(
         self,
@@ -61,58 +71,54 @@ class Shard:
         impacts: np.ndarray,
     ):
         """Each of the sorted ``terms`` has the next ``lengths`` of ``docs`` and ``impacts``."""
-        blocks = -(-len(ids) // BLOCK_DOCS)
-        self._ids = np.pad(ids, (0, blocks * BLOCK_DOCS - len(ids))).reshape(blocks, BLOCK_DOCS)
-        self._terms, self._impacts = terms, impacts
-        self._docs = docs.astype(np.min_scalar_type(len(ids)))
-        is_long = lengths * _LONG_LIST >= self._ids.size
-        self._starts, self._short_lengths = offsets_of(lengths), np.where(is_long, 0, lengths)
-        self._long_lists = np.where(is_long, np.cumsum(is_long) - 1, -1)
-        in_long = np.repeat(is_long, lengths)
-        block, slot = np.divmod(docs[in_long], BLOCK_DOCS)
-        self._blocks = np.zeros((blocks, np.count_nonzero(is_long), BLOCK_DOCS))
-        self._blocks[block, owners(lengths[is_long]), slot] = impacts[in_long]
-        # Bounds are added up in single precision, so they are raised by all that this can lose.
-        slack = 1 + (self._blocks.shape[1] + 1) * float(np.finfo(np.float32).eps)
-        self._upper_bounds = (self._blocks * slack).astype(np.float32)
-        self._block_maxima = self._upper_bounds.max(axis=2).T
+        by_doc = np.argsort(docs.astype(np.min_scalar_type(len(ids))), kind="stable")
+        self._ids, self._terms = ids, terms
+        self._lists, self._impacts = owners(lengths).take(by_doc), impacts.take(by_doc)
+        self._starts = offsets_of(np.bincount(docs, minlength=len(ids)))
         self.blocks_read = 0
 
     def search(self, batch: QueryBatch, best: TopK) -> None:
         """Offer ``best`` every document that could be among the best for one of the queries."""
-        if not len(self._terms):
-            return
-        nearest = np.searchsorted(self._terms[:-1], batch.vocabulary)
-        known = self._terms[nearest] == batch.vocabulary
-        query_of = owners(batch.lengths)
-
-        long_lists = np.where(known, self._long_lists[nearest], -1)[batch.terms]
-        uses = np.zeros((len(batch.lengths), len(self._block_maxima)), np.float32)
-        uses[query_of[long_lists >= 0], long_lists[long_lists >= 0]] = 1
-        lengths = (self._short_lengths[nearest] * known)[batch.terms]
-        short = self._short_impacts(batch, self._starts[nearest][batch.terms], lengths)
-
-        bounds = short.max(axis=2) + uses @ self._block_maxima
-        for block in np.argsort(-bounds.sum(axis=0)):
-            live = np.flatnonzero(bounds[:, block] >= best.thresholds)
+        numbers = batch.numbers_of(self._terms).take(self._lists)
+        common = self._postings(numbers, (numbers >= 0) & (numbers < batch.n_common))
+        others = self._postings(numbers, numbers >= batch.n_common)
+        # Documents with few common terms are kept together, in blocks with low maxima.
+        order = np.argsort(-np.diff(common.starts), kind="stable")
+        firsts = range(0, len(order), BLOCK_DOCS)
+        maxima = np.zeros((len(firsts), batch.n_common))
+        cells = np.repeat(np.argsort(order) // BLOCK_DOCS * batch.n_common, np.diff(common.starts))
+        np.maximum.at(maxima.ravel(), cells + common.terms, common.impacts)
+        block_bounds = batch.common_sums(np.arange(len(best.ids)), _upper_bounds(maxima.T)).T
+
+        for block in np.argsort(-block_bounds.sum(axis=1)):
+            docs = order[firsts[block] :][:BLOCK_DOCS]
+            sums, highest = [], np.zeros(len(best.ids))
+            for by_query in batch.listed_sums(*others.of(docs)):
+                np.maximum(highest, by_query, out=highest)
+                sums.append(by_query)
+            live = np.flatnonzero(highest + block_bounds[block] >= best.thresholds)
             self.blocks_read += len(live)
-            per_document = short[live, block] + uses[live] @ self._upper_bounds[block]
-            live = live[per_document.max(axis=1) >= best.thresholds[live]]
-            if len(live):
-                scores = short[live, block] + uses[live] @ self._blocks[block]
-                best.offer(live, scores, self._ids[block])
-
-    def _short_impacts(
-        self, batch: QueryBatch, starts: np.ndarray, lengths: np.ndarray
-    ) -> np.ndarray:
-        """The sum of the given stretches of postings, by query, block and document."""
-        sums = np.zeros((len(batch.lengths), self._ids.size))
-        borders = offsets_of(batch.lengths)
-        per_query = np.diff(offsets_of(lengths)[borders])
-        for part in balanced_slices(per_query, _STEP_POSTINGS):
-            own = slice(borders[part.start], borders[part.stop])
-            postings = ranges(starts[own], lengths[own])
-            cells = np.repeat(np.arange(0, sums[part].size, self._ids.size), per_query[part])
-            cells += self._docs.take(postings)
-            np.add.at(sums[part].ravel(), cells, self._impacts.take(postings))
-        return sums.reshape(-1, *self._ids.shape)
+
+            sizes, terms, impacts = common.of(docs)
+            lists = np.zeros((batch.n_common, len(docs)))
+            lists[terms, owners(sizes)] = impacts
+            bounds = batch.common_sums(live, _upper_bounds(lists))
+            close = highest[live] + bounds.max(axis=1) >= best.thresholds[live]
+            live = live[close]
+            listed = np.array([by_query.take(live) for by_query in sums]).T
+            reached = listed + bounds[close] >= best.thresholds[live, None]
+            rows, slots = np.flatnonzero(reached.any(axis=1)), np.flatnonzero(reached.any(axis=0))
+            if len(rows):
+                scores = listed[rows][:, slots] + batch.common_sums(live[rows], lists[:, slots])
+                best.offer(live[rows], scores, self._ids[docs[slots]])
+
+    def _postings(self, numbers: np.ndarray, wanted: np.ndarray) -> _Postings:
+        places = np.flatnonzero(wanted)
+        starts = np.searchsorted(places, self._starts)
+        return _Postings(starts, numbers.take(places), self._impacts.take(places))
+
+
+def _upper_bounds(impacts: np.ndarray) -> np.ndarray:
+    """Impacts in single precision, raised by all that adding up their rows can lose."""
+    slack = 1 + (len(impacts) + 1) * float(np.finfo(np.float32).eps)
+    return (impacts * slack).astype(np.float32)

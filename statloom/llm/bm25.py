@@ -4,12 +4,14 @@ Shards hold whole documents and are of bounded size, so a frequent term makes no
 are scored with the statistics of the whole corpus, which makes their results comparable and the
 merge exact. Queries are broadcast in portions of bounded size while the index stays where it is.
 Shards are searched in waves of growing size, and each wave starts from the thresholds that the
-earlier ones reached, so most shards prune hard and return next to nothing.
+earlier ones reached, so most shards prune hard and return next to nothing. Queries that use the
+same words are batched together, so that documents in another language cost a batch little.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +19,20 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from statloom.llm.arrays import owners, pack, records, run_lengths, starts_run, unpack
-from statloom.llm.block_max_wand import QueryBatch, Shard, TopK
+from statloom.llm.arrays import (
+    lists,
+    offsets_of,
+    owners,
+    pack,
+    records,
+    run_lengths,
+    starts_run,
+    unpack,
+)
+from statloom.llm.block_max_wand import Shard, TopK
 from statloom.llm.corpus import ID, original_id
 from statloom.llm.count_tables import Counts, Ngrams, map_with_counts
+from statloom.llm.query_batch import QueryBatch, alike_groups
 from statloom.llm.scratch import Scratch, keep, scratch_space
 from statloom.llm.word_blocks import WordBlock, corpus_size, word_blocks
 from statloom.operators.prepare import literal_rows
@@ -29,10 +41,14 @@ _SHARD = (
     "ids array<long>, doc_lengths binary, terms binary, doc_counts binary, list_lengths binary, "
     "docs binary, term_counts binary"
 )
+_QUERIES = "ids array<long>, vocabulary binary, terms binary, lengths binary"
 _HITS = "batch int, slot int, query_id long, doc_id long, score double"
 
-_BATCH_QUERIES = 512
-_BATCH_BYTES = 1 << 21
+_BLOCK_QUERIES = 512
+_BLOCK_BYTES = 1 << 21
+_BATCH_QUERIES = 1 << 15
+# What a term of a query takes in a packed batch, with its share of the vocabulary.
+_TERM_BYTES = 3
 _WAVE_GROWTH = 4
 
 # Impacts are multiples of this, so their sums are exact in any order and equal documents tie.
@@ -61,6 +77,24 @@ class _Scoring:
         return Shard(ids, terms, lengths, docs, impacts)
 
 
+@dataclass
+class _Portion:
+    """Packed batches of queries. A Python worker unpacks them once for all its tasks."""
+
+    rows: list[dict]
+
+    @cached_property
+    def batches(self) -> list[QueryBatch]:
+        return [
+            QueryBatch(
+                vocabulary=unpack(row["vocabulary"], np.uint64),
+                terms=unpack(row["terms"], np.int32),
+                lengths=unpack(row["lengths"]),
+            )
+            for row in self.rows
+        ]
+
+
 def search(
     docs: DataFrame,
     queries: DataFrame,
@@ -91,7 +125,7 @@ def search(
         waves = sorted((wave for [wave] in index.select("wave").distinct().collect()), reverse=True)
         results, no_hits = f"{scratch.folder}/results", literal_rows(spark, [], _HITS)
         no_hits.write.parquet(results)
-        for portion in _portions(_query_batches(queries, scratch), broadcast_bytes, k):
+        for portion in _portions(_query_blocks(queries, scratch), broadcast_bytes, k, scratch):
             batches, hits = spark.sparkContext.broadcast(portion), no_hits
             for wave in waves:
                 shards = index.where(F.col("wave") == wave)
@@ -136,16 +170,12 @@ def _distinct_terms(block: WordBlock) -> Ngrams:
 
 
 def _invert(block: WordBlock, distinct: Ngrams, counts: Counts) -> pa.Table:
-    """Number the documents by their commonest term and length, which tightens block maxima."""
     begins = starts_run(distinct.hashes)
     list_lengths = run_lengths(begins)
-    commonest = np.zeros(len(block.lengths), np.int64)
-    np.maximum.at(commonest, distinct.docs, counts.in_corpus)
-    order = np.lexsort((block.lengths, commonest))
-    _, docs, term_counts = _postings(block.words, np.repeat(np.argsort(order), block.lengths))
+    _, docs, term_counts = _postings(block.words, owners(block.lengths))
     row = {
-        "ids": block.keys[ID][order],
-        "doc_lengths": pack(block.lengths[order]),
+        "ids": block.keys[ID],
+        "doc_lengths": pack(block.lengths),
         "terms": pack(block.vocabulary),
         "doc_counts": pack(counts.in_corpus[begins]),
         "list_lengths": pack(list_lengths),
@@ -155,32 +185,64 @@ def _invert(block: WordBlock, distinct: Ngrams, counts: Counts) -> pa.Table:
     return pa.Table.from_pylist([row])
 
 
-def _query_batches(queries: DataFrame, scratch: Scratch) -> DataFrame:
+def _query_blocks(queries: DataFrame, scratch: Scratch) -> DataFrame:
     def distinct_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in records(batches):
             block = WordBlock.from_row(row)
             query_of, terms, _ = _postings(owners(block.lengths), block.words)
             lengths = np.bincount(query_of, minlength=len(block.lengths))
             own = {"vocabulary": row["vocabulary"], "terms": pack(terms), "lengths": pack(lengths)}
-            yield pa.RecordBatch.from_pylist([{"ids": row[ID], **own}])
+            header = {"block": row["block"], "n_terms": len(terms), "ids": row[ID]}
+            yield pa.RecordBatch.from_pylist([header | own])
 
-    schema = "ids array<long>, vocabulary binary, terms binary, lengths binary"
     # Stored in between, the two steps need one Python worker per core and not two.
-    blocks = scratch.store(word_blocks(queries, _BATCH_BYTES, _BATCH_QUERIES))
-    return scratch.store(blocks.mapInArrow(distinct_terms, schema))
-
-
-def _portions(batches: DataFrame, max_bytes: int, k: int) -> Iterator[list[dict]]:
-    """Fetch the query batches portion by portion. Room for their results counts as well."""
-    portion, size = [], 0
-    for row in batches.toLocalIterator():
-        portion.append(row.asDict())
-        size += len(row.vocabulary) + len(row.terms) + 16 * (k + 1) * len(row.ids)
-        if size >= max_bytes:
-            yield portion
-            portion, size = [], 0
-    if portion:
-        yield portion
+    blocks = scratch.store(word_blocks(queries, _BLOCK_BYTES, _BLOCK_QUERIES))
+    return scratch.store(blocks.mapInArrow(distinct_terms, f"block long, n_terms long, {_QUERIES}"))
+
+
+def _portions(blocks: DataFrame, max_bytes: int, k: int, scratch: Scratch) -> Iterator[_Portion]:
+    """Batch the queries and fetch them portion by portion. Room for their results counts too."""
+    size = _TERM_BYTES * F.col("n_terms") + 16 * (k + 1) * F.size("ids").cast("long")
+    sizes = sorted(blocks.select(size, "block").collect())
+    if not sizes:
+        return
+    count = min(-(-sum(size for size, _ in sizes) // max(max_bytes, 1)), len(sizes))
+    # Dealt out in order of size, the portions differ by one block at most.
+    dealt = [(block, place % count) for place, (_, block) in enumerate(sizes)]
+    numbers = literal_rows(blocks.sparkSession, dealt, "block long, portion int")
+    numbered = blocks.join(F.broadcast(numbers), "block").repartitionById(count, "portion")
+    batches = numbered.groupBy("portion").applyInArrow(_batch_alike, f"{_QUERIES}, portion long")
+    stored = scratch.store(batches, "portion")
+    for number in range(count):
+        yield _Portion([row.asDict() for row in stored.where(F.col("portion") == number).collect()])
+
+
+def _batch_alike(blocks: pa.Table) -> pa.Table:
+    """Regroup the queries of a portion into batches of those that use the same words."""
+    vocabularies = [unpack(packed.as_py(), np.uint64) for packed in blocks["vocabulary"]]
+    vocabulary = np.sort(np.concatenate(vocabularies))
+    vocabulary = vocabulary[starts_run(vocabulary)]
+    numbers = (np.searchsorted(vocabulary, own).astype(np.int32) for own in vocabularies)
+    terms = np.concatenate([n[unpack(own.as_py())] for n, own in zip(numbers, blocks["terms"])])
+    lengths = np.concatenate([unpack(packed.as_py()) for packed in blocks["lengths"]])
+    ids = blocks["ids"].combine_chunks().flatten().to_numpy()
+    by_query = lists(terms, offsets_of(lengths))
+
+    groups, rows = alike_groups(terms, lengths), []
+    order = np.lexsort((lengths, groups))
+    for alike in np.split(order, np.flatnonzero(starts_run(groups[order]))[1:]):
+        for batch in np.array_split(alike, -(-len(alike) // _BATCH_QUERIES)):
+            own, used = by_query.take(batch).flatten().to_numpy(), np.zeros(len(vocabulary), bool)
+            used[own] = True
+            row = {
+                "ids": ids[batch],
+                "vocabulary": pack(vocabulary[used]),
+                "terms": pack((np.cumsum(used, dtype=np.int32) - 1)[own]),
+                "lengths": pack(lengths[batch]),
+                "portion": blocks["portion"][0].as_py(),
+            }
+            rows.append(row)
+    return pa.Table.from_pylist(rows)
 
 
 def _floors(hits: DataFrame, k: int) -> dict[int, np.ndarray]:
@@ -196,16 +258,8 @@ def _search_shards(
     shards: DataFrame, scoring: _Scoring, portion: Broadcast, floors: dict[int, np.ndarray], k: int
 ) -> DataFrame:
     def search_partition(stored: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = portion.value
+        rows, batches = portion.value.rows, portion.value.batches
         tops = [TopK(k, floors[number][: len(row["ids"])]) for number, row in enumerate(rows)]
-        batches = [
-            QueryBatch(
-                vocabulary=unpack(row["vocabulary"], np.uint64),
-                terms=unpack(row["terms"], np.int32),
-                lengths=unpack(row["lengths"]),
-            )
-            for row in rows
-        ]
         for shard in map(scoring.open, records(stored)):
             for batch, best in zip(batches, tops):
                 shard.search(batch, best)

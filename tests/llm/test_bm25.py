@@ -5,6 +5,7 @@ import pytest
 
 from statloom.llm import bm25, jobs
 from statloom.llm.block_max_wand import BLOCK_DOCS, QueryBatch, Shard, TopK
+from statloom.llm.scratch import scratch_space
 from tests.llm import brute_force
 from tests.llm.corpora import corpus, odd_rows, prose
 
@@ -29,6 +30,58 @@ def test_pruning_skips_most_blocks_and_loses_nothing():
     assert shard.blocks_read <= 10
 
 
+def _searched(impacts, uses, k):
+    """The shard of impacts by term and document, after a search that must be exact."""
+    (terms, docs), vocabulary = np.nonzero(impacts), np.arange(len(impacts), dtype=np.uint64)
+    lengths = np.bincount(terms, minlength=len(impacts))
+    shard = Shard(np.arange(impacts.shape[1]), vocabulary, lengths, docs, impacts[terms, docs])
+    best = TopK(k, np.zeros(len(uses)))
+    shard.search(QueryBatch(vocabulary, np.nonzero(uses)[1], uses.sum(axis=1)), best)
+    scores = uses @ impacts
+    expected = np.argsort(-scores, kind="stable")[:, :k]
+    assert (best.scores == np.take_along_axis(scores, expected, axis=1)).all()
+    assert (best.ids == expected)[best.scores > 0].all()
+    return shard
+
+
+@pytest.mark.parametrize(("n_queries", "k"), [(3, 5), (700, 10), (300, 200)])
+def test_common_and_rare_terms_add_up_exactly_and_copies_tie(n_queries, k):
+    random = np.random.default_rng(1)
+    shares = 4 / np.arange(5, 1505)
+    present = random.random((1500, 600)) < shares[:, None]
+    impacts = present * random.integers(1, 2**30, present.shape)
+    impacts[:, ::3] = impacts[:, :1]
+    uses = random.random((n_queries, 1500)) < shares
+    uses[0], uses[1], uses[2] = True, False, impacts[:, 0] > 0
+    _searched(impacts / 2**28, uses, k)
+
+
+def test_documents_in_another_language_share_blocks_that_are_skipped():
+    random = np.random.default_rng(2)
+    impacts = np.zeros((40, 8 * BLOCK_DOCS))
+    impacts[:20, ::8] = random.integers(1, 99, (20, BLOCK_DOCS))
+    impacts[20:] = impacts[0] == 0
+    uses = np.arange(40) < random.integers(1, 21, (50, 1))
+    assert _searched(impacts, uses, 10).blocks_read == len(uses)
+
+
+def test_a_shard_meets_one_batch_of_queries_per_language(spark):
+    # Two languages of 30 words each, made up for the test.
+    texts = [[f"{'ab'[n % 2]}{word}" for word in range(30) if word != n % 29] for n in range(3000)]
+    queries = corpus(spark, [(n, " ".join(words)) for n, words in enumerate(texts)])
+    with scratch_space(spark) as scratch:
+        [portion] = bm25._portions(bm25._query_blocks(queries, scratch), 1 << 25, 10, scratch)
+    batches = sorted(sorted(row["ids"]) for row in portion.rows)
+    assert batches == [list(range(0, 3000, 2)), list(range(1, 3000, 2))]
+
+
+def test_queries_in_many_portions_are_each_answered_once(spark):
+    rows = [(n, prose(n, 20)) for n in range(24)] + [(24, None)]
+    docs = corpus(spark, rows)
+    hits = bm25.search(docs, docs.repartition(3), 2, broadcast_bytes=1).collect()
+    _assert_same_hits(hits, brute_force.bm25_top(rows, rows, 2))
+
+
 @pytest.mark.parametrize(
     ("k", "sizes"), [(10, {}), (3, {"shard_bytes": 600, "broadcast_bytes": 9000})]
 )
