@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from statloom.session import max_broadcast_bytes, max_group_rows, task_count
+from statloom.session import max_broadcast_bytes, max_group_rows, max_task_rows, task_count
 from statloom.workspace import checkpoint
 
 _GROUP_ROWS = "__group_rows"
@@ -105,18 +105,33 @@ def by_group_size(
     """Count the groups, apply ``small`` to those that fit one task and ``large`` to the others.
 
     Both must compute the same columns. ``small`` may bring a whole group together, which is the
-    cheaper way; ``large`` must not. A table without groups always counts as large.
+    cheaper way; ``large`` must not. A table without groups always counts as large. The more rows
+    the small groups have, the more tasks they are spread over.
     """
     if not by:
         return large(df)
     sizes = checkpoint(df.groupBy(*by).agg(F.count("*").alias(_GROUP_ROWS)))
     too_large = F.col(_GROUP_ROWS) > max_group_rows(df.sparkSession)
-    any_large, all_large = sizes.agg(F.bool_or(too_large), F.bool_and(too_large)).first()
+    in_small_groups = F.zeroifnull(F.sum(F.when(~too_large, F.col(_GROUP_ROWS))))
+    any_large, small_rows = sizes.agg(F.bool_or(too_large), in_small_groups).first()
     if not any_large:
-        return small(df)
-    if all_large:
+        return small(_spread_groups(df, by, small_rows))
+    if not small_rows:
         return large(df)
     marked = lookup_join(df, sizes.where(too_large), by, _GROUP_ROWS)
     fits = F.col(_GROUP_ROWS).isNull()
     small_groups, large_groups = (marked.where(side).drop(_GROUP_ROWS) for side in (fits, ~fits))
-    return small(small_groups).unionByName(large(large_groups))
+    return small(_spread_groups(small_groups, by, small_rows)).unionByName(large(large_groups))
+
+
+def _spread_groups(df: DataFrame, by: Sequence[str], rows: int) -> DataFrame:
+    """Partition by group, into enough tasks that none gets much more than ``max_task_rows``.
+
+    This takes the place of the shuffle for a window or an aggregate. Spark would size that by its
+    compressed bytes, a small part of what a sort holds, and never into more than a fixed number.
+    """
+    spark = df.sparkSession
+    tasks = -(-rows // max_task_rows(spark))
+    if tasks <= 1:
+        return df
+    return df.repartition(max(tasks, spark.sparkContext.defaultParallelism), *by)

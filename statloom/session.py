@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 MAX_BROADCAST_BYTES = "spark.statloom.maxBroadcastBytes"
 MAX_GROUP_ROWS = "spark.statloom.maxGroupRows"
+MAX_TASK_ROWS = "spark.statloom.maxTaskRows"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _DEFAULTS = {
@@ -68,3 +69,8 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
 def max_group_rows(spark: SparkSession) -> int:
     """The counted size up to which one task may work through a whole group."""
     return int(spark.conf.get(MAX_GROUP_ROWS, "100000"))
+
+
+def max_task_rows(spark: SparkSession) -> int:
+    """About how many rows one task may sort, when it works through many whole groups."""
+    return int(spark.conf.get(MAX_TASK_ROWS, "500000"))

@@ -1,5 +1,6 @@
 """The building blocks for skewed data give plain results and really spread a hot key."""
 
+from collections import Counter
 from itertools import accumulate
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from statloom.operators.joins import by_group_size, lookup_join, with_group_statistics
 from statloom.operators.ordering import first_rows, running_totals, with_row_numbers
 from statloom.operators.ranks import with_average_ranks
-from statloom.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, temporary_settings
+from statloom.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, MAX_TASK_ROWS, temporary_settings
 from tests.support import assert_same_rows, frame, physical_plan, tuples
 
 
@@ -67,6 +68,19 @@ def test_every_group_takes_exactly_one_way_by_its_size(spark, skewed, limit, exp
     assert dict(tuples(marked.groupBy("way").count())) == expected
 
 
+@pytest.mark.parametrize("count", [2000, 8000])
+@pytest.mark.parametrize("in_large_group", [0, 100])
+def test_more_small_groups_are_ranked_in_more_tasks_not_larger_ones(spark, count, in_large_group):
+    key = F.when(F.col("id") >= in_large_group, F.floor(F.col("id") / 4))
+    rows = spark.range(count).withColumn("k", key)
+    with temporary_settings(spark, {MAX_GROUP_ROWS: "4", MAX_TASK_ROWS: "250"}):
+        ranked = with_average_ranks(rows, {"id": "rank"}, ["k"])
+    found = ranked.withColumn("task", F.spark_partition_id()).collect()
+    expected = [(n, (n if n < in_large_group else n % 4) + 1) for n in range(count)]
+    assert sorted((row.id, row.rank) for row in found) == expected
+    assert max(Counter(row.task for row in found).values()) <= 400
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("by", [[], ["k"]])
 def test_running_totals_equal_a_window_without_gathering_a_group(skewed, by):
